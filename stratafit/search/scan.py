@@ -1,0 +1,83 @@
+"""Scoring a bounded set of queries against a bounded set of targets, inside a task."""
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+
+from stratafit.functions.arrays import places_in_runs
+
+# Scores computed at once; this many fit in a core's cache.
+BLOCK_SCORES = 1 << 17
+
+# Comparisons are widened by this share of a score's magnitude, to cover floating-point error.
+SLACK = 1e-12
+
+NO_PAIRS = np.empty((0, 2), dtype=np.int64)
+
+
+class Matches(NamedTuple):
+    """Pairs of a query's row and a target's row, with their dot products."""
+
+    queries: np.ndarray
+    targets: np.ndarray
+    scores: np.ndarray
+
+
+def concatenate(parts: Iterable[Matches]) -> Matches:
+    return Matches(*map(np.concatenate, zip((*NO_PAIRS.T, np.empty(0)), *parts)))
+
+
+def keep_best(matches: Matches, k: int) -> Matches:
+    """Each query's ``k`` best matches, in order of query, falling score and rising target."""
+    order = np.lexsort((matches.targets, -matches.scores, matches.queries))
+    order = order[places_in_runs(matches.queries[order]) < k]
+    return Matches(*(column[order] for column in matches))
+
+
+def scan(
+    queries: np.ndarray,
+    floors: np.ndarray,
+    targets: np.ndarray,
+    k: int,
+    barred: np.ndarray = NO_PAIRS,
+) -> Matches:
+    """A few matches per query that include its ``k`` best of those scoring at least its floor.
+
+    ``barred`` lists the ``(query, target)`` pairs to leave out, sorted by query.
+    """
+    slack = SLACK * (np.abs(queries) @ np.abs(targets).max(axis=0, initial=0))
+    is_zero = ~queries.any(axis=1)
+    stride = max(1, BLOCK_SCORES // max(1, len(targets)))
+    columns, found = targets.T.copy(), []
+    for start in range(0, len(queries), stride):
+        block = slice(start, start + stride)
+        scores = queries[block] @ columns
+        # A zero vector ties with every target; ordering them here keeps its hits few.
+        scores[is_zero[block]] = np.arange(len(targets), 0, -1)
+        own = barred[slice(*np.searchsorted(barred[:, 0], [start, start + stride]))]
+        scores[own[:, 0] - start, own[:, 1]] = -np.inf
+
+        crowd = 3 * k * len(scores)
+        hits = scores >= _finite(floors[block] - slack[block])
+        if np.count_nonzero(hits) > crowd:
+            hits &= scores >= _finite(_score_reached_by(k, scores) - slack[block])
+        rows, chosen = np.divmod(np.flatnonzero(hits), max(1, len(targets)))
+        # A matrix product may treat equal vectors differently; summing in order makes them tie.
+        exact = sum((queries[start + rows] * targets[chosen]).T)
+        matches = Matches(start + rows, chosen, exact)
+        found.append(keep_best(matches, k) if len(rows) > crowd else matches)
+    return concatenate(found)
+
+
+def _finite(floors: np.ndarray) -> np.ndarray:
+    """Floors as a column, high enough to keep barred pairs out."""
+    return np.fmax(floors, np.finfo(float).min)[:, None]
+
+
+def _score_reached_by(k: int, scores: np.ndarray) -> np.ndarray:
+    """Per row, a score that ``k`` columns reach: the k-th best maximum of disjoint groups."""
+    groups = min(scores.shape[1], 12 * k)
+    whole = scores.shape[1] // groups * groups
+    maxima = scores[:, :whole].reshape(len(scores), -1, groups).max(axis=1)
+    return np.partition(maxima, -k, axis=1)[:, -k]
