@@ -1,12 +1,14 @@
 """SQL expressions over ``array<double>`` vectors.
 
-Short vectors are unrolled into plain arithmetic, which Spark compiles. Its higher-order functions
-are interpreted, so they are used only where unrolled code would be too large to compile well.
+Short vectors are unrolled into plain arithmetic, which Spark compiles. Longer ones use its
+interpreted higher-order functions: unrolled, they would push the generated method past the 8,000
+bytes beyond which the JVM stops optimizing, and run some thirty times slower.
 """
 
 from collections.abc import Callable
 
-UNROLL_LIMIT = 32
+MAX_UNROLLED_ELEMENTS = 10
+MAX_UNROLLED_TERMS = 20
 
 Element = Callable[[int | str], str]
 
@@ -37,14 +39,14 @@ def max_abs(vector: str) -> str:
 
 def build_vector(rank: int, element: Element) -> str:
     """The vector whose element ``f`` is ``element(f)``."""
-    if rank <= UNROLL_LIMIT:
+    if rank <= MAX_UNROLLED_ELEMENTS:
         return f"array({', '.join(element(f) for f in range(rank))})"
     return f"transform(sequence(0, {rank - 1}), f -> {element('f')})"
 
 
 def sum_over(rank: int, term: Element) -> str:
     """``term(0) + ... + term(rank - 1)``, added from left to right."""
-    if rank <= UNROLL_LIMIT:
+    if rank <= MAX_UNROLLED_TERMS:
         return f"({' + '.join(term(f) for f in range(rank))})"
     return f"aggregate(sequence(0, {rank - 1}), 0D, (total, f) -> total + {term('f')})"
 

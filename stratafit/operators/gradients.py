@@ -50,11 +50,9 @@ def sgd_step(attached: DataFrame, rank: int, step: float | str, reg: float = 0.0
     size = step if isinstance(step, str) else literal(step)
 
     def moved(own: str, other: str, count: str) -> str:
-        def element(f: int | str) -> str:
-            penalty = f" - {literal(reg)} * {own}[{f}] / {count}" if reg else ""
-            return f"{own}[{f}] + 2 * {size} * (_residual * {other}[{f}]{penalty})"
-
-        return build_vector(rank, element)
+        penalty = f" - {literal(reg)} * own / {count}" if reg else ""
+        element = f"own + 2 * {size} * (_residual * other{penalty})"
+        return f"zip_with({own}, {other}, (own, other) -> {element})"
 
     return attached.selectExpr("*", f"rating - {dot('w', 'h', rank)} AS _residual").selectExpr(
         *attached.columns,

@@ -25,7 +25,7 @@ def attach_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _single_steps(spark: SparkSession, data_dir: str, ratings: DataFrame, reg: float) -> DataFrame:
-    attached = gradients.attach_factors(ratings, saved_model(spark, data_dir))
+    attached = gradients.attach_factors(spread(ratings, *CELL), saved_model(spark, data_dir))
     moved = gradients.sgd_step(attached, SAVED_RANK, FIRST_STEP, reg)
     return per_factor(moved, "w_new", *TRIPLE, "factor", "value AS w_new", "h_new[factor] AS h_new")
 

@@ -1,6 +1,7 @@
 """Scoring a bounded set of queries against a bounded set of targets, inside a task."""
 
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,10 @@ from stratafit.functions.arrays import places_in_runs
 
 # Scores computed at once; this many fit in a core's cache.
 BLOCK_SCORES = 1 << 17
+MIN_LANES = 128
+
+# Hits are thinned out once they are this many times what was asked for.
+CROWD = 3
 
 # Comparisons are widened by this share of a score's magnitude, to cover floating-point error.
 SLACK = 1e-12
@@ -46,38 +51,46 @@ def scan(
 
     ``barred`` lists the ``(query, target)`` pairs to leave out, sorted by query.
     """
-    slack = SLACK * (np.abs(queries) @ np.abs(targets).max(axis=0, initial=0))
+    if not len(targets):
+        return concatenate([])
+    slack = SLACK * (np.abs(queries) @ np.abs(targets).max(axis=0))
     is_zero = ~queries.any(axis=1)
-    stride = max(1, BLOCK_SCORES // max(1, len(targets)))
-    columns, found = targets.T.copy(), []
-    for start in range(0, len(queries), stride):
-        block = slice(start, start + stride)
-        scores = queries[block] @ columns
+    lanes = min(len(targets), max(MIN_LANES, 5 * k))
+    columns = np.pad(targets, [(0, -len(targets) % lanes), (0, 0)]).T.copy()
+    starts = [*range(0, len(queries), max(1, BLOCK_SCORES // len(targets))), len(queries)]
+    barred_by_block = np.split(barred, np.searchsorted(barred[:, 0], starts[1:-1]))
+    found = []
+    for (start, stop), own in zip(pairwise(starts), barred_by_block):
+        scores = queries[start:stop] @ columns
         # A zero vector ties with every target; ordering them here keeps its hits few.
-        scores[is_zero[block]] = np.arange(len(targets), 0, -1)
-        own = barred[slice(*np.searchsorted(barred[:, 0], [start, start + stride]))]
-        scores[own[:, 0] - start, own[:, 1]] = -np.inf
-
-        crowd = 3 * k * len(scores)
-        hits = scores >= _finite(floors[block] - slack[block])
-        if np.count_nonzero(hits) > crowd:
-            hits &= scores >= _finite(_score_reached_by(k, scores) - slack[block])
-        rows, chosen = np.divmod(np.flatnonzero(hits), max(1, len(targets)))
+        scores[is_zero[start:stop]] = np.arange(scores.shape[1], 0, -1)
+        scores[own[:, 0] - start, own[:, 1]] = scores[:, len(targets) :] = -np.inf
+        rows, chosen = _hits(scores, floors[start:stop], slack[start:stop], lanes, k)
         # A matrix product may treat equal vectors differently; summing in order makes them tie.
         exact = sum((queries[start + rows] * targets[chosen]).T)
         matches = Matches(start + rows, chosen, exact)
-        found.append(keep_best(matches, k) if len(rows) > crowd else matches)
+        found.append(keep_best(matches, k) if len(rows) > CROWD * k * len(scores) else matches)
     return concatenate(found)
 
 
-def _finite(floors: np.ndarray) -> np.ndarray:
-    """Floors as a column, high enough to keep barred pairs out."""
-    return np.fmax(floors, np.finfo(float).min)[:, None]
-
+def _hits(
+    scores: np.ndarray, floors: np.ndarray, slack: np.ndarray, lanes: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the scores that may place.
 
-def _score_reached_by(k: int, scores: np.ndarray) -> np.ndarray:
-    """Per row, a score that ``k`` columns reach: the k-th best maximum of disjoint groups."""
-    groups = min(scores.shape[1], 12 * k)
-    whole = scores.shape[1] // groups * groups
-    maxima = scores[:, :whole].reshape(len(scores), -1, groups).max(axis=1)
-    return np.partition(maxima, -k, axis=1)[:, -k]
+    If the floors let too many through, columns are dealt into lanes. The k-th best lane maximum is
+    a score that ``k`` columns reach, and only the lanes that reach it are looked at again.
+    """
+    cuts = np.fmax(floors - slack, np.finfo(float).min)
+    if np.isfinite(floors).all():
+        is_hit = scores >= cuts[:, None]
+        if np.count_nonzero(is_hit) <= CROWD * k * len(scores):
+            return np.divmod(np.flatnonzero(is_hit), scores.shape[1])
+    laned = scores.reshape(len(scores), -1, lanes)
+    maxima = laned.max(axis=1)
+    crowded = np.flatnonzero(np.count_nonzero(maxima >= cuts[:, None], axis=1) > k)
+    if len(crowded):
+        cuts[crowded] = np.partition(maxima[crowded], -k, axis=1)[:, -k] - slack[crowded]
+    rows, lane = np.divmod(np.flatnonzero(maxima >= cuts[:, None]), lanes)
+    hit, depth = np.divmod(np.flatnonzero(laned[rows, :, lane] >= cuts[rows, None]), laned.shape[1])
+    return rows[hit], depth * lanes + lane[hit]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafit.functions.numbers import BLANKS, ID, RATING, is_blank, matches, padded
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
+from stratafit.plans.sizing import ceil_div, estimated_bytes, parallelism
 from stratafit.plans.summaries import aggregate, local_table, union_all
 from stratafit.sources.text import FILE_NAME, accepted_ratings, decode_path, scan_lines
 from stratafit.storage.filesystem import input_files
@@ -76,18 +77,27 @@ def classify_item_files(files: DataFrame) -> DataFrame:
     return _classify(facts.selectExpr("* EXCEPT (file_text)", lines))
 
 
-def _classify_long_files(scan: DataFrame) -> DataFrame:
-    """The same for a scan of lines: one pass finds each file's header and another attaches it."""
-    lines = scan.selectExpr(f"{FILE_NAME} AS file_name", "line")
-    position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
+def with_origin(scan: DataFrame) -> DataFrame:
+    """``(file_name, split, line)`` from a batch or streaming scan of lines."""
+    return scan.selectExpr(
+        f"{FILE_NAME} AS file_name", "_metadata.file_block_start AS split", "line"
+    )
+
+
+def classify_item_lines(lines: DataFrame) -> DataFrame:
+    """:func:`classify_item_files` for the rows of :func:`with_origin`, still in scan order.
+
+    One pass finds each file's header and another attaches it, so a file may be of any length.
+    """
+    position = "struct(split, monotonically_increasing_id()) AS position"
     facts = aggregate(
-        scan.selectExpr(f"{FILE_NAME} AS file_name", "line", position),
+        lines.selectExpr("*", position),
         ["file_name"],
         f"{_item_text('min_by(line, position)')} AS item_text",
         f"count_if({matches('line', HEADER)}) > 1 AS has_second_header",
         f"every({is_blank('line')}) AS is_empty",
     )
-    return _classify(lookup(lines, facts))
+    return _classify(lookup(lines.drop("split"), facts))
 
 
 def scan_item_folder(
@@ -99,13 +109,15 @@ def scan_item_folder(
     popular item, are read split by split and never held in one task.
     """
     folder = resolve_input(spark, path).folder
-    scan = spark.read.schema("file_text string").text(folder, wholetext=True)
-    short = scan.where(f"_metadata.file_size <= {whole_file_bytes}").selectExpr(
-        f"{FILE_NAME} AS file_name", "file_text"
+    scan = spark.read.format("binaryFile").load(folder)
+    short = scan.where(f"length <= {whole_file_bytes}").selectExpr(
+        f"{FILE_NAME} AS file_name", "string(content) AS file_text"
     )
-    long = scan_lines(spark, folder).where(f"_metadata.file_size > {whole_file_bytes}")
+    long = with_origin(scan_lines(spark, folder).where(f"_metadata.file_size > {whole_file_bytes}"))
+    # Spark packs few files into a split however tiny they are, which would make for tiny tasks.
+    tasks = max(parallelism(spark), ceil_div(estimated_bytes(scan), WHOLE_FILE_BYTES))
     classified = materialize(
-        union_all([classify_item_files(short.hint("rebalance")), _classify_long_files(long)])
+        union_all([classify_item_files(short.coalesce(tasks)), classify_item_lines(long)])
     )
     # Scans pass over files of no bytes, so those are found in the listing.
     listed = local_table(spark, zip(input_files(scan)), "path string").selectExpr(

@@ -27,6 +27,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the children that match a glob pattern."""
         found = self._fs.globStatus(self._path_class(self._path, pattern)) or []

@@ -86,15 +86,17 @@ def publish_table(rows: DataFrame, path: str, **notes) -> DataFrame:
     spark = rows.sparkSession
     schema = rows.schema.jsonValue()
     version = Versions(spark, path).publish(rows.write.parquet, schema=schema, **notes)
-    return read_versions(spark, version)
+    return read_version(spark, version)
 
 
-def read_versions(spark: SparkSession, *versions: Version) -> DataFrame:
-    """The rows of the given versions of one table."""
-    schema = StructType.fromJson(versions[0].notes["schema"])
-    return spark.read.schema(schema).parquet(*(version.folder for version in versions))
+def table_schema(version: Version) -> StructType:
+    return StructType.fromJson(version.notes["schema"])
+
+
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    return spark.read.schema(table_schema(version)).parquet(version.folder)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table written by :func:`publish_table`."""
-    return read_versions(spark, Versions(spark, path).current())
+    return read_version(spark, Versions(spark, path).current())

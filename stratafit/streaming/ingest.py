@@ -1,61 +1,60 @@
-"""Loading arriving per-item files into a ratings table that is laid out for training."""
+"""Loading arriving per-item files into a ratings table that is ready for training."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stratafit.functions.grid import stratum_of
 from stratafit.operators.ratings import TRIPLE
-from stratafit.sources.item_files import classify_item_files
-from stratafit.sources.text import FILE_NAME, IS_ACCEPTED
-from stratafit.streaming.tables import start_stream
+from stratafit.plans.sizing import parallelism
+from stratafit.plans.summaries import local_table
+from stratafit.sources.item_files import classify_item_lines, with_origin
+from stratafit.sources.text import IS_ACCEPTED, rejected_lines
+from stratafit.streaming.tables import LiveTable, keep_current
 from stratafit.validation import require_int
 
 SCHEMA = (
     "file_name string, user_id bigint, item_id bigint, rating double, stratum bigint,"
-    " line string, reason string, outcome string"
+    " line string, verdict string"
 )
 
 
 class ItemFileIngest:
-    """Appends the ratings of every arriving file, and quarantines the rest without stopping.
+    """Appends the ratings of every arriving file once, and quarantines the rest without stopping.
 
-    Ratings and rejects are two partitions of one file sink, which commits them together and
-    exactly once. A file must be complete when it appears in the folder.
+    Ratings and rejects share one table, so they are committed together. A file must be complete
+    when it appears in the folder; one of no bytes leaves no trace.
     """
 
     def __init__(self, spark: SparkSession, path: str, num_blocks: int):
         require_int("num_blocks", num_blocks, low=1)
-        self.spark = spark
-        self.path = str(path)
         self.num_blocks = num_blocks
+        self.table = LiveTable(spark, path, fold=lambda rows: rows)
+        self.table.start_with(local_table(spark, [], SCHEMA))
 
     def start(
         self, folder: str, interval: str | None = None, files_per_batch: int = 100_000
     ) -> StreamingQuery:
-        files = (
-            self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        spark = self.table.spark
+        scan = (
+            spark.readStream.schema("line string")
+            .option("maxFilesPerTrigger", files_per_batch)
             # Files keep their own modification time when moved in, so none may count as too old.
             .option("maxFileAge", "36500d")
-            .text(str(folder), wholetext=True)
-            .selectExpr(f"{FILE_NAME} AS file_name", "value AS file_text")
+            .text(str(folder), lineSep="\n")
         )
-        lines = classify_item_files(files).where("verdict != 'skipped'")
-        rows = lines.selectExpr(
-            "file_name",
-            *TRIPLE,
-            f"{stratum_of(self.num_blocks)} AS stratum",
-            f"IF({IS_ACCEPTED}, NULL, line) AS line",
-            "verdict AS reason",
-            f"IF({IS_ACCEPTED}, 'accepted', 'rejected') AS outcome",
-        )
-        writer = rows.writeStream.partitionBy("outcome").option("path", self.path)
-        return start_stream(writer.format("parquet"), self.path, interval)
+        lines = with_origin(scan).coalesce(parallelism(spark))
+        return keep_current(self.table, lines, self._changes, interval)
 
     def read(self) -> DataFrame:
-        return self._partition("accepted").select("file_name", *TRIPLE, "stratum")
+        return self.table.read().where(IS_ACCEPTED).select("file_name", *TRIPLE, "stratum")
 
     def quarantined(self) -> DataFrame:
-        return self._partition("rejected").select("file_name", "line", "reason")
+        return rejected_lines(self.table.read())
 
-    def _partition(self, outcome: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMA).parquet(self.path).where(f"outcome = '{outcome}'")
+    def _changes(self, lines: DataFrame) -> DataFrame:
+        classified = classify_item_lines(lines).where("verdict != 'skipped'")
+        return classified.selectExpr(
+            "* EXCEPT (line)",
+            f"{stratum_of(self.num_blocks)} AS stratum",
+            f"IF({IS_ACCEPTED}, NULL, line) AS line",
+        )

@@ -1,13 +1,13 @@
 """Tables that a stream keeps current at a cost that follows the batch, not the table."""
 
 from collections.abc import Callable
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stratafit.plans.lineage import materialize
-from stratafit.storage.versions import Versions, publish_table, read_versions
+from stratafit.storage.filesystem import Location
+from stratafit.storage.versions import Version, Versions, publish_table, table_schema
 
 MAX_LAYERS = 16
 
@@ -18,8 +18,8 @@ class LiveTable:
     """A table stored as layers of changes, which ``fold`` reduces to one row per key on reading.
 
     ``fold`` might add up counts or keep the newest row; it must give the same result whether it is
-    applied once to all layers or in stages. A batch publishes one layer, and every ``max_layers``
-    batches the layers are folded into one.
+    applied once to all layers or in stages. A batch publishes one layer. At ``max_layers`` the
+    recent ones are folded together, and an older one joins them once they have grown to its size.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Fold, max_layers: int = MAX_LAYERS):
@@ -32,29 +32,36 @@ class LiveTable:
     def start_with(self, rows: DataFrame) -> None:
         """Give a new table its first content and its columns; an existing one is left alone."""
         if self.versions.latest() is None:
-            publish_table(rows, self.path, batch=-1, layers=1)
+            publish_table(rows, self.path, batch=-1, beneath=[])
 
     def has_batch(self, batch_id: int) -> bool:
         return self.versions.current().notes["batch"] >= batch_id
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Publish a batch's changes together with the fact that the batch is done."""
-        current = self.versions.current()
-        changes = changes.select([field["name"] for field in current.notes["schema"]["fields"]])
-        layers = current.notes["layers"] + 1
-        if layers > self.max_layers:
-            changes, layers = self.fold(changes.union(self._layers())), 1
-        publish_table(changes, self.path, batch=batch_id, layers=layers)
+        top = self.versions.current()
+        changes, layers = changes.select(table_schema(top).names), _layers(top)
+        if len(layers) >= self.max_layers:
+            sizes = [Location(self.spark, self.versions.folder(n)).size() for n in layers]
+            cut = len(layers) // 2
+            while cut and sizes[cut - 1] <= sum(sizes[cut:]):
+                cut -= 1
+            changes, layers = self.fold(changes.union(self._scan(top, layers[cut:]))), layers[:cut]
+        publish_table(changes, self.path, batch=batch_id, beneath=layers)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current content, or only its rows with the given keys."""
-        layers = self._layers()
-        return self.fold(layers if keys is None else layers.join(keys, keys.columns, "left_semi"))
+        top = self.versions.current()
+        rows = self._scan(top, _layers(top))
+        return self.fold(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
 
-    def _layers(self) -> DataFrame:
-        newest = self.versions.current()
-        older = (v for v in self.versions.newest_first() if v.number < newest.number)
-        return read_versions(self.spark, newest, *islice(older, newest.notes["layers"] - 1))
+    def _scan(self, top: Version, layers: list[int]) -> DataFrame:
+        return self.spark.read.schema(table_schema(top)).parquet(*map(self.versions.folder, layers))
+
+
+def _layers(top: Version) -> list[int]:
+    """The numbers of the versions that make up the table, oldest first."""
+    return [*top.notes["beneath"], top.number]
 
 
 def keep_current(

@@ -3,10 +3,10 @@
 Each update depends on the one before it for the same user and for the same item, which no join or
 aggregate expresses. Spark delivers a task's blocks as one sorted stream::
 
-    user_id  item_id  rating  n   features
-    null     17       null    90  [...]      all item vectors first,
-    3        null     null    2   [...]      then each user's vector,
-    3        17       4.0     null null      directly followed by that user's ratings
+    block  user_id  item_id  rating  n     features
+    3      null     17       null    90    [...]      all item vectors first,
+    3      43       null     null    2     [...]      then each user's vector,
+    3      43       17       4.0     null  null       directly followed by that user's ratings
 
 Only the item vectors stay in memory, so a block may hold any number of users and ratings.
 """
@@ -21,7 +21,9 @@ import pyarrow as pa
 
 from stratafit.functions.arrays import to_lists, to_matrix
 
-VECTOR_SCHEMA = "user_id bigint, item_id bigint, rating double, n bigint, features array<double>"
+STREAM_SCHEMA = (
+    "block int, user_id bigint, item_id bigint, rating double, n bigint, features array<double>"
+)
 
 
 class Rule(NamedTuple):
@@ -47,7 +49,10 @@ class Rule(NamedTuple):
 
 
 def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Consume one task's stream and yield all its vectors, updated."""
+    """Consume one task's stream and yield its updated vectors, addressed for the next iteration.
+
+    Users stay in their block, and items move on to the next one.
+    """
     item_rows, rest = _leading_items(batches)
     if item_rows is None:
         return
@@ -59,22 +64,22 @@ def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in rest:
         arrived, rated = batch.filter(batch["n"].is_valid()), batch.filter(batch["n"].is_null())
         user_rows = pa.concat_batches([user_rows, arrived])
-        user_ids = rated["user_id"].to_numpy()
-        user_at = np.searchsorted(user_rows["user_id"].to_numpy(), user_ids)
+        user_at = np.searchsorted(user_rows["user_id"].to_numpy(), rated["user_id"].to_numpy())
         item_at = np.searchsorted(item_ids, rated["item_id"].to_numpy())
         touched, touched_at = np.unique(item_at, return_inverse=True)
 
         vectors = np.concatenate([users, _current(arrived, rule), items[touched]])
         counts = np.concatenate([user_rows["n"].to_numpy(), item_counts[touched]])
         pairs = np.column_stack([user_at, len(user_rows) + touched_at])
-        steps = _steps(rule, user_ids % rule.num_blocks, visits)
+        steps = _steps(rule, rated["block"].to_numpy(), visits)
         descend(vectors, pairs, rated["rating"].to_numpy(), steps, rule.reg / counts[pairs, None])
 
         users, items[touched] = np.split(vectors, [len(user_rows)])
         yield _updated(user_rows[:-1], users[:-1], rule)
         user_rows, users = user_rows[-1:], users[-1:]
     yield _updated(user_rows, users, rule)
-    yield _updated(item_rows, items, rule)
+    next_blocks = pa.array((item_rows["block"].to_numpy() + 1) % rule.num_blocks)
+    yield _updated(item_rows.set_column(0, item_rows.field(0), next_blocks), items, rule)
 
 
 def descend(

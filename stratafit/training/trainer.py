@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratafit.errors import Diverged, InvalidArgument
 from stratafit.functions.grid import block_of
@@ -27,7 +28,7 @@ from stratafit.plans.lineage import materialize_counting
 from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import union_all
 from stratafit.training.grid import RatingGrid
-from stratafit.training.kernel import VECTOR_SCHEMA, Rule, train_blocks
+from stratafit.training.kernel import STREAM_SCHEMA, Rule, train_blocks
 from stratafit.training.settings import Settings
 
 # Iterations between two checkpoints, and so the most that a lost executor can cost.
@@ -83,40 +84,46 @@ class Trainer:
             unvisited = vectors.join(visited, ["side", "id"], "left_anti")
             resting = [unvisited.withColumn("features", unchanged)]
             vectors = vectors.join(visited, ["side", "id"], "left_semi")
+        trained = self._iterate(vectors, span, keep_states)
+        return Model(union_all([trained, *resting]), stack.rank * copies)
 
+    def _iterate(self, vectors: DataFrame, span: range, keep_states: bool) -> DataFrame:
+        blocks = self.grid.num_blocks
+        first_block = f"{block_of('id', blocks)} + IF(side = 'item', {span.start}, 0)"
         rows = vectors.selectExpr(
+            f"int({block_of(first_block, blocks)}) AS block",
             "IF(side = 'user', id, NULL) AS user_id",
             "IF(side = 'item', id, NULL) AS item_id",
             "double(NULL) AS rating",
             "n",
             "features",
         )
-        tasks = min(self.grid.num_blocks, parallelism(rows.sparkSession))
+        as_stream = (f"int({block_of('user_id', blocks)})", *TRIPLE, "NULL", "NULL")
+        tasks = min(blocks, parallelism(rows.sparkSession))
+        block, order = F.col("block"), [F.col(name) for name in TRIPLE]
+        schema = StructType.fromDDL(STREAM_SCHEMA)
         for iteration in span:
-            rows = self._iterate(rows, iteration, tasks, keep_states and iteration > span.start)
-        trained = rows.selectExpr(
+            rule = self._rule(iteration, append=keep_states and iteration > span.start)
+            rows = (
+                rows.union(self.grid.visited_in([iteration]).selectExpr(*as_stream))
+                .repartitionById(tasks, block)
+                .sortWithinPartitions(*order)
+                .mapInArrow(partial(train_blocks, rule), schema)
+            )
+        return rows.selectExpr(
             "IF(user_id IS NULL, 'item', 'user') AS side",
             "coalesce(user_id, item_id) AS id",
             "n",
             "features",
         )
-        return Model(union_all([trained, *resting]), stack.rank * copies)
 
-    def _iterate(self, rows: DataFrame, iteration: int, tasks: int, append: bool) -> DataFrame:
-        blocks = self.grid.num_blocks
+    def _rule(self, iteration: int, append: bool) -> Rule:
         per_variant = {
             name: np.array([float(getattr(variant, name)) for variant in self.variants])
             for name in ("beta", "reg", "tau0", "step_scale")
         }
-        rule = Rule(self.rank, blocks, self.grid.visits_before(iteration), append, **per_variant)
-        # Users stay in their block; items move on to the next one with every iteration.
-        block = block_of(f"coalesce(user_id, {block_of('item_id', blocks)} + {iteration})", blocks)
-        return (
-            rows.unionByName(self.grid.visited_in([iteration]), allowMissingColumns=True)
-            .repartitionById(tasks, F.expr(f"int({block})"))
-            .sortWithinPartitions(*TRIPLE)
-            .mapInArrow(partial(train_blocks, rule), VECTOR_SCHEMA)
-        )
+        visits = self.grid.visits_before(iteration)
+        return Rule(self.rank, self.grid.num_blocks, visits, append, **per_variant)
 
 
 def spans(iterations: range, length: int = SPAN) -> Iterator[range]:
