@@ -1,5 +1,7 @@
 """Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,18 @@ def to_ragged_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def with_column(batch: pa.RecordBatch, name: str, values: Sequence) -> pa.RecordBatch:
+    """The batch with other values in one column, and exactly the same schema."""
+    field = batch.field(name)
+    return batch.set_column(batch.schema.get_field_index(name), field, pa.array(values, field.type))
+
+
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, also where its squares would overflow or vanish."""
+    peaks = np.maximum(np.abs(matrix).max(axis=1), np.finfo(float).tiny)
+    return peaks * np.linalg.norm(matrix / peaks[:, None], axis=1)
+
+
 def places_in_runs(keys: np.ndarray) -> np.ndarray:
     """For each element, how many equal keys directly precede it."""
     positions = np.arange(len(keys))

@@ -10,6 +10,10 @@ from collections.abc import Callable
 MAX_UNROLLED_ELEMENTS = 10
 MAX_UNROLLED_TERMS = 20
 
+# Stands in for a missing vector on the way to Python. Spark's Arrow writer takes quadratic time
+# over a run of null arrays.
+NO_VECTOR = "CAST(array() AS array<double>)"
+
 Element = Callable[[int | str], str]
 
 
@@ -67,9 +71,18 @@ def constant_vector(value: float, rank: int) -> str:
 
 def seeded_value(side: str, id_: str, factor: int | str, seed: int) -> str:
     """A draw uniform on [0, 1) that depends on its arguments alone, not on row order or retries."""
-    bits = f"xxhash64(bigint({seed}), {side}, bigint({id_}), bigint({factor}))"
-    return f"(shiftrightunsigned({bits}, 11) * {literal(2.0**-53)})"
+    return _draw(_stream(side, id_, seed), factor)
 
 
 def seeded_vector(side: str, id_: str, rank: int, seed: int) -> str:
-    return build_vector(rank, lambda f: seeded_value(side, id_, f, seed))
+    """:func:`seeded_value` for every factor."""
+    draws = f"transform(sequence(0L, {rank - 1}), f -> {_draw('stream', 'f')})"
+    return f"transform(array({_stream(side, id_, seed)}), stream -> {draws})[0]"
+
+
+def _stream(side: str, id_: str, seed: int) -> str:
+    return f"xxhash64(bigint({seed}), {side}, bigint({id_}))"
+
+
+def _draw(stream: str, factor: int | str) -> str:
+    return f"(shiftrightunsigned(xxhash64({stream}, bigint({factor})), 11) * {literal(2.0**-53)})"

@@ -1,5 +1,6 @@
 """The factor model: one vector for every user and every item."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,12 @@ class Model:
 
     ``vectors`` has one row per ``side`` and ``id`` with ``features``, an array of ``rank``
     doubles. It may carry further columns, such as ``n``, the id's number of ratings.
+    ``sizes`` is the number of vectors on each side, if they have been counted.
     """
 
     vectors: DataFrame
     rank: int
+    sizes: Mapping[str, int] | None = None
 
     def side(self, side: str) -> DataFrame:
         """The rows of one side, without the ``side`` column."""
@@ -33,6 +36,23 @@ class Model:
 
     def elements(self, *extra: str) -> DataFrame:
         """One row per vector element: ``(side, id, factor, *extra, value)``."""
-        return self.vectors.selectExpr("*", "posexplode(features) AS (factor, value)").selectExpr(
-            "side", "id", "bigint(factor) AS factor", *extra, "value"
-        )
+        return per_factor(self.vectors, "features", "side", "id", "factor", *extra, "value")
+
+
+def per_factor(rows: DataFrame, vector: str, *columns: str) -> DataFrame:
+    """One row per element of a vector; ``columns`` may use its ``factor`` and its ``value``."""
+    # Without "outer", Spark would compute each vector a second time to see whether it is empty.
+    elements = rows.selectExpr("*", f"posexplode_outer({vector}) AS (position, value)")
+    return elements.selectExpr("*", "bigint(position) AS factor").selectExpr(*columns)
+
+
+def join_by_id(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on ``side`` and ``id``, one side at a time so that a grouping by id is reused."""
+    users, items = (
+        left.where(f"side = '{side}'")
+        .drop("side")
+        .join(right.where(f"side = '{side}'").drop("side"), "id", how)
+        .selectExpr(f"'{side}' AS side", "*")
+        for side in SIDES
+    )
+    return users.union(items)

@@ -33,7 +33,7 @@ def reconstruction_error(ratings: DataFrame, model: Model) -> DataFrame:
         "sum(rating) AS total",
         "var_pop(rating) AS spread",
     )
-    totals = score(cells, model).selectExpr(
+    totals = score(cells, model, keys_like=ratings).selectExpr(
         "coalesce(sum(n_obs), 0) AS n",
         "count(*) AS n_cells",
         "sum(n_obs * (spread + pow(total / n_obs - prediction, 2))) / sum(n_obs) AS kept",
@@ -92,7 +92,7 @@ def full_matrix_error(ratings: DataFrame, model: Model) -> DataFrame:
     parts = union_all(
         [
             energies.selectExpr("user_id", f"{dot('image', 'image', model.rank)} AS unrated"),
-            score(cell_sums(ratings), model).selectExpr(
+            score(cell_sums(ratings), model, keys_like=ratings).selectExpr(
                 "user_id", "pow(value - prediction, 2) AS rated", "-pow(prediction, 2) AS unrated"
             ),
         ]
@@ -123,12 +123,13 @@ def error_by_id(ratings: DataFrame, model: Model) -> DataFrame:
 
 def error_by_support(new_ratings: DataFrame, history: DataFrame, model: Model) -> DataFrame:
     """The error on new ratings by the power of ten of each side's number of past ratings."""
-    supported = lookup(new_ratings, *(side_counts(history, side) for side in SIDES))
+    counts = (side_counts(history, side) for side in SIDES)
+    supported = lookup(predict(new_ratings, model), *counts, keys_like=new_ratings)
     bands = [
         f"coalesce(bigint(rpad('1', length(string(n_{side})), '0')), 0) AS {side}_band"
         for side in SIDES
     ]
-    return aggregate(predict(supported, model), bands, *COUNTS, KNOWN_MSE)
+    return aggregate(supported, bands, *COUNTS, KNOWN_MSE)
 
 
 def residual_quantiles(ratings: DataFrame, model: Model, percents: Sequence[int]) -> DataFrame:

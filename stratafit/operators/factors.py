@@ -13,7 +13,7 @@ from stratafit.functions.vectors import (
     seeded_vector,
     sum_over,
 )
-from stratafit.model import SIDES, Model
+from stratafit.model import SIDES, Model, join_by_id
 from stratafit.operators.ratings import rating_counts
 from stratafit.plans.numbering import fill_gaps
 from stratafit.storage.quarantine import Quarantine
@@ -49,13 +49,10 @@ def init_factors(ratings: DataFrame, rank: int, seed: int) -> Model:
     return Model(rating_counts(ratings).selectExpr("*", f"{features} AS features"), rank)
 
 
-def warm_start(saved: Model, counts: DataFrame, fresh: str | None = None) -> Model:
-    """A start made of all saved vectors and the ids of ``(side, id, n)`` that have none.
-
-    Those get the SQL expression ``fresh``, by default the neutral value throughout.
-    """
-    fresh = fresh or constant_vector(NEUTRAL_VALUE, saved.rank)
-    joined = counts.join(saved.vectors.select("side", "id", "features"), ["side", "id"], "full")
+def warm_start(saved: Model, counts: DataFrame) -> Model:
+    """A start made of all saved vectors, and neutral ones for the other ids of ``(side, id, n)``."""
+    fresh = constant_vector(NEUTRAL_VALUE, saved.rank)
+    joined = join_by_id(counts, saved.vectors.select("side", "id", "features"), "full")
     vectors = joined.selectExpr(
         "side", "id", "coalesce(n, 0) AS n", f"coalesce(features, {fresh}) AS features"
     )
@@ -111,7 +108,7 @@ def densify(
 
 def audit(factors: DataFrame, ratings: DataFrame, rank: int) -> DataFrame:
     """The ``status`` and ``norm`` of every id that has ratings or a row in ``factors``."""
-    joined = rating_counts(ratings).join(factors, ["side", "id"], "full")
+    joined = join_by_id(rating_counts(ratings), factors, "full")
     checked = joined.selectExpr("*", f"{_damage(rank)} AS damage", f"{max_abs('features')} AS peak")
     # Dividing by the largest element keeps the squares of extreme values representable.
     squares = sum_over(rank, lambda f: f"pow(features[{f}] / peak, 2)")

@@ -10,21 +10,20 @@ from stratafit.functions.vectors import build_vector, constant_vector, dot, lite
 from stratafit.model import SIDES, Model
 from stratafit.operators.factors import NEUTRAL_VALUE
 from stratafit.operators.ratings import side_counts
-from stratafit.operators.scoring import with_vectors
+from stratafit.operators.scoring import vector_table, with_vectors
 from stratafit.plans.joins import lookup
+from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate
 from stratafit.validation import require_non_negative
 
 
-def with_counts(ratings: DataFrame) -> DataFrame:
-    """Add ``n_user`` and ``n_item``, the numbers of ratings of each row's user and item."""
-    return lookup(ratings, *(side_counts(ratings, side) for side in SIDES))
-
-
-def attach_factors(ratings: DataFrame, model: Model, seed: int | None = None) -> DataFrame:
+def attach_factors(
+    ratings: DataFrame, model: Model, seed: int | None = None, with_counts: bool = True
+) -> DataFrame:
     """Add ``w`` and ``h``, with ``w_fresh`` and ``h_fresh`` set where the model has no vector.
 
     A fresh vector is the id's random start under ``seed``, or neutral if no seed is given.
+    ``with_counts`` adds ``n_user`` and ``n_item``, the numbers of ratings of the two ids.
     """
 
     def fresh(side: str) -> str:
@@ -32,8 +31,13 @@ def attach_factors(ratings: DataFrame, model: Model, seed: int | None = None) ->
             return constant_vector(NEUTRAL_VALUE, model.rank)
         return seeded_vector(f"'{side}'", f"{side}_id", model.rank, seed)
 
-    return with_vectors(ratings, model).selectExpr(
-        *ratings.columns,
+    tables = []
+    for side in SIDES:
+        if with_counts:
+            tables.append(side_counts(ratings, side))
+        tables.append(vector_table(model, side))
+    return lookup(spread(ratings, "user_id"), *tables, keys_like=ratings).selectExpr(
+        "* EXCEPT (w, h)",
         f"coalesce(w, {fresh('user')}) AS w",
         f"coalesce(h, {fresh('item')}) AS h",
         "w IS NULL AS w_fresh",
@@ -44,7 +48,7 @@ def attach_factors(ratings: DataFrame, model: Model, seed: int | None = None) ->
 def sgd_step(attached: DataFrame, rank: int, step: float | str, reg: float = 0.0) -> DataFrame:
     """Add ``w_new`` and ``h_new``: one descent step for each rating alone, from the old vectors.
 
-    ``step`` is a number or a column name. A penalty needs the columns of :func:`with_counts`.
+    ``step`` is a number or a column name. A penalty needs ``n_user`` and ``n_item``.
     """
     require_non_negative("reg", reg)
     size = step if isinstance(step, str) else literal(step)

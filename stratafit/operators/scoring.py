@@ -10,21 +10,29 @@ from pyspark.sql import functions as F
 from stratafit.functions.vectors import dot
 from stratafit.model import OTHER_SIDE, SIDES, Model
 from stratafit.operators.ratings import CELL, cell_sums
-from stratafit.plans.joins import lookup
+from stratafit.plans.joins import Vectors, lookup
+from stratafit.plans.lineage import materialize
 from stratafit.plans.numbering import number_within
-from stratafit.plans.summaries import aggregate, union_all
+from stratafit.plans.sizing import parallelism
+from stratafit.plans.summaries import aggregate
 
 IDS_PER_BAND = 1_000
 
 
-def with_vectors(rows: DataFrame, model: Model) -> DataFrame:
+def vector_table(model: Model, side: str) -> DataFrame | Vectors:
+    """One side of the model as a table to look its vectors up in."""
+    table = model.users() if side == "user" else model.items()
+    return Vectors(table, model.sizes[side], model.rank) if model.sizes else table
+
+
+def with_vectors(rows: DataFrame, model: Model, keys_like: DataFrame | None = None) -> DataFrame:
     """Add the vectors ``w`` and ``h`` to rows with ``user_id`` and ``item_id``; null if absent."""
-    return lookup(rows, model.users(), model.items())
+    return lookup(rows, *(vector_table(model, side) for side in SIDES), keys_like=keys_like)
 
 
-def score(rows: DataFrame, model: Model) -> DataFrame:
+def score(rows: DataFrame, model: Model, keys_like: DataFrame | None = None) -> DataFrame:
     """Add ``known`` and ``prediction`` to rows with ``user_id`` and ``item_id``."""
-    return with_vectors(rows, model).selectExpr(
+    return with_vectors(rows, model, keys_like).selectExpr(
         *rows.columns,
         "w IS NOT NULL AND h IS NOT NULL AS known",
         f"coalesce({dot('w', 'h', model.rank)}, 0) AS prediction",
@@ -52,34 +60,29 @@ def reconstruct(
     ``observed`` is the sum of a cell's ratings and 0 if it has none. A slice is cut into tiles of
     about ``ids_per_band`` ids a side, so a request for the whole matrix occupies the whole cluster.
     """
-    ids = {side: requests.select("request_id", f"{side}_id").dropna().distinct() for side in SIDES}
-    bands = aggregate(
-        union_all(ids.values()),
-        ["request_id"],
-        *(f"count({side}_id) DIV {ids_per_band} + 1 AS {side}_bands" for side in SIDES),
-    )
+    listed = requests.selectExpr("request_id", "stack(2, 'user', user_id, 'item', item_id)")
+    ids = materialize(listed.toDF("request_id", "side", "id").dropna().distinct())
+    counts = (f"count_if(side = '{side}') DIV {ids_per_band} + 1 AS {side}_bands" for side in SIDES)
+    bands = aggregate(ids, ["request_id"], *counts).where("user_bands > 1 OR item_bands > 1")
 
-    def tiled(side: str, vectors: DataFrame) -> DataFrame:
+    def tiled(side: str) -> DataFrame:
+        own = ids.where(f"side = '{side}'").selectExpr("request_id", f"id AS {side}_id")
         other = OTHER_SIDE[side]
-        return lookup(ids[side], bands, vectors).selectExpr(
-            "request_id",
-            *vectors.columns,
-            f"pmod(xxhash64({side}_id), {side}_bands) AS {side}_band",
-            f"explode(sequence(0L, {other}_bands - 1)) AS {other}_band",
+        return lookup(own, bands, vector_table(model, side)).selectExpr(
+            "* EXCEPT (user_bands, item_bands)",
+            f"pmod(xxhash64({side}_id), coalesce({side}_bands, 1)) AS {side}_band",
+            f"explode(sequence(0L, coalesce({other}_bands, 1) - 1)) AS {other}_band",
         )
 
-    tile = ["request_id", "user_band", "item_band"]
-    slices = (
-        tiled("user", model.users())
-        .join(tiled("item", model.items()), tile)
-        .selectExpr(
-            "request_id",
-            "struct(user_id, item_id) AS cell",
-            f"coalesce({dot('w', 'h', model.rank)}, 0) AS prediction",
-        )
+    # Few rows make many cells, so the number of tasks is not left to the size of the input.
+    tile, tasks = ["request_id", "user_band", "item_band"], parallelism(requests.sparkSession)
+    users, items = (tiled(side).repartition(tasks, *tile) for side in SIDES)
+    cell = "struct(user_id, item_id) AS cell"
+    slices = users.join(items, tile).selectExpr(
+        "request_id", cell, f"coalesce({dot('w', 'h', model.rank)}, 0) AS prediction"
     )
-    sums = cell_sums(ratings).selectExpr("struct(user_id, item_id) AS cell", "value")
-    return lookup(slices, sums).selectExpr(
+    sums = cell_sums(ratings).selectExpr(cell, "value")
+    return lookup(slices, sums, keys_like=requests.selectExpr(cell)).selectExpr(
         "request_id",
         *(f"cell.{name}" for name in CELL),
         "coalesce(value, 0) AS observed",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.vectors import sum_over
-from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize, materialize_counting
 from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import aggregate, local_table
@@ -19,50 +18,37 @@ def segment(vectors: DataFrame, rank: int, count: int, seed: int) -> DataFrame:
     """Divide ``(id, features)`` into ``count`` segments, or one per distinct vector if fewer.
 
     Returns ``(id, segment, sq_distance)``, the last being the squared distance from the segment's
-    mean. Equal vectors are clustered as one weighted point, so they always share a segment.
+    mean. Equal vectors always share a segment.
     """
     require_int("count", count, low=2)
-    spark = vectors.sparkSession
-    distinct = aggregate(vectors, ["features"], "count(*) AS weight", "min(id) AS first_id")
     # A fixed layout makes the seeded start independent of the order of the input.
-    points, n_points = materialize_counting(
-        distinct.repartition(parallelism(spark), "first_id").sortWithinPartitions("first_id")
-    )
+    laid_out = vectors.select("id", "features").repartition(parallelism(vectors.sparkSession), "id")
+    points, n_points = materialize_counting(laid_out.sortWithinPartitions("id"))
     if n_points <= count:
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        kmeans = KMeans(
-            k=count,
-            seed=seed,
-            maxIter=MAX_ITERATIONS,
-            tol=0.0,
-            featuresCol="point",
-            weightCol="weight",
-            predictionCol="segment",
-        )
+        kmeans = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=0.0)
+        kmeans = kmeans.setFeaturesCol("point").setPredictionCol("segment")
         points = points.withColumn("point", array_to_vector("features"))
         assigned = materialize(kmeans.fit(points).transform(points).drop("point"))
 
-    measured, used = _with_distances(assigned, rank)
-    while len(used) < min(count, n_points):
-        # k-means can leave a segment empty; it goes to the worst-placed point that has company.
-        shared = ", ".join(str(number) for number, members in used.items() if members > 1)
-        outlier = measured.where(f"segment IN ({shared})").orderBy(F.desc("sq_distance"), "first_id")
-        vacant = min(set(range(count)) - set(used))
-        moved = F.expr(f"IF(first_id = {outlier.first().first_id}, {vacant}, segment)")
-        assigned = assigned.withColumn("segment", moved)
-        measured, used = _with_distances(assigned, rank)
-    results = measured.selectExpr("features", "bigint(segment) AS segment", "sq_distance")
-    return lookup(vectors.select("id", "features"), results).drop("features")
-
-
-def _with_distances(assigned: DataFrame, rank: int) -> tuple[DataFrame, dict[int, int]]:
-    """Add each point's ``sq_distance``; also return the number of points in each used segment."""
-    mean = ", ".join(f"sum(weight * features[{f}]) / sum(weight)" for f in range(rank))
-    segments = aggregate(assigned, ["segment"], "count(*)", f"array({mean})").collect()
-    means = local_table(assigned.sparkSession, segments, "segment int, n bigint, mean array<double>")
+    # k-means can leave segments empty. Each goes to the worst-placed vector of a mixed segment.
+    measured, is_mixed = _with_distances(assigned, rank)
+    while len(is_mixed) < count and any(is_mixed.values()):
+        outlier = measured.where("is_mixed").orderBy(F.desc("sq_distance"), "id").first()
+        vacant = min(set(range(count)) - set(is_mixed))
+        moved = F.when(F.col("features") == F.lit(outlier.features), vacant)
+        assigned = assigned.withColumn("segment", moved.otherwise(F.col("segment")))
+        measured, is_mixed = _with_distances(assigned, rank)
+    return measured.selectExpr("id", "bigint(segment) AS segment", "sq_distance")
+
+
+def _with_distances(assigned: DataFrame, rank: int) -> tuple[DataFrame, dict[int, bool]]:
+    """Add ``sq_distance``; also say of each used segment whether it holds different vectors."""
+    is_mixed = " OR ".join(f"min(features[{f}]) < max(features[{f}])" for f in range(rank))
+    mean = ", ".join(f"avg(features[{f}])" for f in range(rank))
+    segments = aggregate(assigned, ["segment"], is_mixed, f"array({mean})").collect()
+    schema = "segment int, is_mixed boolean, mean array<double>"
+    joined = assigned.join(F.broadcast(local_table(assigned.sparkSession, segments, schema)), "segment")
     distance = sum_over(rank, lambda f: f"pow(features[{f}] - mean[{f}], 2)")
-    measured = assigned.join(F.broadcast(means), "segment").selectExpr(
-        *assigned.columns, f"{distance} AS sq_distance"
-    )
-    return measured, {number: members for number, members, _ in segments}
+    return joined.selectExpr("*", f"{distance} AS sq_distance"), {row[0]: row[1] for row in segments}

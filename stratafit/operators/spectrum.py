@@ -10,11 +10,11 @@ import logging
 import numpy as np
 from pyspark.sql import DataFrame
 
-from stratafit.functions.vectors import build_vector, seeded_value
+from stratafit.functions.vectors import seeded_vector
 from stratafit.operators.linalg import multiply, triangular_factor
 from stratafit.operators.ratings import to_sparse_matrix
-from stratafit.plans.joins import Lookup
-from stratafit.plans.lineage import materialize, measured
+from stratafit.plans.joins import Lookup, Vectors
+from stratafit.plans.lineage import materialize, materialize_counting, measured
 from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate, local_table
 from stratafit.validation import require_int
@@ -48,20 +48,21 @@ def singular_values(ratings: DataFrame, count: int, seed: int) -> DataFrame:
     )
 
 
-def _product(cells: Lookup, block: DataFrame, width: int, key: str) -> DataFrame:
+def _product(cells: Lookup, block: Vectors, key: str) -> DataFrame:
     """The matrix or its transpose times ``block``, as ``(key, block)``."""
-    sums = ", ".join(f"sum(value * block[{f}])" for f in range(width))
+    sums = ", ".join(f"sum(value * block[{f}])" for f in range(block.width))
     return aggregate(cells.join(block), [key], f"array({sums}) AS block")
 
 
 def _estimate(matrix: DataFrame, count: int, seed: int) -> np.ndarray:
     cells = Lookup(matrix)
     width = count + EXTRA_COLUMNS
-    draws = build_vector(width, lambda f: seeded_value("'row'", "row_idx", f, seed) + " - 0.5D")
-    sums = ", ".join(f"sum(value * draws[{f}])" for f in range(width))
-    start = matrix.selectExpr("*", f"{draws} AS draws")
+    # Weighting the random start by column length gets it about half a pass ahead.
+    columns = aggregate(matrix, ["col_idx"], "sqrt(sum(value * value)) AS length")
+    draws = seeded_vector("'column'", "col_idx", width, seed)
+    start = columns.selectExpr("col_idx", f"transform({draws}, x -> (x - 0.5D) * length) AS row")
     # Each row holds the basis so far, `size` columns, followed by `width` columns of new results.
-    rows = materialize(aggregate(start, ["col_idx"], f"array({sums}) AS row"))
+    rows, n_items = materialize_counting(start)
     size, projected, values = 0, np.zeros((0, 0)), np.zeros(count)
 
     for _ in range(MAX_PASSES):
@@ -85,8 +86,9 @@ def _estimate(matrix: DataFrame, count: int, seed: int) -> np.ndarray:
         )
         width = int(is_new.sum())
         size += width
-        by_user = _product(cells, basis.select("col_idx", "block"), width, "row_idx")
-        image = _product(cells, by_user, width, "col_idx")
+        block = Vectors(basis.select("col_idx", "block"), n_items, width)
+        by_user = materialize_counting(_product(cells, block, "row_idx"))
+        image = _product(cells, Vectors(*by_user, width), "col_idx")
         joined = basis.drop("block").join(image, "col_idx")
         rows = materialize(joined.selectExpr("col_idx", "concat(basis, block) AS row"))
     log.warning("singular values were still rising after %d passes", MAX_PASSES)

@@ -1,42 +1,70 @@
 """Lookups that stay parallel when one key holds a large share of the rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.plans.sizing import ceil_div, is_small, parallelism
+from stratafit.plans.sizing import broadcast_threshold, ceil_div, is_small, parallelism
 from stratafit.plans.summaries import local_table
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
+# Spark's threshold is meant for compressed files, which take about this much more room in memory.
+IN_MEMORY_FACTOR = 6
+VECTOR_ROW_OVERHEAD = 48
+
+
+class Vectors(NamedTuple):
+    """A lookup table of vectors whose number is known, and with it the table's size in memory."""
+
+    table: DataFrame
+    count: int
+    width: int
+
+    def fits_broadcast(self) -> bool:
+        size = self.count * (8 * self.width + VECTOR_ROW_OVERHEAD)
+        return size <= IN_MEMORY_FACTOR * broadcast_threshold(self.table.sparkSession)
+
 
 class Lookup:
     """Left-joins ``rows`` to tables that have at most one row per key, their first column.
 
     A table within the session's broadcast threshold is left to Spark, which does not move the rows
     at all. Against a larger table, the rows of each hot key are salted over as many tasks as their
-    share calls for, and that key's table row is copied to each. Hot keys come from a sample and
-    are remembered, so an iterative job looks for them once. They decide only where a row is
-    joined, never whether.
+    share calls for, and that key's table row is copied to each.
+
+    Hot keys come from a sample of the rows, or of ``keys_like`` if that has the same hot keys and
+    is cheaper to compute. They decide only where a row is joined, never whether, and they are
+    remembered, so an iterative job looks for them once.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, keys_like: DataFrame | None = None):
         self.rows = rows
+        self._keys_like = rows if keys_like is None else keys_like
         self._hot_keys: dict[str, list[tuple]] = {}
 
-    def join(self, *tables: DataFrame) -> DataFrame:
+    def join(self, *tables: DataFrame | Vectors) -> DataFrame:
         joined = self.rows
         for table in tables:
-            key = table.columns[0]
-            hot = [] if is_small(self.rows) or is_small(table) else self.hot_keys(key)
-            joined = self._salted(joined, table, hot) if hot else joined.join(table, key, "left")
+            joined = self._join_one(joined, table)
         return joined
 
+    def _join_one(self, rows: DataFrame, table: DataFrame | Vectors) -> DataFrame:
+        if isinstance(table, Vectors):
+            if table.fits_broadcast():
+                return rows.join(F.broadcast(table.table), table.table.columns[0], "left")
+            table = table.table
+        key = table.columns[0]
+        hot = [] if is_small(self.rows) or is_small(table) else self.hot_keys(key)
+        return self._salted(rows, table, hot) if hot else rows.join(table, key, "left")
+
     def hot_keys(self, key: str) -> list[tuple]:
         """``(value, ways to split it)`` for the keys above half of one task's fair share."""
         if key not in self._hot_keys:
             shares = 2 * parallelism(self.rows.sparkSession)
-            sample = self.rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+            sample = self._keys_like.select(key).sample(SAMPLE_FRACTION, seed=0)
             counts = sample.rollup(key).agg(F.expr("count(*) AS n"), F.grouping(key).alias("total"))
             top = counts.orderBy(F.desc("n")).limit(shares + 1).collect()
             self._hot_keys[key] = [
@@ -64,6 +92,8 @@ class Lookup:
         return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def lookup(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+def lookup(
+    rows: DataFrame, *tables: DataFrame | Vectors, keys_like: DataFrame | None = None
+) -> DataFrame:
     """A single use of :class:`Lookup`."""
-    return Lookup(rows).join(*tables)
+    return Lookup(rows, keys_like).join(*tables)

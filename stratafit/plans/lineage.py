@@ -36,11 +36,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows compute the named SQL aggregates on its way."""
     observation = Observation()
-    columns = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
     return rows.observe(observation, *columns), observation
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """``materialize``, also counting the rows that meet a condition in the same pass."""
-    rows, observation = measured(rows, n=f"count_if({condition})")
+def counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, Observation]:
+    """Have the next action on the rows count those that meet each named SQL condition."""
+    # Observed expressions are interpreted, so the conditions are computed ahead of them.
+    flagged = rows.selectExpr("*", *(f"{sql} AS _{name}" for name, sql in conditions.items()))
+    flagged, observation = measured(flagged, **{name: f"count_if(_{name})" for name in conditions})
+    return flagged.drop(*(f"_{name}" for name in conditions)), observation
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, also counting the rows in the same pass."""
+    rows, observation = measured(rows, n="count(*)")
     return materialize(rows), observation.get["n"]

@@ -11,7 +11,7 @@ from stratafit.plans.lineage import materialize
 from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import aggregate
 
-Order = Sequence[str | Column]
+Columns = Sequence[str | Column]
 
 MAX_WINDOW_ROWS = 20_000
 
@@ -19,7 +19,7 @@ MAX_WINDOW_ROWS = 20_000
 ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Columns, name: str) -> DataFrame:
     """Add ``name``, each row's position from 1 in the given order.
 
     Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the
@@ -42,7 +42,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def number_within(
     rows: DataFrame,
     group: Sequence[str],
-    order: Order,
+    order: Columns,
     name: str,
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
@@ -59,12 +59,12 @@ def number_within(
     return lookup(numbered, firsts).selectExpr(*rows.columns, f"_position - _first + 1 AS {name}")
 
 
-def window_position(group: Sequence[str], order: Order) -> Column:
+def window_position(group: Columns, order: Columns) -> Column:
     """The position within a group, by a plain window: one task sorts each group."""
     return F.row_number().over(Window.partitionBy(*group).orderBy(*order))
 
 
-def first_within(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
+def first_within(rows: DataFrame, group: Columns, order: Columns, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
     Spark applies such a limit within every input partition before it shuffles, so a hot group

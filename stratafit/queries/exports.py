@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.model import SIDES
+from stratafit.model import SIDES, per_factor
 from stratafit.operators.factors import DenseFactors, densify
 from stratafit.plans.concurrency import in_parallel
 from stratafit.plans.lineage import new_folder
 from stratafit.plans.summaries import union_all
-from stratafit.queries.inputs import INPUTS_SQL, SAVED_RANK, history, per_factor
+from stratafit.queries.inputs import INPUTS_SQL, SAVED_RANK, history
 from stratafit.sinks.dense import write_columns, write_fixed, write_rows
 from stratafit.sinks.triples import write_triples
 from stratafit.sources.dense import read_dense_matrix

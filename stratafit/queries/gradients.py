@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafit.model import per_factor
 from stratafit.operators import factors, gradients
-from stratafit.operators.ratings import CELL, TRIPLE
-from stratafit.plans.sizing import spread
-from stratafit.queries.inputs import INPUTS_SQL, SAVED_RANK, SEED, history, per_factor, saved_model
+from stratafit.operators.ratings import TRIPLE
+from stratafit.queries.inputs import INPUTS_SQL, SAVED_RANK, SEED, history, saved_model
 
 # The step of the very first visit at a decay of 0.8.
 FIRST_STEP = 100**-0.8
@@ -18,14 +18,15 @@ def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both saved vectors next to every rating, with fresh random ones where the model has none."""
-    ratings = spread(gradients.with_counts(history(spark, data_dir)), *CELL)
+    ratings = history(spark, data_dir)
     attached = gradients.attach_factors(ratings, saved_model(spark, data_dir), SEED)
     elements = ("factor", "value AS w", "h[factor] AS h")
     return per_factor(attached, "w", *TRIPLE, *elements, "w_fresh", "h_fresh", "n_user", "n_item")
 
 
-def _single_steps(spark: SparkSession, data_dir: str, ratings: DataFrame, reg: float) -> DataFrame:
-    attached = gradients.attach_factors(spread(ratings, *CELL), saved_model(spark, data_dir))
+def _single_steps(spark: SparkSession, data_dir: str, reg: float) -> DataFrame:
+    ratings, model = history(spark, data_dir), saved_model(spark, data_dir)
+    attached = gradients.attach_factors(ratings, model, with_counts=reg > 0)
     moved = gradients.sgd_step(attached, SAVED_RANK, FIRST_STEP, reg)
     return per_factor(moved, "w_new", *TRIPLE, "factor", "value AS w_new", "h_new[factor] AS h_new")
 
@@ -49,8 +50,7 @@ FROM attached, range(1, {SAVED_RANK + 1}) positions(f)
 
 def sgd_step_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each rating alone would move its two saved vectors, with the L2 penalty."""
-    ratings = gradients.with_counts(history(spark, data_dir))
-    return _single_steps(spark, data_dir, ratings, reg=1.0)
+    return _single_steps(spark, data_dir, reg=1.0)
 
 
 SGD_STEP_L2_SQL = _single_steps_sql(reg=1.0)
@@ -58,7 +58,7 @@ SGD_STEP_L2_SQL = _single_steps_sql(reg=1.0)
 
 def sgd_step_nzsl(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each rating alone would move its two saved vectors, without a penalty."""
-    return _single_steps(spark, data_dir, history(spark, data_dir), reg=0.0)
+    return _single_steps(spark, data_dir, reg=0.0)
 
 
 SGD_STEP_NZSL_SQL = _single_steps_sql(reg=0.0)

@@ -28,12 +28,6 @@ def saved_model(spark: SparkSession, data_dir: str) -> Model:
     return sound_model(load_factors(spark, data_dir), SAVED_RANK)
 
 
-def per_factor(rows: DataFrame, vector: str, *columns: str) -> DataFrame:
-    """One row per element of a vector; ``columns`` may use its ``factor`` and its ``value``."""
-    elements = rows.selectExpr("*", f"posexplode({vector}) AS (position, value)")
-    return elements.selectExpr("*", "bigint(position) AS factor").selectExpr(*columns)
-
-
 INPUTS_SQL = f"""
 WITH used AS (
     SELECT * FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating)),

@@ -5,9 +5,10 @@ The input arrives in several deliveries, and the job is restarted from its check
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafit.model import per_factor
 from stratafit.plans.lineage import new_folder
 from stratafit.queries.imports import ITEM_LINES_SQL
-from stratafit.queries.inputs import INPUTS_SQL, NUM_BLOCKS, history, per_factor, saved_model
+from stratafit.queries.inputs import INPUTS_SQL, NUM_BLOCKS, history, saved_model
 from stratafit.sources.tables import load_table
 from stratafit.streaming.ingest import ItemFileIngest
 from stratafit.streaming.learning import LiveModel, LiveUsers

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 
 from stratafit.plans.sizing import ceil_div
 from stratafit.search.index import Index, Reach, label_vectors, sample_vectors
-from stratafit.search.scan import Matches, concatenate, keep_best, scan
+from stratafit.search.ranking import Ranking
 
-PART_SIZE = 1 << 15
+PART_SIZE = 1 << 16
 MAX_PART_SIZE = 1 << 21
 MAX_CELLS = 1 << 15
 SAMPLES_PER_CELL = 32
@@ -67,13 +67,14 @@ class DirectionTree(Index):
         return self.target_cell()
 
     def reach(self, queries: np.ndarray, floors: np.ndarray) -> Reach:
+        """Floors are read anew at every node, so raising them on the way prunes what is left."""
         coordinates = (queries @ self.rotation).T.copy()
-        allowed = 2 - 2 * floors + DISTANCE_SLACK
         pending = [(1, {}, np.arange(len(queries)), np.zeros(len(queries)))]
         while pending:
             node, box, rows, distances = pending.pop()
+            allowed = 2 - 2 * floors[rows] + DISTANCE_SLACK
             if node >= len(self.cuts):
-                yield node - len(self.cuts), rows, 1 - distances / allowed[rows]
+                yield node - len(self.cuts), rows, 1 - distances / allowed
                 continue
             axis, cut = self.axes[node], self.cuts[node]
             low, high = box.get(axis, (-np.inf, np.inf))
@@ -81,38 +82,18 @@ class DirectionTree(Index):
             on_other_axes = distances - (x - x.clip(low, high)) ** 2
             for child, limits in ((2 * node, (low, cut)), (2 * node + 1, (cut, high))):
                 total = on_other_axes + (x - x.clip(*limits)) ** 2
-                near = np.flatnonzero(total <= allowed[rows])
+                near = np.flatnonzero(total <= allowed)
                 if len(near):
                     pending.append((child, box | {axis: limits}, rows[near], total[near]))
 
-    def search(
-        self,
-        queries: np.ndarray,
-        floors: np.ndarray,
-        targets: np.ndarray,
-        k: int,
-        barred: np.ndarray,
-    ) -> Matches:
-        if len(barred):
-            raise ValueError("a direction tree cannot leave out pairs")
-        tree = self.grow(targets, ceil_div(len(targets), LEAF_SIZE), LEAF_SIZE)
-        members = _rows_by_leaf(tree._leaves(targets), len(tree.cuts))
-        homes = tree._leaves(queries)
-
-        def scan_leaf(leaf: int, rows: np.ndarray, floors: np.ndarray) -> Matches:
-            found = scan(queries[rows], floors[rows], targets[members[leaf]], k)
-            return Matches(rows[found.queries], members[leaf][found.targets], found.scores)
-
-        residents = enumerate(_rows_by_leaf(homes, len(tree.cuts)))
-        near = keep_best(concatenate(scan_leaf(*resident, floors) for resident in residents), k)
-        counts = np.bincount(near.queries, minlength=len(queries))
-        raised = floors.copy()
-        raised[counts == k] = near.scores[np.cumsum(counts)[counts == k] - 1]
-        far = (
-            scan_leaf(leaf, rows[homes[rows] != leaf], raised)
-            for leaf, rows, _ in tree.reach(queries, raised)
-        )
-        return keep_best(concatenate([near, *far]), k)
+    def search(self, ranking: Ranking) -> None:
+        tree = self.grow(ranking.targets, ceil_div(len(ranking.targets), LEAF_SIZE), LEAF_SIZE)
+        members = _rows_by_leaf(tree._leaves(ranking.targets), len(tree.cuts))
+        homes = tree._leaves(ranking.queries)
+        for leaf, rows in enumerate(_rows_by_leaf(homes, len(tree.cuts))):
+            ranking.scan(rows, members[leaf])
+        for leaf, rows, _ in tree.reach(ranking.queries, ranking.floors):
+            ranking.scan(rows[homes[rows] != leaf], members[leaf])
 
     def _leaves(self, points: np.ndarray) -> np.ndarray:
         rotated, rows = points @ self.rotation, np.arange(len(points))

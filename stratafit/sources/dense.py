@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stratafit.functions.numbers import is_blank, parse_decimal
 from stratafit.functions.vectors import all_finite, max_abs
 from stratafit.plans.joins import lookup
+from stratafit.plans.lineage import materialize
 from stratafit.plans.summaries import aggregate, union_all
 from stratafit.sources.text import read_numbered_lines
 from stratafit.storage.quarantine import Quarantine
@@ -101,6 +102,7 @@ def matrix_vectors(regular: DataFrame, is_transposed: str) -> DataFrame:
 
 def real_vectors(vectors: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
     """Drop gaps, which are all zero, and report and drop vectors with unreadable values."""
+    vectors = materialize(vectors)
     if quarantine:
         damaged = vectors.where(f"NOT {all_finite('features')}")
         quarantine.take("vectors", damaged.selectExpr("*", "'null_value' AS reason"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafit.functions.numbers import BLANKS, ID, RATING, is_blank, matches, padded
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
-from stratafit.plans.sizing import ceil_div, estimated_bytes, parallelism
+from stratafit.plans.sizing import ceil_div, estimated_bytes, parallelism, spread
 from stratafit.plans.summaries import aggregate, local_table, union_all
 from stratafit.sources.text import FILE_NAME, accepted_ratings, decode_path, scan_lines
 from stratafit.storage.filesystem import input_files
@@ -90,14 +90,15 @@ def classify_item_lines(lines: DataFrame) -> DataFrame:
     One pass finds each file's header and another attaches it, so a file may be of any length.
     """
     position = "struct(split, monotonically_increasing_id()) AS position"
+    lines = materialize(spread(lines.selectExpr("*", position), "position"))
     facts = aggregate(
-        lines.selectExpr("*", position),
+        lines,
         ["file_name"],
         f"{_item_text('min_by(line, position)')} AS item_text",
         f"count_if({matches('line', HEADER)}) > 1 AS has_second_header",
         f"every({is_blank('line')}) AS is_empty",
     )
-    return _classify(lookup(lines.drop("split"), facts))
+    return _classify(lookup(lines.drop("split", "position"), facts))
 
 
 def scan_item_folder(
@@ -110,21 +111,22 @@ def scan_item_folder(
     """
     folder = resolve_input(spark, path).folder
     scan = spark.read.format("binaryFile").load(folder)
-    short = scan.where(f"length <= {whole_file_bytes}").selectExpr(
+    is_long = f"_metadata.file_size > {whole_file_bytes}"
+    short = scan.where(f"NOT {is_long}").selectExpr(
         f"{FILE_NAME} AS file_name", "string(content) AS file_text"
     )
-    long = with_origin(scan_lines(spark, folder).where(f"_metadata.file_size > {whole_file_bytes}"))
-    # Spark packs few files into a split however tiny they are, which would make for tiny tasks.
-    tasks = max(parallelism(spark), ceil_div(estimated_bytes(scan), WHOLE_FILE_BYTES))
-    classified = materialize(
-        union_all([classify_item_files(short.coalesce(tasks)), classify_item_lines(long)])
-    )
-    # Scans pass over files of no bytes, so those are found in the listing.
-    listed = local_table(spark, zip(input_files(scan)), "path string").selectExpr(
-        f"""{decode_path("substring_index(path, '/', -1)")} AS file_name""", "'' AS file_text"
+    # Scans pass over files of no bytes, so the names come from the listing.
+    names = local_table(spark, zip(input_files(scan)), "path string").selectExpr(
+        decode_path("substring_index(path, '/', -1)") + " AS file_name"
     )
-    empty = listed.join(classified.select("file_name").distinct(), "file_name", "left_anti")
-    return union_all([classified, classify_item_files(empty)])
+    parts = []
+    long_names = scan.where(is_long).selectExpr(f"{FILE_NAME} AS file_name")
+    if not long_names.isEmpty():
+        names = names.join(long_names, "file_name", "left_anti")
+        parts.append(classify_item_lines(with_origin(scan_lines(spark, folder).where(is_long))))
+    tasks = max(parallelism(spark), ceil_div(estimated_bytes(scan), WHOLE_FILE_BYTES))
+    files = names.join(short.repartition(tasks, "file_name").hint("merge"), "file_name", "left")
+    return materialize(union_all([classify_item_files(files.fillna("")), *parts]))
 
 
 def read_item_folder(

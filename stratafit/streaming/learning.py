@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratafit.errors import Diverged, EmptyInput
+from stratafit.errors import Diverged
 from stratafit.functions.vectors import constant_vector, seeded_vector
 from stratafit.model import Model
 from stratafit.operators.adaptation import adapt_users
 from stratafit.operators.factors import NEUTRAL_VALUE
 from stratafit.operators.ratings import rating_counts
 from stratafit.plans.joins import lookup
-from stratafit.plans.lineage import materialize
+from stratafit.plans.lineage import materialize, materialize_counting
 from stratafit.plans.numbering import first_within
 from stratafit.streaming.monitoring import new_messages
 from stratafit.streaming.tables import Fold, LiveTable, keep_current
@@ -55,6 +55,7 @@ class LiveUsers:
         return self.table.read()
 
     def _changes(self, batch: DataFrame) -> DataFrame:
+        batch = materialize(batch)
         messages = lookup(batch, self.model.items()).where("h IS NOT NULL")
         users = self.table.read(batch.select("user_id").distinct())
         neutral = constant_vector(NEUTRAL_VALUE, self.model.rank)
@@ -81,6 +82,9 @@ class LiveModel:
         return Model(self.table.read(), self.settings.rank)
 
     def _changes(self, batch: DataFrame) -> DataFrame | None:
+        batch, size = materialize_counting(batch)
+        if not size:
+            return None
         rank, counts = self.settings.rank, rating_counts(batch)
         fresh = seeded_vector("side", "id", rank, self.settings.seed)
         start = materialize(
@@ -91,11 +95,8 @@ class LiveModel:
                 f"coalesce(features, {fresh}) AS features",
             )
         )
-        try:
-            with lay_out(batch, self.settings.num_blocks) as grid:
-                trained = self._train(grid, Model(start, rank))
-        except EmptyInput:
-            return None
+        with lay_out(batch, self.settings.num_blocks) as grid:
+            trained = self._train(grid, Model(start, rank))
         return trained.vectors.join(start.select(*KEY, "n_seen"), KEY)
 
     def _train(self, grid: RatingGrid, start: Model) -> Model:

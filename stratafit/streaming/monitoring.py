@@ -12,6 +12,7 @@ from stratafit.jobs.history import latest_per_cell
 from stratafit.model import Model
 from stratafit.operators.ratings import TRIPLE, rating_counts, unusable_ratings, usable_ratings
 from stratafit.operators.scoring import predict
+from stratafit.plans.lineage import materialize
 from stratafit.plans.summaries import aggregate, local_table
 from stratafit.sources.tables import SCHEMAS
 from stratafit.streaming.tables import Fold, LiveTable, keep_current, start_stream
@@ -46,7 +47,7 @@ class LiveCounts:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         def changes(batch: DataFrame) -> DataFrame:
-            return rating_counts(batch).selectExpr("*", "n AS n_new")
+            return rating_counts(materialize(batch)).selectExpr("*", "n AS n_new")
 
         return keep_current(self.table, new_messages(feed), changes, interval)
 
@@ -81,7 +82,7 @@ class DailyError:
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         def changes(batch: DataFrame) -> DataFrame:
             return aggregate(
-                predict(batch, self.model),
+                predict(materialize(batch), self.model),
                 [f"{utc_day('rated_at')} AS day"],
                 "count(*) AS n",
                 "count_if(known) AS n_known",

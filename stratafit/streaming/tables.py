@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stratafit.plans.lineage import materialize
 from stratafit.storage.filesystem import Location
 from stratafit.storage.versions import Version, Versions, publish_table, table_schema
 
@@ -73,12 +72,14 @@ def keep_current(
     """Start upserting ``changes(batch)`` into the table, each batch exactly once.
 
     After a restart Spark may repeat its last batch, which the table recognizes by its number.
+    ``changes`` should materialize a batch that it reads more than once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch has to be computed, so that the stream's own state moves on.
-        batch = materialize(batch)
-        if not table.has_batch(batch_id) and (rows := changes(batch)) is not None:
+        if table.has_batch(batch_id):
+            # The batch is computed all the same, so that the stream's own state moves on.
+            batch.write.format("noop").mode("append").save()
+        elif (rows := changes(batch)) is not None:
             table.upsert(rows, batch_id)
 
     return start_stream(stream.writeStream.foreachBatch(apply), table.path, interval)

@@ -14,8 +14,8 @@ from stratafit.model import OTHER_SIDE, Model
 from stratafit.operators.factors import NEUTRAL_VALUE
 from stratafit.operators.ratings import TRIPLE, usable_ratings
 from stratafit.operators.ridge import solve_ridge
-from stratafit.plans.joins import Lookup, lookup
-from stratafit.plans.lineage import materialize
+from stratafit.plans.joins import Lookup, Vectors, lookup
+from stratafit.plans.lineage import materialize, materialize_counting
 from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import union_all
 from stratafit.validation import require_int
@@ -34,12 +34,14 @@ def _alternate(
     """
     require_int("passes", passes, low=1)
     rows = Lookup(ratings)
-    fitted = {"item": items}
+    fixed, count = materialize_counting(items)
+    fitted = {}
     for side in ("user", "item") * passes:
-        other = OTHER_SIDE[side]
-        joined = rows.join(fitted[other].selectExpr(f"id AS {other}_id", "features"))
+        table = fixed.selectExpr(f"id AS {OTHER_SIDE[side]}_id", "features")
+        joined = rows.join(Vectors(table, count, len(penalties)))
         observed = joined.selectExpr(f"{side}_id AS id", *evidence)
-        fitted[side] = materialize(solve_ridge(observed, ["id"], penalties))
+        fixed, count = materialize_counting(solve_ridge(observed, ["id"], penalties))
+        fitted[side] = fixed
     return union_all(table.selectExpr(f"'{side}' AS side", "*") for side, table in fitted.items())
 
 

@@ -13,7 +13,7 @@ from stratafit.operators.ratings import rating_counts
 from stratafit.plans.summaries import local_table
 from stratafit.training.grid import RatingGrid, lay_out
 from stratafit.training.settings import Settings
-from stratafit.training.trainer import Trainer, checked, stack_errors
+from stratafit.training.trainer import Trainer, settle, stack_errors
 from stratafit.validation import require_int, require_non_negative
 
 
@@ -56,7 +56,7 @@ def train_stratum(ratings: DataFrame, settings: Settings, saved: Model, iteratio
         trained = Trainer(grid, settings).plan(starting_point(grid, settings, saved), only)
         visits = rating_counts(grid.visited_in(only)).withColumnRenamed("n", "n_updates")
         vectors = trained.vectors.join(visits, ["side", "id"], "left").fillna(0, "n_updates")
-        return checked(Model(vectors, trained.rank))
+        return settle(Model(vectors, trained.rank))
 
 
 def loss_history(
@@ -98,12 +98,12 @@ def fit_until_converged(
     blocks = settings.num_blocks
     with lay_out(ratings, blocks) as grid:
         trainer = Trainer(grid, settings)
-        model = checked(starting_point(grid, settings, saved))
-        _, (mse,) = stack_errors(grid.ratings, model, model.rank)
+        model = settle(starting_point(grid, settings, saved))
+        (mse,) = stack_errors(grid.ratings, model, model.rank)
         rows = [(0, mse, None, False)]
         for epoch in range(max_epochs):
             model = trainer.train(model, range(epoch * blocks, (epoch + 1) * blocks))
-            previous, (_, (mse,)) = mse, stack_errors(grid.ratings, model, model.rank)
+            previous, (mse,) = mse, stack_errors(grid.ratings, model, model.rank)
             gain = 1 - mse / previous if previous else 0.0
             rows.append((epoch + 1, mse, gain, gain < min_gain))
             if gain < min_gain:

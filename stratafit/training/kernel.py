@@ -5,25 +5,31 @@ aggregate expresses. Spark delivers a task's blocks as one sorted stream::
 
     block  user_id  item_id  rating  n     features
     3      null     17       null    90    [...]      all item vectors first,
-    3      43       null     null    2     [...]      then each user's vector,
-    3      43       17       4.0     null  null       directly followed by that user's ratings
+    3      43       null     null    2     [...]      then user vectors,
+    3      43       17       4.0     null  []         each ahead of that user's ratings
 
 Only the item vectors stay in memory, so a block may hold any number of users and ratings.
+
+Users return to the same task in the next iteration. For that trip, runs of consecutive users are
+packed into the ``bundle`` of a single row, so that Spark moves bytes instead of sorting them again.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from stratafit.functions.arrays import to_lists, to_matrix
+from stratafit.functions.arrays import to_lists, to_matrix, with_column
+from stratafit.training.descent import Visits, descend
 
 STREAM_SCHEMA = (
-    "block int, user_id bigint, item_id bigint, rating double, n bigint, features array<double>"
+    "block int, user_id bigint, item_id bigint, rating double, n bigint, features array<double>,"
+    " bundle binary"
 )
+VALUES_PER_BUNDLE = 1 << 15
 
 
 class Rule(NamedTuple):
@@ -38,6 +44,7 @@ class Rule(NamedTuple):
     num_blocks: int
     visits_before: int
     append: bool
+    bundle_users: bool
     beta: np.ndarray
     reg: np.ndarray
     tau0: np.ndarray
@@ -58,64 +65,32 @@ def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         return
     item_ids, item_counts = item_rows["item_id"].to_numpy(), item_rows["n"].to_numpy()
     items = _current(item_rows, rule)
-    visits = Counter()
-    # The last user of a batch stays open, because their ratings may go on in the next one.
     user_rows, users = item_rows[:0], items[:0]
+    visits = Counter()
     for batch in rest:
-        arrived, rated = batch.filter(batch["n"].is_valid()), batch.filter(batch["n"].is_null())
+        arrived, rated = _arrived_users(batch), batch.filter(batch["rating"].is_valid())
         user_rows = pa.concat_batches([user_rows, arrived])
-        user_at = np.searchsorted(user_rows["user_id"].to_numpy(), rated["user_id"].to_numpy())
-        item_at = np.searchsorted(item_ids, rated["item_id"].to_numpy())
-        touched, touched_at = np.unique(item_at, return_inverse=True)
+        user_ids = user_rows["user_id"].to_numpy()
+        user_at = np.searchsorted(user_ids, rated["user_id"].to_numpy())
+        rated_items, item_at = np.unique(rated["item_id"].to_numpy(), return_inverse=True)
+        touched = np.searchsorted(item_ids, rated_items)
 
         vectors = np.concatenate([users, _current(arrived, rule), items[touched]])
         counts = np.concatenate([user_rows["n"].to_numpy(), item_counts[touched]])
-        pairs = np.column_stack([user_at, len(user_rows) + touched_at])
-        steps = _steps(rule, rated["block"].to_numpy(), visits)
-        descend(vectors, pairs, rated["rating"].to_numpy(), steps, rule.reg / counts[pairs, None])
-
+        pairs = np.column_stack([user_at, len(user_rows) + item_at])
+        pulls = 2 * _steps(rule, rated["block"].to_numpy(), visits)
+        decays = 1 - pulls[:, None] * rule.reg / counts[pairs, None]
+        with np.errstate(over="ignore", invalid="ignore"):
+            descend(vectors, Visits(pairs, rated["rating"].to_numpy(), pulls, decays))
         users, items[touched] = np.split(vectors, [len(user_rows)])
-        yield _updated(user_rows[:-1], users[:-1], rule)
-        user_rows, users = user_rows[-1:], users[-1:]
-    yield _updated(user_rows, users, rule)
-    next_blocks = pa.array((item_rows["block"].to_numpy() + 1) % rule.num_blocks)
-    yield _updated(item_rows.set_column(0, item_rows.field(0), next_blocks), items, rule)
-
-
-def descend(
-    vectors: np.ndarray,
-    pairs: np.ndarray,
-    ratings: np.ndarray,
-    steps: np.ndarray,
-    penalties: np.ndarray,
-) -> None:
-    """Update ``vectors`` in place as if visiting the ratings one after the other.
-
-    A rating joins the first wave after those that last moved its user and its item. Ratings of one
-    wave share no vector, so NumPy applies them together with the same result.
-
-    Args:
-        vectors: Shape ``(ids, variants, rank)``.
-        pairs: Shape ``(ratings, 2)``: the rows of each rating's user and item.
-        ratings: Shape ``(ratings,)``.
-        steps: Shape ``(ratings, variants)``.
-        penalties: Shape ``(ratings, 2, variants)``: each vector's share of the penalty weight.
-    """
-    last_wave, waves = [0] * len(vectors), []
-    for user, item in zip(*pairs.T.tolist()):
-        last_wave[user] = last_wave[item] = wave = max(last_wave[user], last_wave[item]) + 1
-        waves.append(wave)
-    waves = np.array(waves, dtype=np.int64)
-    order = np.argsort(waves, kind="stable")
-
-    pairs, ratings, pulls = pairs[order], ratings[order, None], 2 * steps[order]
-    decays = (1 - pulls[:, None] * penalties[order])[..., None]
-    with np.errstate(over="ignore", invalid="ignore"):
-        for start, stop in pairwise(np.cumsum(np.bincount(waves)).tolist()):
-            rows = pairs[start:stop]
-            old = vectors.take(rows, axis=0)
-            push = pulls[start:stop] * (ratings[start:stop] - np.vecdot(old[:, 0], old[:, 1]))
-            vectors[rows] = decays[start:stop] * old + push[:, None, :, None] * old[:, ::-1]
+
+        # Users from the batch's last one on may have ratings in the next batch.
+        done = np.searchsorted(user_ids, batch["user_id"][-1].as_py())
+        yield from _departing_users(_updated(user_rows[:done], users[:done], rule), rule)
+        user_rows, users = user_rows[done:], users[done:]
+    yield from _departing_users(_updated(user_rows, users, rule), rule)
+    next_blocks = (item_rows["block"].to_numpy() + 1) % rule.num_blocks
+    yield _updated(with_column(item_rows, "block", next_blocks), items, rule)
 
 
 def _leading_items(
@@ -131,6 +106,24 @@ def _leading_items(
     return (pa.concat_batches(leading) if leading else None), iter(())
 
 
+def _arrived_users(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch's user rows, whether they came singly or in bundles."""
+    bundles = batch["bundle"].drop_null().to_pylist()
+    unpacked = [pa.ipc.read_record_batch(bundle, batch.schema) for bundle in bundles]
+    return pa.concat_batches([batch.filter(batch["n"].is_valid()), *unpacked])
+
+
+def _departing_users(rows: pa.RecordBatch, rule: Rule) -> Iterator[pa.RecordBatch]:
+    """The rows as they are, or as bundles that sort where their first user does."""
+    if rule.bundle_users and len(rows):
+        size = max(1, VALUES_PER_BUNDLE // len(rows["features"][0]))
+        firsts = np.arange(0, len(rows), size)
+        bundles = [rows[first : first + size].serialize().to_pybytes() for first in firsts]
+        rows = with_column(rows.take(firsts), "bundle", bundles)
+        rows = with_column(rows, "n", [None] * len(firsts))
+    yield rows
+
+
 def _steps(rule: Rule, blocks: np.ndarray, visits: Counter) -> np.ndarray:
     """The step of each rating and variant; ``visits`` keeps every block's running count."""
     n = np.empty(len(blocks))
@@ -153,4 +146,4 @@ def _updated(rows: pa.RecordBatch, vectors: np.ndarray, rule: Rule) -> pa.Record
     features = vectors.reshape(-1, rule.width)
     if rule.append:
         features = np.hstack([_features(rows, rule), features])
-    return rows.drop_columns(["features"]).append_column("features", to_lists(features))
+    return with_column(rows, "features", to_lists(features))

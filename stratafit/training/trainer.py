@@ -10,7 +10,7 @@ An iteration is a single shuffle that brings a block's ratings and vectors toget
 does not depend on row order, on the number of tasks, or on tasks being run again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,13 +20,13 @@ from pyspark.sql.types import StructType
 
 from stratafit.errors import Diverged, InvalidArgument
 from stratafit.functions.grid import block_of
-from stratafit.functions.vectors import all_finite, dot
-from stratafit.model import Model
+from stratafit.functions.vectors import NO_VECTOR, all_finite, dot
+from stratafit.model import SIDES, Model
 from stratafit.operators.ratings import TRIPLE, distinct_ids
 from stratafit.operators.scoring import with_vectors
-from stratafit.plans.lineage import materialize_counting
+from stratafit.plans.lineage import counting, materialize
 from stratafit.plans.sizing import parallelism
-from stratafit.plans.summaries import union_all
+from stratafit.plans.summaries import aggregate, union_all
 from stratafit.training.grid import RatingGrid
 from stratafit.training.kernel import STREAM_SCHEMA, Rule, train_blocks
 from stratafit.training.settings import Settings
@@ -54,7 +54,7 @@ class Trainer:
     def train(self, stack: Model, iterations: range) -> Model:
         """Run the given iterations on vectors that carry their rating counts ``n``."""
         for span in spans(iterations):
-            stack = checked(self.plan(stack, span))
+            stack = settle(self.plan(stack, span))
         return stack
 
     def train_tracked(self, stack: Model, iterations: range) -> tuple[Model, np.ndarray]:
@@ -64,9 +64,9 @@ class Trainer:
         """
         errors = []
         for span in spans(iterations):
-            states = checked(self.plan(stack, span, keep_states=True))
+            states = settle(self.plan(stack, span, keep_states=True))
             if span:
-                errors += stack_errors(self.grid.ratings, states, self.rank)[1]
+                errors += stack_errors(self.grid.ratings, states, self.rank)
             stack = unstack(states, max(len(span) - 1, 0) * stack.rank, stack.rank)
         return stack, np.reshape(errors, (-1, len(self.variants)))
 
@@ -97,13 +97,14 @@ class Trainer:
             "double(NULL) AS rating",
             "n",
             "features",
+            "binary(NULL) AS bundle",
         )
-        as_stream = (f"int({block_of('user_id', blocks)})", *TRIPLE, "NULL", "NULL")
+        as_stream = (f"int({block_of('user_id', blocks)})", *TRIPLE, "NULL", NO_VECTOR, "NULL")
         tasks = min(blocks, parallelism(rows.sparkSession))
         block, order = F.col("block"), [F.col(name) for name in TRIPLE]
         schema = StructType.fromDDL(STREAM_SCHEMA)
         for iteration in span:
-            rule = self._rule(iteration, append=keep_states and iteration > span.start)
+            rule = self._rule(iteration, span, keep_states)
             rows = (
                 rows.union(self.grid.visited_in([iteration]).selectExpr(*as_stream))
                 .repartitionById(tasks, block)
@@ -117,13 +118,19 @@ class Trainer:
             "features",
         )
 
-    def _rule(self, iteration: int, append: bool) -> Rule:
+    def _rule(self, iteration: int, span: range, keep_states: bool) -> Rule:
         per_variant = {
             name: np.array([float(getattr(variant, name)) for variant in self.variants])
             for name in ("beta", "reg", "tau0", "step_scale")
         }
-        visits = self.grid.visits_before(iteration)
-        return Rule(self.rank, self.grid.num_blocks, visits, append, **per_variant)
+        return Rule(
+            rank=self.rank,
+            num_blocks=self.grid.num_blocks,
+            visits_before=self.grid.visits_before(iteration),
+            append=keep_states and iteration != span[0],
+            bundle_users=iteration != span[-1],
+            **per_variant,
+        )
 
 
 def spans(iterations: range, length: int = SPAN) -> Iterator[range]:
@@ -131,27 +138,32 @@ def spans(iterations: range, length: int = SPAN) -> Iterator[range]:
     return (iterations[first : first + length] for first in range(0, len(iterations) or 1, length))
 
 
-def checked(model: Model) -> Model:
-    """Materialize a model, and fail if any of its values is not finite."""
-    vectors, broken = materialize_counting(model.vectors, f"NOT {all_finite('features')}")
-    if broken:
-        raise Diverged(broken)
-    return Model(vectors, model.rank)
+def settle(model: Model, must_be_finite: bool = True) -> Model:
+    """Materialize a model and count its vectors; by default, fail if a value is not finite."""
+    sides = {side: f"side = '{side}'" for side in SIDES}
+    vectors, observation = counting(model.vectors, broken=f"NOT {all_finite('features')}", **sides)
+    vectors, counts = materialize(vectors), observation.get
+    if must_be_finite and counts["broken"]:
+        raise Diverged(counts["broken"])
+    return Model(vectors, model.rank, {side: counts[side] for side in SIDES})
 
 
 def unstack(stack: Model, offset: int, rank: int) -> Model:
     """The model made of ``rank`` elements of each vector from ``offset`` on."""
     features = F.expr(f"slice(features, {offset + 1}, {rank})")
-    return Model(stack.vectors.withColumn("features", features), rank)
+    return Model(stack.vectors.withColumn("features", features), rank, stack.sizes)
 
 
-def stack_errors(ratings: DataFrame, stack: Model, rank: int) -> tuple[int, list[float | None]]:
-    """The number of known ratings, and their mean squared error under each model of a stack."""
+def errors_by(ratings: DataFrame, keys: Sequence[str], stack: Model, rank: int) -> DataFrame:
+    """Per key, ``n`` known ratings and their mean squared ``errors`` under each member of a stack."""
     errors = ", ".join(
         f"avg(pow(rating - {dot('w', 'h', rank, offset)}, 2))"
         for offset in range(0, stack.rank, rank)
     )
-    totals = with_vectors(ratings, stack).selectExpr(
-        "count_if(w IS NOT NULL AND h IS NOT NULL)", f"array({errors})"
-    )
-    return tuple(totals.first())
+    known = "count_if(w IS NOT NULL AND h IS NOT NULL) AS n"
+    return aggregate(with_vectors(ratings, stack), keys, known, f"array({errors}) AS errors")
+
+
+def stack_errors(ratings: DataFrame, stack: Model, rank: int) -> list[float]:
+    """The mean squared error of each member of a stack."""
+    return errors_by(ratings, [], stack, rank).first().errors
