@@ -4,11 +4,10 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from stratafit.errors import InvalidArgument, StratafitError
 from stratafit.jobs.factorize import INPUT_FORMATS, OUTPUT_FORMATS, FactorizeJob, factorize
 from stratafit.operators.factors import MAX_DENSE_CELLS
+from stratafit.session import session_builder
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import Versions
 from stratafit.training.settings import Settings
@@ -32,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("h_path", help="folder in which the item matrix is published")
     add("--loss", choices=("l2", "nzsl"), default="l2", help="nzsl trains without the penalty")
     add("--track-error", action="store_true", help="print the error after every iteration")
+    add("--split-hot-ids", action="store_true", help="train very popular ids in several blocks")
     add("--input-format", choices=INPUT_FORMATS, default="auto")
     add("--output-format", choices=tuple(OUTPUT_FORMATS), default="matrices")
     add("--triples-path", help="also publish per-item input as triples here")
@@ -64,6 +64,7 @@ def job_from(args: argparse.Namespace) -> FactorizeJob:
         input_format=args.input_format,
         output_format=args.output_format,
         track_error=args.track_error,
+        split_hot_ids=args.split_hot_ids,
         triples_path=args.triples_path,
         max_cells=args.max_cells,
     )
@@ -79,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InvalidArgument as error:
         parser.error(str(error))
 
-    spark = SparkSession.builder.appName("stratafit").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         result = factorize(spark, job, Quarantine(args.quarantine_path, args.strict))
     except StratafitError as error:

@@ -1,15 +1,15 @@
 """The whole job: rating files in, the factor matrices W and H out."""
 
-import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.errors import InvalidArgument
 from stratafit.model import SIDES, Model
-from stratafit.operators.factors import MAX_DENSE_CELLS, densify, init_factors, require_dense_size
+from stratafit.operators.factors import MAX_DENSE_CELLS, densify, require_dense_size
 from stratafit.operators.ratings import TRIPLE
 from stratafit.plans.concurrency import in_parallel
+from stratafit.plans.lineage import materialize, measured
 from stratafit.sinks.dense import write_columns, write_fixed, write_rows
 from stratafit.sinks.triples import write_item_lines
 from stratafit.sources.item_files import scan_item_folder
@@ -18,14 +18,11 @@ from stratafit.sources.triples import scan_triples
 from stratafit.storage.filesystem import Location
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import Versions, resolve_input
-from stratafit.training.fitting import error_history
-from stratafit.training.grid import lay_out
+from stratafit.training.fitting import fit, fit_tracked
+from stratafit.training.replicas import fit_with_replicas
 from stratafit.training.settings import Settings
-from stratafit.training.trainer import Trainer
 from stratafit.validation import require_choice, require_int
 
-log = logging.getLogger(__name__)
-
 INPUT_FORMATS = ("auto", "triples", "items")
 
 OUTPUT_FORMATS = {
@@ -47,6 +44,7 @@ class FactorizeJob:
         output_format: ``matrices`` for W and transposed H at full precision, or ``fixed`` for one
             line per id with five decimals on both sides.
         track_error: Whether to measure the error on all ratings after every iteration.
+        split_hot_ids: Whether to train very popular ids as replicas in several blocks.
         triples_path: Where to publish per-item input as triples, for later runs.
         max_cells: The size beyond which a matrix is refused.
     """
@@ -58,6 +56,7 @@ class FactorizeJob:
     input_format: str = "auto"
     output_format: str = "matrices"
     track_error: bool = False
+    split_hot_ids: bool = False
     triples_path: str | None = None
     max_cells: int = MAX_DENSE_CELLS
 
@@ -65,6 +64,8 @@ class FactorizeJob:
         require_choice("input_format", self.input_format, INPUT_FORMATS)
         require_choice("output_format", self.output_format, OUTPUT_FORMATS)
         require_int("max_cells", self.max_cells, low=1)
+        if self.track_error and self.split_hot_ids:
+            raise InvalidArgument("replicas agree only after whole epochs and cannot be tracked")
         if not (self.input_path and self.w_path and self.h_path):
             raise InvalidArgument("the input path and both output paths must be given")
 
@@ -86,19 +87,11 @@ def factorize(
     """Run the job. Lines that cannot be read, or have an id below 1, go to the quarantine."""
     _check_paths(spark, job)
     ratings = _read(spark, job, quarantine or Quarantine())
-    settings, history = job.settings, None
-    with lay_out(ratings, settings.num_blocks) as grid:
-        last_ids = grid.ratings.selectExpr("max(user_id)", "max(item_id)").first()
-        for side, last_id in zip(SIDES, last_ids):
-            require_dense_size(side, last_id, settings.rank, job.max_cells)
-        trainer, iterations = Trainer(grid, settings), range(settings.iterations)
-        start = init_factors(grid.ratings, settings.rank, settings.seed)
-        if job.track_error:
-            model, errors = trainer.train_tracked(start, iterations)
-            history = error_history(grid, errors)
-            log.info("mean squared error by iteration: %s", errors[:, 0].tolist())
-        else:
-            model = trainer.train(start, iterations)
+    if job.track_error:
+        model, history = fit_tracked(ratings, job.settings)
+    else:
+        train = fit_with_replicas if job.split_hot_ids else fit
+        model, history = train(ratings, job.settings), None
 
     def export(side: str) -> None:
         dense = densify(model.vectors, side, model.rank, max_cells=job.max_cells)
@@ -118,6 +111,7 @@ def _check_paths(spark: SparkSession, job: FactorizeJob) -> None:
 
 
 def _read(spark: SparkSession, job: FactorizeJob, quarantine: Quarantine) -> DataFrame:
+    """The accepted ratings. Matrices that would be too large are refused here, before training."""
     is_per_item = job.input_format == "items" or (
         job.input_format == "auto" and Location(spark, job.input_path).is_folder()
     )
@@ -127,4 +121,9 @@ def _read(spark: SparkSession, job: FactorizeJob, quarantine: Quarantine) -> Dat
     accepted = accepted_lines(reject_low_ids(scan(spark, job.input_path)), quarantine)
     if job.triples_path:
         write_item_lines(accepted, job.triples_path)
-    return accepted.select(*TRIPLE)
+    last_ids = {side: f"coalesce(max({side}_id), 0)" for side in SIDES}
+    ratings, observation = measured(accepted.select(*TRIPLE), **last_ids)
+    ratings = materialize(ratings)
+    for side, last_id in observation.get.items():
+        require_dense_size(side, last_id, job.settings.rank, job.max_cells)
+    return ratings

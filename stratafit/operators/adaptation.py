@@ -8,6 +8,7 @@ are worked out independently and chained afterwards. No task replays all of a ve
 from pyspark.sql import DataFrame
 
 from stratafit.functions.vectors import build_vector, constant_vector, dot, literal
+from stratafit.operators.factors import NEUTRAL_VALUE
 from stratafit.plans.joins import lookup
 from stratafit.plans.numbering import number_within
 from stratafit.plans.summaries import aggregate
@@ -19,7 +20,6 @@ RUN_LENGTH = 4096
 def adapt_users(
     messages: DataFrame,
     users: DataFrame,
-    fresh: str,
     rank: int,
     beta: float,
     tau0: float,
@@ -29,8 +29,7 @@ def adapt_users(
 
     Args:
         messages: ``(feed_id, user_id, rating, h)``, applied in ``feed_id`` order.
-        users: The present ``(user_id, n_updates, w)``.
-        fresh: SQL for the vector of a user who is not among ``users``.
+        users: The present ``(user_id, n_updates, w)``; other users start with a neutral vector.
         rank: The length of the vectors.
         beta: A user's update number ``n`` takes the step ``(tau0 + n) ** -beta``.
         tau0: See ``beta``.
@@ -44,6 +43,7 @@ def adapt_users(
     steps = lookup(ordered, users).selectExpr(
         "* EXCEPT (n_updates)", "coalesce(n_updates, 0) + place AS n_updates"
     )
+    fresh = constant_vector(NEUTRAL_VALUE, rank)
     pull = f"2 * pow({literal(tau0)} + n_updates - 1, {literal(-beta)}) AS pull"
     start = f"IF(place = 1, coalesce(w, {fresh}), NULL) AS start"
     runs = aggregate(

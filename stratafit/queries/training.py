@@ -14,10 +14,12 @@ from stratafit.storage.models import save_model
 from stratafit.storage.quarantine import Quarantine
 from stratafit.training import alternating, fitting, holdout
 from stratafit.training.recovery import fit_with_recovery
+from stratafit.training.replicas import fit_with_replicas
 from stratafit.training.resuming import fit_resumable
 from stratafit.training.settings import Settings
 from stratafit.training.sweeps import sweep
 
+FIRST_EPOCH = Settings(rank=20, num_blocks=10, iterations=10, beta=0.6, reg=1.0)
 FURTHER_EPOCH = Settings(rank=SAVED_RANK, num_blocks=10, iterations=10, beta=0.8, reg=1.0)
 
 
@@ -31,9 +33,8 @@ def _start_value(settings: Settings) -> str:
 
 def fit_l2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank-20 factors after one epoch with an L2 penalty, next to their random start."""
-    settings = Settings(rank=20, num_blocks=10, iterations=10, beta=0.6, reg=1.0)
-    model = fitting.fit(history(spark, data_dir, Quarantine()), settings)
-    return _publish(model, output_dir).elements("n AS n_ratings", _start_value(settings))
+    model = fitting.fit(history(spark, data_dir, Quarantine()), FIRST_EPOCH)
+    return _publish(model, output_dir).elements("n AS n_ratings", _start_value(FIRST_EPOCH))
 
 
 def fit_nzsl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,6 +44,14 @@ def fit_nzsl(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return _publish(model, output_dir).elements(_start_value(settings))
 
 
+def fit_with_hot_id_replicas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The run of :func:`fit_l2` with very popular ids split over blocks, so that none is a drag."""
+    model = fit_with_replicas(history(spark, data_dir), FIRST_EPOCH)
+    return _publish(model, output_dir).elements("n AS n_ratings", "n_replicas")
+
+
 def continue_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -49,7 +49,7 @@ def read_matrix_lines(
     return lines.selectExpr(
         "file_name",
         f"(line_no - 1) DIV {pieces} + 1 AS line_no",
-        "line",
+        "trim(TRAILING ',' FROM line) AS line",
         f"(line_no - 1) % {pieces} * {width} AS first_col",
     )
 

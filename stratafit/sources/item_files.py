@@ -11,7 +11,14 @@ from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
 from stratafit.plans.sizing import ceil_div, estimated_bytes, parallelism, spread
 from stratafit.plans.summaries import aggregate, local_table, union_all
-from stratafit.sources.text import FILE_NAME, accepted_ratings, decode_path, scan_lines
+from stratafit.sources.text import (
+    FILE_NAME,
+    accepted_ratings,
+    decode_path,
+    is_directly_in,
+    scan_files,
+    scan_lines,
+)
 from stratafit.storage.filesystem import input_files
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import resolve_input
@@ -28,7 +35,10 @@ def _item_text(text: str) -> str:
 
 
 def _classify(lines: DataFrame) -> DataFrame:
-    """Classify lines that carry their file's ``item_text`` and ``has_second_header``."""
+    """Classify lines that carry their file's ``item_text``, ``has_second_header`` and ``is_empty``.
+
+    A file with nothing but blanks arrives as one empty line, which stands for its rejection.
+    """
     return (
         lines.selectExpr(
             "*",
@@ -97,8 +107,11 @@ def classify_item_lines(lines: DataFrame) -> DataFrame:
         f"{_item_text('min_by(line, position)')} AS item_text",
         f"count_if({matches('line', HEADER)}) > 1 AS has_second_header",
         f"every({is_blank('line')}) AS is_empty",
+        "min(position) AS first",
     )
-    return _classify(lookup(lines.drop("split", "position"), facts))
+    kept = lookup(lines, facts).where("NOT is_empty OR position = first")
+    line = "IF(is_empty, '', line) AS line"
+    return _classify(kept.selectExpr("* EXCEPT (line, split, position, first)", line))
 
 
 def scan_item_folder(
@@ -110,13 +123,14 @@ def scan_item_folder(
     popular item, are read split by split and never held in one task.
     """
     folder = resolve_input(spark, path).folder
-    scan = spark.read.format("binaryFile").load(folder)
+    scan = scan_files(spark, spark.read.format("binaryFile"), folder)
     is_long = f"_metadata.file_size > {whole_file_bytes}"
     short = scan.where(f"NOT {is_long}").selectExpr(
         f"{FILE_NAME} AS file_name", "string(content) AS file_text"
     )
     # Scans pass over files of no bytes, so the names come from the listing.
-    names = local_table(spark, zip(input_files(scan)), "path string").selectExpr(
+    listing = local_table(spark, zip(input_files(scan)), "path string")
+    names = listing.where(is_directly_in(spark, folder, "path")).selectExpr(
         decode_path("substring_index(path, '/', -1)") + " AS file_name"
     )
     parts = []

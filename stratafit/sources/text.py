@@ -5,14 +5,20 @@ A *classified* line has ``file_name``, ``line``, ``user_id``, ``item_id``, ``rat
 rejecting it. The three numbers mean something only in accepted lines.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from stratafit.operators.ratings import HAS_LOW_ID, TRIPLE
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
 from stratafit.plans.summaries import aggregate, local_table
+from stratafit.storage.filesystem import Location
 from stratafit.storage.quarantine import Quarantine
 
+Reader = DataFrameReader | DataStreamReader
+
 IS_ACCEPTED = "verdict = 'accepted'"
 IS_REJECTED = "verdict NOT IN ('accepted', 'skipped')"
 
@@ -25,9 +31,23 @@ def decode_path(path: str) -> str:
 FILE_NAME = decode_path("_metadata.file_name")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A splittable scan of a file or a folder's files, in which only line feeds end lines."""
-    return spark.read.schema("line string").text(path, lineSep="\n")
+def is_directly_in(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
+    """SQL that is true unless the file with the given URI lies in a subfolder."""
+    depth = len(re.split("/+", Location(spark, folder).uri()))
+    return f"size(split({uri}, '/+')) <= {depth + 1}"
+
+
+def scan_files(spark: SparkSession, reader: Reader, path: str) -> DataFrame:
+    """Load a file, or the files of a folder without those in its subfolders."""
+    # Without this option, one subfolder named like a partition makes Spark ignore all the rest.
+    scan = reader.option("recursiveFileLookup", True).load(str(path))
+    return scan.where(is_directly_in(spark, path))
+
+
+def scan_lines(spark: SparkSession, path: str, reader: Reader | None = None) -> DataFrame:
+    """A splittable scan in which only line feeds end lines; ``reader`` can make it a stream."""
+    reader = (reader or spark.read).format("text").schema("line string").option("lineSep", "\n")
+    return scan_files(spark, reader, path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

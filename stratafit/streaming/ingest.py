@@ -8,7 +8,7 @@ from stratafit.operators.ratings import TRIPLE
 from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import local_table
 from stratafit.sources.item_files import classify_item_lines, with_origin
-from stratafit.sources.text import IS_ACCEPTED, rejected_lines
+from stratafit.sources.text import IS_ACCEPTED, rejected_lines, scan_lines
 from stratafit.streaming.tables import LiveTable, keep_current
 from stratafit.validation import require_int
 
@@ -35,14 +35,9 @@ class ItemFileIngest:
         self, folder: str, interval: str | None = None, files_per_batch: int = 100_000
     ) -> StreamingQuery:
         spark = self.table.spark
-        scan = (
-            spark.readStream.schema("line string")
-            .option("maxFilesPerTrigger", files_per_batch)
-            # Files keep their own modification time when moved in, so none may count as too old.
-            .option("maxFileAge", "36500d")
-            .text(str(folder), lineSep="\n")
-        )
-        lines = with_origin(scan).coalesce(parallelism(spark))
+        # Files keep their own modification time when moved in, so none may count as too old.
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        lines = with_origin(scan_lines(spark, folder, reader)).coalesce(parallelism(spark))
         return keep_current(self.table, lines, self._changes, interval)
 
     def read(self) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratafit.errors import Diverged
-from stratafit.functions.vectors import constant_vector, seeded_vector
+from stratafit.functions.vectors import seeded_vector
 from stratafit.model import Model
 from stratafit.operators.adaptation import adapt_users
-from stratafit.operators.factors import NEUTRAL_VALUE
 from stratafit.operators.ratings import rating_counts
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize, materialize_counting
@@ -58,8 +57,7 @@ class LiveUsers:
         batch = materialize(batch)
         messages = lookup(batch, self.model.items()).where("h IS NOT NULL")
         users = self.table.read(batch.select("user_id").distinct())
-        neutral = constant_vector(NEUTRAL_VALUE, self.model.rank)
-        return adapt_users(messages, users, neutral, self.model.rank, self.beta, self.tau0)
+        return adapt_users(messages, users, self.model.rank, self.beta, self.tau0)
 
 
 class LiveModel:

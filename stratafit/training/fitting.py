@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +10,23 @@ from stratafit.model import Model
 from stratafit.operators.factors import init_factors, warm_start
 from stratafit.operators.ratings import rating_counts
 from stratafit.plans.summaries import local_table
-from stratafit.training.grid import RatingGrid, lay_out
+from stratafit.training.grid import lay_out
 from stratafit.training.settings import Settings
 from stratafit.training.trainer import Trainer, settle, stack_errors
 from stratafit.validation import require_int, require_non_negative
 
 
-def starting_point(grid: RatingGrid, settings: Settings, saved: Model | None) -> Model:
+def starting_point(ratings: DataFrame, settings: Settings, saved: Model | None) -> Model:
     """Seeded random vectors, or the saved ones with neutral vectors for the ids they lack."""
     if saved is None:
-        return init_factors(grid.ratings, settings.rank, settings.seed)
-    return warm_start(saved, rating_counts(grid.ratings))
+        return init_factors(ratings, settings.rank, settings.seed)
+    return warm_start(saved, rating_counts(ratings))
 
 
 def fit(ratings: DataFrame, settings: Settings, saved: Model | None = None) -> Model:
     """Learn a vector for every rated user and item, from scratch or from a saved model."""
     with lay_out(ratings, settings.num_blocks) as grid:
-        start = starting_point(grid, settings, saved)
+        start = starting_point(grid.ratings, settings, saved)
         return Trainer(grid, settings).train(start, range(settings.iterations))
 
 
@@ -36,16 +35,11 @@ def fit_tracked(
 ) -> tuple[Model, DataFrame]:
     """:func:`fit`, with ``(iteration, n_ratings, mse)`` over all ratings after each iteration."""
     with lay_out(ratings, settings.num_blocks) as grid:
-        start = starting_point(grid, settings, saved)
+        start = starting_point(grid.ratings, settings, saved)
         model, errors = Trainer(grid, settings).train_tracked(start, range(settings.iterations))
-    return model, error_history(grid, errors)
-
-
-def error_history(grid: RatingGrid, errors: np.ndarray) -> DataFrame:
-    """The tracked errors of a single variant as a table."""
     rows = [(done, grid.total, mse) for done, mse in enumerate(errors[:, 0].tolist(), start=1)]
     schema = "iteration bigint, n_ratings bigint, mse double"
-    return local_table(grid.table.sparkSession, rows, schema)
+    return model, local_table(ratings.sparkSession, rows, schema)
 
 
 def train_stratum(ratings: DataFrame, settings: Settings, saved: Model, iteration: int) -> Model:
@@ -53,7 +47,8 @@ def train_stratum(ratings: DataFrame, settings: Settings, saved: Model, iteratio
     require_int("iteration", iteration, low=0)
     with lay_out(ratings, settings.num_blocks) as grid:
         only = range(iteration, iteration + 1)
-        trained = Trainer(grid, settings).plan(starting_point(grid, settings, saved), only)
+        start = starting_point(grid.ratings, settings, saved)
+        trained = Trainer(grid, settings).plan(start, only)
         visits = rating_counts(grid.visited_in(only)).withColumnRenamed("n", "n_updates")
         vectors = trained.vectors.join(visits, ["side", "id"], "left").fillna(0, "n_updates")
         return settle(Model(vectors, trained.rank))
@@ -68,7 +63,7 @@ def loss_history(
     """``(loss, iteration, n_visited, mse)`` of runs that differ only in their named penalty."""
     variants = [replace(settings, reg=reg) for reg in penalties.values()]
     with lay_out(ratings, settings.num_blocks) as grid:
-        start = starting_point(grid, settings, saved)
+        start = starting_point(grid.ratings, settings, saved)
         copies = F.expr(f"flatten(array_repeat(features, {len(variants)}))")
         stack = Model(start.vectors.withColumn("features", copies), start.rank * len(variants))
         _, errors = Trainer(grid, *variants).train_tracked(stack, range(settings.iterations))
@@ -98,7 +93,7 @@ def fit_until_converged(
     blocks = settings.num_blocks
     with lay_out(ratings, blocks) as grid:
         trainer = Trainer(grid, settings)
-        model = settle(starting_point(grid, settings, saved))
+        model = settle(starting_point(grid.ratings, settings, saved))
         (mse,) = stack_errors(grid.ratings, model, model.rank)
         rows = [(0, mse, None, False)]
         for epoch in range(max_epochs):

@@ -52,7 +52,7 @@ def fit_resumable(
 
     with lay_out(ratings, settings.num_blocks) as grid:
         trainer = Trainer(grid, settings)
-        model = model or starting_point(grid, settings, saved)
+        model = model or starting_point(grid.ratings, settings, saved)
         for span in spans(range(done, goal), save_every):
             trained = trainer.plan(model, span)
             model = save_model(trained, path, iterations_done=span.stop, **identity)

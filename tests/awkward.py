@@ -51,7 +51,7 @@ def _lines(name: str, text: str) -> list[tuple]:
     return [(name, number, line) for number, line in enumerate(text.split("\n"), start=1)]
 
 
-TRIPLES = """﻿9,9,1
+TRIPLES = """\ufeff9,9,1
 1,2,3
 1,2,3
  +01 ,\t2 , -0.50 \r
@@ -68,9 +68,9 @@ TRIPLES = """﻿9,9,1
 3;3;3
 "3","3","3"
 3.0,3,3
-３,3,3
-3, 3,3
-3,3,3 
+\uff13,3,3
+3,\u00a03,3
+3,3,3\u2028
 3,3,3\x0b
 9223372036854775808,1,1
 -9223372036854775808,1,1
@@ -165,7 +165,7 @@ TABLES = {
     "item_files": [
         ("plain.txt", "1:\n1,5,2005-01-03\n2,4\n"),
         ("plain again.txt", "1:\n1,5,2005-01-03\n2,4\n"),
-        ("crlf+100%.txt", " 007: \r\n +03 ,\t4.50 ,x, y\r\n\r\n-1,2,\r\n4,\r2"),
+        ("crlf+100%.txt", " 007: \r\n +03 ,\t4.50 ,x,\u2028y\r\n\r\n-1,2,\r\n4,\r2"),
         ("lines.txt", "2:\n5\n5,\n,5\n5,2020-01-01\n5,1e0\n99999999999999999999,1\n3 :\n6,1"),
         ("zero.txt", "0:\n1,1"),
         ("header.txt", "3:"),
@@ -173,7 +173,7 @@ TABLES = {
         ("blank.txt", " \n\r\n"),
         ("late.txt", "\n4:\n1,1"),
         ("signed.txt", "+4:\n1,1"),
-        ("mark.txt", "﻿4:\n1,1"),
+        ("mark.txt", "\ufeff4:\n1,1"),
         ("huge.txt", "9223372036854775808:\n1,1"),
         ("twice.txt", "5:\n1,1\n\n 6: \n2,2\n"),
     ],

@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from stratafit.session import session_builder
 from tests import awkward
 
 
@@ -14,12 +14,11 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[4]")
+        session_builder()
+        .master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

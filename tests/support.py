@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -81,3 +83,9 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} != {wanted}"
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()

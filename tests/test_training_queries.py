@@ -71,6 +71,15 @@ def test_fit_nzsl(spark, data_dir):
     assert_same_vectors(gather(result), slow.train(slow.history(data_dir), start, settings))
 
 
+def test_replicas_fit_about_as_well_as_the_exact_rule(spark, data_dir):
+    result, ratings = training.fit_with_hot_id_replicas(spark, data_dir), slow.history(data_dir)
+    n = slow.counts(ratings)
+    assert first_elements(result, "n_ratings") == n
+    assert first_elements(result, "n_replicas")[n.most_common(1)[0][0]] > 1
+    exact = slow.train(ratings, random_start(spark, ratings, 20), replace(EPOCH, beta=0.6))
+    assert slow.mse(ratings, gather(result)) < 1.1 * slow.mse(ratings, exact)
+
+
 def test_continue_training(spark, any_dir):
     result = training.continue_training(spark, any_dir)
     assert_same_vectors(gather(result), slow.train(*warm(any_dir), EPOCH))
