@@ -27,7 +27,7 @@ from stratafit.storage.quarantine import Quarantine
 def validate_delivery(
     triples: DataFrame, item_lines: DataFrame, quarantine: Quarantine | None = None
 ) -> DataFrame:
-    """One row per ``format`` and file with its ``status`` and line counts, from classified lines."""
+    """From classified lines, one row per ``format`` and file with its ``status`` and counts."""
     lines = union_all(
         [
             triples.selectExpr("*", "'triples' AS format"),
@@ -51,7 +51,8 @@ def consolidate(
     spark: SparkSession, folder: str, triples_path: str, quarantine: Quarantine | None = None
 ) -> DataFrame:
     """Publish a folder of per-item files as triples, and return the written lines."""
-    return write_item_lines(accepted_lines(scan_item_folder(spark, folder), quarantine), triples_path)
+    accepted = accepted_lines(scan_item_folder(spark, folder), quarantine)
+    return write_item_lines(accepted, triples_path)
 
 
 def read_saved_model(

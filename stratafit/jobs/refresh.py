@@ -20,7 +20,7 @@ KEY = ["side", "id"]
 def refresh_model(
     feed: DataFrame, history: DataFrame, saved: Model, path: str, settings: Settings
 ) -> Model:
-    """Train on the feed's new messages and upsert the vectors they touch into the model at ``path``.
+    """Train on the feed's new messages and upsert the touched vectors into the model at ``path``.
 
     ``saved`` is the model to begin with while nothing is stored. The history only adds to the
     counts that spread the penalty. ``action`` says what the latest refresh did to each vector.

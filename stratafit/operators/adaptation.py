@@ -56,8 +56,8 @@ def adapt_users(
     def replay(vector: str, rating: str) -> str:
         push = f"step.pull * ({rating} - {dot('v', 'step.h', rank)})"
         moved = build_vector(rank, lambda f: f"v[{f}] + push * step.h[{f}]")
-        start = f"CAST({vector} AS array<double>)"
-        return f"aggregate(steps, {start}, (v, step) -> transform(array({push}), push -> {moved})[0])"
+        take_step = f"(v, step) -> transform(array({push}), push -> {moved})[0]"
+        return f"aggregate(steps, CAST({vector} AS array<double>), {take_step})"
 
     # The first run knows its vector. A later one maps v to offset + sum of v[j] * columns[j].
     zeros, axes = constant_vector(0.0, rank), f"sequence(0, {rank - 1})"

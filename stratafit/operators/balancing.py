@@ -1,5 +1,6 @@
 """Assigning ids to blocks of nearly equal load, so that a popular id does not delay the others."""
 
+import heapq
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -64,12 +65,12 @@ def balance_blocks(ratings: DataFrame, num_blocks: int) -> DataFrame:
 
 def _place_heavy(heavy: Sequence[Row], num_blocks: int) -> tuple[list[tuple], list[int]]:
     """Give each id, largest first, to the emptiest block; return the placed rows and the loads."""
-    loads, placed = [0] * num_blocks, []
+    heap, placed = [(0, block) for block in range(num_blocks)], []
     for row in sorted(heavy, key=lambda row: (-row.n, row.id)):
-        block = loads.index(min(loads))
-        loads[block] += row.n
+        load, block = heap[0]
+        heapq.heapreplace(heap, (load + row.n, block))
         placed.append((*row, block))
-    return placed, loads
+    return placed, [load for load, _ in sorted(heap, key=lambda entry: entry[1])]
 
 
 def _free_room(loads: Sequence[int], total: int) -> list[int]:

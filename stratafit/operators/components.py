@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize, materialize_counting
-from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate, union_all
 
-MAX_LOCAL_EDGES = 1_000_000
+MAX_LOCAL_EDGES = 500_000
 
 
 def matrix_components(ratings: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
@@ -19,7 +18,7 @@ def matrix_components(ratings: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES
 
     Each user is first merged into their smallest item, which leaves a graph on the items alone.
     """
-    links = spread(ratings.select("user_id", "item_id"), "user_id")
+    links = ratings.select("user_id", "item_id")
     anchors = materialize(aggregate(links, ["user_id"], "min(item_id) AS node"))
     edges = lookup(links, anchors).selectExpr("node AS a", "item_id AS b")
     members = union_all(

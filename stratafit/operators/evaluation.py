@@ -162,7 +162,7 @@ def compare_models(
         "*", f"{'double(NULL)' if mean is None else literal(mean)} AS global_mean"
     )
     for name, model in models.items():
-        rows = with_vectors(rows, model).selectExpr(
+        rows = with_vectors(rows, model, keys_like=new_ratings).selectExpr(
             "* EXCEPT (w, h)", f"{dot('w', 'h', model.rank)} AS `{name}`"
         )
     names = [*models, "global_mean", "item_mean"]

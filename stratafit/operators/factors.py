@@ -50,7 +50,7 @@ def init_factors(ratings: DataFrame, rank: int, seed: int) -> Model:
 
 
 def warm_start(saved: Model, counts: DataFrame) -> Model:
-    """A start made of all saved vectors, and neutral ones for the other ids of ``(side, id, n)``."""
+    """A start of all saved vectors, and neutral ones for the other ids of ``(side, id, n)``."""
     fresh = constant_vector(NEUTRAL_VALUE, saved.rank)
     joined = join_by_id(counts, saved.vectors.select("side", "id", "features"), "full")
     vectors = joined.selectExpr(

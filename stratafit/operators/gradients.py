@@ -36,7 +36,7 @@ def attach_factors(
         if with_counts:
             tables.append(side_counts(ratings, side))
         tables.append(vector_table(model, side))
-    return lookup(spread(ratings, "user_id"), *tables, keys_like=ratings).selectExpr(
+    return lookup(spread(ratings), *tables, keys_like=ratings).selectExpr(
         "* EXCEPT (w, h)",
         f"coalesce(w, {fresh('user')}) AS w",
         f"coalesce(h, {fresh('item')}) AS h",

@@ -49,6 +49,7 @@ def _with_distances(assigned: DataFrame, rank: int) -> tuple[DataFrame, dict[int
     mean = ", ".join(f"avg(features[{f}])" for f in range(rank))
     segments = aggregate(assigned, ["segment"], is_mixed, f"array({mean})").collect()
     schema = "segment int, is_mixed boolean, mean array<double>"
-    joined = assigned.join(F.broadcast(local_table(assigned.sparkSession, segments, schema)), "segment")
+    means = F.broadcast(local_table(assigned.sparkSession, segments, schema))
     distance = sum_over(rank, lambda f: f"pow(features[{f}] - mean[{f}], 2)")
-    return joined.selectExpr("*", f"{distance} AS sq_distance"), {row[0]: row[1] for row in segments}
+    measured = assigned.join(means, "segment").selectExpr("*", f"{distance} AS sq_distance")
+    return measured, {number: mixed for number, mixed, _ in segments}

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 
 from stratafit.functions.vectors import seeded_vector
 from stratafit.operators.linalg import multiply, triangular_factor
-from stratafit.operators.ratings import to_sparse_matrix
+from stratafit.operators.ratings import HAS_LOW_ID, cell_sums
 from stratafit.plans.joins import Lookup, Vectors
 from stratafit.plans.lineage import materialize, materialize_counting, measured
-from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate, local_table
 from stratafit.validation import require_int
 
@@ -33,9 +32,11 @@ def singular_values(ratings: DataFrame, count: int, seed: int) -> DataFrame:
     """``(place, singular_value, energy_share)`` of the matrix of cell sums, largest first.
 
     ``energy_share`` is the part of the sum of squared cells that the values up to a place explain.
+    Ids below 1 have no place in the matrix.
     """
     require_int("count", count, low=1)
-    cells = to_sparse_matrix(spread(ratings, "user_id")).drop("n_obs")
+    placed = ratings.where(f"NOT {HAS_LOW_ID}")
+    cells = Lookup(cell_sums(placed).drop("n_obs"), keys_like=placed).clustered("user_id")
     cells, observation = measured(cells, energy="sum(value * value)")
     cells = materialize(cells)
     energy = observation.get["energy"]
@@ -58,9 +59,9 @@ def _estimate(matrix: DataFrame, count: int, seed: int) -> np.ndarray:
     cells = Lookup(matrix)
     width = count + EXTRA_COLUMNS
     # Weighting the random start by column length gets it about half a pass ahead.
-    columns = aggregate(matrix, ["col_idx"], "sqrt(sum(value * value)) AS length")
-    draws = seeded_vector("'column'", "col_idx", width, seed)
-    start = columns.selectExpr("col_idx", f"transform({draws}, x -> (x - 0.5D) * length) AS row")
+    columns = aggregate(matrix, ["item_id"], "sqrt(sum(value * value)) AS length")
+    draws = seeded_vector("'item'", "item_id", width, seed)
+    start = columns.selectExpr("item_id", f"transform({draws}, x -> (x - 0.5D) * length) AS row")
     # Each row holds the basis so far, `size` columns, followed by `width` columns of new results.
     rows, n_items = materialize_counting(start)
     size, projected, values = 0, np.zeros((0, 0)), np.zeros(count)
@@ -82,15 +83,15 @@ def _estimate(matrix: DataFrame, count: int, seed: int) -> np.ndarray:
         scaled = directions[is_new].T / lengths[is_new]
         to_block = np.vstack([-np.linalg.solve(old, overlap) @ scaled, scaled])
         basis = rows.withColumn("block", multiply("row", to_block)).selectExpr(
-            "col_idx", "block", f"concat(slice(row, 1, {size}), block) AS basis"
+            "item_id", "block", f"concat(slice(row, 1, {size}), block) AS basis"
         )
         width = int(is_new.sum())
         size += width
-        block = Vectors(basis.select("col_idx", "block"), n_items, width)
-        by_user = materialize_counting(_product(cells, block, "row_idx"))
-        image = _product(cells, Vectors(*by_user, width), "col_idx")
-        joined = basis.drop("block").join(image, "col_idx")
-        rows = materialize(joined.selectExpr("col_idx", "concat(basis, block) AS row"))
+        block = Vectors(basis.select("item_id", "block"), n_items, width)
+        by_user = materialize_counting(_product(cells, block, "user_id"))
+        image = _product(cells, Vectors(*by_user, width), "item_id")
+        joined = basis.drop("block").join(image, "item_id")
+        rows = materialize(joined.selectExpr("item_id", "concat(basis, block) AS row"))
     log.warning("singular values were still rising after %d passes", MAX_PASSES)
     return values
 

@@ -51,14 +51,12 @@ class Lookup:
             joined = self._join_one(joined, table)
         return joined
 
-    def _join_one(self, rows: DataFrame, table: DataFrame | Vectors) -> DataFrame:
-        if isinstance(table, Vectors):
-            if table.fits_broadcast():
-                return rows.join(F.broadcast(table.table), table.table.columns[0], "left")
-            table = table.table
-        key = table.columns[0]
-        hot = [] if is_small(self.rows) or is_small(table) else self.hot_keys(key)
-        return self._salted(rows, table, hot) if hot else rows.join(table, key, "left")
+    def clustered(self, key: str) -> DataFrame:
+        """The rows partitioned by a key, except that hot keys are spread over several tasks."""
+        tasks = parallelism(self.rows.sparkSession)
+        if not self.hot_keys(key):
+            return self.rows.repartition(tasks, key)
+        return self._with_salt(self.rows, key).repartition(tasks, key, "_salt").drop("_salt")
 
     def hot_keys(self, key: str) -> list[tuple]:
         """``(value, ways to split it)`` for the keys above half of one task's fair share."""
@@ -74,22 +72,31 @@ class Lookup:
             ]
         return self._hot_keys[key]
 
-    def _salted(self, rows: DataFrame, table: DataFrame, hot: list[tuple]) -> DataFrame:
-        key, key_type = table.dtypes[0]
+    def _join_one(self, rows: DataFrame, table: DataFrame | Vectors) -> DataFrame:
+        is_counted = isinstance(table, Vectors)
+        if is_counted and table.fits_broadcast():
+            return rows.join(F.broadcast(table.table), table.table.columns[0], "left")
+        table = table.table if is_counted else table
+        keys = [key := table.columns[0]]
+        if (is_counted or not is_small(table)) and not is_small(self.rows) and self.hot_keys(key):
+            copies = "explode(sequence(0L, coalesce(_ways, 1) - 1)) AS _salt"
+            table = self._with_ways(table, key).selectExpr(*table.columns, copies)
+            rows, keys = self._with_salt(rows, key), [key, "_salt"]
+        # A counted table is known to be large, whatever the optimizer may estimate.
+        return rows.join(table.hint("merge") if is_counted else table, keys, "left").drop("_salt")
+
+    def _with_ways(self, rows: DataFrame, key: str) -> DataFrame:
+        schema = f"_hot {dict(rows.dtypes)[key]}, _ways bigint"
         # There are at most two hot keys per task, which bounds this broadcast.
-        ways = F.broadcast(local_table(rows.sparkSession, hot, f"_hot {key_type}, _ways bigint"))
-        is_hot = F.expr(f"{key} <=> _hot")
+        ways = F.broadcast(local_table(rows.sparkSession, self.hot_keys(key), schema))
+        return rows.join(ways, F.expr(f"{key} <=> _hot"), "left")
+
+    def _with_salt(self, rows: DataFrame, key: str) -> DataFrame:
         # The input split separates exact copies of a row. Unlike a random salt, this one comes
         # out the same when a lost task is run again.
-        content = ", ".join(self.rows.columns)
-        salted = rows.join(ways, is_hot, "left").selectExpr(
-            *rows.columns,
-            f"coalesce(pmod(xxhash64(spark_partition_id(), {content}), _ways), 0) AS _salt",
-        )
-        copies = table.join(ways, is_hot, "left").selectExpr(
-            *table.columns, "explode(sequence(0L, coalesce(_ways, 1) - 1)) AS _salt"
-        )
-        return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+        draw = f"xxhash64(spark_partition_id(), {', '.join(self.rows.columns)})"
+        salt = f"coalesce(pmod({draw}, _ways), 0) AS _salt"
+        return self._with_ways(rows, key).selectExpr(*rows.columns, salt)
 
 
 def lookup(

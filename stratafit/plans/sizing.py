@@ -28,7 +28,8 @@ def is_small(rows: DataFrame) -> bool:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal an input with too few splits over all cores, ahead of costly work on each row.
 
-    A large input has enough splits already and is returned as it is, without a shuffle.
+    A large input has enough splits already and is returned as it is, without a shuffle. Keys
+    save the sort that dealing in turn needs, but no value of them may be frequent.
     """
     tasks = parallelism(rows.sparkSession)
     if estimated_bytes(rows) > tasks * SPREAD_BELOW_BYTES_PER_TASK:

@@ -121,7 +121,7 @@ def validate_rating_files(
 ) -> DataFrame:
     """What is wrong with each rating file of either format; bad lines are quarantined."""
     return files.validate_delivery(
-        classify_triples(spread(load_table(spark, data_dir, "rating_lines"), "line_no")),
+        classify_triples(spread(load_table(spark, data_dir, "rating_lines"))),
         classify_item_files(spread(load_table(spark, data_dir, "item_files"), "file_name")),
         Quarantine(output_dir or new_folder(spark, "quarantine")),
     )

@@ -34,7 +34,7 @@ FROM unrated QUALIFY place <= 10
 
 
 def approx_recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unrated items for every user, giving up one in twenty of the best where that is faster."""
+    """Ten unrated items for every user, missing one in twenty of the best where that is faster."""
     model, ratings = saved_model(spark, data_dir), history(spark, data_dir)
     return recommend.recommend(model, ratings, "user", 10, APPROXIMATE_RECALL)
 

@@ -33,14 +33,15 @@ def _start_value(settings: Settings) -> str:
 
 def fit_l2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank-20 factors after one epoch with an L2 penalty, next to their random start."""
-    model = fitting.fit(history(spark, data_dir, Quarantine()), FIRST_EPOCH)
+    ratings = load_table(spark, data_dir, "ratings")
+    model = fitting.fit(ratings, FIRST_EPOCH, quarantine=Quarantine())
     return _publish(model, output_dir).elements("n AS n_ratings", _start_value(FIRST_EPOCH))
 
 
 def fit_nzsl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank-10 factors after one epoch on the plain squared loss, next to their random start."""
     settings = Settings(rank=10, num_blocks=10, iterations=10, beta=0.8, reg=0.0)
-    model = fitting.fit(history(spark, data_dir, Quarantine()), settings)
+    model = fitting.fit(load_table(spark, data_dir, "ratings"), settings, quarantine=Quarantine())
     return _publish(model, output_dir).elements(_start_value(settings))
 
 

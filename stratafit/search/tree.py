@@ -8,17 +8,15 @@ another over the vectors it receives.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
+from stratafit.plans.lineage import materialize
 from stratafit.plans.sizing import ceil_div
 from stratafit.search.index import Index, Reach, label_vectors, sample_vectors
 from stratafit.search.ranking import Ranking
 
-PART_SIZE = 1 << 16
-MAX_PART_SIZE = 1 << 21
 MAX_CELLS = 1 << 15
 SAMPLES_PER_CELL = 32
-MIN_SAMPLE_SIZE = 4096
 LEAF_SIZE = 512
 DISTANCE_SLACK = 1e-11
 
@@ -30,21 +28,18 @@ class DirectionTree(Index):
     rotation: np.ndarray
     axes: np.ndarray
     cuts: np.ndarray
-    part_size: int
 
     @classmethod
     def fit(
-        cls, targets: DataFrame, rank: int, count: int, part_size: int = PART_SIZE
-    ) -> "DirectionTree":
-        if count <= part_size:
-            return cls.grow(np.zeros((0, rank)), 1, part_size)
-        cells = min(ceil_div(count, part_size), MAX_CELLS)
-        wanted = max(MIN_SAMPLE_SIZE, cells * SAMPLES_PER_CELL)
-        part_size = min(ceil_div(3 * count, 2 * cells), MAX_PART_SIZE)
-        return cls.grow(sample_vectors(targets, rank, count, wanted), cells, part_size)
+        cls, targets: DataFrame, rank: int, count: int, cell_size: int
+    ) -> tuple["DirectionTree", DataFrame]:
+        # Aiming at two thirds of the size leaves room for the error of the sample.
+        cells = min(ceil_div(3 * count, 2 * cell_size), MAX_CELLS)
+        tree = cls.grow(sample_vectors(targets, rank, count, cells * SAMPLES_PER_CELL), cells)
+        return tree, materialize(targets.withColumn("cell", label_vectors(tree.homes, rank)))
 
     @classmethod
-    def grow(cls, points: np.ndarray, cells: int, part_size: int) -> "DirectionTree":
+    def grow(cls, points: np.ndarray, cells: int) -> "DirectionTree":
         """A complete tree of at least ``cells`` leaves, each node halving its widest axis."""
         cells = 1 << (cells - 1).bit_length()
         offsets = points - points.sum(axis=0) / max(1, len(points))
@@ -58,13 +53,14 @@ class DirectionTree(Index):
                 cuts[node] = np.median(own[:, axes[node]])
             is_above = own[:, axes[node]] > cuts[node]
             members[2 * node], members[2 * node + 1] = own[~is_above], own[is_above]
-        return cls(rotation, axes, cuts, part_size)
+        return cls(rotation, axes, cuts)
 
-    def target_cell(self) -> Column:
-        return label_vectors(self._leaves, len(self.rotation))
-
-    def home_cell(self) -> Column:
-        return self.target_cell()
+    def homes(self, queries: np.ndarray) -> np.ndarray:
+        rotated, rows = queries @ self.rotation, np.arange(len(queries))
+        nodes = np.ones(len(queries), dtype=np.int64)
+        for _ in range(len(self.cuts).bit_length() - 1):
+            nodes = 2 * nodes + (rotated[rows, self.axes[nodes]] > self.cuts[nodes])
+        return nodes - len(self.cuts)
 
     def reach(self, queries: np.ndarray, floors: np.ndarray) -> Reach:
         """Floors are read anew at every node, so raising them on the way prunes what is left."""
@@ -86,22 +82,16 @@ class DirectionTree(Index):
                 if len(near):
                     pending.append((child, box | {axis: limits}, rows[near], total[near]))
 
-    def search(self, ranking: Ranking) -> None:
-        tree = self.grow(ranking.targets, ceil_div(len(ranking.targets), LEAF_SIZE), LEAF_SIZE)
-        members = _rows_by_leaf(tree._leaves(ranking.targets), len(tree.cuts))
-        homes = tree._leaves(ranking.queries)
+    @classmethod
+    def search(cls, ranking: Ranking) -> None:
+        tree = cls.grow(ranking.targets, ceil_div(len(ranking.targets), LEAF_SIZE))
+        members = _rows_by_leaf(tree.homes(ranking.targets), len(tree.cuts))
+        homes = tree.homes(ranking.queries)
         for leaf, rows in enumerate(_rows_by_leaf(homes, len(tree.cuts))):
             ranking.scan(rows, members[leaf])
         for leaf, rows, _ in tree.reach(ranking.queries, ranking.floors):
             ranking.scan(rows[homes[rows] != leaf], members[leaf])
 
-    def _leaves(self, points: np.ndarray) -> np.ndarray:
-        rotated, rows = points @ self.rotation, np.arange(len(points))
-        nodes = np.ones(len(points), dtype=np.int64)
-        for _ in range(len(self.cuts).bit_length() - 1):
-            nodes = 2 * nodes + (rotated[rows, self.axes[nodes]] > self.cuts[nodes])
-        return nodes - len(self.cuts)
-
 
 def _rows_by_leaf(leaves: np.ndarray, cells: int) -> list[np.ndarray]:
     borders = np.cumsum(np.bincount(leaves, minlength=cells))[:-1]

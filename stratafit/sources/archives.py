@@ -13,7 +13,7 @@ from stratafit.plans.summaries import aggregate
 from stratafit.sinks.text import write_in_order
 from stratafit.storage.filesystem import Location
 
-LINES_PER_PART = 1 << 18
+LINES_PER_PART = 1 << 16
 BYTE_ORDER_MARK = r"\uFEFF"
 
 

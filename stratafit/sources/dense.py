@@ -73,7 +73,8 @@ def read_dense_matrix(
 
 def row_vectors(regular: DataFrame) -> DataFrame:
     """``(file_name, id, factors, features)`` of matrices with one line per id."""
-    return regular.selectExpr("file_name", "line_no AS id", f"{LINE_VALUES} AS features").selectExpr(
+    parsed = regular.selectExpr("file_name", "line_no AS id", f"{LINE_VALUES} AS features")
+    return parsed.selectExpr(
         "file_name", "id", "sequence(0L, size(features) - 1L) AS factors", "features"
     )
 

@@ -39,5 +39,5 @@ def scan_triples(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_triples(spark: SparkSession, path: str, quarantine: Quarantine | None = None) -> DataFrame:
-    """Read triples as ``(user_id, item_id, rating)``; repeats stay and ids are not range-checked."""
+    """Read triples as ``(user_id, item_id, rating)``; repeats stay, and so do ids below 1."""
     return accepted_ratings(scan_triples(spark, path), quarantine)

@@ -38,7 +38,7 @@ def _sum_by(*keys: str) -> Fold:
 
 
 class LiveCounts:
-    """``(side, id, n_new, n)``: every id's ratings in the feed, and in feed and history together."""
+    """``(side, id, n_new, n)``: every id's ratings in the feed, and with the history added."""
 
     def __init__(self, history: DataFrame, path: str):
         self.table = LiveTable(history.sparkSession, path, _sum_by("side", "id"))

@@ -16,7 +16,6 @@ from stratafit.operators.ratings import TRIPLE, usable_ratings
 from stratafit.operators.ridge import solve_ridge
 from stratafit.plans.joins import Lookup, Vectors, lookup
 from stratafit.plans.lineage import materialize, materialize_counting
-from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import union_all
 from stratafit.validation import require_int
 
@@ -46,7 +45,8 @@ def _alternate(
 
 
 def _prepared(ratings: DataFrame) -> DataFrame:
-    return materialize(spread(usable_ratings(ratings).select(*TRIPLE), "user_id"))
+    """Keeping a user's ratings together lets their sums shrink before they are shuffled."""
+    return materialize(Lookup(usable_ratings(ratings).select(*TRIPLE)).clustered("user_id"))
 
 
 def fit_alternating(ratings: DataFrame, saved: Model, reg: float, passes: int) -> Model:
@@ -63,7 +63,7 @@ def fit_alternating(ratings: DataFrame, saved: Model, reg: float, passes: int) -
 
 @dataclass(frozen=True)
 class BiasedModel:
-    """Predicts ``global_mean`` plus the ``bias`` of both ids plus the dot product of ``factors``."""
+    """Predicts ``global_mean``, plus both ids' ``bias``, plus the product of their vectors."""
 
     factors: Model
     global_mean: float

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stratafit.model import Model
 from stratafit.operators.factors import init_factors, warm_start
-from stratafit.operators.ratings import rating_counts
+from stratafit.operators.ratings import rating_counts, usable_ratings
 from stratafit.plans.summaries import local_table
+from stratafit.storage.quarantine import Quarantine
 from stratafit.training.grid import lay_out
 from stratafit.training.settings import Settings
 from stratafit.training.trainer import Trainer, settle, stack_errors
@@ -23,9 +24,17 @@ def starting_point(ratings: DataFrame, settings: Settings, saved: Model | None)
     return warm_start(saved, rating_counts(ratings))
 
 
-def fit(ratings: DataFrame, settings: Settings, saved: Model | None = None) -> Model:
-    """Learn a vector for every rated user and item, from scratch or from a saved model."""
-    with lay_out(ratings, settings.num_blocks) as grid:
+def fit(
+    ratings: DataFrame,
+    settings: Settings,
+    saved: Model | None = None,
+    quarantine: Quarantine | None = None,
+) -> Model:
+    """Learn a vector for every rated user and item, from scratch or from a saved model.
+
+    Raises ``EmptyInput`` if no rating is usable, and ``Diverged`` if a value stops being finite.
+    """
+    with lay_out(usable_ratings(ratings, quarantine), settings.num_blocks) as grid:
         start = starting_point(grid.ratings, settings, saved)
         return Trainer(grid, settings).train(start, range(settings.iterations))
 

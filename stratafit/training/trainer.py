@@ -155,7 +155,7 @@ def unstack(stack: Model, offset: int, rank: int) -> Model:
 
 
 def errors_by(ratings: DataFrame, keys: Sequence[str], stack: Model, rank: int) -> DataFrame:
-    """Per key, ``n`` known ratings and their mean squared ``errors`` under each member of a stack."""
+    """Per key, ``n`` known ratings and their mean squared ``errors`` per member of a stack."""
     errors = ", ".join(
         f"avg(pow(rating - {dot('w', 'h', rank, offset)}, 2))"
         for offset in range(0, stack.rank, rank)

@@ -1,4 +1,4 @@
-"""A tiny data folder full of edge cases. All rows, the corrupted ones too, are made up for tests."""
+"""A tiny data folder full of edge cases. All rows, corrupted or not, are made up for tests."""
 
 from datetime import date, datetime, timezone
 from math import inf, nan

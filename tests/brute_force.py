@@ -71,7 +71,8 @@ def train(ratings: Ratings, start: Vectors, settings: Settings, **options) -> Ve
 
 
 def mse(ratings: Ratings, vectors: Vectors) -> float:
-    return float(np.mean([(r - vectors["user", u] @ vectors["item", i]) ** 2 for u, i, r in ratings]))
+    residuals = [r - vectors["user", u] @ vectors["item", i] for u, i, r in ratings]
+    return float(np.mean(np.square(residuals)))
 
 
 def ridge(ratings: Ratings, side: str, fixed: Vectors, reg: float) -> Vectors:

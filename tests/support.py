@@ -44,8 +44,8 @@ def vectors_of(model: Model) -> Vectors:
 
 def gather(elements: DataFrame, column: str = "value") -> Vectors:
     """The vectors of a result with one row per side, id and factor."""
-    vectors = {}
-    for side, id_, factor, value in sorted(rows_of(elements.select("side", "id", "factor", column))):
+    rows, vectors = rows_of(elements.select("side", "id", "factor", column)), {}
+    for side, id_, factor, value in sorted(rows):
         vector = vectors.setdefault((side, id_), [])
         assert factor == len(vector)
         vector.append(value)

@@ -95,7 +95,8 @@ def test_a_job_that_cannot_succeed_writes_nothing(spark, tmp_path, text, h_name,
 def test_merging_a_feed_twice_changes_nothing(spark, tmp_path):
     day, midnight = date(2024, 5, 1), datetime(2024, 5, 1, tzinfo=timezone.utc)
     history = local_table(spark, [(1, 1, 5.0, day), (1, 2, 5.0, day)], SCHEMAS["ratings"])
-    feed = local_table(spark, [(1, 1, 1, 2.0, midnight), (2, 1, 2, 2.0, None)], SCHEMAS["rating_feed"])
+    messages = [(1, 1, 1, 2.0, midnight), (2, 1, 2, 2.0, None)]
+    feed = local_table(spark, messages, SCHEMAS["rating_feed"])
     store_history(history, tmp_path)
     for _ in range(2):
         merged = sorted(rows_of(as_ratings(merge_feed(feed, tmp_path))))

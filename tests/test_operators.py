@@ -78,7 +78,8 @@ def test_the_gradient_is_the_slope_of_the_loss(spark):
 
 
 def test_a_large_request_is_reconstructed_tile_by_tile(spark, nothing_is_small):
-    requests = spark.range(40).selectExpr("id DIV 30 AS request_id", "id AS user_id", "id AS item_id")
+    columns = ("id DIV 30 AS request_id", "id AS user_id", "id AS item_id")
+    requests = spark.range(40).selectExpr(*columns)
     ratings, model = ratings_table(spark, TINY), model_from(spark, VECTORS)
     tiled = rows_of(scoring.reconstruct(requests, ratings, model, ids_per_band=4))
     assert len(tiled) == 30 * 30 + 10 * 10 and (0, 1, 2, 3.0, 2.0, 1.0) in tiled
@@ -122,7 +123,7 @@ def scattered(count):
     ids=["flat", "one_huge_cell", "rank_two"],
 )
 def test_singular_values_of_difficult_spectra(spark, rows):
-    values = [row.singular_value for row in singular_values(ratings_table(spark, rows), 10, 1).head(10)]
+    values = [value for _, value, _ in rows_of(singular_values(ratings_table(spark, rows), 10, 1))]
     exact = slow.singular_values(rows, 10)
     np.testing.assert_allclose(values, exact, rtol=0.015, atol=1e-6 * exact[0])
 
@@ -147,8 +148,8 @@ def test_no_segment_stays_empty_and_equal_vectors_stay_together(spark, distinct,
 def test_runs_of_a_busy_user_chain_up_to_the_sequential_result(spark, run_length):
     random = np.random.default_rng(0)
     rows = [(n, 1 if n % 4 else n % 8, 1.0 + n % 5, random.random(3).tolist()) for n in range(100)]
-    messages = local_table(spark, rows, "feed_id long, user_id long, rating double, h array<double>")
-    users = local_table(spark, [(1, 9, [1.0, 0, -1.0])], "user_id long, n_updates long, w array<double>")
+    messages = spark.createDataFrame(rows, ["feed_id", "user_id", "rating", "h"])
+    users = spark.createDataFrame([(1, 9, [1.0, 0.0, -1.0])], ["user_id", "n_updates", "w"])
     expected = {1: (9, np.array([1, 0, -1]))}
     for _, user, rating, h in rows:
         n, w = expected.get(user, (0, np.full(3, 0.5)))

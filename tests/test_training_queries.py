@@ -162,9 +162,8 @@ def test_fit_alternating(spark, any_dir):
 
 def test_fold_in_new_ids(spark, any_dir):
     result, saved = updates.fold_in_new_ids(spark, any_dir), slow.saved(any_dir)
-    evidence = [
-        (u, i, r) for u, i, r in slow.feed(any_dir) if (("user", u) in saved) != (("item", i) in saved)
-    ]
+    feed = slow.feed(any_dir)
+    evidence = [(u, i, r) for u, i, r in feed if (("user", u) in saved) != (("item", i) in saved)]
     solved = slow.ridge(evidence, "user", saved, 1) | slow.ridge(evidence, "item", saved, 1)
     assert_same_vectors(gather(result), solved)
     n = slow.counts(evidence)
@@ -184,7 +183,8 @@ def test_refresh_model(spark, any_dir):
 def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, data_dir):
     rows = rows_of(training.holdout_predictions(spark, data_dir))
     is_later = "(rated_on >= DATE '2024-07-01')"
-    assert_same_rows([row[:4] for row in rows], slow.select(data_dir, f"FROM used WHERE {is_later}"))
+    later = slow.select(data_dir, f"FROM used WHERE {is_later}")
+    assert_same_rows([row[:4] for row in rows], later)
     older = [row[:3] for row in slow.select(data_dir, f"FROM used WHERE {is_later} IS NOT TRUE")]
     n, mean = slow.counts(older), np.mean([rating for _, _, rating in older])
     for user, item, _, _, known, prediction in rows:
@@ -203,9 +203,8 @@ def test_offsets_and_factors_each_improve_on_new_ratings(spark, data_dir):
     assert np.allclose(rows.prediction, offsets + rows.interaction)
     new_users = rows[~rows.user_id.isin({user for user, _, _ in ratings})]
     assert len(new_users) and not new_users.user_bias.any() and not new_users.interaction.any()
-    full, partial, constant = (
-        ((rows.rating - guess) ** 2).mean() for guess in (rows.prediction, offsets, rows.global_mean)
-    )
+    guesses = (rows.prediction, offsets, rows.global_mean)
+    full, partial, constant = (((rows.rating - guess) ** 2).mean() for guess in guesses)
     assert full < 0.97 * partial and full < 0.75 * constant
 
 
