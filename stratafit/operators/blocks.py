@@ -1,4 +1,4 @@
-"""Laying ratings out in the block grid, and judging a layout before training on it."""
+"""Laying ratings out in the block grid, and checking a layout before training on it."""
 
 from collections.abc import Sequence
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from stratafit.functions.vectors import build_vector, constant_vector, dot, literal, seeded_vector
 from stratafit.model import SIDES, Model
 from stratafit.operators.factors import NEUTRAL_VALUE
-from stratafit.operators.ratings import side_counts
+from stratafit.operators.ratings import CELL, side_counts
 from stratafit.operators.scoring import vector_table, with_vectors
 from stratafit.plans.joins import lookup
 from stratafit.plans.sizing import spread
@@ -36,7 +36,7 @@ def attach_factors(
         if with_counts:
             tables.append(side_counts(ratings, side))
         tables.append(vector_table(model, side))
-    return lookup(spread(ratings), *tables, keys_like=ratings).selectExpr(
+    return lookup(spread(ratings, *CELL), *tables, keys_like=ratings).selectExpr(
         "* EXCEPT (w, h)",
         f"coalesce(w, {fresh('user')}) AS w",
         f"coalesce(h, {fresh('item')}) AS h",

@@ -51,12 +51,12 @@ class Lookup:
             joined = self._join_one(joined, table)
         return joined
 
-    def clustered(self, key: str) -> DataFrame:
-        """The rows partitioned by a key, except that hot keys are spread over several tasks."""
-        tasks = parallelism(self.rows.sparkSession)
+    def clustered(self, key: str, *tables: DataFrame | Vectors) -> DataFrame:
+        """:meth:`join`, then partitioned by a key, except that hot keys go to several tasks."""
+        rows, tasks = self.join(*tables), parallelism(self.rows.sparkSession)
         if not self.hot_keys(key):
-            return self.rows.repartition(tasks, key)
-        return self._with_salt(self.rows, key).repartition(tasks, key, "_salt").drop("_salt")
+            return rows.repartition(tasks, key)
+        return self._with_salt(rows, key).repartition(tasks, key, "_salt").drop("_salt")
 
     def hot_keys(self, key: str) -> list[tuple]:
         """``(value, ways to split it)`` for the keys above half of one task's fair share."""

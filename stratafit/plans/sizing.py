@@ -1,6 +1,7 @@
 """Choosing task counts and join strategies from the session and from plan statistics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SPREAD_BELOW_BYTES_PER_TASK = 16 << 20
 
@@ -28,13 +29,13 @@ def is_small(rows: DataFrame) -> bool:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal an input with too few splits over all cores, ahead of costly work on each row.
 
-    A large input has enough splits already and is returned as it is, without a shuffle. Keys
-    save the sort that dealing in turn needs, but no value of them may be frequent.
+    Each split is dealt out by the keys on its own, so a hot key does not gather in one task. A
+    large input has enough splits already and is returned as it is, without a shuffle.
     """
     tasks = parallelism(rows.sparkSession)
     if estimated_bytes(rows) > tasks * SPREAD_BELOW_BYTES_PER_TASK:
         return rows
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(tasks, F.spark_partition_id(), *keys)
 
 
 def ceil_div(total: int, size: int) -> int:

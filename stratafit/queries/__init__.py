@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
 They bind the library's operators and jobs to the tables of :mod:`stratafit.sources.tables` and to
-standard settings. A query that publishes something takes an optional ``output_dir``, and otherwise
-uses a new folder under ``spark.checkpoint.dir``.
+standard settings. What a query publishes goes to a new folder under ``spark.checkpoint.dir``, or to
+the ``output_dir`` that the batch queries accept.
 
 A constant ending in ``_SQL`` states the result of the query above it in DuckDB's SQL, as an
 independent check.

@@ -23,8 +23,8 @@ FIRST_EPOCH = Settings(rank=20, num_blocks=10, iterations=10, beta=0.6, reg=1.0)
 FURTHER_EPOCH = Settings(rank=SAVED_RANK, num_blocks=10, iterations=10, beta=0.8, reg=1.0)
 
 
-def _publish(model: Model, output_dir: str | None, **notes) -> Model:
-    return save_model(model, output_dir or new_folder(model.vectors.sparkSession, "model"), **notes)
+def _publish(model: Model, output_dir: str | None) -> Model:
+    return save_model(model, output_dir or new_folder(model.vectors.sparkSession, "model"))
 
 
 def _start_value(settings: Settings) -> str:
@@ -133,5 +133,5 @@ def fit_alternating(spark: SparkSession, data_dir: str, output_dir: str | None =
 def fit_with_biases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed as predicted by factors and offsets learned from the history alone."""
     model = alternating.fit_with_biases(history(spark, data_dir))
-    stored = _publish(model.factors, output_dir, global_mean=model.global_mean)
-    return replace(model, factors=stored).predict(new_ratings(spark, data_dir))
+    stored = model.save(output_dir or new_folder(spark, "model"))
+    return stored.predict(new_ratings(spark, data_dir))

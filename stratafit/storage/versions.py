@@ -18,6 +18,9 @@ from stratafit.storage.filesystem import Location
 
 MARKER = "_PUBLISHED.json"
 
+# Ids and learned values rarely repeat, and trying a dictionary on them doubles the time to write.
+NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class Version:

@@ -63,7 +63,7 @@ class LiveUsers:
 class LiveModel:
     """A model that trains on every batch and is then published, both sides in one step.
 
-    A batch reads and writes only the vectors it touches. ``settings`` describes the training of
+    A batch trains and writes only the vectors it touches. ``settings`` describes the training of
     one batch; a ``beta`` of 0 gives constant steps, so that the model never stops adapting.
     """
 
@@ -85,17 +85,11 @@ class LiveModel:
             return None
         rank, counts = self.settings.rank, rating_counts(batch)
         fresh = seeded_vector("side", "id", rank, self.settings.seed)
-        start = materialize(
-            counts.join(self.table.read(counts.select(KEY)), KEY, "left").selectExpr(
-                *KEY,
-                "n",
-                "n + coalesce(n_seen, 0) AS n_seen",
-                f"coalesce(features, {fresh}) AS features",
-            )
+        start = counts.join(self.table.read(counts.select(KEY)), KEY, "left").selectExpr(
+            *KEY, "n + coalesce(n_seen, 0) AS n", f"coalesce(features, {fresh}) AS features"
         )
         with lay_out(batch, self.settings.num_blocks) as grid:
-            trained = self._train(grid, Model(start, rank))
-        return trained.vectors.join(start.select(*KEY, "n_seen"), KEY)
+            return self._train(grid, Model(start, rank)).vectors.withColumnRenamed("n", "n_seen")
 
     def _train(self, grid: RatingGrid, start: Model) -> Model:
         for factor in STEP_RETRIES:

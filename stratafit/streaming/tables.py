@@ -1,4 +1,4 @@
-"""Tables that a stream keeps current at a cost that follows the batch, not the table."""
+"""Tables that a stream keeps current by writing only what each batch changes."""
 
 from collections.abc import Callable
 

@@ -6,7 +6,7 @@ Nothing in a pass is sequential, so it scales with the cluster whatever the skew
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.errors import EmptyInput
 from stratafit.functions.vectors import build_vector, constant_vector, dot, literal, seeded_value
@@ -17,6 +17,8 @@ from stratafit.operators.ridge import solve_ridge
 from stratafit.plans.joins import Lookup, Vectors, lookup
 from stratafit.plans.lineage import materialize, materialize_counting
 from stratafit.plans.summaries import union_all
+from stratafit.storage.models import model_of, save_model
+from stratafit.storage.versions import Versions
 from stratafit.validation import require_int
 
 
@@ -37,7 +39,11 @@ def _alternate(
     fitted = {}
     for side in ("user", "item") * passes:
         table = fixed.selectExpr(f"id AS {OTHER_SIDE[side]}_id", "features")
-        joined = rows.join(Vectors(table, count, len(penalties)))
+        vectors = Vectors(table, count, len(penalties))
+        # A shuffled join scatters each id's rows. They are gathered again before they are summed,
+        # because a row's share of the normal equations is several times the size of the row.
+        is_in_place = vectors.fits_broadcast()
+        joined = rows.join(vectors) if is_in_place else rows.clustered(f"{side}_id", vectors)
         observed = joined.selectExpr(f"{side}_id AS id", *evidence)
         fixed, count = materialize_counting(solve_ridge(observed, ["id"], penalties))
         fitted[side] = fixed
@@ -68,6 +74,16 @@ class BiasedModel:
     factors: Model
     global_mean: float
 
+    def save(self, path: str) -> "BiasedModel":
+        """Publish offsets and vectors as one table, and return the model as stored."""
+        stored = save_model(self.factors, path, global_mean=self.global_mean)
+        return BiasedModel(stored, self.global_mean)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BiasedModel":
+        version = Versions(spark, path).current()
+        return cls(model_of(spark, version), version.notes["global_mean"])
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the four terms and their sum; the terms of an untrained id are 0."""
         users = self.factors.side("user").selectExpr("id AS user_id", "bias AS u", "features AS w")

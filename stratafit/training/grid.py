@@ -10,6 +10,7 @@ from stratafit.errors import EmptyInput
 from stratafit.functions.grid import stratum_of
 from stratafit.operators.ratings import CELL, usable_ratings
 from stratafit.storage.filesystem import temporary_folder
+from stratafit.storage.versions import NO_DICTIONARY
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ def lay_out(ratings: DataFrame, num_blocks: int) -> Iterator[RatingGrid]:
     )
     with temporary_folder(spark, "grid") as folder:
         # Rebalancing gives each stratum few files, and splits one that is too large for a task.
-        rows.hint("rebalance", "stratum").write.partitionBy("stratum").parquet(f"{folder}/ratings")
+        writer = rows.hint("rebalance", "stratum").write.options(**NO_DICTIONARY)
+        writer.partitionBy("stratum").parquet(f"{folder}/ratings")
         table = spark.read.schema(rows.schema).parquet(f"{folder}/ratings")
         sizes = dict(table.groupBy("stratum").count().collect())
         if not sizes:
