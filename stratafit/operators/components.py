@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stratafit.plans.joins import lookup
-from stratafit.plans.lineage import materialize, materialize_counting
+from stratafit.plans.lineage import materialize, measured, rewrite
 from stratafit.plans.summaries import aggregate, union_all
+from stratafit.storage.filesystem import temporary_folder
 
 MAX_LOCAL_EDGES = 500_000
 
@@ -27,11 +28,9 @@ def matrix_components(ratings: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES
             ratings.selectExpr("'item' AS side", "item_id AS id", "item_id AS node").distinct(),
         ]
     )
-    labelled = materialize(
-        lookup(members, _roots(edges, max_local_edges)).selectExpr(
-            "side", "id", "coalesce(root, node) AS root"
-        )
-    )
+    with temporary_folder(ratings.sparkSession, "components") as folder:
+        rooted = lookup(members, _roots(edges, max_local_edges, folder))
+        labelled = materialize(rooted.selectExpr("side", "id", "coalesce(root, node) AS root"))
     summary = aggregate(
         labelled,
         ["root"],
@@ -42,7 +41,7 @@ def matrix_components(ratings: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES
     return lookup(labelled, summary).select("side", "id", "component", "n_users", "n_items")
 
 
-def _roots(edges: DataFrame, max_local_edges: int, level: int = 0) -> DataFrame:
+def _roots(edges: DataFrame, max_local_edges: int, folder: str, level: int = 0) -> DataFrame:
     """``(node, root)`` for the nodes that edges ``(a, b)`` link to another.
 
     Randomized contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the one of
@@ -51,15 +50,17 @@ def _roots(edges: DataFrame, max_local_edges: int, level: int = 0) -> DataFrame:
     ``max_local_edges`` edges are resolved by one task.
     """
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    edges, count = materialize_counting(ordered.distinct())
-    if count <= max_local_edges:
+    edges, observation = measured(ordered.distinct(), n="count(*)")
+    edges = rewrite(edges, folder)
+    if observation.get["n"] <= max_local_edges:
         return edges.coalesce(1).mapInArrow(_resolve, "node bigint, root bigint")
 
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
     parent = f"min(struct(xxhash64({level}, choice), choice)).choice AS parent"
     parents = materialize(aggregate(choices, ["node"], parent))
     merged = lookup(edges, parents.toDF("a", "new_a"), parents.toDF("b", "new_b"))
-    upper = _roots(merged.selectExpr("new_a AS a", "new_b AS b"), max_local_edges, level + 1)
+    merged = merged.selectExpr("new_a AS a", "new_b AS b")
+    upper = _roots(merged, max_local_edges, folder, level + 1)
     return materialize(
         lookup(parents, upper.toDF("parent", "root")).selectExpr(
             "node", "coalesce(root, parent) AS root"

@@ -14,8 +14,9 @@ from stratafit.functions.vectors import seeded_vector
 from stratafit.operators.linalg import multiply, triangular_factor
 from stratafit.operators.ratings import HAS_LOW_ID, cell_sums
 from stratafit.plans.joins import Lookup, Vectors
-from stratafit.plans.lineage import materialize, materialize_counting, measured
+from stratafit.plans.lineage import materialize, materialize_counting, measured, rewrite
 from stratafit.plans.summaries import aggregate, local_table
+from stratafit.storage.filesystem import temporary_folder
 from stratafit.validation import require_int
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,8 @@ def singular_values(ratings: DataFrame, count: int, seed: int) -> DataFrame:
     cells, observation = measured(cells, energy="sum(value * value)")
     cells = materialize(cells)
     energy = observation.get["energy"]
-    values = _estimate(cells, count, seed) if energy else np.zeros(count)
+    with temporary_folder(ratings.sparkSession, "spectrum") as folder:
+        values = _estimate(cells, count, seed, folder) if energy else np.zeros(count)
     shares = (np.cumsum(values**2) / energy).tolist() if energy else [None] * count
     return local_table(
         ratings.sparkSession,
@@ -55,7 +57,7 @@ def _product(cells: Lookup, block: Vectors, key: str) -> DataFrame:
     return aggregate(cells.join(block), [key], f"array({sums}) AS block")
 
 
-def _estimate(matrix: DataFrame, count: int, seed: int) -> np.ndarray:
+def _estimate(matrix: DataFrame, count: int, seed: int, folder: str) -> np.ndarray:
     cells = Lookup(matrix)
     width = count + EXTRA_COLUMNS
     # Weighting the random start by column length gets it about half a pass ahead.
@@ -91,7 +93,7 @@ def _estimate(matrix: DataFrame, count: int, seed: int) -> np.ndarray:
         by_user = materialize_counting(_product(cells, block, "user_id"))
         image = _product(cells, Vectors(*by_user, width), "item_id")
         joined = basis.drop("block").join(image, "item_id")
-        rows = materialize(joined.selectExpr("item_id", "concat(basis, block) AS row"))
+        rows = rewrite(joined.selectExpr("item_id", "concat(basis, block) AS row"), folder)
     log.warning("singular values were still rising after %d passes", MAX_PASSES)
     return values
 

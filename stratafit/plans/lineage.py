@@ -33,6 +33,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def rewrite(rows: DataFrame, folder: str) -> DataFrame:
+    """Cut lineage by writing the rows to a new table inside ``folder``.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a loop
+    that joins its result to itself they soon have millions of digits. A table has its true size.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows compute the named SQL aggregates on its way."""
     observation = Observation()

@@ -11,10 +11,10 @@ from stratafit.plans.numbering import fill_gaps
 from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate
 from stratafit.sinks.text import write_in_order
+from stratafit.sources.text import BYTE_ORDER_MARK
 from stratafit.storage.filesystem import Location
 
 LINES_PER_PART = 1 << 16
-BYTE_ORDER_MARK = r"\uFEFF"
 
 
 def restore_files(files: DataFrame, folder: str) -> str:

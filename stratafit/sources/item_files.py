@@ -12,6 +12,7 @@ from stratafit.plans.lineage import materialize
 from stratafit.plans.sizing import ceil_div, estimated_bytes, parallelism, spread
 from stratafit.plans.summaries import aggregate, local_table, union_all
 from stratafit.sources.text import (
+    BYTE_ORDER_MARK,
     FILE_NAME,
     accepted_ratings,
     decode_path,
@@ -88,9 +89,12 @@ def classify_item_files(files: DataFrame) -> DataFrame:
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
-    """``(file_name, split, line)`` from a batch or streaming scan of lines."""
+    """``(file_name, size, split, line)`` from a batch or streaming scan of lines."""
     return scan.selectExpr(
-        f"{FILE_NAME} AS file_name", "_metadata.file_block_start AS split", "line"
+        f"{FILE_NAME} AS file_name",
+        "_metadata.file_size AS size",
+        "_metadata.file_block_start AS split",
+        "line",
     )
 
 
@@ -101,17 +105,20 @@ def classify_item_lines(lines: DataFrame) -> DataFrame:
     """
     position = "struct(split, monotonically_increasing_id()) AS position"
     lines = materialize(spread(lines.selectExpr("*", position), "position"))
+    # The scan drops a byte order mark, which shows only in bytes that the lines do not explain.
+    mark = f"IF(max(size) - sum(octet_length(line) + 1) IN (2, 3), '{BYTE_ORDER_MARK}', '')"
     facts = aggregate(
         lines,
         ["file_name"],
-        f"{_item_text('min_by(line, position)')} AS item_text",
+        f"{_item_text(f'concat({mark}, min_by(line, position))')} AS item_text",
         f"count_if({matches('line', HEADER)}) > 1 AS has_second_header",
         f"every({is_blank('line')}) AS is_empty",
         "min(position) AS first",
+        f"{mark} AS mark",
     )
     kept = lookup(lines, facts).where("NOT is_empty OR position = first")
-    line = "IF(is_empty, '', line) AS line"
-    return _classify(kept.selectExpr("* EXCEPT (line, split, position, first)", line))
+    line = "IF(is_empty, '', IF(position = first, concat(mark, line), line)) AS line"
+    return _classify(kept.selectExpr("* EXCEPT (line, size, split, position, first, mark)", line))
 
 
 def scan_item_folder(

@@ -19,6 +19,8 @@ from stratafit.storage.quarantine import Quarantine
 
 Reader = DataFrameReader | DataStreamReader
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 IS_ACCEPTED = "verdict = 'accepted'"
 IS_REJECTED = "verdict NOT IN ('accepted', 'skipped')"
 

@@ -64,7 +64,8 @@ class LiveModel:
     """A model that trains on every batch and is then published, both sides in one step.
 
     A batch trains and writes only the vectors it touches. ``settings`` describes the training of
-    one batch; a ``beta`` of 0 gives constant steps, so that the model never stops adapting.
+    one batch; a ``beta`` of 0 gives constant steps, so that the model never stops adapting. A
+    vector's penalty is spread over all the messages it has seen, the batch's own included.
     """
 
     def __init__(self, saved: Model, path: str, settings: Settings):

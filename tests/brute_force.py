@@ -102,8 +102,9 @@ def top_matches(
     rows = []
     for query, vector in queries.items():
         scores = sum(x * column for x, column in zip(vector, columns))
-        order = np.argsort(-scores, kind="stable")
-        best = order[~np.isin(ids[order], skipped[query])][:k]
+        allowed = np.flatnonzero(~np.isin(ids, skipped[query]))
+        leading = allowed[scores[allowed] >= np.sort(scores[allowed])[-k:].min(initial=np.inf)]
+        best = leading[np.argsort(-scores[leading], kind="stable")][:k]
         rows += [(query, p, int(ids[j]), float(scores[j])) for p, j in enumerate(best, start=1)]
     return rows
 

@@ -6,6 +6,9 @@ import pytest
 from stratafit.session import session_builder
 from tests import awkward
 
+# Thousands of tiny jobs never repay the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="data folder inside $TEST_DATA_DIR")
@@ -18,6 +21,7 @@ def spark():
         .master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

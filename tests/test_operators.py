@@ -10,6 +10,7 @@ from stratafit.operators import blocks, evaluation, gradients, scoring
 from stratafit.operators.adaptation import adapt_users
 from stratafit.operators.balancing import balance_blocks
 from stratafit.operators.components import matrix_components
+from stratafit.operators.linalg import triangular_factor
 from stratafit.operators.segments import segment
 from stratafit.operators.spectrum import singular_values
 from stratafit.plans.summaries import local_table
@@ -108,6 +109,14 @@ def test_long_chains_and_hubs_are_single_components(spark, max_local_edges):
     assert sorted(rows_of(found)) == sorted(slow.components(rows))
 
 
+@pytest.mark.parametrize("tasks", [4, 40])
+def test_the_triangular_factor_summarizes_a_tall_matrix(spark, configure, tasks):
+    configure("spark.sql.shuffle.partitions", tasks)
+    rows = spark.range(100, numPartitions=5).selectExpr("array(1D, id, sin(id)) AS row")
+    matrix, factor = np.array(rows_of(rows))[:, 0], triangular_factor(rows, "row", 3)
+    np.testing.assert_allclose(factor.T @ factor, matrix.T @ matrix)
+
+
 def scattered(count):
     cells = np.random.default_rng(0).integers(1, 400, (count, 2)).tolist()
     return [(user, item, (-1.0) ** n) for n, (user, item) in enumerate(cells)]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stratafit.errors import InvalidArgument
 from stratafit.plans.joins import Lookup, Vectors, lookup
-from stratafit.plans.lineage import materialize, new_folder, shared_folder
+from stratafit.plans.lineage import materialize, new_folder, rewrite, shared_folder
 from stratafit.plans.numbering import fill_gaps, first_within, number_rows, number_within
+from stratafit.plans.sizing import estimated_bytes
 from tests.support import physical_plan, rows_of
 
 
@@ -77,6 +78,13 @@ def test_gaps_are_filled_with_nulls(spark):
     assert sorted(rows_of(fill_gaps(rows, 4))) == [(1, None), (2, "x"), (3, None), (4, "x")]
 
 
+def test_size_estimates_do_not_compound_in_a_loop_of_joins(spark, tmp_path):
+    rows = spark.range(10)
+    for _ in range(3):
+        rows = rewrite(rows.join(rows.distinct(), "id"), tmp_path)
+    assert rows.count() == 10 and estimated_bytes(rows) < 10_000
+
+
 def test_new_folders_lie_in_the_shared_folder(spark):
     first, second = new_folder(spark, "a"), new_folder(spark, "a")
     assert first != second and first.startswith(shared_folder(spark))

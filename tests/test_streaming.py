@@ -71,7 +71,8 @@ def test_a_crashed_batch_is_trained_on_exactly_once(spark, tmp_path, deliver, pu
         deliver([(1, 1, 2, 5.0, NEW)], crashing.start)
     deliver([], restarted.start)
     deliver([(1, 1, 2, 5.0, NEW), (2, 1, 2, 4.0, NEW)], restarted.start)
-    expected = slow.train([(1, 2, 4.0)], slow.train([(1, 2, 5.0)], VECTORS, ONE_PASS), ONE_PASS)
+    first = slow.train([(1, 2, 5.0)], VECTORS, ONE_PASS)
+    expected = slow.train([(1, 2, 4.0)], first, ONE_PASS, n=dict.fromkeys(VECTORS, 2))
     assert_same_vectors(vectors_of(restarted.read()), expected)
 
 
