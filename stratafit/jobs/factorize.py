@@ -1,5 +1,6 @@
 """The whole job: rating files in, the factor matrices W and H out."""
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from stratafit.sources.text import accepted_lines, reject_low_ids
 from stratafit.sources.triples import scan_triples
 from stratafit.storage.filesystem import Location
 from stratafit.storage.quarantine import Quarantine
-from stratafit.storage.versions import Versions, resolve_input
+from stratafit.storage.versions import Version, Versions, commit, resolve_input
 from stratafit.training.fitting import fit, fit_tracked
 from stratafit.training.replicas import fit_with_replicas
 from stratafit.training.settings import Settings
@@ -93,11 +94,14 @@ def factorize(
         train = fit_with_replicas if job.split_hot_ids else fit
         model, history = train(ratings, job.settings), None
 
-    def export(side: str) -> None:
+    def export(side: str) -> Version:
         dense = densify(model.vectors, side, model.rank, max_cells=job.max_cells)
-        OUTPUT_FORMATS[job.output_format][side](dense, job.output_path(side))
+        return OUTPUT_FORMATS[job.output_format][side](dense, job.output_path(side), publish=False)
 
-    in_parallel(spark, export, SIDES)
+    # Neither matrix counts before both are complete, and the shared note lets readers check that.
+    run = uuid.uuid4().hex
+    for version in in_parallel(spark, export, SIDES):
+        commit(spark, version, run=run)
     return Factorization(model, history)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafit.errors import StateMismatch
 from stratafit.model import SIDES, Model
 from stratafit.operators.evaluation import reconstruction_error
 from stratafit.operators.factors import sound_model
@@ -22,6 +23,7 @@ from stratafit.sources.text import (
 )
 from stratafit.sources.triples import scan_triples
 from stratafit.storage.quarantine import Quarantine
+from stratafit.storage.versions import resolve_input
 
 
 def validate_delivery(
@@ -63,6 +65,9 @@ def read_saved_model(
     quarantine: Quarantine | None = None,
 ) -> Model:
     """The model in two dense matrices. Its rank is W's width; other vectors count as absent."""
+    runs = {resolve_input(spark, path).notes.get("run") for path in (w_path, h_path)}
+    if len(runs - {None}) > 1:
+        raise StateMismatch(f"{w_path} and {h_path} were written by different runs")
 
     def read(side: str) -> DataFrame:
         path = w_path if side == "user" else h_path

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratafit.functions.vectors import sum_over
 from stratafit.plans.lineage import materialize, materialize_counting
-from stratafit.plans.sizing import parallelism
+from stratafit.plans.sizing import tasks_for
 from stratafit.plans.summaries import aggregate, local_table
 from stratafit.validation import require_int
 
@@ -22,7 +22,7 @@ def segment(vectors: DataFrame, rank: int, count: int, seed: int) -> DataFrame:
     """
     require_int("count", count, low=2)
     # A fixed layout makes the seeded start independent of the order of the input.
-    laid_out = vectors.select("id", "features").repartition(parallelism(vectors.sparkSession), "id")
+    laid_out = vectors.select("id", "features").repartition(tasks_for(vectors), "id")
     points, n_points = materialize_counting(laid_out.sortWithinPartitions("id"))
     if n_points <= count:
         assigned = points.withColumn("segment", F.lit(0))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.plans.sizing import broadcast_threshold, ceil_div, is_small, parallelism
+from stratafit.plans.sizing import broadcast_threshold, ceil_div, is_small, parallelism, tasks_for
 from stratafit.plans.summaries import local_table
 
 SAMPLE_FRACTION = 0.01
@@ -53,7 +53,7 @@ class Lookup:
 
     def clustered(self, key: str, *tables: DataFrame | Vectors) -> DataFrame:
         """:meth:`join`, then partitioned by a key, except that hot keys go to several tasks."""
-        rows, tasks = self.join(*tables), parallelism(self.rows.sparkSession)
+        rows, tasks = self.join(*tables), tasks_for(self.rows)
         if not self.hot_keys(key):
             return rows.repartition(tasks, key)
         return self._with_salt(rows, key).repartition(tasks, key, "_salt").drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
-from stratafit.plans.sizing import parallelism
+from stratafit.plans.sizing import tasks_for
 from stratafit.plans.summaries import aggregate
 
 Columns = Sequence[str | Column]
@@ -26,7 +26,7 @@ def number_rows(rows: DataFrame, order: Columns, name: str) -> DataFrame:
     ranges before them. Range borders are sampled anew on every evaluation, so the sorted rows are
     materialized before they are counted. Equal rows from different splits may part at a border.
     """
-    ranges = parallelism(rows.sparkSession)
+    ranges = tasks_for(rows)
     placed = materialize(
         rows.selectExpr("*", "spark_partition_id() AS _split")
         .repartitionByRange(ranges, *order, "_split")

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPREAD_BELOW_BYTES_PER_TASK = 16 << 20
+# Estimates count compressed bytes, so this is far more in memory.
+BYTES_PER_TASK = 4 << 20
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks for a stage that should occupy the whole cluster."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """The number of tasks for a stage of large or unknown size."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """:func:`parallelism`, lowered towards one task per core if the rows are few."""
+    spark = rows.sparkSession
+    wanted = ceil_div(estimated_bytes(rows), BYTES_PER_TASK)
+    return min(parallelism(spark), max(cores(spark), wanted))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,8 +43,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Each split is dealt out by the keys on its own, so a hot key does not gather in one task. A
     large input has enough splits already and is returned as it is, without a shuffle.
     """
-    tasks = parallelism(rows.sparkSession)
-    if estimated_bytes(rows) > tasks * SPREAD_BELOW_BYTES_PER_TASK:
+    tasks = cores(rows.sparkSession)
+    if estimated_bytes(rows) > 4 * tasks * BYTES_PER_TASK:
         return rows
     return rows.repartition(tasks, F.spark_partition_id(), *keys)
 

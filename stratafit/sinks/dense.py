@@ -3,8 +3,12 @@
 An export is a published folder whose part files, joined in name order, are the matrix. Its size
 follows the largest id rather than the number of ids, hence the limit on cells; ids that are too
 sparse can be renumbered with :func:`stratafit.operators.ratings.compact_ids`.
+
+With ``publish=False`` a writer only prepares its version, so that several can be committed at once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,29 +23,28 @@ from stratafit.storage.versions import Version, Versions
 VALUES_PER_PART = 1 << 20
 
 
-def write_rows(dense: DenseFactors, path: str) -> Version:
+def write_rows(dense: DenseFactors, path: str, publish: bool = True) -> Version:
     """One line per id, in scientific notation that reads back exactly. This is the form of W."""
-    return _publish_rows(dense, format_vector("features", SCIENTIFIC), path)
+    return _write_lines(dense, format_vector("features", SCIENTIFIC), path, publish)
 
 
-def write_fixed(dense: DenseFactors, path: str) -> Version:
+def write_fixed(dense: DenseFactors, path: str, publish: bool = True) -> Version:
     """One line per id with five decimals. A gap is ``0,...,0``, unlike a vector of zeros."""
     gap = ",".join("0" * dense.rank)
     text = F.when(F.col("is_gap"), gap).otherwise(format_vector("features", FIVE_DECIMALS))
-    return _publish_rows(dense, text, path)
+    return _write_lines(dense, text, path, publish)
 
 
-def _publish_rows(dense: DenseFactors, text: Column, path: str) -> Version:
+def _write_lines(dense: DenseFactors, text: Column, path: str, publish: bool) -> Version:
     def write(folder: str) -> None:
         lines_per_part = ceil_div(VALUES_PER_PART, dense.rank)
         write_in_order(dense.rows, dense.last_id, text, folder, lines_per_part)
 
-    versions = Versions(dense.rows.sparkSession, path)
-    return versions.publish(write, pieces_per_line=1, values_per_piece=dense.rank)
+    return _store(dense, path, publish)(write, pieces_per_line=1, values_per_piece=dense.rank)
 
 
 def write_columns(
-    dense: DenseFactors, path: str, values_per_piece: int = VALUES_PER_PART
+    dense: DenseFactors, path: str, values_per_piece: int = VALUES_PER_PART, publish: bool = True
 ) -> Version:
     """One line per factor and one column per id, in scientific notation. This is the form of H.
 
@@ -68,6 +71,10 @@ def write_columns(
             write_pieces(folder, f"id <= {last_inner_id}", ",")
         write_pieces(folder, f"id > {last_inner_id}", "\n")
 
-    return Versions(dense.rows.sparkSession, path).publish(
-        write, pieces_per_line=pieces_per_line, values_per_piece=values_per_piece
-    )
+    store = _store(dense, path, publish)
+    return store(write, pieces_per_line=pieces_per_line, values_per_piece=values_per_piece)
+
+
+def _store(dense: DenseFactors, path: str, publish: bool) -> Callable[..., Version]:
+    versions = Versions(dense.rows.sparkSession, path)
+    return versions.publish if publish else versions.prepare

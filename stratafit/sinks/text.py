@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.plans.sizing import ceil_div, parallelism
+from stratafit.plans.sizing import ceil_div, cores
 
 # Part numbers have five digits; with more parts, name order would no longer be line order.
 MAX_PARTS = 100_000
@@ -17,7 +17,7 @@ def write_in_order(
     Each part file takes a fixed range of ids, so no sampling pass is needed, and the text is
     computed after the shuffle.
     """
-    wanted = max(parallelism(rows.sparkSession), ceil_div(count, lines_per_part))
+    wanted = max(cores(rows.sparkSession), ceil_div(count, lines_per_part))
     parts = max(1, min(wanted, count, MAX_PARTS))
     part = F.expr(f"int((id - 1) DIV {max(1, ceil_div(count, parts))})")
     rows.repartitionById(parts, part).sortWithinPartitions("id").select(text).write.text(

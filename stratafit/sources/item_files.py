@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafit.functions.numbers import BLANKS, ID, RATING, is_blank, matches, padded
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
-from stratafit.plans.sizing import ceil_div, estimated_bytes, parallelism, spread
+from stratafit.plans.sizing import ceil_div, cores, estimated_bytes, spread
 from stratafit.plans.summaries import aggregate, local_table, union_all
 from stratafit.sources.text import (
     BYTE_ORDER_MARK,
@@ -145,7 +145,7 @@ def scan_item_folder(
     if not long_names.isEmpty():
         names = names.join(long_names, "file_name", "left_anti")
         parts.append(classify_item_lines(with_origin(scan_lines(spark, folder).where(is_long))))
-    tasks = max(parallelism(spark), ceil_div(estimated_bytes(scan), WHOLE_FILE_BYTES))
+    tasks = max(cores(spark), ceil_div(estimated_bytes(scan), WHOLE_FILE_BYTES))
     files = names.join(short.repartition(tasks, "file_name").hint("merge"), "file_name", "left")
     return materialize(union_all([classify_item_files(files.fillna("")), *parts]))
 

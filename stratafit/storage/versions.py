@@ -8,7 +8,7 @@ nothing. Expiring old versions is left to the storage's retention policy.
 
 import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -60,14 +60,16 @@ class Versions:
         if location.exists() and not location.is_folder():
             raise InvalidArgument(f"output path {self.path} is a file, but outputs are folders")
 
-    def publish(self, write: Callable[[str], object], **notes) -> Version:
-        """Let ``write`` fill a new folder, then make it the current version."""
+    def prepare(self, write: Callable[[str], object], **notes) -> Version:
+        """Let ``write`` fill a new folder, which readers ignore until it is committed."""
         self.require_writable()
         number = max(self._numbers(), default=0) + 1
-        folder = self.folder(number)
-        write(folder)
-        Location(self.spark, f"{folder}/{MARKER}").write_text(json.dumps(notes))
-        return Version(number, folder, notes)
+        write(self.folder(number))
+        return Version(number, self.folder(number), notes)
+
+    def publish(self, write: Callable[[str], object], **notes) -> Version:
+        """Prepare a version and commit it."""
+        return commit(self.spark, self.prepare(write, **notes))
 
     def folder(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
@@ -77,6 +79,13 @@ class Versions:
         return sorted(int(name[1:]) for name in names if name[1:].isdecimal())
 
 
+def commit(spark: SparkSession, version: Version, **more_notes) -> Version:
+    """Make a prepared version the current one."""
+    notes = version.notes | more_notes
+    Location(spark, f"{version.folder}/{MARKER}").write_text(json.dumps(notes))
+    return replace(version, notes=notes)
+
+
 def resolve_input(spark: SparkSession, path: str) -> Version:
     """Where to read ``path``: its current version if it is a published output, else itself."""
     if not Location(spark, path).exists():

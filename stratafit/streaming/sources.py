@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stratafit.plans.lineage import new_folder
-from stratafit.plans.sizing import parallelism
+from stratafit.plans.sizing import cores
 from stratafit.sources.archives import restore_files
 from stratafit.sources.tables import SCHEMAS
 from stratafit.validation import require_int
@@ -55,7 +55,7 @@ def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """By default a file stream spends a whole task on looking up each arriving file."""
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(key)
-    spark.conf.set(key, min(int(before), parallelism(spark)))
+    spark.conf.set(key, min(int(before), cores(spark)))
     try:
         yield
     finally:

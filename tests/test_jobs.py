@@ -6,9 +6,15 @@ import numpy as np
 import pytest
 
 from stratafit import cli
-from stratafit.errors import EmptyInput, InvalidArgument, MatrixTooLarge, MissingInput
-from stratafit.jobs.factorize import FactorizeJob, factorize
-from stratafit.jobs.files import evaluate_saved_matrices
+from stratafit.errors import (
+    EmptyInput,
+    InvalidArgument,
+    MatrixTooLarge,
+    MissingInput,
+    StateMismatch,
+)
+from stratafit.jobs.factorize import OUTPUT_FORMATS, FactorizeJob, factorize
+from stratafit.jobs.files import evaluate_saved_matrices, read_saved_model
 from stratafit.jobs.history import as_ratings, merge_feed, store_history
 from stratafit.jobs.refresh import refresh_model
 from stratafit.plans.summaries import local_table
@@ -92,6 +98,23 @@ def test_a_job_that_cannot_succeed_writes_nothing(spark, tmp_path, text, h_name,
     assert not (tmp_path / "w").exists()
 
 
+def test_matrices_of_different_runs_are_never_mixed(spark, items, tmp_path, monkeypatch):
+    def job(h_name):
+        return FactorizeJob(items, tmp_path / "w", tmp_path / h_name, Settings(2, iterations=0))
+
+    def stop(*args, **options):
+        raise InterruptedError
+
+    factorize(spark, job("old_h"))
+    factorize(spark, job("h"))
+    with pytest.raises(StateMismatch, match="different runs"):
+        read_saved_model(spark, tmp_path / "w", tmp_path / "old_h")
+    monkeypatch.setitem(OUTPUT_FORMATS["matrices"], "item", stop)
+    with pytest.raises(InterruptedError):
+        factorize(spark, job("h"))
+    assert Versions(spark, tmp_path / "w").current().number == 2
+
+
 def test_merging_a_feed_twice_changes_nothing(spark, tmp_path):
     day, midnight = date(2024, 5, 1), datetime(2024, 5, 1, tzinfo=timezone.utc)
     history = local_table(spark, [(1, 1, 5.0, day), (1, 2, 5.0, day)], SCHEMAS["ratings"])

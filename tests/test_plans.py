@@ -20,7 +20,8 @@ def largest_share(rows) -> float:
 
 
 @pytest.fixture
-def many_tasks(configure, nothing_is_small):
+def many_tasks(configure, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("stratafit.plans.sizing.BYTES_PER_TASK", 1)
     configure("spark.sql.shuffle.partitions", 16)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
