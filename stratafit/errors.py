@@ -16,6 +16,9 @@ class MissingInput(StratafitError, FileNotFoundError):
 class EmptyInput(StratafitError):
     """There is no usable rating to train on."""
 
+    def __str__(self) -> str:
+        return "there is no rating with both ids and a finite value to train on"
+
 
 class RejectedInput(StratafitError):
     """Strict mode met rows that would otherwise have been left out."""

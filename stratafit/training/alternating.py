@@ -115,7 +115,7 @@ def fit_with_biases(
     ratings = _prepared(ratings)
     mean = ratings.selectExpr("avg(rating)").first()[0]
     if mean is None:
-        raise EmptyInput("there is no rating with both ids and a finite value to train on")
+        raise EmptyInput
     draws = build_vector(rank, lambda f: seeded_value("'item'", "id", f, seed) + " - 0.5D")
     rated = ratings.selectExpr("item_id AS id").distinct()
     items = rated.selectExpr("id", f"array_prepend({draws}, 0D) AS features")

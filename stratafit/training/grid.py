@@ -59,5 +59,5 @@ def lay_out(ratings: DataFrame, num_blocks: int) -> Iterator[RatingGrid]:
         table = spark.read.schema(rows.schema).parquet(f"{folder}/ratings")
         sizes = dict(table.groupBy("stratum").count().collect())
         if not sizes:
-            raise EmptyInput("there is no rating with both ids and a finite value to train on")
+            raise EmptyInput
         yield RatingGrid(table, tuple(sizes.get(stratum, 0) for stratum in range(num_blocks)))
