@@ -45,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def job_from(args: argparse.Namespace) -> FactorizeJob:
+    """The validated job that the parsed arguments describe."""
     require_non_negative("lambda", args.reg)
     settings = Settings(
         rank=args.rank,

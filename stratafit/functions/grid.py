@@ -6,6 +6,7 @@ the grid: its blocks share no user and no item, so they can be trained at the sa
 
 
 def block_of(id_: str, num_blocks: int | str) -> str:
+    """The block of an id, which is never negative."""
     return f"pmod({id_}, {num_blocks})"
 
 

@@ -19,6 +19,7 @@ FIVE_DECIMALS = "%.5f"
 
 
 def padded(pattern: str) -> str:
+    """The pattern with blanks allowed on both sides."""
     return BLANKS + pattern + BLANKS
 
 

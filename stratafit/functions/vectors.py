@@ -38,6 +38,7 @@ def is_sound(vector: str, rank: int) -> str:
 
 
 def max_abs(vector: str) -> str:
+    """The largest absolute value among a vector's elements."""
     return f"greatest(array_max({vector}), -array_min({vector}))"
 
 

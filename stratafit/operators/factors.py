@@ -69,6 +69,7 @@ class DenseFactors:
 
 
 def require_dense_size(side: str, last_id: int, rank: int, max_cells: int) -> None:
+    """Refuse a dense matrix of more than ``max_cells`` cells."""
     if last_id * rank > max_cells:
         raise MatrixTooLarge(
             f"{side} ids up to {last_id} at rank {rank} need {last_id * rank} cells, above the"

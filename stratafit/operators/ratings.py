@@ -29,6 +29,7 @@ def unusable_ratings(rows: DataFrame) -> DataFrame:
 
 
 def usable_ratings(rows: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
+    """The rows with both ids and a finite rating; the others go to the quarantine."""
     if quarantine:
         quarantine.take("ratings", unusable_ratings(rows))
     return rows.where(IS_USABLE)

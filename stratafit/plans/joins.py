@@ -46,6 +46,7 @@ class Lookup:
         self._hot_keys: dict[str, list[tuple]] = {}
 
     def join(self, *tables: DataFrame | Vectors) -> DataFrame:
+        """The rows with the other columns of each table added, null where a key is absent."""
         joined = self.rows
         for table in tables:
             joined = self._join_one(joined, table)

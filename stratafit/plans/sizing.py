@@ -34,6 +34,7 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows of its own accord."""
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 

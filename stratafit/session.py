@@ -14,4 +14,5 @@ SETTINGS = {
 
 
 def session_builder(app_name: str = "stratafit") -> SparkSession.Builder:
+    """A builder with ``SETTINGS`` applied, which further calls can override."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)

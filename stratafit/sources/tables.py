@@ -22,6 +22,7 @@ SCHEMAS = {
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder, with the columns listed in ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -81,6 +81,7 @@ def reject_low_ids(classified: DataFrame) -> DataFrame:
 
 
 def rejected_lines(classified: DataFrame, *extra: str) -> DataFrame:
+    """``(*extra, file_name, line, reason)`` of the rejected lines."""
     rejected = classified.where(IS_REJECTED)
     return rejected.selectExpr(*extra, "file_name", "line", "verdict AS reason")
 

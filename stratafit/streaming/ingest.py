@@ -34,6 +34,7 @@ class ItemFileIngest:
     def start(
         self, folder: str, interval: str | None = None, files_per_batch: int = 100_000
     ) -> StreamingQuery:
+        """Start watching a folder at every ``interval``, or without one until caught up."""
         spark = self.table.spark
         # Files keep their own modification time when moved in, so none may count as too old.
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -41,9 +42,11 @@ class ItemFileIngest:
         return keep_current(self.table, lines, self._changes, interval)
 
     def read(self) -> DataFrame:
+        """All accepted ratings so far, with their file and their stratum."""
         return self.table.read().where(IS_ACCEPTED).select("file_name", *TRIPLE, "stratum")
 
     def quarantined(self) -> DataFrame:
+        """All rejected lines so far, with their file and the reason."""
         return rejected_lines(self.table.read())
 
     def _changes(self, lines: DataFrame) -> DataFrame:

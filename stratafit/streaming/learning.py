@@ -47,6 +47,7 @@ class LiveUsers:
         self.table.start_with(model.users().selectExpr("user_id", "0L AS n_updates", "w"))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start consuming the feed at every ``interval``, or without one until caught up."""
         return keep_current(self.table, new_messages(feed), self._changes, interval)
 
     def read(self) -> DataFrame:
@@ -74,6 +75,7 @@ class LiveModel:
         self.table.start_with(saved.vectors.selectExpr(*KEY, "0L AS n_seen", "features"))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start consuming the feed at every ``interval``, or without one until caught up."""
         return keep_current(self.table, new_messages(feed), self._changes, interval)
 
     def read(self) -> Model:

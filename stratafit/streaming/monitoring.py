@@ -46,12 +46,15 @@ class LiveCounts:
         self.table.start_with(counts.selectExpr("side", "id", "0L AS n_new", "n"))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start consuming the feed at every ``interval``, or without one until caught up."""
+
         def changes(batch: DataFrame) -> DataFrame:
             return rating_counts(materialize(batch)).selectExpr("*", "n AS n_new")
 
         return keep_current(self.table, new_messages(feed), changes, interval)
 
     def read(self) -> DataFrame:
+        """The current counts."""
         return self.table.read()
 
 
@@ -63,9 +66,11 @@ class LatestRatings:
         self.table.start_with(local_table(spark, [], SCHEMAS["rating_feed"]))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start consuming the feed at every ``interval``, or without one until caught up."""
         return keep_current(self.table, usable_ratings(feed), latest_per_cell, interval)
 
     def read(self) -> DataFrame:
+        """``(user_id, item_id, rating, feed_id)`` of every cell's current winner."""
         return self.table.read().select(*TRIPLE, "feed_id")
 
 
@@ -80,6 +85,8 @@ class DailyError:
         self.table.start_with(local_table(spark, [], schema))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start consuming the feed at every ``interval``, or without one until caught up."""
+
         def changes(batch: DataFrame) -> DataFrame:
             return aggregate(
                 predict(materialize(batch), self.model),
@@ -94,6 +101,7 @@ class DailyError:
         return keep_current(self.table, timed, changes, interval)
 
     def read(self) -> DataFrame:
+        """One row per day; the two errors are over its known rows, and null if it has none."""
         return self.table.read().selectExpr(
             "day",
             "n",

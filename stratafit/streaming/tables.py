@@ -34,6 +34,7 @@ class LiveTable:
             publish_table(rows, self.path, batch=-1, beneath=[])
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether the changes of this batch are in the table already."""
         return self.versions.current().notes["batch"] >= batch_id
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ from stratafit.queries import factorization, gradients, imports, streams, traini
 from stratafit.sources.purchases import purchase_ratings
 from stratafit.sources.tables import load_table
 from stratafit.storage.models import load_model
+from stratafit.training.alternating import BiasedModel
 from stratafit.training.settings import Settings
 from tests import brute_force as slow
 from tests.support import (
@@ -56,6 +57,18 @@ def test_random_start_is_uniform_and_uncorrelated(spark, data_dir):
         assert np.abs(np.corrcoef(values.T) - np.eye(10)).max() <= 6 / m**0.5
 
 
+def test_every_rating_gets_its_saved_or_fresh_vectors(spark, any_dir):
+    ratings, saved = slow.history(any_dir), slow.saved(any_dir)
+    n, vectors = slow.counts(ratings), random_start(spark, ratings, 8) | saved
+    expected = []
+    for user_id, item_id, rating in ratings:
+        user, item = ("user", user_id), ("item", item_id)
+        facts = (user not in saved, item not in saved, n[user], n[item])
+        for factor, elements in enumerate(zip(vectors[user].tolist(), vectors[item].tolist())):
+            expected.append((user_id, item_id, rating, factor, *elements, *facts))
+    assert sorted(rows_of(gradients.attach_factors(spark, any_dir))) == sorted(expected)
+
+
 def test_fit_l2(spark, any_dir, tmp_path):
     result, ratings = training.fit_l2(spark, any_dir, tmp_path), slow.history(any_dir)
     settings = replace(EPOCH, rank=20, beta=0.6)
@@ -194,8 +207,11 @@ def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, data_dir)
     assert np.mean((actual - predicted) ** 2) < 0.9 * np.mean((actual - mean) ** 2)
 
 
-def test_offsets_and_factors_each_improve_on_new_ratings(spark, data_dir):
-    rows = training.fit_with_biases(spark, data_dir).toPandas()
+def test_offsets_and_factors_each_improve_on_new_ratings(spark, data_dir, tmp_path):
+    result = training.fit_with_biases(spark, data_dir, tmp_path)
+    reloaded = BiasedModel.load(spark, tmp_path).predict(result.select(result.columns[:4]))
+    assert_same_rows(rows_of(reloaded), rows_of(result))
+    rows = result.toPandas()
     ratings = slow.history(data_dir)
     assert len(rows) == rows.feed_id.nunique() == len(slow.feed(data_dir))
     assert np.allclose(rows.global_mean, np.mean([rating for _, _, rating in ratings]))
