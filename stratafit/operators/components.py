@@ -1,18 +1,13 @@
 """Connected components of the graph in which every rating links its user and its item."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stratafit.plans.graphs import MAX_LOCAL_EDGES, component_roots
 from stratafit.plans.joins import lookup
-from stratafit.plans.lineage import materialize, measured, rewrite
+from stratafit.plans.lineage import materialize
 from stratafit.plans.summaries import aggregate, union_all
 from stratafit.storage.filesystem import temporary_folder
 
-MAX_LOCAL_EDGES = 500_000
-
 
 def matrix_components(ratings: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
     """``(side, id, component, n_users, n_items)``; a component is named by its smallest user.
@@ -29,7 +24,7 @@ def matrix_components(ratings: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES
         ]
     )
     with temporary_folder(ratings.sparkSession, "components") as folder:
-        rooted = lookup(members, _roots(edges, max_local_edges, folder))
+        rooted = lookup(members, component_roots(edges, folder, max_local_edges))
         labelled = materialize(rooted.selectExpr("side", "id", "coalesce(root, node) AS root"))
     summary = aggregate(
         labelled,
@@ -39,44 +34,3 @@ def matrix_components(ratings: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES
         "count_if(side = 'item') AS n_items",
     )
     return lookup(labelled, summary).select("side", "id", "component", "n_users", "n_items")
-
-
-def _roots(edges: DataFrame, max_local_edges: int, folder: str, level: int = 0) -> DataFrame:
-    """``(node, root)`` for the nodes that edges ``(a, b)`` link to another.
-
-    Randomized contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the one of
-    its neighbourhood with the lowest hash. That removes a constant share of the nodes, also on
-    long chains, and needs only aggregates and lookups, so hubs do no harm. The last
-    ``max_local_edges`` edges are resolved by one task.
-    """
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    edges, observation = measured(ordered.distinct(), n="count(*)")
-    edges = rewrite(edges, folder)
-    if observation.get["n"] <= max_local_edges:
-        return edges.coalesce(1).mapInArrow(_resolve, "node bigint, root bigint")
-
-    choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    parent = f"min(struct(xxhash64({level}, choice), choice)).choice AS parent"
-    parents = materialize(aggregate(choices, ["node"], parent))
-    merged = lookup(edges, parents.toDF("a", "new_a"), parents.toDF("b", "new_b"))
-    merged = merged.selectExpr("new_a AS a", "new_b AS b")
-    upper = _roots(merged, max_local_edges, folder, level + 1)
-    return materialize(
-        lookup(parents, upper.toDF("parent", "root")).selectExpr(
-            "node", "coalesce(root, parent) AS root"
-        )
-    )
-
-
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook larger roots under smaller ones and flatten the trees, until no edge joins two."""
-    pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "root": nodes[root]})

@@ -1,15 +1,18 @@
 """Numbering rows in sorted order without passing a table or a large group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
 from stratafit.plans.sizing import tasks_for
-from stratafit.plans.summaries import aggregate
+from stratafit.plans.summaries import aggregate, local_table
 
 Columns = Sequence[str | Column]
 
@@ -39,6 +42,30 @@ def number_rows(rows: DataFrame, order: Columns, name: str) -> DataFrame:
     return placed.selectExpr(*rows.columns, f"{start} + _row AS {name}")
 
 
+def running_total(rows: DataFrame, order: Columns, value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of the whole numbers in column ``value`` over all earlier rows.
+
+    As in :func:`number_rows`, ranges are summed in parallel and shifted by those before them.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            values = batch[value].fill_null(0).to_numpy()
+            yield batch.append_column("_before", pa.array(total + np.cumsum(values) - values))
+            total += values.sum()
+
+    ranged = rows.repartitionByRange(tasks_for(rows), *order).sortWithinPartitions(*order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    schema = StructType([*ranged.schema, StructField("_before", LongType())])
+    summed = materialize(ranged.mapInArrow(add_up, schema))
+    totals = dict(sorted(aggregate(summed, ["_range"], f"coalesce(sum({value}), 0)").collect()))
+    starts = zip(totals, accumulate(totals.values(), initial=0))
+    # One row per range bounds this broadcast.
+    starts = F.broadcast(local_table(rows.sparkSession, starts, "_range int, _start bigint"))
+    return summed.join(starts, "_range").selectExpr(*rows.columns, f"_start + _before AS {name}")
+
+
 def number_within(
     rows: DataFrame,
     group: Sequence[str],
