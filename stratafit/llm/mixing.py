@@ -112,7 +112,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     sized = materialize(sized.distinct())
     sizes = _source_sizes(sized)
     targets = recipe.targets(sizes)
-    rows = zip(sizes, count(), accumulate(sizes.values(), initial=0), sizes.values(), targets)
+    lined_up = (size if target else 0 for size, target in zip(sizes.values(), targets))
+    rows = zip(sizes, count(), accumulate(lined_up, initial=0), sizes.values(), targets)
     sources = F.broadcast(local_table(spark, rows, SOURCES))
     documents = sized.withColumnRenamed("source", "own").join(sources, F.expr("own <=> source"))
 
