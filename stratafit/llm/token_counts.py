@@ -72,6 +72,9 @@ class LengthHistogram:
             f"{self.total_tokens}L AS total_tokens",
         )
 
+    def _answers(self, aggregates: Sequence[str]) -> list[int | None]:
+        return self.table.selectExpr("count(*)", f"array({', '.join(aggregates)})").first()[1]
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The documents with ``n_tokens``, which replaces a column of that name.
