@@ -10,12 +10,12 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from stratafit.errors import InvalidArgument
 from stratafit.functions.arrays import to_lists
 from stratafit.llm.ragged import Ragged, count_from, distinct, offsets_of, scramble
-from stratafit.llm.texts import split_words
+from stratafit.llm.texts import hash_words, split_words
 from stratafit.validation import require_int, require_positive
 
 SKETCH = "n_shingles bigint, digest binary, bands array<bigint>, signature array<bigint>"
@@ -91,7 +91,7 @@ class MinHash:
 
         The signature is packed by planes: bit 0 of all minima, then bit 1, and so on.
         """
-        sets = self._sets(texts, _hash_words, lambda keys, words: scramble(keys) + words)
+        sets = self._sets(texts, hash_words, lambda keys, words: scramble(keys) + words)
         minima = self._minima(sets)
         bands, rows = self.banding
         keys = minima[:, : bands * rows].reshape(-1, bands, rows).sum(axis=2)
@@ -146,7 +146,3 @@ class MinHash:
                 hashed = points[first : first + SHINGLES_AT_ONCE] * factors
                 np.minimum(least, hashed.min(axis=0), out=least)
         return scramble(minima + salts)
-
-
-def _hash_words(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from stratafit.llm.ragged import Ragged, portions
 
@@ -18,7 +19,7 @@ State = TypeVar("State")
 
 # Tasks take this much text at a time, or one document if that is longer.
 SLICE_BYTES = 2 << 20
-MEMO_WORDS = 400_000
+MEMO_WORDS = 800_000
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -77,35 +78,59 @@ def word_count(text: Column | str) -> Column:
     return map_texts(text, lambda texts: split_words(texts).value_lengths().cast("int64"), "bigint")
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each binary value."""
+    return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
+
+
 class WordMemo:
     """Applies a costly function once per different word, and remembers the most frequent words.
 
-    Most of a text is made of words that were seen before. The memo changes no result, and its size
-    does not grow with the input.
+    Most of a text is made of words that were seen before. They are found by their sorted hashes and
+    then compared, so the memo changes no result. Its size does not grow with the input.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = MEMO_WORDS):
         self._compute = compute
         self._capacity = capacity
-        self._words = pa.array([], pa.binary())
+        self._words = pa.array([b"a"])
         self._results = compute(self._words)
-        self._uses = np.zeros(0, np.int64)
+        self._uses = np.zeros(1, np.int64)
+        self._hashes, self._rows = hash_words(self._words), np.zeros(1, np.int32)
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """A table of results, and the row of that table for each word."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        rows = coded.indices.to_numpy()[known:]
-        results = pa.concat_arrays([self._results, self._compute(coded.dictionary[known:])])
-
-        uses = np.bincount(rows, minlength=len(results))
-        uses[:known] += self._uses
-        self._words, self._results, self._uses = coded.dictionary, results, uses
-        if len(uses) > self._capacity:
-            kept = np.sort(np.argsort(-uses, kind="stable")[: self._capacity * 3 // 4])
-            self._words, self._results = self._words.take(kept), results.take(kept)
-            self._uses = uses[kept]
-        return results, rows
+        """The results of the different words, and the row of that table for each word."""
+        if len(self._words) > self._capacity:
+            self._forget_rare_words()
+        coded = words.dictionary_encode()
+        hashes = hash_words(coded.dictionary)
+        order = np.argsort(hashes)
+        rows = np.empty(len(order), np.int32)
+        rows[order] = self._find_or_add(coded.dictionary.take(order), hashes[order])
+        codes = coded.indices.to_numpy()
+        self._uses[rows] += np.bincount(codes)
+        return self._results.take(rows), codes
+
+    def _find_or_add(self, words: pa.Array, ascending_hashes: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self._hashes, ascending_hashes)
+        rows = self._rows.take(places, mode="clip")
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        rows[is_new] = len(self._words) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._hashes = np.insert(self._hashes, places[is_new], ascending_hashes[is_new])
+        self._rows = np.insert(self._rows, places[is_new], rows[is_new])
+        return rows
+
+    def _forget_rare_words(self) -> None:
+        stays = np.zeros(len(self._words), dtype=bool)
+        stays[np.argsort(-self._uses, kind="stable")[: self._capacity * 3 // 4 + 1]] = True
+        listed, new_rows = stays[self._rows], np.cumsum(stays, dtype=np.int32) - 1
+        self._hashes, self._rows = self._hashes[listed], new_rows[self._rows[listed]]
+        self._words, self._results = self._words.filter(stays), self._results.filter(stays)
+        self._uses = self._uses[stays]
 
 
 def per_worker(spark: SparkSession, build: Callable[[], State]) -> Callable[[], State]:
