@@ -5,16 +5,23 @@ those two chains gives the same vectors, and two such orders are fast in NumPy:
 that share no vector, and the *chain* of one id that takes part in a large share of the visits.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from stratafit.functions.arrays import places_in_runs
+
 # An id is taken as a chain from this many visits and this share of all visits on.
 MIN_CHAIN_VISITS = 64
 MIN_CHAIN_SHARE = 0.1
-# Chains run once per variant, while a wave covers all of them at once.
-MAX_CHAIN_VARIANTS = 4
+# The most visits of a chain that are solved as one affine map.
+RUN_LENGTH = 16
+# Solving a run divides by its decays, so a chain with a smaller one is left to the waves.
+MIN_CHAIN_DECAY = 0.5
+# A chain is taken in stretches of this many vector elements, which fit a core's cache.
+STRETCH_VALUES = 1 << 15
 
 
 class Visits(NamedTuple):
@@ -32,7 +39,7 @@ class Visits(NamedTuple):
     pulls: np.ndarray
     decays: np.ndarray
 
-    def take(self, selection: np.ndarray) -> "Visits":
+    def take(self, selection: np.ndarray | slice) -> "Visits":
         return Visits(*(column[selection] for column in self))
 
 
@@ -40,48 +47,123 @@ def descend(vectors: np.ndarray, visits: Visits) -> None:
     """Apply the visits in place to ``vectors`` of shape ``(ids, variants, rank)``."""
     counts = np.bincount(visits.pairs.ravel(), minlength=1)
     hot = counts.argmax()
-    is_chain = counts[hot] >= max(MIN_CHAIN_VISITS, MIN_CHAIN_SHARE * len(visits.pairs))
-    if not is_chain or vectors.shape[1] > MAX_CHAIN_VARIANTS:
+    is_long = counts[hot] >= max(MIN_CHAIN_VISITS, MIN_CHAIN_SHARE * len(visits.pairs))
+    if not is_long or visits.decays[visits.pairs == hot].min() < MIN_CHAIN_DECAY:
         _in_waves(vectors, visits)
         return
     side = int(hot in visits.pairs[:, 1])
     rows = visits.pairs[:, side]
     descend(vectors, visits.take(rows < hot))
-    _along_chain(vectors, visits.take(rows == hot), side)
+    chain, stretch = visits.take(rows == hot), max(RUN_LENGTH, STRETCH_VALUES // vectors[0].size)
+    for first in range(0, counts[hot], stretch):
+        _along_chain(vectors, chain.take(slice(first, first + stretch)), side)
     descend(vectors, visits.take(rows > hot))
 
 
 def _in_waves(vectors: np.ndarray, visits: Visits) -> None:
-    """Each visit joins the first wave after those that last moved its user and its item."""
-    last_wave, waves = [0] * len(vectors), []
-    for user, item in zip(*visits.pairs.T.tolist()):
-        last_wave[user] = last_wave[item] = wave = max(last_wave[user], last_wave[item]) + 1
-        waves.append(wave)
-    waves = np.array(waves, dtype=np.int64)
-    pairs, ratings, pulls, decays = visits.take(np.argsort(waves, kind="stable"))
-    for start, stop in pairwise(np.cumsum(np.bincount(waves)).tolist()):
+    waves = [np.arange(0), *_waves(visits.pairs)]
+    pairs, ratings, pulls, decays = visits.take(np.concatenate(waves))
+    for start, stop in pairwise(accumulate(map(len, waves))):
         rows = pairs[start:stop]
         old = vectors.take(rows, axis=0)
         push = pulls[start:stop] * (ratings[start:stop, None] - np.vecdot(old[:, 0], old[:, 1]))
         vectors[rows] = decays[start:stop, ..., None] * old + push[:, None, :, None] * old[:, ::-1]
 
 
+def _waves(pairs: np.ndarray) -> Iterator[np.ndarray]:
+    """Each wave holds the visits whose user and item have no earlier visit left."""
+    rows, end = pairs.ravel(), len(pairs)
+    order = np.argsort(rows, kind="stable")
+    follows = rows[order[1:]] == rows[order[:-1]]
+    successors = np.full(len(rows), end)
+    successors[order[:-1][follows]] = order[1:][follows] // 2
+    waiting = np.bincount(successors, minlength=end + 1)
+    waiting[end] = -1
+
+    def released(visits: np.ndarray) -> np.ndarray:
+        waiting[visits] = left = waiting[visits] - 1
+        return visits[left == 0]
+
+    of_user, of_item = successors[::2], successors[1::2]
+    wave = np.flatnonzero(waiting == 0)
+    while len(wave):
+        yield wave
+        wave = np.concatenate([released(of_user[wave]), released(of_item[wave])])
+
+
 def _along_chain(vectors: np.ndarray, visits: Visits, side: int) -> None:
-    """Step the one vector on ``side`` through its visits, then move all its partners at once."""
+    """Take the one vector on ``side`` through its visits, a run of different partners at a time.
+
+    With its partners fixed, a run changes the hot vector by an affine map. The maps of all runs are
+    worked out side by side and then chained, which gives each run its start. A cell that is rated
+    again has a partner that has just moved, so its visits end a run and take steps of their own.
+    """
     hot, partners = visits.pairs[0, side], visits.pairs[:, 1 - side]
-    is_rated_again = np.append(partners[1:] == partners[:-1], False)
-    for variant in range(vectors.shape[1]):
-        # states[j] holds the partner and the hot vector before visit j.
-        states = np.empty((len(partners) + 1, 2, vectors.shape[2]))
-        states[:-1, 0], states[0, 1] = vectors[partners, variant], vectors[hot, variant]
-        partner_decays = visits.decays[:, 1 - side, variant, None]
-        weights = np.column_stack([visits.pulls[:, variant], visits.decays[:, side, variant]])
-        steps = zip(states, states[1:], weights, visits.ratings.tolist(), is_rated_again.tolist())
-        for j, (before, after, weight, rating, is_repeated) in enumerate(steps):
-            weight[0] *= rating - before[0].dot(before[1])
-            weight.dot(before, after[1])
-            if is_repeated:
-                after[0] = partner_decays[j] * before[0] + weight[0] * before[1]
-        moved = partner_decays * states[:-1, 0] + weights[:, :1] * states[:-1, 1]
-        vectors[partners[~is_rated_again], variant] = moved[~is_rated_again]
-        vectors[hot, variant] = states[-1, 1]
+    is_again = partners[1:] == partners[:-1]
+    is_repeated = np.append(is_again, False) | np.append(False, is_again)
+    plain, repeats = np.flatnonzero(~is_repeated), np.flatnonzero(is_repeated)
+    places = places_in_runs(np.cumsum(is_repeated)[plain]) % RUN_LENGTH
+    runs = _Runs(vectors[partners[plain]], visits.take(plain), side, places)
+
+    _, ratings, pulls, decays = visits.take(repeats)
+    decays = decays[..., None]
+    steps = zip(partners[repeats], ratings, pulls, decays[:, side], decays[:, 1 - side])
+    vector, run_starts = vectors[hot], plain[places == 0]
+    for turn in np.argsort(np.concatenate([run_starts, repeats])).tolist():
+        if turn < len(run_starts):
+            vector = runs.advance(turn, vector)
+        else:
+            row, rating, pull, decay, partner_decay = next(steps)
+            old, partner = vector, vectors[row]
+            push = (pull * (rating - np.vecdot(old, partner)))[:, None]
+            vector = decay * old + push * partner
+            vectors[row] = partner_decay * partner + push * old
+    vectors[hot], vectors[partners[plain]] = vector, runs.moved_partners()
+
+
+class _Runs:
+    """Runs of visits as affine functions of the hot vector at their start.
+
+    Divided by its decay so far, the hot vector is its start plus a multiple, the *push*, of each
+    earlier partner. So the pushes of a run solve a triangular system. Arrays have the shape
+    ``(runs, variants, RUN_LENGTH, ...)``, and short runs end in visits that do nothing.
+    """
+
+    def __init__(self, partners: np.ndarray, visits: Visits, side: int, places: np.ndarray):
+        self._visits = np.cumsum(places == 0) - 1, slice(None), places
+        shape = np.count_nonzero(places == 0), partners.shape[1], RUN_LENGTH
+
+        def by_run(values: np.ndarray, idle: float) -> np.ndarray:
+            table = np.full((*shape, values.shape[2]), idle)
+            table[self._visits] = values
+            return table
+
+        decays = by_run(visits.decays[:, side, :, None], 1.0)
+        self._after = np.cumprod(decays, axis=2)
+        self._before = self._after / decays
+        self._partners = by_run(partners, 0.0)
+        self._decayed_partners = visits.decays[:, 1 - side, :, None] * partners
+
+        pulls = by_run(visits.pulls[..., None], 0.0) / self._after
+        slopes = -pulls * self._before * self._partners
+        coupling = slopes @ self._partners.mT
+        offsets = pulls * by_run(visits.ratings[:, None, None], 0.0)
+        self._maps = maps = np.concatenate([slopes, offsets], axis=3)
+        for j in range(1, RUN_LENGTH):
+            maps[:, :, j : j + 1] += coupling[:, :, j : j + 1, :j] @ maps[:, :, :j]
+        self._starts = np.ones((*shape[:2], partners.shape[2] + 1, 1))
+        self._pushes = np.empty((*shape, 1))
+
+    def advance(self, run: int, vector: np.ndarray) -> np.ndarray:
+        """The hot vector after a run that it starts as ``vector``."""
+        start = self._starts[run]
+        start[:, :-1, 0] = vector
+        pushes = np.matmul(self._maps[run], start, out=self._pushes[run])
+        return self._after[run, :, -1] * (vector + (pushes.mT @ self._partners[run])[:, 0])
+
+    def moved_partners(self) -> np.ndarray:
+        """Every partner after its visit, once all runs have been advanced."""
+        moves = np.tri(RUN_LENGTH, k=-1) @ (self._pushes * self._partners)
+        moves += self._starts[:, :, :-1].mT
+        moves *= self._pushes * self._after * self._before
+        return self._decayed_partners + moves[self._visits]
