@@ -178,7 +178,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = _words(batch["text"][rows])
             langs = batch["lang"][rows].take(pc.list_parent_indices(words))
             uses = pa.table({"lang": langs, "word": words.values})
-            counts = uses.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
+            groups = uses.group_by(["lang", "word"], use_threads=False)
+            counts = groups.aggregate([([], "count_all")])
             yield from counts.rename_columns({"count_all": "n"}).to_batches()
 
 

@@ -51,7 +51,8 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id AS id", f"transform(embedding, x -> {whole}) AS vector"
     )
     matches = build_index(vectors).search(vectors.where("id % 20 = 0"), k=20, skip_own_id=True)
-    return matches.selectExpr("query_id", "rank", "id AS vec_id", "try_cast(score AS long) AS score")
+    score = F.col("score").try_cast("bigint")
+    return matches.withColumnRenamed("id", "vec_id").withColumn("score", score)
 
 
 TOP_INNER_PRODUCTS_SQL = """
@@ -119,7 +120,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its findings as ``kind:start:end``, and counts and a digest of known shapes."""
-    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     kinds = [shape.kind for shape in SHAPES]
     known = f"filter(secrets, span -> span.kind IN {tuple(kinds)})"
     return find_secrets(load(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(

@@ -110,8 +110,8 @@ class Scanner:
     def _entropy_spans(self, text: str, rule: CharacterClass) -> Iterator[Span]:
         for candidate in re.finditer(rule.pattern, text):
             if not any(re.fullmatch(allowed, candidate[0]) for allowed in self.allow_list):
-                entropies = enumerate(window_entropies(candidate[0], rule.window), candidate.start())
-                starts = (start for start, bits in entropies if bits >= rule.least_bits - 1e-9)
+                windows = enumerate(window_entropies(candidate[0], rule.window), candidate.start())
+                starts = (start for start, bits in windows if bits >= rule.least_bits - 1e-9)
                 for start, end in _merged((start, start + rule.window) for start in starts):
                     yield Span(rule.kind, start, end)
 

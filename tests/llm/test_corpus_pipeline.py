@@ -24,7 +24,8 @@ LEAK = (500, "log in with password=correct-horse please")
 def write_folder(folder, rows: list[tuple], labels: list[tuple]) -> str:
     docs = [(id_, text, None, (None, "a", "b")[len(text or "") % 3]) for id_, text in rows]
     for name, columns, content in (("documents", DOCUMENTS, docs), ("labels", LABELS, labels)):
-        table = pa.Table.from_pylist([dict(zip(columns, row)) for row in content], pa.schema(columns))
+        records = [dict(zip(columns, row)) for row in content]
+        table = pa.Table.from_pylist(records, pa.schema(columns))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 

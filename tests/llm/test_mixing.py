@@ -48,7 +48,8 @@ def test_a_hot_source_meets_its_target_in_shuffled_shards_on_any_cluster(spark,
     sources = random.Random(0).choices(["hot", "b", "c", None, "unwanted"], [9, 2, 1, 1, 1], k=500)
     rows = [(n, prose(n, n % 30), source) for n, source in enumerate(sources)]
     docs = documents(spark, rows, "source string")
-    recipe = Recipe({"hot": 1, "b": 1, "c": 3, None: 0.5}, 1.2, 2.5, block_words=20, shard_blocks=32)
+    weights = {"hot": 1, "b": 1, "c": 3, None: 0.5}
+    recipe = Recipe(weights, volume=1.2, max_epochs=2.5, block_words=20, shard_blocks=32)
     mix = plan_mix(docs, recipe)
     draws = sorted(rows_of(mix.draws.select("shard", "position", "doc_id")))
     times, by_source = Counter(doc_id for *_, doc_id in draws), defaultdict(list)
@@ -61,7 +62,8 @@ def test_a_hot_source_meets_its_target_in_shuffled_shards_on_any_cluster(spark,
 
     shards = Counter(shard for shard, *_ in draws)
     assert len(shards) > 10
-    assert [draw[:2] for draw in draws] == [(s, p) for s in range(len(shards)) for p in range(shards[s])]
+    gapless = [(shard, place) for shard in range(len(shards)) for place in range(shards[shard])]
+    assert [draw[:2] for draw in draws] == gapless
     assert all(len({sources[d] for s, _, d in draws if s == shard}) > 1 for shard in shards)
 
     configure("spark.sql.shuffle.partitions", 7)

@@ -74,7 +74,8 @@ def test_groups_around_the_threshold_equal_all_pairs_in_tiny_tiles(spark, nothin
     quoting = [f"{base} {prose(seed, 25)}" for seed in range(100, 130)]
     # These two share exactly 17 of 20 shingles.
     at_threshold = [" ".join(f"w{n}" for n in range(words)) for words in (19, 22)]
-    texts = [*chain, *crowd, *hangers_on, *quoting, *at_threshold, base.upper(), "Hi there", "hi THERE"]
+    texts = [*chain, *crowd, *hangers_on, *quoting, *at_threshold]
+    texts += [base.upper(), "Hi there", "hi THERE"]
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
     found = near_duplicates(documents(spark, rows), MinHash(3, 0.85), chunk_docs=7)
     assert sorted(rows_of(found)) == by_all_pairs(rows, 3, "0.85")

@@ -34,8 +34,8 @@ def pack_one_by_one(lengths: list[int], capacity: int) -> list[list[int]]:
 def pieces_of(text: str | None, capacity: int) -> list[tuple[int, int, bytes]]:
     ids = np.array([*plain_ids(text), 0], "<u4")
     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
-    starts = [max(end - capacity, 0) for end in ends]
-    return [(n, start, ids[start:end].tobytes()) for n, (start, end) in enumerate(zip(starts, ends))]
+    spans = [(max(end - capacity, 0), end) for end in ends]
+    return [(n, start, ids[start:end].tobytes()) for n, (start, end) in enumerate(spans)]
 
 
 @settings(max_examples=300, deadline=None)
@@ -65,7 +65,8 @@ def test_sequences_hold_every_piece_of_odd_rows_once(odd_docs):
         for piece in pieces:
             own = ids[4 * piece["offset"] :][: 4 * piece["length"]]
             found[piece["doc_id"], piece["piece"], piece["start"], own] += 1
-    assert found == Counter((id_, *piece) for id_, text in ODD_ROWS for piece in pieces_of(text, 64))
+    expected = [(id_, *piece) for id_, text in ODD_ROWS for piece in pieces_of(text, 64)]
+    assert found == Counter(expected)
 
 
 def test_an_empty_table_gives_no_sequence(no_docs):

@@ -68,7 +68,8 @@ def test_odd_rows_come_back_in_order_of_their_ids(spark, odd_files):
 
 @pytest.mark.parametrize("doc_range", [(3, 7), (8, 20), (9, 19)])
 def test_a_range_of_documents_can_be_read_alone(spark, odd_files, doc_range):
-    every, wanted = rows_of(read_token_files(spark, odd_files)), range(doc_range[0], doc_range[1] + 1)
+    every = rows_of(read_token_files(spark, odd_files))
+    wanted = range(doc_range[0], doc_range[1] + 1)
     expected = sorted(row for row in every if row[0] in wanted)
     assert sorted(rows_of(read_token_files(spark, odd_files, doc_range))) == expected
 

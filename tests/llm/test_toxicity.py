@@ -38,7 +38,8 @@ def test_the_risk_estimates_the_supervised_risk_and_its_slopes(loss):
     margins, is_positive = np.concatenate([positives, positives, negatives]), np.arange(130) < 30
     risk, slopes = non_negative_risk(margins, is_positive, 0.3, loss)
     assert risk == pytest.approx(loss(np.concatenate([positives, -negatives]))[0].mean())
-    nudged = [non_negative_risk(margins + step, is_positive, 0.3, loss) for step in np.eye(130) / 1e6]
+    steps = np.eye(130) / 1e6
+    nudged = [non_negative_risk(margins + step, is_positive, 0.3, loss) for step in steps]
     assert slopes == pytest.approx([(each - risk) * 1e6 for each, _ in nudged], abs=1e-7)
 
 
@@ -82,6 +83,6 @@ def test_held_out_documents_of_the_corpus_are_told_apart(spark, larger_data_dir)
     marks = dict(rows_of(load(spark, larger_data_dir, "labels").select("doc_id", "toxic")))
     rows = rows_of(toxicity_scores(spark, larger_data_dir))
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for *_, score, predicted in rows)
-    held_out = np.array([(marks[id_], guess) for id_, held, _, guess in rows if held and id_ in marks])
-    is_toxic, predicted = held_out.T == 1
+    held_out = [(marks[id_], guess) for id_, held, _, guess in rows if held and id_ in marks]
+    is_toxic, predicted = np.array(held_out).T == 1
     assert predicted[is_toxic].mean() >= 0.6 and predicted[~is_toxic].mean() <= 0.02

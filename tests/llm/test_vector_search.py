@@ -48,8 +48,8 @@ def test_radii_cover_and_parent_distances_are_stored():
         if page["is_leaf"]:
             return page["targets"]
         below = [ids_below(pages[child], entry) for child, entry in zip(page["targets"], entries)]
-        reaches = [np.sqrt(squares(points[ids] - entry).max()) for ids, entry in zip(below, entries)]
-        assert page["radii"] == pytest.approx(reaches)
+        reaches = [squares(points[ids] - entry).max() for ids, entry in zip(below, entries)]
+        assert page["radii"] == pytest.approx(np.sqrt(reaches))
         return [id_ for ids in below for id_ in ids]
 
     assert sorted(ids_below(pages[0], points[0])) == list(range(200))
@@ -62,12 +62,11 @@ def test_many_regions_trees_and_blocks_give_what_a_scan_gives(spark, score, noth
     rows = table(spark, enumerate(vectors.tolist()))
     index = build_index(rows, score, page_size=4, tree_size=40, max_regions=12)
     assert index.top.trees.max() >= 5
-    expected = [
-        (query, rank, *match)
-        for query in range(0, 600, 7)
-        for others in [[m for m in scan(vectors[query], vectors, score == SCORES[0]) if m[0] != query]]
-        for rank, match in enumerate(others[:30], 1)
-    ]
+    expected = []
+    for query in range(0, 600, 7):
+        matches = scan(vectors[query], vectors, score == "inner_product")
+        others = [match for match in matches if match[0] != query]
+        expected += [(query, rank, *match) for rank, match in enumerate(others[:30], 1)]
     found = index.search(rows.where("id % 7 = 0"), 30, skip_own_id=True, block_queries=16)
     assert sorted(rows_of(found)) == expected
 
