@@ -5,11 +5,11 @@ import logging
 from collections.abc import Sequence
 
 from stratafit.errors import InvalidArgument, StratafitError
-from stratafit.jobs.factorize import INPUT_FORMATS, OUTPUT_FORMATS, FactorizeJob, factorize
+from stratafit.jobs.factorize import INPUT_FORMATS, FactorizeJob, factorize
 from stratafit.operators.factors import MAX_DENSE_CELLS
 from stratafit.session import session_builder
+from stratafit.sinks.dense import OUTPUT_FORMATS
 from stratafit.storage.quarantine import Quarantine
-from stratafit.storage.versions import Versions
 from stratafit.training.settings import Settings
 from stratafit.validation import require_non_negative
 
@@ -90,6 +90,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     if result.history is not None:
         for row in result.history.collect():
             print(f"iteration {row.iteration}: mse {row.mse:.6f}")
-    for name, path in (("W", job.w_path), ("H", job.h_path)):
-        print(f"{name}: {Versions(spark, path).current().folder}")
+    print(f"W: {job.w_path}\nH: {job.h_path}")
     return 0

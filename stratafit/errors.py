@@ -38,5 +38,9 @@ class Diverged(StratafitError):
         )
 
 
+class NotConverged(StratafitError):
+    """An iteration reached its safety limit before it met its stopping criterion."""
+
+
 class StateMismatch(StratafitError):
     """Stored state belongs to other settings or other input."""

@@ -19,7 +19,7 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def to_ragged_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` with the given lengths as a list column."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), pa.int32())
     return pa.ListArray.from_arrays(offsets, values)
 
 

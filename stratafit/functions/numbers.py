@@ -2,9 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stratafit.functions.arrays import to_matrix
 from stratafit.functions.vectors import is_finite
 
 # The grammar of the text formats, as Java regular expressions that never backtrack.
@@ -38,8 +40,14 @@ def parse_decimal(field: str) -> str:
     return f"IF({matches(field, padded(DECIMAL))} AND {is_finite(number)}, {number}, NULL)"
 
 
-def format_vector(vector: str, number_format: str) -> Column:
-    """A vector's values in a printf format, joined by commas; null for a null vector.
+def format_lines(matrix: np.ndarray, number_format: str) -> str:
+    """The rows in a printf format, between commas and line feeds, by one formatting call."""
+    line = ",".join([number_format] * matrix.shape[1])
+    return "\n".join([line] * len(matrix)) % tuple(matrix.ravel().tolist())
+
+
+def format_vector(vector: str, rank: int, number_format: str) -> Column:
+    """A vector's ``rank`` values in a printf format, joined by commas.
 
     Spark's ``format_string`` works from a double's shortest digits and takes ties upwards. Exports
     need C's behaviour, which works from the exact binary value and takes ties to even.
@@ -47,11 +55,7 @@ def format_vector(vector: str, number_format: str) -> Column:
 
     @F.arrow_udf("string")
     def vector_text(vectors: pa.Array) -> pa.Array:
-        texts = [
-            None if row is None else ",".join([number_format] * len(row)) % tuple(row.tolist())
-            for row in vectors.to_numpy(zero_copy_only=False)
-        ]
-        return pa.array(texts, pa.string())
+        return pc.split_pattern(format_lines(to_matrix(vectors, rank), number_format), "\n").values
 
     return vector_text(vector)
 

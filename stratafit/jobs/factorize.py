@@ -1,24 +1,22 @@
 """The whole job: rating files in, the factor matrices W and H out."""
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.errors import InvalidArgument
 from stratafit.model import SIDES, Model
-from stratafit.operators.factors import MAX_DENSE_CELLS, densify, require_dense_size
+from stratafit.operators.factors import MAX_DENSE_CELLS, require_dense_size
 from stratafit.operators.ratings import TRIPLE
-from stratafit.plans.concurrency import in_parallel
-from stratafit.plans.lineage import materialize, measured
-from stratafit.sinks.dense import write_columns, write_fixed, write_rows
+from stratafit.sinks.dense import OUTPUT_FORMATS, write_matrices
 from stratafit.sinks.triples import write_item_lines
 from stratafit.sources.item_files import scan_item_folder
 from stratafit.sources.text import accepted_lines, reject_low_ids
 from stratafit.sources.triples import scan_triples
 from stratafit.storage.filesystem import Location
 from stratafit.storage.quarantine import Quarantine
-from stratafit.storage.versions import Version, Versions, commit, resolve_input
+from stratafit.storage.releases import require_replaceable
+from stratafit.storage.versions import resolve_input
 from stratafit.training.fitting import fit, fit_tracked
 from stratafit.training.replicas import fit_with_replicas
 from stratafit.training.settings import Settings
@@ -26,11 +24,6 @@ from stratafit.validation import require_choice, require_int
 
 INPUT_FORMATS = ("auto", "triples", "items")
 
-OUTPUT_FORMATS = {
-    "matrices": {"user": write_rows, "item": write_columns},
-    "fixed": {"user": write_fixed, "item": write_fixed},
-}
-
 
 @dataclass(frozen=True)
 class FactorizeJob:
@@ -93,15 +86,8 @@ def factorize(
     else:
         train = fit_with_replicas if job.split_hot_ids else fit
         model, history = train(ratings, job.settings), None
-
-    def export(side: str) -> Version:
-        dense = densify(model.vectors, side, model.rank, max_cells=job.max_cells)
-        return OUTPUT_FORMATS[job.output_format][side](dense, job.output_path(side), publish=False)
-
-    # Neither matrix counts before both are complete, and the shared note lets readers check that.
-    run = uuid.uuid4().hex
-    for version in in_parallel(spark, export, SIDES):
-        commit(spark, version, run=run)
+    ranks = dict.fromkeys(SIDES, model.rank)
+    write_matrices(model.vectors, ranks, job.w_path, job.h_path, job.output_format, job.max_cells)
     return Factorization(model, history)
 
 
@@ -111,7 +97,7 @@ def _check_paths(spark: SparkSession, job: FactorizeJob) -> None:
     if len({Location(spark, path).uri() for path in (job.input_path, *outputs)}) <= len(outputs):
         raise InvalidArgument("the input and each output need a path of their own")
     for path in outputs:
-        Versions(spark, path).require_writable()
+        require_replaceable(spark, path)
 
 
 def _read(spark: SparkSession, job: FactorizeJob, quarantine: Quarantine) -> DataFrame:
@@ -125,9 +111,7 @@ def _read(spark: SparkSession, job: FactorizeJob, quarantine: Quarantine) -> Dat
     accepted = accepted_lines(reject_low_ids(scan(spark, job.input_path)), quarantine)
     if job.triples_path:
         write_item_lines(accepted, job.triples_path)
-    last_ids = {side: f"coalesce(max({side}_id), 0)" for side in SIDES}
-    ratings, observation = measured(accepted.select(*TRIPLE), **last_ids)
-    ratings = materialize(ratings)
-    for side, last_id in observation.get.items():
+    last_ids = accepted.selectExpr(*(f"coalesce(max({side}_id), 0)" for side in SIDES)).first()
+    for side, last_id in zip(SIDES, last_ids):
         require_dense_size(side, last_id, job.settings.rank, job.max_cells)
-    return ratings
+    return accepted.select(*TRIPLE)

@@ -14,6 +14,7 @@ from stratafit.sinks.triples import write_item_lines
 from stratafit.sources.dense import column_vectors, read_matrix_lines, row_vectors
 from stratafit.sources.item_files import scan_item_folder
 from stratafit.sources.text import (
+    CLASSIFIED,
     IS_ACCEPTED,
     IS_REJECTED,
     accepted_lines,
@@ -32,8 +33,8 @@ def validate_delivery(
     """From classified lines, one row per ``format`` and file with its ``status`` and counts."""
     lines = union_all(
         [
-            triples.selectExpr("*", "'triples' AS format"),
-            item_lines.selectExpr(*triples.columns, "file_fault", "'item' AS format"),
+            triples.selectExpr(*CLASSIFIED, "'triples' AS format"),
+            item_lines.selectExpr(*CLASSIFIED, "file_fault", "'item' AS format"),
         ]
     )
     if quarantine:

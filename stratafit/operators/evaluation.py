@@ -4,17 +4,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from stratafit.functions.vectors import dot, literal
+from stratafit.functions.vectors import dot, literal, seeded_value
 from stratafit.model import SIDES, Model
 from stratafit.operators.linalg import multiply, triangular_factor
 from stratafit.operators.ratings import CELL, TRIPLE, cell_sums, distinct_ids, side_counts
 from stratafit.operators.scoring import predict, score, with_vectors
 from stratafit.plans.joins import lookup
+from stratafit.plans.lineage import materialize
 from stratafit.plans.summaries import aggregate, side_by_side, union_all
 from stratafit.validation import require_int, require_non_negative, require_positive
 
 # Quantile sketches are off by at most one part in this many of a group's rows.
 QUANTILE_ACCURACY = 1_000
+COPIES_AT_ONCE = 1 << 16
 
 COUNTS = ("count(*) AS n", "count_if(known) AS n_known")
 KNOWN_MSE = "avg(residual * residual) FILTER (WHERE known) AS mse"
@@ -47,10 +49,20 @@ def reconstruction_error(ratings: DataFrame, model: Model) -> DataFrame:
 def sampled_error(ratings: DataFrame, model: Model, fraction: float, seed: int) -> DataFrame:
     """The mean squared error of a Bernoulli sample, with its standard error.
 
-    Only the sample meets the model, and exact copies are drawn independently of each other.
+    Only the sample meets the model, and exact copies are drawn independently of each other. A draw
+    is a hash of the seed, the rating and its copy number, so no layout of the rows changes it.
     """
     require_positive("fraction", fraction, high=1)
-    errors = predict(ratings.sample(float(fraction), seed), model)
+    require_int("seed", seed)
+    copies = (
+        aggregate(ratings, TRIPLE, "count(*) AS n")
+        .selectExpr("*", f"explode(sequence(1L, n, {COPIES_AT_ONCE}L)) AS first")
+        .selectExpr("*", f"least(n, first + {COPIES_AT_ONCE - 1}) AS last")
+        .selectExpr("*", "explode(sequence(first, last)) AS copy")
+    )
+    draw = seeded_value("rating", "xxhash64(user_id, item_id)", "copy", seed)
+    sample = copies.where(f"{draw} < {literal(fraction)}").select(*TRIPLE)
+    errors = predict(materialize(sample), model)
     return side_by_side(
         ratings.selectExpr("count(*) AS n_ratings"),
         errors.selectExpr(

@@ -11,8 +11,9 @@ from stratafit.functions.vectors import is_finite
 from stratafit.model import SIDES
 from stratafit.plans.concurrency import in_parallel
 from stratafit.plans.joins import lookup
+from stratafit.plans.lineage import materialize, measured
 from stratafit.plans.numbering import number_rows
-from stratafit.plans.summaries import aggregate, side_by_side, union_all
+from stratafit.plans.summaries import aggregate, local_table, side_by_side, union_all
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import publish_table
 
@@ -96,22 +97,24 @@ def compact_ids(ratings: DataFrame, maps_path: str) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """One row that sizes up a table of ratings, unusable rows included."""
-    ratings = usable_ratings(rows)
+    """One row that sizes up a table of ratings, unusable rows included; it is scanned once."""
+    rows, all_rows = measured(rows, n_rows="count(*)")
+    ratings, moments = measured(
+        usable_ratings(rows), mean_rating="avg(rating)", rating_variance="var_pop(rating)"
+    )
     cells = aggregate(ratings, CELL, "count(*) AS n", "min(rating) < max(rating) AS conflicts")
+    cells = materialize(cells)
+    seen = [(all_rows.get["n_rows"], moments.get["mean_rating"], moments.get["rating_variance"])]
+    schema = "n_rows bigint, mean_rating double, rating_variance double"
     totals = side_by_side(
-        rows.selectExpr("count(*) AS n_rows"),
-        ratings.selectExpr(
-            "count(*) AS n_ratings",
-            f"count_if({HAS_LOW_ID}) AS n_low_id",
+        local_table(rows.sparkSession, seen, schema),
+        cells.selectExpr("count(DISTINCT user_id) AS n_users"),
+        cells.selectExpr("count(DISTINCT item_id) AS n_items"),
+        cells.selectExpr(
+            "coalesce(sum(n), 0) AS n_ratings",
+            f"coalesce(sum(n) FILTER (WHERE {HAS_LOW_ID}), 0) AS n_low_id",
             "max(user_id) AS max_user_id",
             "max(item_id) AS max_item_id",
-            "avg(rating) AS mean_rating",
-            "var_pop(rating) AS rating_variance",
-        ),
-        ratings.selectExpr("count(DISTINCT user_id) AS n_users"),
-        ratings.selectExpr("count(DISTINCT item_id) AS n_items"),
-        cells.selectExpr(
             "count(*) AS n_cells",
             "count_if(n > 1) AS n_repeated_cells",
             "count_if(conflicts) AS n_conflicting_cells",

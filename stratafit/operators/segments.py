@@ -1,36 +1,55 @@
-"""Grouping vectors into segments by k-means."""
+"""Grouping vectors into segments by k-means.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+The start is the best of several k-means++ runs on a sample that is chosen by a hash of the seed and
+the id. Rounds over all vectors then go on until almost none would change its segment. So neither
+the order of the rows nor the number of tasks has any bearing on the result.
+"""
+
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafit.errors import NotConverged
+from stratafit.functions.arrays import to_matrix
 from stratafit.functions.vectors import sum_over
-from stratafit.plans.lineage import materialize, materialize_counting
-from stratafit.plans.sizing import tasks_for
+from stratafit.plans.lineage import materialize
+from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate, local_table
-from stratafit.validation import require_int
+from stratafit.search.index import label_vectors
+from stratafit.validation import require_int, require_non_negative
 
-MAX_ITERATIONS = 20
+SAMPLE_PER_SEGMENT = 256
+SAMPLE_RUNS, SAMPLE_ROUNDS = 4, 30
 
 
-def segment(vectors: DataFrame, rank: int, count: int, seed: int) -> DataFrame:
+def segment(
+    vectors: DataFrame,
+    rank: int,
+    count: int,
+    seed: int,
+    tolerance: float = 0.02,
+    max_rounds: int = 200,
+) -> DataFrame:
     """Divide ``(id, features)`` into ``count`` segments, or one per distinct vector if fewer.
 
     Returns ``(id, segment, sq_distance)``, the last being the squared distance from the segment's
-    mean. Equal vectors always share a segment.
+    mean. Equal vectors always share a segment. At most the share ``tolerance`` of the vectors is
+    nearer to another segment's mean; ``NotConverged`` is raised if ``max_rounds`` do not get there.
     """
     require_int("count", count, low=2)
-    # A fixed layout makes the seeded start independent of the order of the input.
-    laid_out = vectors.select("id", "features").repartition(tasks_for(vectors), "id")
-    points, n_points = materialize_counting(laid_out.sortWithinPartitions("id"))
-    if n_points <= count:
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
-        kmeans = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=0.0)
-        kmeans = kmeans.setFeaturesCol("point").setPredictionCol("segment")
-        points = points.withColumn("point", array_to_vector("features"))
-        assigned = materialize(kmeans.fit(points).transform(points).drop("point"))
+    require_int("seed", seed)
+    require_non_negative("tolerance", tolerance)
+    points = materialize(spread(vectors.select("id", "features"), "id"))
+    sample = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(SAMPLE_PER_SEGMENT * count)
+    sample = to_matrix(sample.toArrow()["features"], rank)
+    assigned = points.withColumn("segment", F.lit(0))
+    if len(sample):
+        random = np.random.default_rng(seed % 2**64)
+        runs = [_cluster_sample(sample, count, random) for _ in range(SAMPLE_RUNS)]
+        start = min(runs, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
+        assigned = materialize(_settle(points, start, tolerance, max_rounds))
 
     # k-means can leave segments empty. Each goes to the worst-placed vector of a mixed segment.
     measured, is_mixed = _with_distances(assigned, rank)
@@ -43,6 +62,43 @@ def segment(vectors: DataFrame, rank: int, count: int, seed: int) -> DataFrame:
     return measured.selectExpr("id", "bigint(segment) AS segment", "sq_distance")
 
 
+def _settle(points: DataFrame, centres: np.ndarray, tolerance: float, max_rounds: int) -> DataFrame:
+    """Lloyd's rounds. Each also counts the points that the round before it has left misplaced."""
+    rank = centres.shape[1]
+    mean = f"array({', '.join(f'avg(features[{f}])' for f in range(rank))})"
+    assigned = points.withColumn("segment", F.lit(-1))
+    for _ in range(max_rounds):
+        moved = assigned.withColumn("nearest", label_vectors(partial(_nearest, centres), rank))
+        summary = aggregate(moved, ["nearest"], mean, "count(*)", "count_if(nearest != segment)")
+        used, means, sizes, misplaced = zip(*summary.collect())
+        if sum(misplaced) <= tolerance * sum(sizes) and sum(misplaced) < sum(sizes):
+            return assigned
+        assigned = moved.drop("segment").withColumnRenamed("nearest", "segment")
+        centres = centres.copy()
+        centres[list(used)] = means
+    raise NotConverged(f"{sum(misplaced)} vectors still move after {max_rounds} rounds")
+
+
+def _cluster_sample(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Centres for the sample: drawn by squared distance, then moved to their points' means."""
+    centres = sample[random.integers(len(sample), size=1)]
+    while len(centres) < count and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
+        centres = np.vstack([centres, sample[np.argmax(gaps / random.exponential(size=len(gaps)))]])
+    for _ in range(SAMPLE_ROUNDS):
+        labels = _nearest(centres, sample)
+        for label in np.unique(labels):
+            centres[label] = sample[labels == label].mean(axis=0)
+    return centres
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((own[:, None] - others) ** 2 for own, others in zip(points.T, centres.T))
+
+
+def _nearest(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return _squared_distances(points, centres).argmin(axis=1)
+
+
 def _with_distances(assigned: DataFrame, rank: int) -> tuple[DataFrame, dict[int, bool]]:
     """Add ``sq_distance``; also say of each used segment whether it holds different vectors."""
     is_mixed = " OR ".join(f"min(features[{f}]) < max(features[{f}])" for f in range(rank))

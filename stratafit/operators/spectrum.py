@@ -5,11 +5,10 @@ adds what is new in the result to an orthonormal basis (Musco and Musco, NIPS 20
 table with one row per item. Only ``M`` projected onto it, a few dozen rows square, is collected.
 """
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame
 
+from stratafit.errors import NotConverged
 from stratafit.functions.vectors import seeded_vector
 from stratafit.operators.linalg import multiply, triangular_factor
 from stratafit.operators.ratings import HAS_LOW_ID, cell_sums
@@ -19,21 +18,22 @@ from stratafit.plans.summaries import aggregate, local_table
 from stratafit.storage.filesystem import temporary_folder
 from stratafit.validation import require_int
 
-log = logging.getLogger(__name__)
-
 EXTRA_COLUMNS = 6
-MAX_PASSES = 20
+MAX_PASSES = 40
 # Passes stop once every estimate is settled to within this share of itself.
 TOLERANCE = 0.005
 # Singular values below this share of the largest cannot be told from zero.
 NOISE = 3e-7
 
 
-def singular_values(ratings: DataFrame, count: int, seed: int) -> DataFrame:
+def singular_values(
+    ratings: DataFrame, count: int, seed: int, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """``(place, singular_value, energy_share)`` of the matrix of cell sums, largest first.
 
     ``energy_share`` is the part of the sum of squared cells that the values up to a place explain.
-    Ids below 1 have no place in the matrix.
+    Ids below 1 have no place in the matrix. Raises ``NotConverged`` if the values are still rising
+    after ``max_passes``.
     """
     require_int("count", count, low=1)
     placed = ratings.where(f"NOT {HAS_LOW_ID}")
@@ -42,7 +42,7 @@ def singular_values(ratings: DataFrame, count: int, seed: int) -> DataFrame:
     cells = materialize(cells)
     energy = observation.get["energy"]
     with temporary_folder(ratings.sparkSession, "spectrum") as folder:
-        values = _estimate(cells, count, seed, folder) if energy else np.zeros(count)
+        values = _estimate(cells, count, seed, max_passes, folder) if energy else np.zeros(count)
     shares = (np.cumsum(values**2) / energy).tolist() if energy else [None] * count
     return local_table(
         ratings.sparkSession,
@@ -57,7 +57,7 @@ def _product(cells: Lookup, block: Vectors, key: str) -> DataFrame:
     return aggregate(cells.join(block), [key], f"array({sums}) AS block")
 
 
-def _estimate(matrix: DataFrame, count: int, seed: int, folder: str) -> np.ndarray:
+def _estimate(matrix: DataFrame, count: int, seed: int, max_passes: int, folder: str) -> np.ndarray:
     cells = Lookup(matrix)
     width = count + EXTRA_COLUMNS
     # Weighting the random start by column length gets it about half a pass ahead.
@@ -68,7 +68,7 @@ def _estimate(matrix: DataFrame, count: int, seed: int, folder: str) -> np.ndarr
     rows, n_items = materialize_counting(start)
     size, projected, values = 0, np.zeros((0, 0)), np.zeros(count)
 
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         triangle = triangular_factor(rows, "row", size + width)
         old, overlap, new = triangle[:size, :size], triangle[:size, size:], triangle[size:, size:]
         if size:
@@ -94,8 +94,7 @@ def _estimate(matrix: DataFrame, count: int, seed: int, folder: str) -> np.ndarr
         image = _product(cells, Vectors(*by_user, width), "item_id")
         joined = basis.drop("block").join(image, "item_id")
         rows = rewrite(joined.selectExpr("item_id", "concat(basis, block) AS row"), folder)
-    log.warning("singular values were still rising after %d passes", MAX_PASSES)
-    return values
+    raise NotConverged(f"singular values were still rising after {max_passes} passes")
 
 
 def _ritz_values(upper: np.ndarray, basis_triangle: np.ndarray, count: int) -> np.ndarray:

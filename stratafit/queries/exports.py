@@ -2,27 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafit.functions.vectors import literal
 from stratafit.model import SIDES, per_factor
+from stratafit.operators import principal
 from stratafit.operators.factors import DenseFactors, densify
 from stratafit.plans.concurrency import in_parallel
 from stratafit.plans.lineage import new_folder
 from stratafit.plans.summaries import union_all
-from stratafit.queries.inputs import INPUTS_SQL, SAVED_RANK, history
-from stratafit.sinks.dense import write_columns, write_fixed, write_rows
+from stratafit.queries.imports import IMPORT_SAVED_MATRICES_SQL
+from stratafit.queries.inputs import INPUTS_SQL, SAVED_RANK, history, saved_model
+from stratafit.sinks.dense import write_columns, write_fixed, write_matrices, write_rows
 from stratafit.sinks.triples import write_triples
-from stratafit.sources.dense import read_dense_matrix
-from stratafit.sources.tables import load_factors
+from stratafit.sources.dense import (
+    cells,
+    read_dense_matrix,
+    real_vectors,
+    regular_lines,
+    row_vectors,
+)
+from stratafit.sources.tables import load_factors, load_table
 from stratafit.sources.text import read_numbered_lines
+from stratafit.storage.models import save_model
 from stratafit.storage.quarantine import Quarantine
 
 
 def _dense_side(spark: SparkSession, data_dir: str, side: str) -> DenseFactors:
-    return densify(load_factors(spark, data_dir), side, SAVED_RANK, Quarantine())
+    return densify(load_factors(spark, data_dir, [side]), side, SAVED_RANK, Quarantine())
 
 
-def _read_back(spark: SparkSession, path: str) -> DataFrame:
-    cells = read_dense_matrix(spark, path)
-    return cells.selectExpr("row_idx + 1 AS line_no", "col_idx + 1 AS col_no", "value")
+def _from_one(values: DataFrame) -> DataFrame:
+    return values.selectExpr("row_idx + 1 AS line_no", "col_idx + 1 AS col_no", "value")
 
 
 def write_ratings_csv(
@@ -61,7 +70,7 @@ def write_user_matrix(
     """The values of the exported matrix W, in which line ``n`` is user ``n``."""
     path = output_dir or new_folder(spark, "w")
     write_rows(_dense_side(spark, data_dir, "user"), path)
-    return _read_back(spark, path)
+    return _from_one(read_dense_matrix(spark, path))
 
 
 WRITE_USER_MATRIX_SQL = f"""
@@ -75,7 +84,7 @@ def write_item_matrix(
     """The values of the exported, transposed matrix H, in which column ``n`` is item ``n``."""
     path = output_dir or new_folder(spark, "h")
     write_columns(_dense_side(spark, data_dir, "item"), path)
-    return _read_back(spark, path)
+    return _from_one(read_dense_matrix(spark, path))
 
 
 WRITE_ITEM_MATRIX_SQL = f"""
@@ -90,8 +99,9 @@ def write_factors_fixed(
     output_dir = output_dir or new_folder(spark, "fixed")
 
     def export(side: str) -> DataFrame:
-        written = write_fixed(_dense_side(spark, data_dir, side), f"{output_dir}/{side}s")
-        return read_numbered_lines(spark, written.folder).selectExpr(f"'{side}' AS side", "*")
+        path = f"{output_dir}/{side}s"
+        write_fixed(_dense_side(spark, data_dir, side), path)
+        return read_numbered_lines(spark, path).selectExpr(f"'{side}' AS side", "*")
 
     return union_all(in_parallel(spark, export, SIDES))
 
@@ -101,3 +111,58 @@ SELECT side, id AS line_no,
     string_agg(IF(is_gap, '0', printf('%.5f', value)), ',' ORDER BY factor) AS line
 FROM ({DENSIFY_FACTORS_SQL}) GROUP BY side, id
 """
+
+
+def publish_matrices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Release the previous model, then the saved one, at the same paths; read them after each."""
+    output_dir = output_dir or new_folder(spark, "matrices")
+    paths = {"W": f"{output_dir}/w", "H": f"{output_dir}/h"}
+    lines = load_table(spark, data_dir, "matrix_lines").where("file_name IN ('w.csv', 'h.csv')")
+    previous = real_vectors(row_vectors(regular_lines(lines))).selectExpr(
+        "IF(file_name = 'w.csv', 'user', 'item') AS side", "id", "features"
+    )
+    widths = dict(previous.selectExpr("side", "size(features)").distinct().collect())
+    releases = [
+        (previous, {side: widths.get(side, 1) for side in SIDES}),
+        (load_factors(spark, data_dir), dict.fromkeys(SIDES, SAVED_RANK)),
+    ]
+
+    def read_plainly(matrix: str) -> DataFrame:
+        text = read_numbered_lines(spark, paths[matrix])
+        values = _from_one(cells(text.selectExpr("*", "'' AS file_name", "0L AS first_col")))
+        return values.selectExpr(f"'{matrix}' AS matrix", "*")
+
+    found = []
+    for number, (factors, ranks) in enumerate(releases, start=1):
+        write_matrices(factors, ranks, *paths.values())
+        both = union_all(in_parallel(spark, read_plainly, list(paths)))
+        found.append(both.selectExpr(f"{number}L AS release", "*"))
+    return union_all(found)
+
+
+PUBLISH_MATRICES_SQL = f"""
+WITH previous AS (
+    SELECT IF(file_name = 'w.csv', 'user', 'item') AS side, id, factor, value
+    FROM ({IMPORT_SAVED_MATRICES_SQL}) WHERE file_name IN ('w.csv', 'h.csv')),
+positions AS (
+    SELECT side, factor, unnest(range(1, max(id) + 1)) AS id FROM previous GROUP BY side, factor),
+releases AS (
+    SELECT 1::BIGINT AS release, side, id, factor, coalesce(value, 0) AS value
+    FROM positions LEFT JOIN previous USING (side, id, factor)
+    UNION ALL SELECT 2, side, id, factor, value FROM ({DENSIFY_FACTORS_SQL}))
+SELECT release, IF(side = 'user', 'W', 'H') AS matrix, IF(side = 'user', id, factor + 1) AS line_no,
+    IF(side = 'user', factor + 1, id) AS col_no, value
+FROM releases
+"""
+
+
+def principal_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The saved model in orthogonal factors of falling strength, published as a new model."""
+    model, strengths = principal.principal_factors(saved_model(spark, data_dir))
+    stored = save_model(model, output_dir or new_folder(spark, "model"), strengths=strengths)
+    listed = ", ".join(map(literal, strengths or [0]))
+    return stored.elements(f"array({listed})[position] AS strength")

@@ -1,8 +1,10 @@
 """The inputs that most queries share, as DataFrames and as DuckDB table expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.model import Model
+from stratafit.model import SIDES, Model
 from stratafit.operators.factors import sound_model
 from stratafit.operators.ratings import TRIPLE, feed_messages, usable_ratings
 from stratafit.sources.tables import load_factors, load_table
@@ -23,9 +25,9 @@ def new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_messages(load_table(spark, data_dir, "rating_feed"))
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> Model:
-    """The sound vectors of the model in use."""
-    return sound_model(load_factors(spark, data_dir), SAVED_RANK)
+def saved_model(spark: SparkSession, data_dir: str, sides: Sequence[str] = SIDES) -> Model:
+    """The sound vectors of the model in use; only the tables of the given sides are opened."""
+    return sound_model(load_factors(spark, data_dir, sides), SAVED_RANK)
 
 
 INPUTS_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.operators import balancing, blocks, components, ratings, spectrum
+from stratafit.operators import balancing, blocks, components, cores, ratings, spectrum
 from stratafit.plans.lineage import new_folder
 from stratafit.queries.inputs import INPUTS_SQL, NUM_BLOCKS, SEED, history
 from stratafit.sources.tables import load_table
@@ -150,6 +150,11 @@ def matrix_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.matrix_components(history(spark, data_dir))
 
 
+def matrix_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and items that have enough cells among each other for vectors of rank 10."""
+    return cores.matrix_core(history(spark, data_dir), least_cells=10)
+
+
 def singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest singular values of the rating matrix, as a guide to the rank."""
     return spectrum.singular_values(history(spark, data_dir), count=10, seed=SEED)

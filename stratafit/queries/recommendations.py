@@ -33,8 +33,29 @@ FROM unrated QUALIFY place <= 10
 """
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommendation's reason: the most similar item that the user gave four stars or more."""
+    model, ratings = saved_model(spark, data_dir), history(spark, data_dir)
+    return recommend.explain(recommend_top_items(spark, data_dir), model, ratings, liked_from=4.0)
+
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""{INPUTS_SQL},
+directed AS (SELECT * FROM items WHERE len([x FOR x IN h IF x != 0]) > 0),
+liked AS (
+    SELECT DISTINCT user_id, item_id AS liked_id, h AS other
+    FROM used JOIN directed USING (item_id) WHERE rating >= 4),
+pairs AS (
+    SELECT *, list_cosine_similarity(h, other) AS cosine FROM ({RECOMMEND_TOP_ITEMS_SQL})
+    LEFT JOIN directed USING (item_id) LEFT JOIN liked USING (user_id))
+SELECT user_id, place, item_id, count(liked_id) AS n_liked,
+    first(liked_id ORDER BY cosine DESC, liked_id) FILTER (cosine IS NOT NULL) AS reason_id,
+    max(cosine) AS similarity
+FROM pairs GROUP BY ALL
+"""
+
+
 def approx_recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unrated items for every user, missing one in twenty of the best where that is faster."""
+    """Ten unrated items for every user, missing up to one in twenty of the best for speed."""
     model, ratings = saved_model(spark, data_dir), history(spark, data_dir)
     return recommend.recommend(model, ratings, "user", 10, APPROXIMATE_RECALL)
 
@@ -90,7 +111,7 @@ LEFT JOIN users USING (user_id) LEFT JOIN items USING (item_id)
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item, the ten whose vectors point most nearly the same way."""
-    return recommend.similar(saved_model(spark, data_dir), "item", 10)
+    return recommend.similar(saved_model(spark, data_dir, ["item"]), "item", 10)
 
 
 SIMILAR_ITEMS_SQL = f"""{INPUTS_SQL},
@@ -105,12 +126,12 @@ FROM pairs QUALIFY place <= 10
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten users of similar taste for each, giving up one in twenty where that is faster."""
-    return recommend.similar(saved_model(spark, data_dir), "user", 10, APPROXIMATE_RECALL)
+    """Ten users of similar taste for each, missing up to one in twenty for speed."""
+    return recommend.similar(saved_model(spark, data_dir, ["user"]), "user", 10, APPROXIMATE_RECALL)
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's place in one of sixteen taste segments."""
-    model = saved_model(spark, data_dir)
+    model = saved_model(spark, data_dir, ["user"])
     grouped = segments.segment(model.side("user"), model.rank, count=16, seed=SEED)
     return grouped.withColumnRenamed("id", "user_id")

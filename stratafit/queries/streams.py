@@ -18,7 +18,8 @@ from stratafit.training.settings import Settings
 
 DELIVERIES = 3
 
-BATCH_TRAINING = Settings(num_blocks=4, iterations=4, beta=0.0, step_scale=0.01, reg=0.02)
+# One pass over each batch, on a grid that follows its size.
+BATCH_TRAINING = Settings(num_blocks=1, iterations=1, beta=0.0, step_scale=0.01, reg=0.02)
 
 
 def stream_ingest_item_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,7 @@ def stream_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after training both sides on every batch of the feed."""
-    live = LiveModel(saved_model(spark, data_dir), new_folder(spark, "model"), BATCH_TRAINING)
+    saved, path = saved_model(spark, data_dir), new_folder(spark, "model")
+    live = LiveModel(saved, path, BATCH_TRAINING, scale_out=True)
     replay_feed(load_table(spark, data_dir, "rating_feed"), DELIVERIES, live.start)
     return live.read().elements("n_seen")

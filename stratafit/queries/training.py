@@ -16,7 +16,7 @@ from stratafit.training import alternating, fitting, holdout
 from stratafit.training.recovery import fit_with_recovery
 from stratafit.training.replicas import fit_with_replicas
 from stratafit.training.resuming import fit_resumable
-from stratafit.training.settings import Settings
+from stratafit.training.settings import Settings, blocks_for
 from stratafit.training.sweeps import sweep
 
 FIRST_EPOCH = Settings(rank=20, num_blocks=10, iterations=10, beta=0.6, reg=1.0)
@@ -46,10 +46,15 @@ def fit_nzsl(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def fit_with_hot_id_replicas(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_blocks: int | None = None
 ) -> DataFrame:
-    """The run of :func:`fit_l2` with very popular ids split over blocks, so that none is a drag."""
-    model = fit_with_replicas(history(spark, data_dir), FIRST_EPOCH)
+    """The run of :func:`fit_l2` with very popular ids split over blocks, so that none is a drag.
+
+    Without ``num_blocks`` the grid, and with it the number of tasks, grows with the ratings.
+    """
+    ratings = history(spark, data_dir)
+    settings = FIRST_EPOCH.on_grid(num_blocks or blocks_for(ratings.count()))
+    model = fit_with_replicas(ratings, settings)
     return _publish(model, output_dir).elements("n AS n_ratings", "n_replicas")
 
 
@@ -94,11 +99,15 @@ def resume_training(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def fit_with_divergence_recovery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_blocks: int | None = None
 ) -> DataFrame:
-    """The log of a run whose first steps are far too large; the recovered model is published."""
-    bold = Settings(rank=20, num_blocks=10, iterations=10, beta=0.2, reg=1.0)
-    model, log = fit_with_recovery(history(spark, data_dir), bold)
+    """The log of an epoch whose first steps are far too large; the recovered model is published.
+
+    Without ``num_blocks`` the grid, and with it the number of tasks, grows with the ratings.
+    """
+    ratings = history(spark, data_dir)
+    bold = replace(FIRST_EPOCH, beta=0.2).on_grid(num_blocks or blocks_for(ratings.count()))
+    model, log = fit_with_recovery(ratings, bold)
     _publish(model, output_dir)
     return log
 
@@ -125,7 +134,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_alternating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The factors after three passes of alternating least squares, a yardstick for descent."""
-    ratings, saved = history(spark, data_dir), saved_model(spark, data_dir)
+    ratings, saved = history(spark, data_dir), saved_model(spark, data_dir, ["item"])
     model = alternating.fit_alternating(ratings, saved, reg=1.0, passes=3)
     return _publish(model, output_dir).elements()
 

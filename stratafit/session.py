@@ -1,5 +1,8 @@
 """Session settings that suit these jobs. The library itself works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,3 +19,17 @@ SETTINGS = {
 def session_builder(app_name: str = "stratafit") -> SparkSession.Builder:
     """A builder with ``SETTINGS`` applied, which further calls can override."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change one setting of the session for the duration of the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

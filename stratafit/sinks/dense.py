@@ -1,80 +1,108 @@
 """Exporting one side of a model as a dense text matrix, in which position equals id.
 
-An export is a published folder whose part files, joined in name order, are the matrix. Its size
+An export is a folder whose part files hold whole lines and, in name order, are the matrix. Its size
 follows the largest id rather than the number of ids, hence the limit on cells; ids that are too
 sparse can be renumbered with :func:`stratafit.operators.ratings.compact_ids`.
 
-With ``publish=False`` a writer only prepares its version, so that several can be committed at once.
+With ``publish=False`` a writer only prepares a draft, so that several can be released at once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.errors import MatrixTooLarge
-from stratafit.functions.numbers import FIVE_DECIMALS, SCIENTIFIC, format_vector
-from stratafit.operators.factors import DenseFactors
+from stratafit.errors import InvalidArgument
+from stratafit.functions.numbers import FIVE_DECIMALS, SCIENTIFIC, format_lines, format_vector
+from stratafit.model import SIDES
+from stratafit.operators.factors import MAX_DENSE_CELLS, DenseFactors, densify
+from stratafit.plans.concurrency import in_parallel
 from stratafit.plans.sizing import ceil_div
-from stratafit.plans.summaries import aggregate
-from stratafit.sinks.text import MAX_PARTS, write_in_order
-from stratafit.storage.versions import Version, Versions
+from stratafit.sinks.text import write_in_order
+from stratafit.storage.filesystem import Location, TaskFolder
+from stratafit.storage.releases import Draft, draft, release
+from stratafit.validation import require_choice
 
 VALUES_PER_PART = 1 << 20
 
 
-def write_rows(dense: DenseFactors, path: str, publish: bool = True) -> Version:
+def write_rows(dense: DenseFactors, path: str, publish: bool = True) -> Draft:
     """One line per id, in scientific notation that reads back exactly. This is the form of W."""
-    return _write_lines(dense, format_vector("features", SCIENTIFIC), path, publish)
+    return _write_lines(dense, format_vector("features", dense.rank, SCIENTIFIC), path, publish)
 
 
-def write_fixed(dense: DenseFactors, path: str, publish: bool = True) -> Version:
+def write_fixed(dense: DenseFactors, path: str, publish: bool = True) -> Draft:
     """One line per id with five decimals. A gap is ``0,...,0``, unlike a vector of zeros."""
-    gap = ",".join("0" * dense.rank)
-    text = F.when(F.col("is_gap"), gap).otherwise(format_vector("features", FIVE_DECIMALS))
+    values = format_vector("features", dense.rank, FIVE_DECIMALS)
+    text = F.when(F.col("is_gap"), ",".join("0" * dense.rank)).otherwise(values)
     return _write_lines(dense, text, path, publish)
 
 
-def _write_lines(dense: DenseFactors, text: Column, path: str, publish: bool) -> Version:
+def write_columns(dense: DenseFactors, path: str, publish: bool = True) -> Draft:
+    """One line per factor and one column per id, in scientific notation. This is the form of H.
+
+    A line is as long as the catalogue, which is too long for one of Spark's rows. So each factor's
+    task streams its values, batch by batch, into a part file of its own.
+    """
+    elements = dense.rows.selectExpr("id", "posexplode(features) AS (factor, value)")
+    elements = elements.repartitionById(dense.rank, "factor").sortWithinPartitions("id")
+
+    def stream_line(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> None:
+        if (first := next(batches, None)) is None:
+            return
+        with folder.create(f"part-{first['factor'][0].as_py():09d}.txt") as file:
+            for batch in chain([first], batches):
+                piece = format_lines(batch["value"].to_numpy()[None], SCIENTIFIC)
+                file.write((piece if batch is first else f",{piece}").encode())
+            file.write(b"\n")
+
     def write(folder: str) -> None:
-        lines_per_part = ceil_div(VALUES_PER_PART, dense.rank)
-        write_in_order(dense.rows, dense.last_id, text, folder, lines_per_part)
+        TaskFolder.fill(folder, elements.drop("id"), stream_line)
 
-    return _store(dense, path, publish)(write, pieces_per_line=1, values_per_piece=dense.rank)
+    return _store(dense, path, publish, write, width=dense.last_id, line_per_file=True)
 
 
-def write_columns(
-    dense: DenseFactors, path: str, values_per_piece: int = VALUES_PER_PART, publish: bool = True
-) -> Version:
-    """One line per factor and one column per id, in scientific notation. This is the form of H.
+OUTPUT_FORMATS = {
+    "matrices": {"user": write_rows, "item": write_columns},
+    "fixed": {"user": write_fixed, "item": write_fixed},
+}
 
-    A line is as long as the catalogue, so it is built in pieces of bounded size, each in its own
-    part file. A piece ends in a comma unless it ends its line.
-    """
-    pieces_per_line = max(1, ceil_div(dense.last_id, values_per_piece))
-    parts = dense.rank * pieces_per_line
-    if parts > MAX_PARTS:
-        raise MatrixTooLarge(f"the matrix would need {parts} part files; raise values_per_piece")
-    elements = dense.rows.selectExpr("id", "posexplode(features) AS (factor, value)").selectExpr(
-        "id", "value", f"int(factor * {pieces_per_line} + (id - 1) DIV {values_per_piece}) AS part"
-    )
-
-    def write_pieces(folder: str, which: str, ending: str) -> None:
-        placed = elements.where(which).repartitionById(parts, "part")
-        values = "sort_array(collect_list(struct(id, value))).value AS piece"
-        pieces = aggregate(placed, ["part"], values).select(format_vector("piece", SCIENTIFIC))
-        pieces.write.mode("append").text(folder, lineSep=ending)
 
+def write_matrices(
+    factors: DataFrame,
+    ranks: Mapping[str, int],
+    w_path: str,
+    h_path: str,
+    output_format: str = "matrices",
+    max_cells: int = MAX_DENSE_CELLS,
+) -> None:
+    """Release both sides of ``(side, id, features)``, neither before the other is complete."""
+    require_choice("output_format", output_format, OUTPUT_FORMATS)
+    spark, paths = factors.sparkSession, dict(zip(SIDES, (w_path, h_path)))
+    if Location(spark, w_path).uri() == Location(spark, h_path).uri():
+        raise InvalidArgument("each matrix needs a path of its own")
+
+    def export(side: str) -> Draft:
+        dense = densify(factors, side, ranks[side], max_cells=max_cells)
+        return OUTPUT_FORMATS[output_format][side](dense, paths[side], publish=False)
+
+    release(*in_parallel(spark, export, SIDES))
+
+
+def _write_lines(dense: DenseFactors, text: Column, path: str, publish: bool) -> Draft:
     def write(folder: str) -> None:
-        last_inner_id = (pieces_per_line - 1) * values_per_piece
-        if last_inner_id:
-            write_pieces(folder, f"id <= {last_inner_id}", ",")
-        write_pieces(folder, f"id > {last_inner_id}", "\n")
+        lines_per_part = ceil_div(VALUES_PER_PART, dense.rank)
+        write_in_order(dense.rows, dense.last_id, text, folder, lines_per_part)
 
-    store = _store(dense, path, publish)
-    return store(write, pieces_per_line=pieces_per_line, values_per_piece=values_per_piece)
+    return _store(dense, path, publish, write, width=dense.rank, line_per_file=False)
 
 
-def _store(dense: DenseFactors, path: str, publish: bool) -> Callable[..., Version]:
-    versions = Versions(dense.rows.sparkSession, path)
-    return versions.publish if publish else versions.prepare
+def _store(
+    dense: DenseFactors, path: str, publish: bool, write: Callable[[str], None], **notes
+) -> Draft:
+    written = draft(dense.rows.sparkSession, path, write, **notes)
+    if publish:
+        release(written)
+    return written

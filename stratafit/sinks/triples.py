@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stratafit.functions.numbers import format_shortest
 from stratafit.sources.text import scan_lines
-from stratafit.storage.versions import Versions
+from stratafit.storage.releases import draft, release
 
 
 def write_triples(ratings: DataFrame, path: str) -> DataFrame:
@@ -22,5 +22,5 @@ def write_item_lines(accepted: DataFrame, path: str) -> DataFrame:
 
 def _publish(lines: DataFrame, path: str) -> DataFrame:
     spark = lines.sparkSession
-    version = Versions(spark, path).publish(lines.write.option("lineSep", "\n").text)
-    return scan_lines(spark, version.folder)
+    release(draft(spark, path, lines.write.option("lineSep", "\n").text))
+    return scan_lines(spark, path)

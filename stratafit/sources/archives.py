@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,54 +10,32 @@ from stratafit.plans.numbering import fill_gaps
 from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate
 from stratafit.sinks.text import write_in_order
-from stratafit.sources.text import BYTE_ORDER_MARK
-from stratafit.storage.filesystem import Location
+from stratafit.storage.filesystem import Location, TaskFolder
 
 LINES_PER_PART = 1 << 16
 
 
 def restore_files(files: DataFrame, folder: str) -> str:
-    """Write each ``(file_name, file_text)`` row as a file in a new folder, and return the folder.
-
-    Spark's writers choose their own file names, so tasks write through Arrow's file systems. A
-    task that runs twice writes the same bytes again.
-    """
-    location = Location(files.sparkSession, folder)
-    location.make_folder()
-    uri = location.uri().replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = pyarrow.fs.FileSystem.from_uri(uri.removeprefix("file:"))
-        for batch in batches:
-            for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
-                if "/" in name:
-                    raise ValueError(f"{name!r} is not a plain file name")
-                with file_system.open_output_stream(f"{base}/{name}", compression=None) as stream:
-                    stream.write(text.as_buffer())
-            yield batch.select(["file_name"])
-
-    written = spread(files, "file_name").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    """Write each ``(file_name, file_text)`` row as a file in a folder, and return the folder."""
+    rows = files.selectExpr("'' AS subfolder", "file_name", "file_text")
+    TaskFolder.fill(folder, spread(rows, "file_name"), _write_files)
     return folder
 
 
 def restore_unordered_lines(lines: DataFrame, folder: str) -> str:
     """Restore ``(file_name, line_no, line)`` rows of a format in which line order is free.
 
-    A long file continues in further files that carry a part number before its name.
+    Files are written in parts of bounded length. Part ``n`` of each lies in subfolder ``n`` under
+    the file's own name, so no two collide. Returns a pattern that matches all these subfolders.
     """
     parts = aggregate(
         lines,
-        ["file_name", f"(line_no - 1) DIV {LINES_PER_PART} AS part"],
-        r"array_join(collect_list(line), '\n') AS text",
+        [f"concat((line_no - 1) DIV {LINES_PER_PART}, '/') AS subfolder", "file_name"],
+        r"concat(array_join(collect_list(line), '\n'), '\n') AS file_text",
     )
-    # Readers strip a byte order mark that opens a file, which would change that line.
-    lead = rf"IF(startswith(text, '{BYTE_ORDER_MARK}'), '\n', '')"
-    files = parts.selectExpr(
-        "IF(part = 0, file_name, concat('part-', part, '-', file_name)) AS file_name",
-        rf"concat({lead}, text, '\n') AS file_text",
-    )
-    return restore_files(files, folder)
+    Location(lines.sparkSession, f"{folder}/0").make_folder()
+    TaskFolder.fill(folder, parts, _write_files)
+    return f"{folder}/[!_.]*"
 
 
 def restore_ordered_lines(lines: DataFrame, folder: str) -> str:
@@ -68,3 +45,13 @@ def restore_ordered_lines(lines: DataFrame, folder: str) -> str:
     text = F.expr("coalesce(line, '')")
     write_in_order(fill_gaps(numbered, count), count, text, folder, LINES_PER_PART)
     return folder
+
+
+def _write_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> None:
+    for batch in batches:
+        names = zip(batch["subfolder"].to_pylist(), batch["file_name"].to_pylist())
+        for (subfolder, name), text in zip(names, batch["file_text"]):
+            if "/" in name:
+                raise ValueError(f"{name!r} is not a plain file name")
+            with folder.create(subfolder + name) as file:
+                file.write(text.as_buffer())

@@ -38,19 +38,21 @@ def read_matrix_lines(
 ) -> DataFrame:
     """:func:`regular_lines` of a matrix file, a folder of its parts, or a published export.
 
-    Exports are regular by construction. Their very long lines were written in pieces and are
-    returned so, each piece with the ``first_col`` at which it starts.
+    Exports are regular by construction. The very long lines of a transposed export are read in
+    parallel and returned value by value, each with its column as ``first_col``.
     """
     version = resolve_input(spark, path)
-    lines = read_numbered_lines(spark, version.folder).withColumn("file_name", F.lit(str(path)))
-    if "pieces_per_line" not in version.notes:
+    separator = "," if version.notes.get("line_per_file") else "\n"
+    lines = read_numbered_lines(spark, version.folder, separator)
+    lines = lines.withColumn("file_name", F.lit(str(path)))
+    if "width" not in version.notes:
         return regular_lines(lines, quarantine)
-    pieces, width = version.notes["pieces_per_line"], version.notes["values_per_piece"]
+    pieces = max(version.notes["width"], 1) if separator == "," else 1
     return lines.selectExpr(
         "file_name",
         f"(line_no - 1) DIV {pieces} + 1 AS line_no",
-        "trim(TRAILING ',' FROM line) AS line",
-        f"(line_no - 1) % {pieces} * {width} AS first_col",
+        r"trim(TRAILING '\n' FROM line) AS line",
+        f"(line_no - 1) % {pieces} AS first_col",
     )
 
 

@@ -7,20 +7,22 @@ could end up with the wrong item. Other faults reject single lines. Dates are no
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.functions.numbers import BLANKS, ID, RATING, is_blank, matches, padded
-from stratafit.plans.joins import lookup
-from stratafit.plans.lineage import materialize
-from stratafit.plans.sizing import ceil_div, cores, estimated_bytes, spread
-from stratafit.plans.summaries import aggregate, local_table, union_all
+from stratafit.plans.joins import Vectors, lookup
+from stratafit.plans.lineage import materialize, materialize_counting
+from stratafit.plans.sizing import ceil_div, cores, estimated_bytes
+from stratafit.plans.summaries import aggregate, union_all
 from stratafit.sources.text import (
     BYTE_ORDER_MARK,
     FILE_NAME,
+    IS_COMPRESSED,
+    PLAIN_SIZE,
     accepted_ratings,
-    decode_path,
-    is_directly_in,
+    file_names,
+    lost_its_mark,
     scan_files,
     scan_lines,
+    with_hidden_files,
 )
-from stratafit.storage.filesystem import input_files
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import resolve_input
 
@@ -29,6 +31,8 @@ ENTRY = f"{padded(ID)},{padded(RATING)}(?:,.*+)?"
 END_OF_LINE = r"(?:\n|\z)"
 
 WHOLE_FILE_BYTES = 16 << 20
+# What is known of a file takes about as much memory as a vector of this length.
+FACTS_WIDTH = 16
 
 
 def _item_text(text: str) -> str:
@@ -92,7 +96,7 @@ def with_origin(scan: DataFrame) -> DataFrame:
     """``(file_name, size, split, line)`` from a batch or streaming scan of lines."""
     return scan.selectExpr(
         f"{FILE_NAME} AS file_name",
-        "_metadata.file_size AS size",
+        f"{PLAIN_SIZE} AS size",
         "_metadata.file_block_start AS split",
         "line",
     )
@@ -104,9 +108,8 @@ def classify_item_lines(lines: DataFrame) -> DataFrame:
     One pass finds each file's header and another attaches it, so a file may be of any length.
     """
     position = "struct(split, monotonically_increasing_id()) AS position"
-    lines = materialize(spread(lines.selectExpr("*", position), "position"))
-    # The scan drops a byte order mark, which shows only in bytes that the lines do not explain.
-    mark = f"IF(max(size) - sum(octet_length(line) + 1) IN (2, 3), '{BYTE_ORDER_MARK}', '')"
+    lines = materialize(lines.selectExpr("*", position))
+    mark = f"IF({lost_its_mark('size', 'octet_length(line)')}, '{BYTE_ORDER_MARK}', '')"
     facts = aggregate(
         lines,
         ["file_name"],
@@ -116,38 +119,50 @@ def classify_item_lines(lines: DataFrame) -> DataFrame:
         "min(position) AS first",
         f"{mark} AS mark",
     )
+    facts = Vectors(*materialize_counting(facts), FACTS_WIDTH)
     kept = lookup(lines, facts).where("NOT is_empty OR position = first")
     line = "IF(is_empty, '', IF(position = first, concat(mark, line), line)) AS line"
     return _classify(kept.selectExpr("* EXCEPT (line, size, split, position, first, mark)", line))
 
 
+def classify_empty_files(names: DataFrame) -> DataFrame:
+    """The rejection of each ``file_name`` as a file without content."""
+    return classify_item_files(names.selectExpr("file_name", "'' AS file_text"))
+
+
 def scan_item_folder(
     spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The classified lines of all files in a folder, materialized so that each is opened once.
 
-    Files up to ``whole_file_bytes`` are read in one piece. Longer ones, such as the file of a very
-    popular item, are read split by split and never held in one task.
+    A file that yields no line is found by its name alone, and rejected as empty.
     """
     folder = resolve_input(spark, path).folder
     scan = scan_files(spark, spark.read.format("binaryFile"), folder)
-    is_long = f"_metadata.file_size > {whole_file_bytes}"
-    short = scan.where(f"NOT {is_long}").selectExpr(
-        f"{FILE_NAME} AS file_name", "string(content) AS file_text"
+    lines = materialize(classify_item_scan(scan, folder, whole_file_bytes))
+    names = union_all(
+        [file_names(scan, folder), lines.selectExpr("file_name", "true AS has_lines")]
     )
-    # Scans pass over files of no bytes, so the names come from the listing.
-    listing = local_table(spark, zip(input_files(scan)), "path string")
-    names = listing.where(is_directly_in(spark, folder, "path")).selectExpr(
-        decode_path("substring_index(path, '/', -1)") + " AS file_name"
+    silent = aggregate(names, ["file_name"], "count(has_lines) AS n").where("n = 0")
+    return with_hidden_files(union_all([lines, materialize(classify_empty_files(silent))]), folder)
+
+
+def classify_item_scan(scan: DataFrame, folder: str, whole_file_bytes: int) -> DataFrame:
+    """Classify the files of a binary scan of the folder where they are read, without a shuffle.
+
+    A plain file of up to ``whole_file_bytes`` is fetched in one piece. A longer one, and any
+    compressed one, is fetched line by line and never held in one task. Size changes no verdict.
+    """
+    spark = scan.sparkSession
+    by_lines = f"(_metadata.file_size > {whole_file_bytes} OR {IS_COMPRESSED})"
+    files = scan.where(f"NOT {by_lines}").selectExpr(
+        f"{FILE_NAME} AS file_name", "string(content) AS file_text"
     )
-    parts = []
-    long_names = scan.where(is_long).selectExpr(f"{FILE_NAME} AS file_name")
-    if not long_names.isEmpty():
-        names = names.join(long_names, "file_name", "left_anti")
-        parts.append(classify_item_lines(with_origin(scan_lines(spark, folder).where(is_long))))
     tasks = max(cores(spark), ceil_div(estimated_bytes(scan), WHOLE_FILE_BYTES))
-    files = names.join(short.repartition(tasks, "file_name").hint("merge"), "file_name", "left")
-    return materialize(union_all([classify_item_files(files.fillna("")), *parts]))
+    parts = [classify_item_files(files.coalesce(tasks))]
+    if not scan.where(by_lines).select("length").isEmpty():
+        parts.append(classify_item_lines(with_origin(scan_lines(spark, folder).where(by_lines))))
+    return union_all(parts)
 
 
 def read_item_folder(

@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder, read with declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.model import SIDES
@@ -26,11 +28,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both factor tables as ``(side, id, features)``, damaged vectors included."""
+def load_factors(spark: SparkSession, data_dir: str, sides: Sequence[str] = SIDES) -> DataFrame:
+    """The factor tables of the sides as ``(side, id, features)``, damaged vectors included."""
     return union_all(
         load_table(spark, data_dir, f"{side}_factors").selectExpr(
             f"'{side}' AS side", f"{side}_id AS id", "features"
         )
-        for side in SIDES
+        for side in sides
     )

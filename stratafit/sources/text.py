@@ -2,7 +2,7 @@
 
 A *classified* line has ``file_name``, ``line``, ``user_id``, ``item_id``, ``rating`` and a
 ``verdict``: ``accepted``, ``skipped`` (it holds no rating and is no fault), or the reason for
-rejecting it. The three numbers mean something only in accepted lines.
+rejecting it. The three numbers mean something only in accepted lines, whose text may be left out.
 """
 
 import re
@@ -14,13 +14,14 @@ from stratafit.operators.ratings import HAS_LOW_ID, TRIPLE
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
 from stratafit.plans.summaries import aggregate, local_table
-from stratafit.storage.filesystem import Location
+from stratafit.storage.filesystem import Location, is_bookkeeping, listed_files
 from stratafit.storage.quarantine import Quarantine
 
 Reader = DataFrameReader | DataStreamReader
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+CLASSIFIED = ("file_name", "line", *TRIPLE, "verdict")
 IS_ACCEPTED = "verdict = 'accepted'"
 IS_REJECTED = "verdict NOT IN ('accepted', 'skipped')"
 
@@ -32,6 +33,18 @@ def decode_path(path: str) -> str:
 
 FILE_NAME = decode_path("_metadata.file_name")
 
+# The endings by which Spark's text source knows a compressed file.
+IS_COMPRESSED = r"(_metadata.file_name RLIKE r'(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$')"
+
+# The text source drops a byte order mark, which then shows only in bytes that no line explains.
+# So it cannot be noticed in a compressed file.
+PLAIN_SIZE = f"IF({IS_COMPRESSED}, NULL, _metadata.file_size)"
+
+
+def lost_its_mark(size: str, line_bytes: str) -> str:
+    """An aggregate over a file's lines: whether its first had a byte order mark before it."""
+    return f"(max({size}) - sum({line_bytes} + 1) IN (2, 3))"
+
 
 def is_directly_in(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
     """SQL that is true unless the file with the given URI lies in a subfolder."""
@@ -46,19 +59,41 @@ def scan_files(spark: SparkSession, reader: Reader, path: str) -> DataFrame:
     return scan.where(is_directly_in(spark, path))
 
 
-def scan_lines(spark: SparkSession, path: str, reader: Reader | None = None) -> DataFrame:
-    """A splittable scan in which only line feeds end lines; ``reader`` can make it a stream."""
-    reader = (reader or spark.read).format("text").schema("line string").option("lineSep", "\n")
-    return scan_files(spark, reader, path)
+def scan_lines(
+    spark: SparkSession, path: str, reader: Reader | None = None, separator: str = "\n"
+) -> DataFrame:
+    """A splittable scan in which only the separator ends lines; ``reader`` can make it a stream."""
+    reader = (reader or spark.read).format("text").schema("line string")
+    return scan_files(spark, reader.option("lineSep", separator), path)
+
+
+def file_names(scan: DataFrame, path: str) -> DataFrame:
+    """The ``file_name`` of every file that a scan of ``path`` covers, empty ones included."""
+    files = listed_files(scan).where(is_directly_in(scan.sparkSession, path, "uri"))
+    return files.selectExpr(decode_path("substring_index(uri, '/', -1)") + " AS file_name")
+
+
+def with_hidden_files(classified: DataFrame, path: str) -> DataFrame:
+    """Add a rejection for each name that starts with ``_`` or ``.``, since Spark reads none."""
+    spark = classified.sparkSession
+    location = Location(spark, path)
+    is_file = location.exists() and not location.is_folder()
+    names = [location.uri().rpartition("/")[2]] if is_file else location.names("[_.]*")
+    hidden = [name for name in names if name.startswith(("_", ".")) and not is_bookkeeping(name)]
+    if not hidden:
+        return classified
+    rows = [(name, "", "hidden_file") for name in hidden]
+    rejections = local_table(spark, rows, "file_name string, line string, verdict string")
+    return classified.unionByName(rejections, allowMissingColumns=True)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame:
     """``(line_no, line)`` of a file, or of a folder's part files in name order, from 1.
 
     Splits number their own lines in parallel; one row per split is collected to add the offsets.
     """
     lines = materialize(
-        scan_lines(spark, path).selectExpr(
+        scan_lines(spark, path, separator=separator).selectExpr(
             "struct(_metadata.file_name AS file, _metadata.file_block_start AS start) AS split",
             "monotonically_increasing_id() AS serial",
             "line",

@@ -3,18 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.functions.numbers import ID, RATING, is_blank, matches, padded
-from stratafit.sources.text import FILE_NAME, accepted_ratings, scan_lines
+from stratafit.operators.ratings import HAS_LOW_ID
+from stratafit.plans.joins import Vectors, lookup
+from stratafit.plans.lineage import materialize, materialize_counting
+from stratafit.plans.summaries import aggregate
+from stratafit.sources.text import (
+    BYTE_ORDER_MARK,
+    CLASSIFIED,
+    FILE_NAME,
+    IS_ACCEPTED,
+    PLAIN_SIZE,
+    accepted_ratings,
+    lost_its_mark,
+    scan_lines,
+    with_hidden_files,
+)
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import resolve_input
 
 TRIPLE = ",".join(padded(field) for field in (ID, ID, RATING))
+FAULT = "IF(size(split(line, ',', 4)) != 3, 'field_count', 'bad_number')"
 
 
 def classify_triples(lines: DataFrame) -> DataFrame:
     """Classify ``(file_name, line)`` rows, as described in :mod:`stratafit.sources.text`."""
     return lines.selectExpr(
-        "file_name",
-        "line",
+        "*",
         "try_cast(substring_index(line, ',', 1) AS bigint) AS user_id",
         "try_cast(substring_index(substring_index(line, ',', 2), ',', -1) AS bigint) AS item_id",
         "try_cast(substring_index(line, ',', -1) AS double) AS rating",
@@ -26,16 +40,42 @@ def classify_triples(lines: DataFrame) -> DataFrame:
                 'accepted',
                 'out_of_range')
             WHEN {is_blank("line")} THEN 'skipped'
-            WHEN size(split(line, ',', 4)) != 3 THEN 'field_count'
-            ELSE 'bad_number'
+            ELSE {FAULT}
         END AS verdict""",
     )
 
 
 def scan_triples(spark: SparkSession, path: str) -> DataFrame:
-    """The classified lines of a file of triples, or of a folder of such files."""
-    lines = scan_lines(spark, resolve_input(spark, path).folder)
-    return classify_triples(lines.selectExpr(f"{FILE_NAME} AS file_name", "line"))
+    """The classified lines of a file of triples, or of the files in a folder or glob pattern.
+
+    They are materialized, so the text is parsed once however often the result is read.
+    """
+    folder = resolve_input(spark, path).folder
+    lines = scan_lines(spark, folder).selectExpr(
+        f"{FILE_NAME} AS file_name",
+        "line",
+        "xxhash64(_metadata.file_path) AS file",
+        f"{PLAIN_SIZE} AS size",
+        "octet_length(line) AS bytes",
+        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS serial",
+    )
+    text = f"IF({IS_ACCEPTED} AND NOT {HAS_LOW_ID} AND serial IS NULL, NULL, line) AS line"
+    lines = materialize(classify_triples(lines).selectExpr("* EXCEPT (line)", text))
+    return with_hidden_files(_with_marks_restored(lines).select(*CLASSIFIED), folder)
+
+
+def _with_marks_restored(lines: DataFrame) -> DataFrame:
+    """Give first lines their byte order mark back, behind which they are no triples."""
+    is_marked = f"{lost_its_mark('size', 'bytes')} AS is_marked"
+    files = aggregate(lines, ["file"], "min(serial) AS serial", is_marked)
+    firsts, count = materialize_counting(files.where("is_marked").drop("file"))
+    if not count:
+        return lines
+    return lookup(lines, Vectors(firsts, count, width=1)).selectExpr(
+        "* EXCEPT (line, verdict)",
+        f"IF(is_marked, concat('{BYTE_ORDER_MARK}', line), line) AS line",
+        f"IF(is_marked, {FAULT}, verdict) AS verdict",
+    )
 
 
 def read_triples(spark: SparkSession, path: str, quarantine: Quarantine | None = None) -> DataFrame:

@@ -1,12 +1,22 @@
 """Small operations on paths, with the schemes and credentials that Spark itself uses."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.plans.lineage import new_folder
 
+# What Hadoop's committers and this package leave in a folder beside the data.
+BOOKKEEPING = ("_SUCCESS", "_PUBLISHED", "_CURRENT", "_temporary", "_spark_metadata")
+
+
+def is_bookkeeping(name: str) -> bool:
+    return name.startswith(BOOKKEEPING) or (name.startswith(".") and name.endswith(".crc"))
+
 
 class Location:
     """A file or folder on any Hadoop-compatible file system."""
@@ -24,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether the path exists, if it is taken as a glob pattern."""
+        return bool(self._fs.globStatus(self._path))
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
@@ -49,19 +63,80 @@ class Location:
     def write_text(self, text: str) -> None:
         """Create a small file that appears complete or not at all."""
         draft = self._path.suffix(".draft")
-        stream = self._fs.create(draft, False)
+        self._write(draft, text, overwrite=False)
+        if not self._fs.rename(draft, self._path):
+            raise OSError(f"could not create {self.uri()}")
+
+    def update_text(self, text: str) -> None:
+        """Set the content of a small file that may exist already."""
+        self._write(self._path, text, overwrite=True)
+
+    def move_to(self, path: str) -> None:
+        """Rename the file or folder to a path that is not taken."""
+        target = self._path_class(str(path))
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"could not move {self.uri()} to {path}")
+
+    def _write(self, path, text: str, overwrite: bool) -> None:
+        stream = self._fs.create(path, overwrite)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self.uri()}")
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``DataFrame.inputFiles`` in one call to the JVM instead of one call per file."""
-    as_sequence = getattr(scan.sparkSession._jvm, "scala.Predef").genericWrapArray
-    return as_sequence(scan._jdf.inputFiles()).mkString(" ").split()
+class TaskFolder:
+    """A folder that tasks write to through Arrow's file systems.
+
+    This is for files that Spark's writers cannot make: those with a given name, or with a line too
+    long for a row. A task that runs twice must write the same bytes again.
+    """
+
+    def __init__(self, uri: str):
+        self._uri = uri.replace("s3a://", "s3://", 1).removeprefix("file:")
+
+    @classmethod
+    def fill(
+        cls,
+        path: str,
+        rows: DataFrame,
+        write: Callable[["TaskFolder", Iterator[pa.RecordBatch]], None],
+    ) -> None:
+        """Make the folder, and have ``write`` turn each partition of the rows into files in it."""
+        location = Location(rows.sparkSession, path)
+        location.make_folder()
+        folder = cls(location.uri())
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            write(folder, batches)
+            yield from ()
+
+        rows.mapInArrow(task, "unused int").write.format("noop").mode("append").save()
+
+    def create(self, name: str) -> pa.NativeFile:
+        """Open a file for writing; ``name`` may start with a subfolder."""
+        file_system, base = self._root
+        if "/" in name:
+            file_system.create_dir(f"{base}/{name.rpartition('/')[0]}")
+        return file_system.open_output_stream(f"{base}/{name}", compression=None)
+
+    @cached_property
+    def _root(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        file_system, base = pyarrow.fs.FileSystem.from_uri(self._uri)
+        if file_system.get_file_info(base).type == pyarrow.fs.FileType.NotFound:
+            raise OSError(f"{self._uri} is not on storage that this executor shares")
+        return file_system, base
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in a scan's index, also of those without a byte, and so a row.
+
+    The names go from the index to the table inside the JVM.
+    """
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 @contextmanager

@@ -3,7 +3,8 @@
 Every write goes to a new folder ``v000001``, ``v000002``, ... under the output path, and counts
 once a marker file has appeared in it. Readers take the newest marked version. So a stopped job
 leaves the earlier output in force, a reader never sees a mix, and a mistyped path destroys
-nothing. Expiring old versions is left to the storage's retention policy.
+nothing. Expiring old versions is left to the storage's retention policy. For other tools, the file
+``_CURRENT`` under the output path holds the name of the current version's folder.
 """
 
 import json
@@ -17,6 +18,7 @@ from stratafit.errors import InvalidArgument, MissingInput
 from stratafit.storage.filesystem import Location
 
 MARKER = "_PUBLISHED.json"
+POINTER = "_CURRENT"
 
 # Ids and learned values rarely repeat, and trying a dictionary on them doubles the time to write.
 NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
@@ -83,13 +85,20 @@ def commit(spark: SparkSession, version: Version, **more_notes) -> Version:
     """Make a prepared version the current one."""
     notes = version.notes | more_notes
     Location(spark, f"{version.folder}/{MARKER}").write_text(json.dumps(notes))
+    path, _, name = version.folder.rpartition("/")
+    Location(spark, f"{path}/{POINTER}").update_text(f"{name}\n")
     return replace(version, notes=notes)
 
 
 def resolve_input(spark: SparkSession, path: str) -> Version:
-    """Where to read ``path``: its current version if it is a published output, else itself."""
-    if not Location(spark, path).exists():
-        raise MissingInput(f"input path {path} does not exist")
+    """Where to read a path or pattern, and with what notes: its current version, or else itself."""
+    location, marker = Location(spark, path), Location(spark, f"{path}/{MARKER}")
+    if not location.is_folder():
+        if not location.matches_anything():
+            raise MissingInput(f"input path {path} does not exist")
+        return Version(0, str(path), {})
+    if marker.exists():
+        return Version(0, str(path), json.loads(marker.read_text()))
     return Versions(spark, path).latest() or Version(0, str(path), {})
 
 

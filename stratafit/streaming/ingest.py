@@ -1,14 +1,24 @@
 """Loading arriving per-item files into a ratings table that is ready for training."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stratafit.functions.grid import stratum_of
 from stratafit.operators.ratings import TRIPLE
 from stratafit.plans.sizing import parallelism
-from stratafit.plans.summaries import local_table
-from stratafit.sources.item_files import classify_item_lines, with_origin
-from stratafit.sources.text import IS_ACCEPTED, rejected_lines, scan_lines
+from stratafit.plans.summaries import local_table, union_all
+from stratafit.sources.item_files import classify_empty_files, classify_item_lines, with_origin
+from stratafit.sources.text import (
+    FILE_NAME,
+    IS_ACCEPTED,
+    file_names,
+    rejected_lines,
+    scan_files,
+    scan_lines,
+    with_hidden_files,
+)
 from stratafit.streaming.tables import LiveTable, keep_current
 from stratafit.validation import require_int
 
@@ -22,7 +32,7 @@ class ItemFileIngest:
     """Appends the ratings of every arriving file once, and quarantines the rest without stopping.
 
     Ratings and rejects share one table, so they are committed together. A file must be complete
-    when it appears in the folder; one of no bytes leaves no trace.
+    when it appears in the folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, num_blocks: int):
@@ -39,7 +49,7 @@ class ItemFileIngest:
         # Files keep their own modification time when moved in, so none may count as too old.
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         lines = with_origin(scan_lines(spark, folder, reader)).coalesce(parallelism(spark))
-        return keep_current(self.table, lines, self._changes, interval)
+        return keep_current(self.table, lines, partial(self._changes, folder), interval)
 
     def read(self) -> DataFrame:
         """All accepted ratings so far, with their file and their stratum."""
@@ -49,8 +59,19 @@ class ItemFileIngest:
         """All rejected lines so far, with their file and the reason."""
         return rejected_lines(self.table.read())
 
-    def _changes(self, lines: DataFrame) -> DataFrame:
+    def _unread_files(self, folder: str) -> DataFrame:
+        """Rejections of the empty and hidden files, which give the stream no line; each once."""
+        spark = self.table.spark
+        scan = scan_files(spark, spark.read.format("binaryFile"), folder)
+        filled = scan.selectExpr(f"{FILE_NAME} AS file_name").coalesce(parallelism(spark))
+        empty = file_names(scan, folder).join(filled, "file_name", "left_anti")
+        unread = with_hidden_files(classify_empty_files(empty), folder)
+        recorded = self.table.read().where("verdict IN ('empty_file', 'hidden_file')")
+        return unread.join(recorded, "file_name", "left_anti")
+
+    def _changes(self, folder: str, lines: DataFrame) -> DataFrame:
         classified = classify_item_lines(lines).where("verdict != 'skipped'")
+        classified = union_all([classified, self._unread_files(folder)])
         return classified.selectExpr(
             "* EXCEPT (line)",
             f"{stratum_of(self.num_blocks)} AS stratum",

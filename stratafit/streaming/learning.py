@@ -11,15 +11,16 @@ from stratafit.errors import Diverged
 from stratafit.functions.vectors import seeded_vector
 from stratafit.model import Model
 from stratafit.operators.adaptation import adapt_users
-from stratafit.operators.ratings import rating_counts
+from stratafit.operators.ratings import TRIPLE, rating_counts
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize, materialize_counting
 from stratafit.plans.numbering import first_within
 from stratafit.streaming.monitoring import new_messages
 from stratafit.streaming.tables import Fold, LiveTable, keep_current
-from stratafit.training.grid import RatingGrid, lay_out
-from stratafit.training.settings import Settings
-from stratafit.training.trainer import Trainer
+from stratafit.training.grid import lay_out
+from stratafit.training.replicas import train_with_replicas
+from stratafit.training.settings import Settings, blocks_for
+from stratafit.training.trainer import Trainer, settle
 
 log = logging.getLogger(__name__)
 
@@ -67,10 +68,12 @@ class LiveModel:
     A batch trains and writes only the vectors it touches. ``settings`` describes the training of
     one batch; a ``beta`` of 0 gives constant steps, so that the model never stops adapting. A
     vector's penalty is spread over all the messages it has seen, the batch's own included.
+
+    With ``scale_out`` the grid follows the size of each batch, and its hot ids train as replicas.
     """
 
-    def __init__(self, saved: Model, path: str, settings: Settings):
-        self.settings = replace(settings, rank=saved.rank)
+    def __init__(self, saved: Model, path: str, settings: Settings, scale_out: bool = False):
+        self.settings, self.scale_out = replace(settings, rank=saved.rank), scale_out
         self.table = LiveTable(saved.vectors.sparkSession, path, _most("n_seen", *KEY))
         self.table.start_with(saved.vectors.selectExpr(*KEY, "0L AS n_seen", "features"))
 
@@ -91,14 +94,17 @@ class LiveModel:
         start = counts.join(self.table.read(counts.select(KEY)), KEY, "left").selectExpr(
             *KEY, "n + coalesce(n_seen, 0) AS n", f"coalesce(features, {fresh}) AS features"
         )
-        with lay_out(batch, self.settings.num_blocks) as grid:
-            return self._train(grid, Model(start, rank)).vectors.withColumnRenamed("n", "n_seen")
+        trained = self._train(batch.select(*TRIPLE), size, settle(Model(start, rank)))
+        return trained.vectors.withColumnRenamed("n", "n_seen")
 
-    def _train(self, grid: RatingGrid, start: Model) -> Model:
+    def _train(self, ratings: DataFrame, size: int, start: Model) -> Model:
         for factor in STEP_RETRIES:
             settings = replace(self.settings, step_scale=self.settings.step_scale * factor)
             try:
-                return Trainer(grid, settings).train(start, range(settings.iterations))
+                if self.scale_out:
+                    return train_with_replicas(ratings, start, settings.on_grid(blocks_for(size)))
+                with lay_out(ratings, settings.num_blocks) as grid:
+                    return Trainer(grid, settings).train(start, range(settings.iterations))
             except Diverged:
                 if factor == STEP_RETRIES[-1]:
                     raise

@@ -1,17 +1,20 @@
 """Streams of ratings, and replaying stored ratings through a streaming job as a backfill."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stratafit.plans.lineage import new_folder
 from stratafit.plans.sizing import cores
+from stratafit.session import setting
 from stratafit.sources.archives import restore_files
 from stratafit.sources.tables import SCHEMAS
 from stratafit.validation import require_int
 
+# By default a file stream spends a whole task on looking up each arriving file.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed messages in the Parquet files that arrive in a folder.
@@ -46,22 +49,10 @@ def replay_files(files: DataFrame, deliveries: int, job: Callable[[str], Streami
     inbox = new_folder(files.sparkSession, "inbox")
     for part in range(deliveries):
         restore_files(files.where(f"pmod(xxhash64(file_name), {deliveries}) = {part}"), inbox)
-        with _few_listing_tasks(files.sparkSession):
+        with setting(files.sparkSession, LISTING_TASKS, cores(files.sparkSession)):
             _await_all([job(inbox)])
 
 
-@contextmanager
-def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """By default a file stream spends a whole task on looking up each arriving file."""
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(key)
-    spark.conf.set(key, min(int(before), cores(spark)))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     try:
         for query in queries:

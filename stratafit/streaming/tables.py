@@ -5,11 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stratafit.session import setting
 from stratafit.storage.filesystem import Location
 from stratafit.storage.versions import Version, Versions, publish_table, table_schema
 
 MAX_LAYERS = 16
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -73,7 +77,8 @@ def keep_current(
     """Start upserting ``changes(batch)`` into the table, each batch exactly once.
 
     After a restart Spark may repeat its last batch, which the table recognizes by its number.
-    ``changes`` should materialize a batch that it reads more than once.
+    ``changes`` should materialize a batch that it reads more than once. State such as the ids seen
+    so far has no bound, so it is kept in RocksDB unless the session names another store.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -83,7 +88,9 @@ def keep_current(
         elif (rows := changes(batch)) is not None:
             table.upsert(rows, batch_id)
 
-    return start_stream(stream.writeStream.foreachBatch(apply), table.path, interval)
+    spark = stream.sparkSession
+    with setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB)):
+        return start_stream(stream.writeStream.foreachBatch(apply), table.path, interval)
 
 
 def start_stream(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:

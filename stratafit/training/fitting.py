@@ -13,7 +13,8 @@ from stratafit.plans.summaries import local_table
 from stratafit.storage.quarantine import Quarantine
 from stratafit.training.grid import lay_out
 from stratafit.training.settings import Settings
-from stratafit.training.trainer import Trainer, settle, stack_errors
+from stratafit.training.tracking import state_errors
+from stratafit.training.trainer import Trainer, settle
 from stratafit.validation import require_int, require_non_negative
 
 
@@ -103,11 +104,11 @@ def fit_until_converged(
     with lay_out(ratings, blocks) as grid:
         trainer = Trainer(grid, settings)
         model = settle(starting_point(grid.ratings, settings, saved))
-        (mse,) = stack_errors(grid.ratings, model, model.rank)
+        (mse,) = state_errors(grid, [model], model.rank)
         rows = [(0, mse, None, False)]
         for epoch in range(max_epochs):
             model = trainer.train(model, range(epoch * blocks, (epoch + 1) * blocks))
-            previous, (mse,) = mse, stack_errors(grid.ratings, model, model.rank)
+            previous, (mse,) = mse, state_errors(grid, [model], model.rank)
             gain = 1 - mse / previous if previous else 0.0
             rows.append((epoch + 1, mse, gain, gain < min_gain))
             if gain < min_gain:

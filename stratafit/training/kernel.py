@@ -36,14 +36,12 @@ class Rule(NamedTuple):
     """What a task must know about its iteration.
 
     Several variants of a model can be trained in one pass. ``features`` then holds their vectors
-    back to back, and the four arrays have one entry per variant. With ``append`` the new vectors
-    are added behind the old ones instead of replacing them.
+    back to back, and the four arrays have one entry per variant.
     """
 
     rank: int
     num_blocks: int
     visits_before: int
-    append: bool
     bundle_users: bool
     beta: np.ndarray
     reg: np.ndarray
@@ -60,12 +58,13 @@ def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
     Users stay in their block, and items move on to the next one.
     """
-    item_rows, rest = _leading_items(batches)
-    if item_rows is None:
+    item_batches, rest = leading_items(batches)
+    if not item_batches:
         return
+    item_rows = pa.Table.from_batches(item_batches)
     item_ids, item_counts = item_rows["item_id"].to_numpy(), item_rows["n"].to_numpy()
     items = _current(item_rows, rule)
-    user_rows, users = item_rows[:0], items[:0]
+    user_rows, users = item_batches[0][:0], items[:0]
     visits = Counter()
     for batch in rest:
         arrived, rated = _arrived_users(batch), batch.filter(batch["rating"].is_valid())
@@ -86,24 +85,26 @@ def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
         # Users from the batch's last one on may have ratings in the next batch.
         done = np.searchsorted(user_ids, batch["user_id"][-1].as_py())
-        yield from _departing_users(_updated(user_rows[:done], users[:done], rule), rule)
+        yield from _departing_users(_updated(user_rows[:done], users[:done]), rule)
         user_rows, users = user_rows[done:], users[done:]
-    yield from _departing_users(_updated(user_rows, users, rule), rule)
-    next_blocks = (item_rows["block"].to_numpy() + 1) % rule.num_blocks
-    yield _updated(with_column(item_rows, "block", next_blocks), items, rule)
+    yield from _departing_users(_updated(user_rows, users), rule)
+    for batch in item_batches:
+        next_blocks = (batch["block"].to_numpy() + 1) % rule.num_blocks
+        yield _updated(with_column(batch, "block", next_blocks), items[: len(batch)])
+        items = items[len(batch) :]
 
 
-def _leading_items(
+def leading_items(
     batches: Iterator[pa.RecordBatch],
-) -> tuple[pa.RecordBatch | None, Iterator[pa.RecordBatch]]:
-    """Split the stream into its item rows, or None if it is empty, and all that follows."""
+) -> tuple[list[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """Split a sorted stream into the batches of its item rows and all that follows."""
     leading = []
     for batch in batches:
         count = batch["user_id"].null_count
         leading.append(batch[:count])
         if count < len(batch):
-            return pa.concat_batches(leading), chain([batch[count:]], batches)
-    return (pa.concat_batches(leading) if leading else None), iter(())
+            return leading, chain([batch[count:]], batches)
+    return leading, iter(())
 
 
 def _arrived_users(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -133,17 +134,11 @@ def _steps(rule: Rule, blocks: np.ndarray, visits: Counter) -> np.ndarray:
     return rule.step_scale * (rule.tau0 + n[:, None]) ** -rule.beta
 
 
-def _features(rows: pa.RecordBatch, rule: Rule) -> np.ndarray:
-    return to_matrix(rows["features"], len(rows["features"][0]) if len(rows) else rule.width)
+def _current(rows: pa.RecordBatch | pa.Table, rule: Rule) -> np.ndarray:
+    """A writable copy of the rows' vectors."""
+    return to_matrix(rows["features"], rule.width).reshape(-1, len(rule.beta), rule.rank).copy()
 
 
-def _current(rows: pa.RecordBatch, rule: Rule) -> np.ndarray:
-    """A writable copy of the rows' newest vectors."""
-    return _features(rows, rule)[:, -rule.width :].reshape(-1, len(rule.beta), rule.rank).copy()
-
-
-def _updated(rows: pa.RecordBatch, vectors: np.ndarray, rule: Rule) -> pa.RecordBatch:
-    features = vectors.reshape(-1, rule.width)
-    if rule.append:
-        features = np.hstack([_features(rows, rule), features])
-    return with_column(rows, "features", to_lists(features))
+def _updated(rows: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
+    ids, variants, rank = vectors.shape
+    return with_column(rows, "features", to_lists(vectors.reshape(ids, variants * rank)))

@@ -1,9 +1,23 @@
 """The parameters of a training run."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from stratafit.validation import require_int, require_non_negative, require_positive
 
+# The load of one block in one iteration that a grid chosen by :func:`blocks_for` aims at.
+RATINGS_PER_BLOCK = 250_000
+MIN_BLOCKS = 4
+
+
+def blocks_for(n_ratings: int, ratings_per_block: int = RATINGS_PER_BLOCK) -> int:
+    """Blocks per axis that keep a task's work constant: 64 for 10**9 ratings, 2,000 for 10**12.
+
+    The grid follows the data and not the cluster, so the same input gives the same model anywhere.
+    """
+    require_int("ratings_per_block", ratings_per_block, low=1)
+    return max(MIN_BLOCKS, math.ceil(math.sqrt(n_ratings / ratings_per_block)))
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -39,3 +53,8 @@ class Settings:
         require_positive("tau0", self.tau0)
         require_positive("step_scale", self.step_scale)
         require_int("seed", self.seed)
+
+    def on_grid(self, num_blocks: int) -> "Settings":
+        """The same number of passes over the ratings on a grid of another size."""
+        iterations = math.ceil(self.iterations * num_blocks / self.num_blocks)
+        return replace(self, num_blocks=num_blocks, iterations=iterations)

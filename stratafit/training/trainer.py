@@ -10,7 +10,7 @@ An iteration is a single shuffle that brings a block's ratings and vectors toget
 does not depend on row order, on the number of tasks, or on tasks being run again.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,16 +20,16 @@ from pyspark.sql.types import StructType
 
 from stratafit.errors import Diverged, InvalidArgument
 from stratafit.functions.grid import block_of
-from stratafit.functions.vectors import NO_VECTOR, all_finite, dot
+from stratafit.functions.vectors import NO_VECTOR, all_finite
 from stratafit.model import SIDES, Model
 from stratafit.operators.ratings import TRIPLE, distinct_ids
-from stratafit.operators.scoring import with_vectors
 from stratafit.plans.lineage import counting, materialize
 from stratafit.plans.sizing import parallelism
-from stratafit.plans.summaries import aggregate, union_all
+from stratafit.plans.summaries import union_all
 from stratafit.training.grid import RatingGrid
 from stratafit.training.kernel import STREAM_SCHEMA, Rule, train_blocks
 from stratafit.training.settings import Settings
+from stratafit.training.tracking import state_errors
 
 # Iterations between two checkpoints, and so the most that a lost executor can cost.
 SPAN = 10
@@ -60,34 +60,29 @@ class Trainer:
     def train_tracked(self, stack: Model, iterations: range) -> tuple[Model, np.ndarray]:
         """:meth:`train`, with the error on all ratings for every iteration and variant.
 
-        Vectors collect their states through a span, so that one join measures all of them.
+        Each state is stored on its own, so past states take no part in later iterations. Those of
+        a span are then measured together.
         """
         errors = []
-        for span in spans(iterations):
-            states = settle(self.plan(stack, span, keep_states=True))
-            if span:
-                errors += stack_errors(self.grid.ratings, states, self.rank)
-            stack = unstack(states, max(len(span) - 1, 0) * stack.rank, stack.rank)
-        return stack, np.reshape(errors, (-1, len(self.variants)))
-
-    def plan(self, stack: Model, span: range, keep_states: bool = False) -> Model:
-        """The lazy result of a few iterations, or the stack of the states after each of them."""
+        for span in filter(None, spans(iterations)):
+            states = [stack := settle(self.plan(stack, only)) for only in spans(span, 1)]
+            errors += state_errors(self.grid, states, self.rank)
+        return stack if errors else settle(stack), np.reshape(errors, (-1, len(self.variants)))
+
+    def plan(self, stack: Model, span: range) -> Model:
+        """The lazy result of a few iterations."""
         if stack.rank != self.rank * len(self.variants):
             raise InvalidArgument(f"vectors of length {stack.rank} do not fit rank {self.rank}")
         if not span:
             return stack
-        copies = len(span) if keep_states else 1
         vectors, resting = stack.vectors.select("side", "id", "n", "features"), []
         if self.grid.num_blocks >= SPARSE_GRID_BLOCKS and len(span) > 1:
             visited = distinct_ids(self.grid.visited_in(span))
-            unchanged = F.expr(f"flatten(array_repeat(features, {copies}))")
-            unvisited = vectors.join(visited, ["side", "id"], "left_anti")
-            resting = [unvisited.withColumn("features", unchanged)]
+            resting = [vectors.join(visited, ["side", "id"], "left_anti")]
             vectors = vectors.join(visited, ["side", "id"], "left_semi")
-        trained = self._iterate(vectors, span, keep_states)
-        return Model(union_all([trained, *resting]), stack.rank * copies)
+        return Model(union_all([self._iterate(vectors, span), *resting]), stack.rank)
 
-    def _iterate(self, vectors: DataFrame, span: range, keep_states: bool) -> DataFrame:
+    def _iterate(self, vectors: DataFrame, span: range) -> DataFrame:
         blocks = self.grid.num_blocks
         first_block = f"{block_of('id', blocks)} + IF(side = 'item', {span.start}, 0)"
         rows = vectors.selectExpr(
@@ -104,7 +99,7 @@ class Trainer:
         block, order = F.col("block"), [F.col(name) for name in TRIPLE]
         schema = StructType.fromDDL(STREAM_SCHEMA)
         for iteration in span:
-            rule = self._rule(iteration, span, keep_states)
+            rule = self._rule(iteration, span)
             rows = (
                 rows.union(self.grid.visited_in([iteration]).selectExpr(*as_stream))
                 .repartitionById(tasks, block)
@@ -118,7 +113,7 @@ class Trainer:
             "features",
         )
 
-    def _rule(self, iteration: int, span: range, keep_states: bool) -> Rule:
+    def _rule(self, iteration: int, span: range) -> Rule:
         per_variant = {
             name: np.array([float(getattr(variant, name)) for variant in self.variants])
             for name in ("beta", "reg", "tau0", "step_scale")
@@ -127,7 +122,6 @@ class Trainer:
             rank=self.rank,
             num_blocks=self.grid.num_blocks,
             visits_before=self.grid.visits_before(iteration),
-            append=keep_states and iteration != span[0],
             bundle_users=iteration != span[-1],
             **per_variant,
         )
@@ -152,18 +146,3 @@ def unstack(stack: Model, offset: int, rank: int) -> Model:
     """The model made of ``rank`` elements of each vector from ``offset`` on."""
     features = F.expr(f"slice(features, {offset + 1}, {rank})")
     return Model(stack.vectors.withColumn("features", features), rank, stack.sizes)
-
-
-def errors_by(ratings: DataFrame, keys: Sequence[str], stack: Model, rank: int) -> DataFrame:
-    """Per key, ``n`` known ratings and their mean squared ``errors`` per member of a stack."""
-    errors = ", ".join(
-        f"avg(pow(rating - {dot('w', 'h', rank, offset)}, 2))"
-        for offset in range(0, stack.rank, rank)
-    )
-    known = "count_if(w IS NOT NULL AND h IS NOT NULL) AS n"
-    return aggregate(with_vectors(ratings, stack), keys, known, f"array({errors}) AS errors")
-
-
-def stack_errors(ratings: DataFrame, stack: Model, rank: int) -> list[float]:
-    """The mean squared error of each member of a stack."""
-    return errors_by(ratings, [], stack, rank).first().errors

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafit.model import Model
 from stratafit.plans.summaries import local_table
 from stratafit.sources.tables import SCHEMAS
-from stratafit.storage.versions import Versions
 
 Vectors = dict[tuple[str, int], np.ndarray]
 
@@ -56,10 +55,11 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
 
 
-def published_text(spark: SparkSession, path: Path) -> str:
-    """The current version of a text output, with its parts joined in name order."""
-    folder = Path(Versions(spark, path).current().folder)
-    return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
+def published_text(path: Path) -> str:
+    """What a plain reader finds in a folder: its visible files, joined in name order."""
+    parts = [part.read_text() for part in sorted(Path(path).glob("[!_.]*"))]
+    assert all(part.endswith("\n") for part in parts if part)
+    return "".join(parts)
 
 
 def assert_same_vectors(actual: Vectors, expected: Vectors, tolerance: float = 1e-9) -> None:

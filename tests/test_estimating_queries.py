@@ -6,9 +6,16 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from stratafit.queries import evaluation, layout, recommendations
+from stratafit.errors import NotConverged
+from stratafit.operators.cores import matrix_core
+from stratafit.operators.evaluation import sampled_error
+from stratafit.operators.segments import segment
+from stratafit.operators.spectrum import singular_values
+from stratafit.queries import evaluation, exports, layout, recommendations
+from stratafit.queries.inputs import history, saved_model
+from stratafit.search import matching
 from tests import brute_force as slow
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, gather, model_from, ratings_table, rows_of
 
 
 def test_block_id_estimates(spark, any_dir):
@@ -79,7 +86,16 @@ def assert_mostly_exact(rows, exact):
     assert np.mean(right) >= 0.9
 
 
-def test_approximate_recommendations(spark, any_dir):
+@pytest.fixture
+def several_cells(monkeypatch):
+    """Fail the test unless its search has divided the targets."""
+    sizes, cells = [], matching._Cells
+    monkeypatch.setattr(matching, "_Cells", lambda *args: sizes.append(args[1]) or cells(*args))
+    yield
+    assert len(sizes[0]) > 1
+
+
+def test_approximate_recommendations(spark, any_dir, several_cells):
     saved, rated = slow.saved(any_dir), [row[:2] for row in slow.history(any_dir)]
     exact = slow.top_matches(slow.one_side(saved, "user"), slow.one_side(saved, "item"), 10, rated)
     rows = rows_of(recommendations.approx_recommend_top_items(spark, any_dir))
@@ -87,7 +103,7 @@ def test_approximate_recommendations(spark, any_dir):
     assert not set(rated) & {(user, item) for user, _, item, _ in rows}
 
 
-def test_approximately_similar_users(spark, any_dir):
+def test_approximately_similar_users(spark, any_dir, several_cells):
     exact = slow.neighbours(slow.one_side(slow.saved(any_dir), "user"), 10)
     assert_mostly_exact(rows_of(recommendations.approx_similar_users(spark, any_dir)), exact)
 
@@ -108,3 +124,80 @@ def test_segments_are_as_tight_as_converged_k_means(spark, data_dir):
     for _ in range(100):
         converged = to_means(converged).argmin(axis=1)
     assert sum(distances) <= 1.05 * to_means(converged).min(axis=1).sum()
+
+
+def test_seeded_results_do_not_depend_on_the_partitions(spark, data_dir, configure):
+    def results(partitions):
+        configure("spark.sql.shuffle.partitions", partitions)
+        model, ratings = saved_model(spark, data_dir), history(spark, data_dir)
+        segments = segment(model.side("user").repartition(partitions), 8, count=16, seed=1)
+        return segments, sampled_error(ratings.repartition(partitions), model, 0.05, seed=1)
+
+    for few, many in zip(list(map(rows_of, results(2))), map(rows_of, results(9))):
+        assert_same_rows(few, many)
+
+
+def test_copies_of_a_rating_are_sampled_separately(spark):
+    ratings = spark.range(100_000).selectExpr("1L AS user_id", "1L AS item_id", "3D AS rating")
+    row = sampled_error(ratings, model_from(spark, {("user", 1): [1]}), 0.05, seed=1).first()
+    assert abs(row.n_sampled - 5000) < 300 and row.mse == 9
+
+
+def test_an_iteration_that_has_not_settled_gives_no_result(spark, data_dir):
+    with pytest.raises(NotConverged):
+        singular_values(history(spark, data_dir), 10, seed=1, max_passes=2)
+    with pytest.raises(NotConverged):
+        segment(saved_model(spark, data_dir).side("user"), 8, count=2, seed=1, max_rounds=1)
+
+
+def peeled(ratings, least):
+    cells = core = {row[:2] for row in ratings}
+    while True:
+        n = slow.counts([(*cell, 0) for cell in core])
+        kept = {(u, i) for u, i in core if min(n["user", u], n["item", i]) >= least}
+        if kept == core:
+            every = slow.counts([(*cell, 0) for cell in cells])
+            return [(*key, count, key in n, n.get(key, 0)) for key, count in every.items()]
+        core = kept
+
+
+def test_matrix_core(spark, any_dir):
+    assert_same_rows(rows_of(layout.matrix_core(spark, any_dir)), peeled(slow.history(any_dir), 10))
+
+
+def test_a_tail_is_peeled_off_the_core_link_by_link(spark):
+    square, tail = [(0, 0), (0, 1), (1, 0), (1, 1)], [(2, 1), (2, 2), (3, 2), (3, 3), (3, 3)]
+    rows = [(*cell, 1.0) for cell in square + tail]
+    found = rows_of(matrix_core(ratings_table(spark, rows), 2))
+    assert_same_rows(found, peeled(rows, 2))
+    assert {id_ for _, id_, _, in_core, _ in found if in_core} == {0, 1}
+
+
+def test_principal_factors_are_the_scaled_singular_vectors(spark, any_dir):
+    saved, result = slow.saved(any_dir), exports.principal_factors(spark, any_dir)
+    values, keys = gather(result), [sorted(k for k in saved if k[0] == s) for s in ("user", "item")]
+    w, h = (np.array([saved[key] for key in side]) for side in keys)
+    left, strengths, right = np.linalg.svd(w @ h.T, full_matrices=False)
+    used = np.count_nonzero(strengths >= 1e-6 * strengths[0])
+    peaks = right[range(used), np.abs(right[:used]).round(12).argmax(axis=1)]
+    scales = np.sign(peaks) * np.sqrt(strengths[:used])
+    assert values.keys() == saved.keys()
+    for side, vectors in zip(keys, (left, right.T)):
+        expected = np.pad(vectors[:, :used] * scales, [(0, 0), (0, 8 - used)])
+        np.testing.assert_allclose([values[key] for key in side], expected, atol=1e-9)
+    found = gather(result, "strength")[keys[0][0]]
+    np.testing.assert_allclose(found, np.pad(strengths[:used], (0, 8 - used)))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        exports.principal_factors,
+        layout.matrix_core,
+        recommendations.approx_recommend_top_items,
+        recommendations.approx_similar_users,
+        recommendations.segment_users,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, query):
+    assert rows_of(query(spark, empty_dir)) == []

@@ -13,13 +13,15 @@ from stratafit.errors import (
     MissingInput,
     StateMismatch,
 )
-from stratafit.jobs.factorize import OUTPUT_FORMATS, FactorizeJob, factorize
+from stratafit.jobs.factorize import FactorizeJob, factorize
 from stratafit.jobs.files import evaluate_saved_matrices, read_saved_model
 from stratafit.jobs.history import as_ratings, merge_feed, store_history
 from stratafit.jobs.refresh import refresh_model
 from stratafit.plans.summaries import local_table
+from stratafit.queries import updates
+from stratafit.sinks.dense import OUTPUT_FORMATS
 from stratafit.sources.tables import SCHEMAS
-from stratafit.storage.versions import Versions
+from stratafit.storage.versions import read_table, resolve_input
 from stratafit.training.settings import Settings
 from tests import brute_force as slow
 from tests.support import (
@@ -48,20 +50,21 @@ def run(source, output, *options):
     return cli.main([*ARGUMENTS, *map(str, (source, output / "w", output / "h", *options))])
 
 
-def matrix(spark, path):
-    return np.loadtxt(published_text(spark, path).splitlines(), delimiter=",")
+def matrix(path):
+    return np.loadtxt(published_text(path).splitlines(), delimiter=",")
 
 
 def test_both_input_formats_give_the_same_matrices(spark, items, tmp_path, capsys):
     triples = tmp_path / "triples"
     assert run(items, tmp_path, "--triples-path", triples) == 0
-    w, h = matrix(spark, tmp_path / "w"), matrix(spark, tmp_path / "h")
+    w, h = matrix(tmp_path / "w"), matrix(tmp_path / "h")
     assert w.shape == (4, 2) and h.shape == (2, 4)
     assert w.any(axis=1).tolist() == h.any(axis=0).tolist() == [True, True, False, True]
 
+    first_run = resolve_input(spark, tmp_path / "w").notes["run"]
     assert run(triples, tmp_path, "--input-format", "triples", "--track-error") == 0
-    assert Versions(spark, tmp_path / "w").current().number == 2
-    assert (matrix(spark, tmp_path / "w") == w).all() and (matrix(spark, tmp_path / "h") == h).all()
+    assert resolve_input(spark, tmp_path / "w").notes["run"] != first_run
+    assert (matrix(tmp_path / "w") == w).all() and (matrix(tmp_path / "h") == h).all()
     errors = evaluate_saved_matrices(spark, triples, tmp_path / "w", tmp_path / "h", True)
     assert f"iteration 2: mse {errors.first().mse:.6f}" in capsys.readouterr().out
 
@@ -109,10 +112,11 @@ def test_matrices_of_different_runs_are_never_mixed(spark, items, tmp_path, monk
     factorize(spark, job("h"))
     with pytest.raises(StateMismatch, match="different runs"):
         read_saved_model(spark, tmp_path / "w", tmp_path / "old_h")
+    before = [resolve_input(spark, tmp_path / name) for name in "wh"]
     monkeypatch.setitem(OUTPUT_FORMATS["matrices"], "item", stop)
     with pytest.raises(InterruptedError):
         factorize(spark, job("h"))
-    assert Versions(spark, tmp_path / "w").current().number == 2
+    assert [resolve_input(spark, tmp_path / name) for name in "wh"] == before
 
 
 def test_merging_a_feed_twice_changes_nothing(spark, tmp_path):
@@ -126,6 +130,19 @@ def test_merging_a_feed_twice_changes_nothing(spark, tmp_path):
         assert merged == [(1, 1, 2.0, day, "feed"), (1, 2, 5.0, day, "history")]
 
 
+def test_a_stopped_rerun_of_the_merge_keeps_the_earlier_merge(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def stop(*args):
+        raise InterruptedError
+
+    merged = set(rows_of(updates.merge_rating_feed(spark, awkward_dir, tmp_path)))
+    monkeypatch.setattr(updates, "merge_feed", stop)
+    with pytest.raises(InterruptedError):
+        updates.merge_rating_feed(spark, awkward_dir, tmp_path)
+    assert set(rows_of(as_ratings(read_table(spark, tmp_path / "cells")))) == merged
+
+
 def test_refreshing_never_applies_a_message_twice(spark, tmp_path):
     settings, history = Settings(8, num_blocks=1, iterations=1), ratings_table(spark, [])
     state = {("user", 1): np.ones(8), ("item", 9): np.ones(8)}

@@ -7,9 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratafit.errors import InvalidArgument
+from stratafit.plans import filters
 from stratafit.plans.joins import Lookup, Vectors, lookup
 from stratafit.plans.lineage import materialize, new_folder, rewrite, shared_folder
-from stratafit.plans.numbering import fill_gaps, first_within, number_rows, number_within
+from stratafit.plans.numbering import (
+    fill_gaps,
+    first_within,
+    number_rows,
+    number_within,
+    running_total,
+)
 from stratafit.plans.sizing import estimated_bytes
 from tests.support import physical_plan, rows_of
 
@@ -95,3 +102,20 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidArgument, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_running_totals_carry_on_across_ranges_and_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    totals = running_total(spark.range(200), [F.desc("id")], "id", "above")
+    assert sorted(rows_of(totals)) == [(n, sum(range(n + 1, 200))) for n in range(200)]
+
+
+@pytest.mark.parametrize(("words", "most_possible"), [(1, 3001), (1000, 320)])
+def test_a_key_filter_is_exact_however_full_it_is(spark, monkeypatch, words, most_possible):
+    monkeypatch.setattr(filters, "FILTER_WORDS", words)
+    rows = spark.range(-1, 3000).selectExpr("int(nullif(id, -1)) AS id")
+    listed = filters.KeyFilter(spark.range(0, 3000, 10))
+    assert sorted(rows_of(listed.matching(rows))) == [(n,) for n in range(0, 3000, 10)]
+    others = Counter(n for (n,) in rows_of(listed.others(rows)))
+    assert others == Counter([None, *(n for n in range(3000) if n % 10)])
+    assert listed.possible(rows).count() <= most_possible

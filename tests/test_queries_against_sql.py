@@ -2,10 +2,12 @@
 
 import importlib
 import pkgutil
+import shutil
 
 import pytest
 
 import stratafit.queries
+from stratafit.queries import exports, recommendations, training
 from tests.support import assert_same_rows, database, rows_of
 
 DUCKDB_TYPES = {
@@ -16,6 +18,11 @@ DUCKDB_TYPES = {
     "string": "VARCHAR",
 }
 
+JOIN_HEAVY = """
+    predict reconstruct reconstruction_error full_matrix_error error_by_support compare_models
+    sgd_step_l2 loss_gradient rank_request_candidates explain_recommendations read_ratings_csv
+""".split()
+
 
 def stated_queries():
     for info in pkgutil.iter_modules(stratafit.queries.__path__, "stratafit.queries."):
@@ -35,3 +42,25 @@ def test_query_matches_its_sql(spark, request, query, sql, folder):
     assert result.columns == expected.columns
     assert [DUCKDB_TYPES[kind] for _, kind in result.dtypes] == list(map(str, expected.types))
     assert_same_rows(rows_of(result), expected.fetchall())
+
+
+@pytest.mark.parametrize(("query", "sql"), [q for q in stated_queries() if q.id in JOIN_HEAVY])
+def test_query_matches_its_sql_without_broadcasts(spark, data_dir, nothing_is_small, query, sql):
+    assert_same_rows(rows_of(query(spark, data_dir)), database(data_dir).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (exports.write_user_matrix, ["user_factors"]),
+        (exports.write_item_matrix, ["item_factors"]),
+        (recommendations.similar_items, ["item_factors"]),
+        (recommendations.approx_similar_users, ["user_factors"]),
+        (recommendations.segment_users, ["user_factors"]),
+        (training.fit_alternating, ["ratings", "item_factors"]),
+    ],
+)
+def test_a_query_on_one_side_does_not_open_the_other(spark, awkward_dir, tmp_path, query, tables):
+    for table in tables:
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path)
+    assert rows_of(query(spark, str(tmp_path)))

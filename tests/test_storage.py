@@ -1,5 +1,6 @@
 """Outputs are replaced in one step and never destroyed; rejected rows are accounted for."""
 
+from itertools import count
 from math import nan
 
 import pytest
@@ -9,8 +10,9 @@ from stratafit.operators.ratings import to_sparse_matrix, usable_ratings
 from stratafit.storage.filesystem import Location, temporary_folder
 from stratafit.storage.models import load_model, save_model
 from stratafit.storage.quarantine import Quarantine
+from stratafit.storage.releases import draft, release
 from stratafit.storage.versions import Versions, publish_table, read_table
-from tests.support import model_from, ratings_table, rows_of
+from tests.support import model_from, published_text, ratings_table, rows_of
 
 
 def test_a_stopped_write_leaves_the_earlier_table_in_force(spark, tmp_path):
@@ -24,6 +26,44 @@ def test_a_stopped_write_leaves_the_earlier_table_in_force(spark, tmp_path):
     assert rows_of(read_table(spark, tmp_path)) == [(0,)]
     publish_table(spark.range(7, 8), tmp_path)
     assert rows_of(read_table(spark, tmp_path)) == [(7,)]
+    current = tmp_path / (tmp_path / "_CURRENT").read_text().strip()
+    assert rows_of(spark.read.parquet(str(current))) == [(7,)]
+
+
+def drafts(spark, tmp_path, text):
+    def write(folder):
+        Location(spark, f"{folder}/part-{text}").write_text(f"{text}\n")
+
+    return [draft(spark, tmp_path / name, write) for name in "wh"]
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_stopped_release_pairs_nothing_old_with_anything_new(spark, tmp_path, monkeypatch, moves):
+    def move_or_stop(*args):
+        if next(made) == moves:
+            raise InterruptedError
+        move(*args)
+
+    release(*drafts(spark, tmp_path, "old"))
+    made, move = count(), Location.move_to
+    monkeypatch.setattr(Location, "move_to", move_or_stop)
+    with pytest.raises(InterruptedError):
+        release(*drafts(spark, tmp_path, "new"))
+    found = {published_text(tmp_path / name) for name in "wh"} - {""}
+    assert found in (set(), {"old\n"}, {"new\n"})
+    release(*drafts(spark, tmp_path, "new"))
+    assert [published_text(tmp_path / name) for name in "wh"] == ["new\n"] * 2
+
+
+def test_a_release_keeps_the_one_before_and_other_peoples_files(spark, tmp_path):
+    release(*drafts(spark, tmp_path, "old"))
+    (tmp_path / "w/_notes").write_text("keep")
+    release(*drafts(spark, tmp_path, "new"))
+    assert (tmp_path / "w/_notes").read_text() == "keep"
+    assert [part.read_text() for part in tmp_path.glob(".w.releases/*/part-*")] == ["old\n"]
+    (tmp_path / "h/mine.csv").write_text("keep\n")
+    with pytest.raises(InvalidArgument, match="mine.csv"):
+        drafts(spark, tmp_path, "newer")
 
 
 def test_publishing_touches_nothing_that_was_there(spark, tmp_path):

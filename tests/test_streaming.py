@@ -41,6 +41,7 @@ def test_a_message_delivered_again_after_a_restart_counts_once(spark, tmp_path,
     deliver([(1, 1, 2, 3.0, NEW), (2, 1, 2, 4.0, None)], LiveCounts(history, path).start)
     counts = sorted(rows_of(LiveCounts(history, path).read()))
     assert counts == [("item", 2, 2, 2), ("item", 9, 0, 1), ("user", 1, 2, 3)]
+    assert "RocksDBStateStoreProvider" in (path / "_stream/offsets/0").read_text()
 
 
 def test_late_rows_count_for_their_day_but_replace_nothing_newer(spark, tmp_path, deliver):
@@ -87,12 +88,13 @@ def test_arriving_files_are_loaded_once_and_bad_ones_set_aside(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     # The damaged files are made up for the test.
-    for name, text in (("a", "3:\n1,5\nbad\n"), ("b", "no header"), ("c", "3:\n1,5\n")):
+    for name, text in (("a", "3:\n1,5\nbad\n"), ("z", ""), ("b", "no header"), ("c", "3:\n1,5\n")):
         (inbox / name).write_text(text)
         ingest = ItemFileIngest(spark, tmp_path / "table", num_blocks=10)
         ingest.start(inbox).awaitTermination()
     assert sorted(rows_of(ingest.read())) == [("a", 1, 3, 5.0, 8), ("c", 1, 3, 5.0, 8)]
     rejected = [("a", "bad", "field_count"), ("b", "no header", "bad_header")]
+    rejected.append(("z", "", "empty_file"))
     assert sorted(rows_of(ingest.quarantined())) == rejected
 
 

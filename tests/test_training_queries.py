@@ -1,16 +1,20 @@
 """The queries that train agree with a loop that visits one rating at a time."""
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
 
+from stratafit.jobs.retrain import Publication
 from stratafit.operators.factors import init_factors
+from stratafit.operators.ratings import rating_counts
 from stratafit.queries import factorization, gradients, imports, streams, training, updates
 from stratafit.sources.purchases import purchase_ratings
 from stratafit.sources.tables import load_table
 from stratafit.storage.models import load_model
 from stratafit.training.alternating import BiasedModel
+from stratafit.training.replicas import Replicas
 from stratafit.training.settings import Settings
 from tests import brute_force as slow
 from tests.support import (
@@ -134,18 +138,45 @@ def test_fit_until_converged(spark, data_dir, tmp_path):
 
 
 def test_recovery_ends_with_the_model_of_its_accepted_iterations(spark, data_dir, tmp_path):
-    log = sorted(training.fit_with_divergence_recovery(spark, data_dir, tmp_path).collect())
+    log = sorted(training.fit_with_divergence_recovery(spark, data_dir, tmp_path, 10).collect())
     accepted = [row for row in log if row.accepted]
     assert not log[0].accepted
     assert [row.iteration for row in accepted] == list(range(1, 11))
     ratings = slow.history(data_dir)
-    state = random_start(spark, ratings, 20)
-    assert accepted[-1].mse < slow.mse(ratings, state) / 2
+    start, n = random_start(spark, ratings, 20), slow.counts(ratings)
+    assert accepted[-1].mse < slow.mse(ratings, start) / 2
+
+    replicas = Replicas.plan(rating_counts(ratings_table(spark, ratings)), 10)
+    split = rows_of(replicas.split_ratings(ratings_table(spark, ratings)))
+    members = {key: [key] for key in n} | {
+        (side, id_): [(side, first + j) for j in range(count)]
+        for side, id_, first, count in rows_of(replicas.table)
+    }
+    state, counts = ({m: own[key] for key in n for m in members[key]} for own in (start, n))
     for row in accepted:
         settings = replace(EPOCH, rank=20, beta=0.2, step_scale=row.step_scale)
-        state = slow.train(ratings, state, settings, iterations=[row.iteration - 1])
-        assert row.mse == pytest.approx(slow.mse(ratings, state))
-    assert_same_vectors(vectors_of(load_model(spark, tmp_path)), state, tolerance=1e-7)
+        state = slow.train(split, state, settings, iterations=[row.iteration - 1], n=counts)
+        assert row.mse == pytest.approx(slow.mse(split, state))
+    merged = {key: np.mean([state[m] for m in members[key]], axis=0) for key in n}
+    assert_same_vectors(vectors_of(load_model(spark, tmp_path)), merged, tolerance=1e-7)
+
+
+@pytest.mark.parametrize("day", [date(2025, 3, 18), date(2099, 1, 1)], ids=str)
+def test_the_better_model_is_published_with_its_recommendations(spark, data_dir, tmp_path, day):
+    cells = database(data_dir).execute(updates.MERGE_RATING_FEED_SQL).fetchall()
+    older = [cell[:3] for cell in cells if not (cell[3] and cell[3] >= day)]
+    saved = slow.saved(data_dir)
+    models = {"saved": saved, "retrained": slow.train(older, slow.warm_start(older, saved), EPOCH)}
+    known = [cell for cell in cells if ("user", cell[0]) in saved and ("item", cell[1]) in saved]
+    later = [cell[:3] for cell in known if cell[3] and cell[3] >= day]
+    errors = [slow.mse(later, model) if later else None for model in models.values()]
+    winner = "retrained" if later and errors[1] < errors[0] else "saved"
+    sides = (slow.one_side(models[winner], side) for side in ("user", "item"))
+    best = slow.top_matches(*sides, 10, [cell[:2] for cell in cells])
+
+    result = updates.retrain_and_recommend(spark, data_dir, tmp_path, day)
+    assert_same_rows(rows_of(result), [(*row, winner, *errors) for row in best])
+    assert_same_vectors(vectors_of(Publication.load(spark, tmp_path).model), models[winner])
 
 
 def test_sweep_equals_separate_runs(spark, data_dir, tmp_path):
@@ -260,7 +291,7 @@ def test_tracked_error_ends_at_that_of_the_written_files(spark, data_dir, tmp_pa
     written = {
         (side, id_): np.array(line.split(","), dtype=float)
         for side in ("user", "item")
-        for id_, line in enumerate(published_text(spark, tmp_path / f"{side}s").split(), start=1)
+        for id_, line in enumerate(published_text(tmp_path / f"{side}s").split(), start=1)
     }
     assert slow.mse(ratings, written) == pytest.approx(rows[-1][2], rel=1e-4)
 
