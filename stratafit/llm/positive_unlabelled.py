@@ -13,7 +13,7 @@ import numpy as np
 
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-LEARNING_RATE = 0.1
+LEARNING_RATE = 0.3
 MOMENTUM, SQUARES_MOMENTUM = 0.9, 0.99
 
 
@@ -65,7 +65,7 @@ def non_negative_risk(
 
 
 def fit_weights(
-    examples: Examples, is_positive: np.ndarray, prior: float, steps: int = 300, decay: float = 1e-5
+    examples: Examples, is_positive: np.ndarray, prior: float, steps: int = 300, decay: float = 1e-6
 ) -> np.ndarray:
     """Minimise the risk by Adam: ``steps`` with the convex loss, then as many with the bounded.
 

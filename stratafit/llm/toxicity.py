@@ -33,6 +33,7 @@ PREFIX_LENGTHS = range(3, 9)
 WORD_END = "$"
 # The log-likelihood ratio by which a term must be more common in toxic documents than in all.
 LEAST_EVIDENCE = 2.0
+RANKED_PER_TERM = 10
 # Long texts meet more terms by chance, so evidence is discounted from about this many words on.
 TYPICAL_WORDS = 300
 
@@ -190,7 +191,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The terms whose documents are most clearly more often toxic than ``toxic_share``."""
+    """The terms whose documents are most clearly more often toxic than ``toxic_share``.
+
+    A term is passed over if its own beginning is the better sign, as it would only add noise.
+    """
     counts = sample.mapInArrow(_count_terms, "term string, toxic bigint, n bigint")
     counts = aggregate(counts, ["term"], "sum(toxic) AS toxic", "sum(n) AS n")
     evidence = (
@@ -199,4 +203,7 @@ def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> list[str
     )
     counts = counts.where(f"toxic > greatest(1, n * {toxic_share}D)")
     telling = counts.withColumn("evidence", F.expr(evidence)).where(f"evidence > {LEAST_EVIDENCE}")
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").take(most)]
+    ranked = telling.orderBy(F.desc("evidence"), "term").take(RANKED_PER_TERM * most)
+    rank = {row.term: place for place, row in enumerate(ranked)}
+    best_stem = {term: min(rank.get(term[:n], rank[term]) for n in PREFIX_LENGTHS) for term in rank}
+    return [term for term in rank if rank[term] <= best_stem[term]][:most]
