@@ -4,27 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.errors import InvalidArgument
-from stratafit.plans.numbering import first_within
 from stratafit.plans.summaries import aggregate, local_table
 
 # One row per class is collected and broadcast, so more classes than this are refused.
 MAX_CLASSES = 1000
 
+# Hashes are counted in bins on a logarithmic scale, each about 1% wider than the one below it.
+BIN = "floor(100 * ln(shiftrightunsigned(draw, 11) + 1))"
+
 
 def sample_per_class(docs: DataFrame, label: str, most: int) -> DataFrame:
     """``(label, text)`` of at most ``most`` documents for each label that is not null.
 
     The documents with the lowest hashes of their ids are taken, so the sample does not depend on
-    the order or the partitions of the rows. The cut-off is found from the ids alone, and only the
-    sampled texts are shuffled. Rows that share an id, or have none, count once.
+    the order or the partitions of the rows. The cut-off comes from a histogram of the hashes, and
+    only the sampled texts are shuffled. Rows that share an id, or have none, count once.
     """
     rows = docs.where(F.col(label).isNotNull())
     rows = rows.select(label, "text", F.xxhash64(F.col("doc_id").cast("bigint")).alias("draw"))
-    lowest = first_within(rows.select(label, "draw").distinct(), [label], ["draw"], most)
-    cutoffs = aggregate(lowest, [label], "max(draw)").take(MAX_CLASSES + 1)
+    bins = aggregate(rows.drop("text").distinct(), [label, f"{BIN} AS bin"], "count(*) AS n")
+    bins = bins.selectExpr("*", f"sum(n) OVER (PARTITION BY {label} ORDER BY bin) AS taken")
+    cutoffs = aggregate(bins.where(f"taken <= {most}"), [label], "max(bin)").take(MAX_CLASSES + 1)
     if len(cutoffs) > MAX_CLASSES:
         raise InvalidArgument(f"{label} has more than {MAX_CLASSES} different values")
     schema = f"{label} {dict(rows.dtypes)[label]}, cutoff bigint"
     cutoffs = F.broadcast(local_table(docs.sparkSession, cutoffs, schema))
-    chosen = rows.join(cutoffs, label).where("draw <= cutoff")
+    chosen = rows.join(cutoffs, label).where(f"{BIN} <= cutoff")
     return aggregate(chosen, [label, "draw"], "max(text) AS text").drop("draw")
