@@ -19,7 +19,9 @@ State = TypeVar("State")
 
 # Tasks take this much text at a time, or one document if that is longer.
 SLICE_BYTES = 2 << 20
-MEMO_WORDS = 800_000
+
+# A memo holds this many words, and one that needs more bytes than these counts as several.
+MEMO_WORDS, MEMO_WORD_BYTES = 800_000, 20
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -93,6 +95,7 @@ class WordMemo:
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = MEMO_WORDS):
         self._compute = compute
         self._capacity = capacity
+        # One word always stays, so that every search has a row to compare with.
         self._words = pa.array([b"a"])
         self._results = compute(self._words)
         self._uses = np.zeros(1, np.int64)
@@ -100,7 +103,7 @@ class WordMemo:
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results of the different words, and the row of that table for each word."""
-        if len(self._words) > self._capacity:
+        if max(len(self._words), self._words.nbytes / MEMO_WORD_BYTES) > self._capacity:
             self._forget_rare_words()
         coded = words.dictionary_encode()
         hashes = hash_words(coded.dictionary)
@@ -125,8 +128,10 @@ class WordMemo:
         return rows
 
     def _forget_rare_words(self) -> None:
-        stays = np.zeros(len(self._words), dtype=bool)
-        stays[np.argsort(-self._uses, kind="stable")[: self._capacity * 3 // 4 + 1]] = True
+        order = np.argsort(-self._uses, kind="stable")
+        room = np.maximum(1, (Ragged.from_strings(self._words).lengths + 4) / MEMO_WORD_BYTES)
+        stays = np.arange(len(order)) == 0
+        stays[order[np.cumsum(room[order]) <= 0.75 * self._capacity]] = True
         listed, new_rows = stays[self._rows], np.cumsum(stays, dtype=np.int32) - 1
         self._hashes, self._rows = self._hashes[listed], new_rows[self._rows[listed]]
         self._words, self._results = self._words.filter(stays), self._results.filter(stays)

@@ -56,6 +56,13 @@ def test_a_full_memo_forgets_rare_words_and_stays_right():
     assert asked.count(b"often") == 1
 
 
+def test_long_words_do_not_swell_the_memo():
+    memo = WordMemo(pc.binary_length, capacity=100)
+    for number in range(50):
+        memo.look_up(pa.array([b"%1000d" % number]))
+    assert memo._words.nbytes < 4000
+
+
 def test_broken_utf8_is_read_as_replacement_characters(spark):
     text = spark.sql("SELECT string(X'61FF20C3') AS text")
     assert rows_of(text.select(word_count("text"))) == [(2,)]
