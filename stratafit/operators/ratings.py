@@ -7,13 +7,13 @@ observed like any other.
 
 from pyspark.sql import DataFrame
 
-from stratafit.functions.vectors import is_finite
+from stratafit.functions.vectors import is_finite, literal
 from stratafit.model import SIDES
 from stratafit.plans.concurrency import in_parallel
 from stratafit.plans.joins import lookup
-from stratafit.plans.lineage import materialize, measured
+from stratafit.plans.lineage import materialize
 from stratafit.plans.numbering import number_rows
-from stratafit.plans.summaries import aggregate, local_table, side_by_side, union_all
+from stratafit.plans.summaries import aggregate, side_by_side, union_all
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import publish_table
 
@@ -98,16 +98,19 @@ def compact_ids(ratings: DataFrame, maps_path: str) -> DataFrame:
 
 def profile(rows: DataFrame) -> DataFrame:
     """One row that sizes up a table of ratings, unusable rows included; it is scanned once."""
-    rows, all_rows = measured(rows, n_rows="count(*)")
-    ratings, moments = measured(
-        usable_ratings(rows), mean_rating="avg(rating)", rating_variance="var_pop(rating)"
+    groups = aggregate(
+        rows,
+        [*CELL, f"{IS_USABLE} AS is_usable"],
+        "count(*) AS n",
+        "sum(rating) AS total",
+        "var_pop(rating) AS spread",
+        "min(rating) < max(rating) AS conflicts",
     )
-    cells = aggregate(ratings, CELL, "count(*) AS n", "min(rating) < max(rating) AS conflicts")
-    cells = materialize(cells)
-    seen = [(all_rows.get["n_rows"], moments.get["mean_rating"], moments.get["rating_variance"])]
-    schema = "n_rows bigint, mean_rating double, rating_variance double"
+    groups = materialize(groups)
+    cells = groups.where("is_usable")
+    mean = literal(cells.selectExpr("sum(total) / sum(n)").first()[0] or 0)
     totals = side_by_side(
-        local_table(rows.sparkSession, seen, schema),
+        groups.selectExpr("coalesce(sum(n), 0) AS n_rows"),
         cells.selectExpr("count(DISTINCT user_id) AS n_users"),
         cells.selectExpr("count(DISTINCT item_id) AS n_items"),
         cells.selectExpr(
@@ -115,6 +118,8 @@ def profile(rows: DataFrame) -> DataFrame:
             f"coalesce(sum(n) FILTER (WHERE {HAS_LOW_ID}), 0) AS n_low_id",
             "max(user_id) AS max_user_id",
             "max(item_id) AS max_item_id",
+            "sum(total) / sum(n) AS mean_rating",
+            f"sum(n * (spread + pow(total / n - {mean}, 2))) / sum(n) AS rating_variance",
             "count(*) AS n_cells",
             "count_if(n > 1) AS n_repeated_cells",
             "count_if(conflicts) AS n_conflicting_cells",
