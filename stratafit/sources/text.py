@@ -80,9 +80,10 @@ def with_hidden_files(classified: DataFrame, path: str) -> DataFrame:
     is_file = location.exists() and not location.is_folder()
     names = [location.uri().rpartition("/")[2]] if is_file else location.names("[_.]*")
     hidden = [name for name in names if name.startswith(("_", ".")) and not is_bookkeeping(name)]
-    if not hidden:
+    files = [name for name in hidden if not Location(spark, f"{path}/{name}").is_folder()]
+    if not files:
         return classified
-    rows = [(name, "", "hidden_file") for name in hidden]
+    rows = [(name, "", "hidden_file") for name in files]
     rejections = local_table(spark, rows, "file_name string, line string, verdict string")
     return classified.unionByName(rejections, allowMissingColumns=True)
 

@@ -1,5 +1,6 @@
 """Small operations on paths, with the schemes and credentials that Spark itself uses."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -113,12 +114,19 @@ class TaskFolder:
 
         rows.mapInArrow(task, "unused int").write.format("noop").mode("append").save()
 
-    def create(self, name: str) -> pa.NativeFile:
-        """Open a file for writing; ``name`` may start with a subfolder."""
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file that appears only when complete; ``name`` may start with a subfolder."""
         file_system, base = self._root
         if "/" in name:
             file_system.create_dir(f"{base}/{name.rpartition('/')[0]}")
-        return file_system.open_output_stream(f"{base}/{name}", compression=None)
+        # An object store shows a file only once it is closed, and cannot rename it cheaply.
+        renames = file_system.type_name in ("local", "hdfs")
+        written = f"_temporary-{uuid.uuid4().hex}" if renames else name
+        with file_system.open_output_stream(f"{base}/{written}", compression=None) as file:
+            yield file
+        if renames:
+            file_system.move(f"{base}/{written}", f"{base}/{name}")
 
     @cached_property
     def _root(self) -> tuple[pyarrow.fs.FileSystem, str]:
