@@ -29,15 +29,15 @@ def number_rows(rows: DataFrame, order: Columns, name: str) -> DataFrame:
     ranges before them. Range borders are sampled anew on every evaluation, so the sorted rows are
     materialized before they are counted. Equal rows from different splits may part at a border.
     """
-    ranges = tasks_for(rows)
     placed = materialize(
         rows.selectExpr("*", "spark_partition_id() AS _split")
-        .repartitionByRange(ranges, *order, "_split")
+        .repartitionByRange(tasks_for(rows), *order, "_split")
         .sortWithinPartitions(*order)
         .selectExpr(*rows.columns, "spark_partition_id() AS _range", f"{ROW_IN_PARTITION} AS _row")
     )
     sizes = dict(placed.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=1)
+    ranges = range(max(sizes, default=0))
+    starts = accumulate((sizes.get(index, 0) for index in ranges), initial=1)
     start = f"array({', '.join(f'{position}L' for position in starts)})[_range]"
     return placed.selectExpr(*rows.columns, f"{start} + _row AS {name}")
 

@@ -104,6 +104,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_rows_are_numbered_in_however_many_ranges_spark_makes(spark, monkeypatch):
+    rows = spark.range(100)
+    by_range = type(rows).repartitionByRange
+    monkeypatch.setattr(type(rows), "repartitionByRange", lambda df, n, *by: by_range(df, 9, *by))
+    assert sorted(rows_of(number_rows(rows, ["id"], "n"))) == [(n, n + 1) for n in range(100)]
+
+
 def test_running_totals_carry_on_across_ranges_and_batches(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     totals = running_total(spark.range(200), [F.desc("id")], "id", "above")
