@@ -19,9 +19,10 @@ State = TypeVar("State")
 
 # Tasks take this much text at a time, or one document if that is longer.
 SLICE_BYTES = 2 << 20
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 15 * SLICE_BYTES // 4
 
 # A memo holds this many words, and one that needs more bytes than these counts as several.
-MEMO_WORDS, MEMO_WORD_BYTES = 800_000, 20
+MEMO_WORDS, MEMO_WORD_BYTES = 600_000, 20
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -38,8 +39,19 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few slices, unless it has a limit of its own.
+
+    By default a batch is 10,000 rows. Of documents, that is hundreds of megabytes of buffers in an
+    executor, all of them outside its heap.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and the readable ``text``, so that no other column can get in the way."""
+    keep_batches_small(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
 
 
@@ -54,6 +66,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts)])
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(by_slices, result)(readable(text))
 
 
