@@ -105,20 +105,24 @@ def _along_chain(vectors: np.ndarray, visits: Visits, side: int) -> None:
     places = places_in_runs(np.cumsum(is_repeated)[plain]) % RUN_LENGTH
     runs = _Runs(vectors[partners[plain]], visits.take(plain), side, places)
 
+    # The hot vector before each turn. A last element of 1 makes an affine map one product.
+    is_run = np.argsort(np.concatenate([plain[places == 0], repeats])) < len(runs.maps)
+    states = np.ones((len(is_run) + 1, vectors.shape[1], vectors.shape[2] + 1, 1))
+    own = states[:, :, :-1, 0]
+    own[0] = vectors[hot]
     _, ratings, pulls, decays = visits.take(repeats)
-    decays = decays[..., None]
-    steps = zip(partners[repeats], ratings, pulls, decays[:, side], decays[:, 1 - side])
-    vector, run_starts = vectors[hot], plain[places == 0]
-    for turn in np.argsort(np.concatenate([run_starts, repeats])).tolist():
-        if turn < len(run_starts):
-            vector = runs.advance(turn, vector)
+    decays, maps = decays[..., None], iter(runs.maps)
+    steps = zip(partners[repeats].tolist(), ratings, pulls, decays[:, side], decays[:, 1 - side])
+    for turn, takes_run in enumerate(is_run.tolist()):
+        if takes_run:
+            np.matmul(next(maps), states[turn], out=states[turn + 1, :, :-1])
         else:
             row, rating, pull, decay, partner_decay = next(steps)
-            old, partner = vector, vectors[row]
+            old, partner = own[turn], vectors[row]
             push = (pull * (rating - np.vecdot(old, partner)))[:, None]
-            vector = decay * old + push * partner
+            own[turn + 1] = decay * old + push * partner
             vectors[row] = partner_decay * partner + push * old
-    vectors[hot], vectors[partners[plain]] = vector, runs.moved_partners()
+    vectors[hot], vectors[partners[plain]] = own[-1], runs.moved_partners(states[:-1][is_run])
 
 
 class _Runs:
@@ -148,22 +152,17 @@ class _Runs:
         slopes = -pulls * self._before * self._partners
         coupling = slopes @ self._partners.mT
         offsets = pulls * by_run(visits.ratings[:, None, None], 0.0)
-        self._maps = maps = np.concatenate([slopes, offsets], axis=3)
+        self._pushes = pushes = np.concatenate([slopes, offsets], axis=3)
         for j in range(1, RUN_LENGTH):
-            maps[:, :, j : j + 1] += coupling[:, :, j : j + 1, :j] @ maps[:, :, :j]
-        self._starts = np.ones((*shape[:2], partners.shape[2] + 1, 1))
-        self._pushes = np.empty((*shape, 1))
-
-    def advance(self, run: int, vector: np.ndarray) -> np.ndarray:
-        """The hot vector after a run that it starts as ``vector``."""
-        start = self._starts[run]
-        start[:, :-1, 0] = vector
-        pushes = np.matmul(self._maps[run], start, out=self._pushes[run])
-        return self._after[run, :, -1] * (vector + (pushes.mT @ self._partners[run])[:, 0])
-
-    def moved_partners(self) -> np.ndarray:
-        """Every partner after its visit, once all runs have been advanced."""
-        moves = np.tri(RUN_LENGTH, k=-1) @ (self._pushes * self._partners)
-        moves += self._starts[:, :, :-1].mT
-        moves *= self._pushes * self._after * self._before
+            pushes[:, :, j : j + 1] += coupling[:, :, j : j + 1, :j] @ pushes[:, :, :j]
+        self.maps = (self._after[:, :, -1:] * self._partners).mT @ pushes
+        axes = np.arange(partners.shape[2])
+        self.maps[:, :, axes, axes] += self._after[:, :, -1]
+
+    def moved_partners(self, starts: np.ndarray) -> np.ndarray:
+        """Every partner after its visit, given the hot vector at the start of each run."""
+        pushes = self._pushes @ starts
+        moves = np.tri(RUN_LENGTH, k=-1) @ (pushes * self._partners)
+        moves += starts[:, :, :-1].mT
+        moves *= pushes * self._after * self._before
         return self._decayed_partners + moves[self._visits]
