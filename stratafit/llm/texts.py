@@ -1,7 +1,9 @@
 """Working through a text column in Arrow batches: slices, words, and results kept per word."""
 
+import inspect
 import pickle
 import string
+import weakref
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -22,7 +24,7 @@ SLICE_BYTES = 2 << 20
 BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 15 * SLICE_BYTES // 4
 
 # A memo holds this many words, and one that needs more bytes than these counts as several.
-MEMO_WORDS, MEMO_WORD_BYTES = 600_000, 20
+MEMO_WORDS, MEMO_WORD_BYTES = 400_000, 20
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -56,7 +58,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """The rows of a batch in runs of bounded size."""
+    """The rows of a batch in runs of bounded size; what earlier batches freed is given back."""
+    pa.default_memory_pool().release_unused()
     return portions(Ragged.from_strings(texts).offsets, SLICE_BYTES)
 
 
@@ -106,7 +109,9 @@ class WordMemo:
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = MEMO_WORDS):
-        self._compute = compute
+        # A cycle with the memo's owner would keep both in the worker long after their job.
+        is_method = inspect.ismethod(compute)
+        self._compute = weakref.WeakMethod(compute) if is_method else lambda: compute
         self._capacity = capacity
         # One word always stays, so that every search has a row to compare with.
         self._words = pa.array([b"a"])
@@ -133,7 +138,7 @@ class WordMemo:
         is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
         rows[is_new] = len(self._words) + np.arange(len(new))
-        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        self._results = pa.concat_arrays([self._results, self._compute()(new)])
         self._words = pa.concat_arrays([self._words, new])
         self._uses = np.pad(self._uses, (0, len(new)))
         self._hashes = np.insert(self._hashes, places[is_new], ascending_hashes[is_new])

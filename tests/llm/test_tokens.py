@@ -1,3 +1,5 @@
+import weakref
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -63,6 +65,11 @@ def test_long_words_do_not_swell_the_memo():
     assert memo._words.nbytes < 4000
 
 
+def test_an_encoder_is_freed_without_the_garbage_collector():
+    alive = weakref.ref(Encoder(tokenizer().to_str()))
+    assert alive() is None
+
+
 def test_broken_utf8_is_read_as_replacement_characters(spark):
     text = spark.sql("SELECT string(X'61FF20C3') AS text")
     assert rows_of(text.select(word_count("text"))) == [(2,)]
