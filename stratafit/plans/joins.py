@@ -23,8 +23,9 @@ class Vectors(NamedTuple):
     count: int
     width: int
 
-    def fits_broadcast(self) -> bool:
-        size = self.count * (8 * self.width + VECTOR_ROW_OVERHEAD)
+    def fits_broadcast(self, copies: int = 1) -> bool:
+        """Whether so many tables of this size may be broadcast at the same time."""
+        size = copies * self.count * (8 * self.width + VECTOR_ROW_OVERHEAD)
         return size <= IN_MEMORY_FACTOR * broadcast_threshold(self.table.sparkSession)
 
 

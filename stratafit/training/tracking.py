@@ -32,10 +32,10 @@ def errors_by(ratings: DataFrame, keys: Sequence[str], stack: Model, rank: int)
 def state_errors(grid: RatingGrid, states: Sequence[Model], rank: int) -> list[float]:
     """The mean squared error of each member of each settled stack, which covers all rated ids.
 
-    Stacks that are small enough are broadcast to the ratings. Otherwise the ratings are shuffled
-    once, bare, and a vector travels once to each block in which it has any.
+    Stacks that are small enough all together are broadcast to the ratings. Otherwise the ratings
+    are shuffled once, bare, and a vector travels once to each block in which it has any.
     """
-    if all(vector_table(states[0], side).fits_broadcast() for side in SIDES):
+    if all(vector_table(states[0], side).fits_broadcast(copies=len(states)) for side in SIDES):
         tables = (errors_by(grid.ratings, [], state, rank) for state in states)
         numbered = union_all(t.selectExpr(f"{n} AS state", "errors") for n, t in enumerate(tables))
         return [error for _, errors in sorted(numbered.collect()) for error in errors]
