@@ -1,6 +1,6 @@
 """Running independent Spark jobs at the same time, so that one's stragglers leave no core idle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -15,6 +15,23 @@ def in_parallel(
     spark: SparkSession, work: Callable[[Argument], Result], arguments: Sequence[Argument]
 ) -> list[Result]:
     """``work`` applied to each of a few arguments, in threads that keep the caller's job group."""
-    with ThreadPoolExecutor(len(arguments)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(work), each) for each in arguments]
+    return overlapped(spark, work, arguments, at_once=len(arguments))
+
+
+def overlapped(
+    spark: SparkSession,
+    work: Callable[[Argument], Result],
+    arguments: Iterable[Argument],
+    at_once: int,
+) -> list[Result]:
+    """``work`` applied to each argument while the caller's thread produces the next ones.
+
+    The caller waits whenever ``at_once`` calls are unfinished, so arguments never pile up.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = []
+        for argument in arguments:
+            if len(runs) >= at_once:
+                runs[-at_once].result()
+            runs.append(pool.submit(inheritable_thread_target(spark)(work), argument))
         return [run.result() for run in runs]

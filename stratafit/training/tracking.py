@@ -29,13 +29,22 @@ def errors_by(ratings: DataFrame, keys: Sequence[str], stack: Model, rank: int)
     return aggregate(with_vectors(ratings, stack), keys, known, f"array({errors}) AS errors")
 
 
-def state_errors(grid: RatingGrid, states: Sequence[Model], rank: int) -> list[float]:
+def fits_broadcast(states: Sequence[Model], at_once: int) -> bool:
+    """Whether ``at_once`` such groups of settled stacks may be broadcast at the same time."""
+    copies = len(states) * at_once
+    return all(vector_table(states[0], side).fits_broadcast(copies) for side in SIDES)
+
+
+def state_errors(
+    grid: RatingGrid, states: Sequence[Model], rank: int, at_once: int = 1
+) -> list[float]:
     """The mean squared error of each member of each settled stack, which covers all rated ids.
 
     Stacks that are small enough all together are broadcast to the ratings. Otherwise the ratings
-    are shuffled once, bare, and a vector travels once to each block in which it has any.
+    are shuffled once, bare, and a vector travels once to each block in which it has any. Up to
+    ``at_once`` calls may run side by side, and share the limit on broadcasts.
     """
-    if all(vector_table(states[0], side).fits_broadcast(copies=len(states)) for side in SIDES):
+    if fits_broadcast(states, at_once):
         tables = (errors_by(grid.ratings, [], state, rank) for state in states)
         numbered = union_all(t.selectExpr(f"{n} AS state", "errors") for n, t in enumerate(tables))
         return [error for _, errors in sorted(numbered.collect()) for error in errors]

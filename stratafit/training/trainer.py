@@ -23,13 +23,14 @@ from stratafit.functions.grid import block_of
 from stratafit.functions.vectors import NO_VECTOR, all_finite
 from stratafit.model import SIDES, Model
 from stratafit.operators.ratings import TRIPLE, distinct_ids
+from stratafit.plans.concurrency import overlapped
 from stratafit.plans.lineage import counting, materialize
 from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import union_all
 from stratafit.training.grid import RatingGrid
 from stratafit.training.kernel import STREAM_SCHEMA, Rule, train_blocks
 from stratafit.training.settings import Settings
-from stratafit.training.tracking import state_errors
+from stratafit.training.tracking import fits_broadcast, state_errors
 
 # Iterations between two checkpoints, and so the most that a lost executor can cost.
 SPAN = 10
@@ -37,6 +38,9 @@ SPAN = 10
 # From this many blocks on, a span visits so few of the ratings that most vectors rest through it.
 SPARSE_GRID_BLOCKS = 10 * SPAN
 
+# Measurements of the error that may run beside the training, on the cores that it leaves idle.
+MEASURED_AT_ONCE = 2
+
 
 class Trainer:
     """Trains one or more variants of a model on the same grid.
@@ -60,13 +64,26 @@ class Trainer:
     def train_tracked(self, stack: Model, iterations: range) -> tuple[Model, np.ndarray]:
         """:meth:`train`, with the error on all ratings for every iteration and variant.
 
-        Each state is stored on its own, so past states take no part in later iterations. Those of
-        a span are then measured together.
+        Each state is stored on its own, so past states take no part in later iterations, and is
+        measured while training goes on. States that are too large to broadcast wait for the rest
+        of their span, with which they share one shuffle of the ratings.
         """
-        errors = []
-        for span in filter(None, spans(iterations)):
-            states = [stack := settle(self.plan(stack, only)) for only in spans(span, 1)]
-            errors += state_errors(self.grid, states, self.rank)
+
+        def groups_of_states() -> Iterator[list[Model]]:
+            nonlocal stack
+            for span in filter(None, spans(iterations)):
+                waiting = []
+                for only in spans(span, 1):
+                    stack = settle(self.plan(stack, only))
+                    waiting.append(stack)
+                    if fits_broadcast(waiting, MEASURED_AT_ONCE) or only.stop == span.stop:
+                        yield waiting
+                        waiting = []
+
+        spark = stack.vectors.sparkSession
+        measure = partial(state_errors, self.grid, rank=self.rank, at_once=MEASURED_AT_ONCE)
+        measured = overlapped(spark, measure, groups_of_states(), MEASURED_AT_ONCE)
+        errors = [error for group in measured for error in group]
         return stack if errors else settle(stack), np.reshape(errors, (-1, len(self.variants)))
 
     def plan(self, stack: Model, span: range) -> Model:

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from stratafit.model import SIDES, Model
 from stratafit.plans.joins import IN_MEMORY_FACTOR, VECTOR_ROW_OVERHEAD
 from stratafit.plans.summaries import local_table
+from stratafit.training import trainer
+from stratafit.training.fitting import fit_tracked
 from stratafit.training.grid import lay_out
+from stratafit.training.settings import Settings
 from stratafit.training.tracking import state_errors
 from stratafit.training.trainer import settle
 
@@ -32,3 +35,19 @@ def test_states_are_broadcast_only_if_they_fit_together(
         monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
         assert state_errors(grid, states, rank=1) == pytest.approx([9, 0, 25])
     assert F.broadcast.called == is_broadcast
+
+
+def test_large_states_are_measured_together_and_give_the_same_errors(spark, configure, monkeypatch):
+    rows = [(user, item, float(user * item % 5)) for user in IDS for item in IDS]
+    ratings = local_table(spark, rows, "user_id bigint, item_id bigint, rating double")
+
+    def track() -> tuple[list[int], list[float]]:
+        monkeypatch.setattr(trainer, "state_errors", measure := Mock(wraps=state_errors))
+        _, history = fit_tracked(ratings, Settings(rank=2, num_blocks=2, iterations=3))
+        groups = [len(call.args[1]) for call in measure.call_args_list]
+        return groups, [row.mse for row in sorted(history.collect())]
+
+    groups, errors = track()
+    assert groups == [1, 1, 1] and len(set(errors)) == 3
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert track() == ([3], pytest.approx(errors))
