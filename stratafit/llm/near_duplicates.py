@@ -30,6 +30,8 @@ from stratafit.validation import require_int
 CHUNK_DOCS = 400
 # In a chunk, a document counts once for every so many shingles.
 SHINGLES_PER_DOC = 1000
+# A further tile at a hub costs only one copy of the hub, so a chunk is spread over this many.
+HUB_TILES_PER_CHUNK = 16
 
 MEMBER = ["bucket", "band", "node", "load"]
 
@@ -149,7 +151,8 @@ class _Linker:
             members.where("node != hub"), ["node"], "mode(hub, true) AS hub", "max(load) AS load"
         )
         choices = rewrite(choices, self._folder)
-        hubs = aggregate(choices, ["hub"], f"ceil(sum(load) / {self._chunk_docs}) AS chunks")
+        tiles = f"ceil({HUB_TILES_PER_CHUNK} * sum(load) / {self._chunk_docs})"
+        hubs = aggregate(choices, ["hub"], f"least(count(*), {tiles}) AS chunks")
         seats = union_all(
             [
                 hubs.selectExpr(
