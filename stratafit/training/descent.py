@@ -6,7 +6,7 @@ that share no vector, and the *chain* of one id that takes part in a large share
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +17,11 @@ from stratafit.functions.arrays import places_in_runs
 MIN_CHAIN_VISITS = 64
 MIN_CHAIN_SHARE = 0.1
 # The most visits of a chain that are solved as one affine map.
-RUN_LENGTH = 16
+RUN_LENGTH = 12
 # Solving a run divides by its decays, so a chain with a smaller one is left to the waves.
 MIN_CHAIN_DECAY = 0.5
 # A chain is taken in stretches of this many vector elements, which fit a core's cache.
-STRETCH_VALUES = 1 << 15
+STRETCH_VALUES = 1 << 16
 
 
 class Visits(NamedTuple):
@@ -39,25 +39,25 @@ class Visits(NamedTuple):
     pulls: np.ndarray
     decays: np.ndarray
 
-    def take(self, selection: np.ndarray | slice) -> "Visits":
-        return Visits(*(column[selection] for column in self))
+    def take(self, places: np.ndarray) -> "Visits":
+        return Visits(*(column.take(places, axis=0) for column in self))
 
 
 def descend(vectors: np.ndarray, visits: Visits) -> None:
     """Apply the visits in place to ``vectors`` of shape ``(ids, variants, rank)``."""
     counts = np.bincount(visits.pairs.ravel(), minlength=1)
     hot = counts.argmax()
-    is_long = counts[hot] >= max(MIN_CHAIN_VISITS, MIN_CHAIN_SHARE * len(visits.pairs))
-    if not is_long or visits.decays[visits.pairs == hot].min() < MIN_CHAIN_DECAY:
-        _in_waves(vectors, visits)
-        return
     side = int(hot in visits.pairs[:, 1])
     rows = visits.pairs[:, side]
-    descend(vectors, visits.take(rows < hot))
-    chain, stretch = visits.take(rows == hot), max(RUN_LENGTH, STRETCH_VALUES // vectors[0].size)
-    for first in range(0, counts[hot], stretch):
-        _along_chain(vectors, chain.take(slice(first, first + stretch)), side)
-    descend(vectors, visits.take(rows > hot))
+    chain, stretch = np.flatnonzero(rows == hot), max(RUN_LENGTH, STRETCH_VALUES // vectors[0].size)
+    is_long = len(chain) >= max(MIN_CHAIN_VISITS, MIN_CHAIN_SHARE * len(rows))
+    if not is_long or visits.decays[chain, side].min() < MIN_CHAIN_DECAY:
+        _in_waves(vectors, visits)
+        return
+    descend(vectors, visits.take(np.flatnonzero(rows < hot)))
+    for first in range(0, len(chain), stretch):
+        _along_chain(vectors, visits.take(chain[first : first + stretch]), side)
+    descend(vectors, visits.take(np.flatnonzero(rows > hot)))
 
 
 def _in_waves(vectors: np.ndarray, visits: Visits) -> None:
@@ -92,37 +92,69 @@ def _waves(pairs: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _along_chain(vectors: np.ndarray, visits: Visits, side: int) -> None:
-    """Take the one vector on ``side`` through its visits, a run of different partners at a time.
+    """Take the one vector on ``side`` through its visits, many of them in each *turn*.
 
-    With its partners fixed, a run changes the hot vector by an affine map. The maps of all runs are
-    worked out side by side and then chained, which gives each run its start. A cell that is rated
-    again has a partner that has just moved, so its visits end a run and take steps of their own.
+    A turn is either a run of different partners or the visits of one cell that is rated again.
+    With its partners fixed, a run changes the hot vector by an affine map, and the maps of all runs
+    are worked out side by side beforehand. Either kind of turn is then one matrix product.
     """
     hot, partners = visits.pairs[0, side], visits.pairs[:, 1 - side]
     is_again = partners[1:] == partners[:-1]
     is_repeated = np.append(is_again, False) | np.append(False, is_again)
     plain, repeats = np.flatnonzero(~is_repeated), np.flatnonzero(is_repeated)
     places = places_in_runs(np.cumsum(is_repeated)[plain]) % RUN_LENGTH
-    runs = _Runs(vectors[partners[plain]], visits.take(plain), side, places)
+    runs = _Runs(vectors, visits.take(plain), side, places)
+    cells = _Cells(vectors, visits.take(repeats), side)
 
     # The hot vector before each turn. A last element of 1 makes an affine map one product.
-    is_run = np.argsort(np.concatenate([plain[places == 0], repeats])) < len(runs.maps)
+    firsts = np.concatenate([plain[places == 0], repeats[cells.firsts]])
+    is_run = np.argsort(firsts) < len(runs.maps)
     states = np.ones((len(is_run) + 1, vectors.shape[1], vectors.shape[2] + 1, 1))
-    own = states[:, :, :-1, 0]
-    own[0] = vectors[hot]
-    _, ratings, pulls, decays = visits.take(repeats)
-    decays, maps = decays[..., None], iter(runs.maps)
-    steps = zip(partners[repeats].tolist(), ratings, pulls, decays[:, side], decays[:, 1 - side])
-    for turn, takes_run in enumerate(is_run.tolist()):
+    own, maps, cell_numbers = states[:, :, :-1], iter(runs.maps), count()
+    own[0, :, :, 0] = vectors[hot]
+    for takes_run, before, after in zip(is_run.tolist(), states, own[1:]):
         if takes_run:
-            np.matmul(next(maps), states[turn], out=states[turn + 1, :, :-1])
+            np.matmul(next(maps), before, out=after)
         else:
-            row, rating, pull, decay, partner_decay = next(steps)
-            old, partner = own[turn], vectors[row]
-            push = (pull * (rating - np.vecdot(old, partner)))[:, None]
-            own[turn + 1] = decay * old + push * partner
-            vectors[row] = partner_decay * partner + push * old
-    vectors[hot], vectors[partners[plain]] = own[-1], runs.moved_partners(states[:-1][is_run])
+            after[:] = cells.step(next(cell_numbers), before[:, :-1])
+    vectors[hot], vectors[cells.rows] = own[-1, :, :, 0], cells.planes[..., 1]
+    vectors[runs.rows] = runs.moved_partners(states[:-1][is_run])
+
+
+class _Cells:
+    """Cells with several visits, each of which moves the partner of the next.
+
+    The two vectors never leave the plane that they span. So up to ``RUN_LENGTH`` visits amount to
+    one 2 × 2 matrix, which follows from three dot products whatever the rank. ``planes`` has the
+    shape ``(cells, variants, rank, 2)``: the hot vector next to the partner in ``rows``.
+    """
+
+    def __init__(self, vectors: np.ndarray, visits: Visits, side: int):
+        places = places_in_runs(visits.pairs[:, 1 - side])
+        self.rows = visits.pairs[places == 0, 1 - side]
+        self.firsts = np.flatnonzero(places % RUN_LENGTH == 0)
+        self.planes = np.repeat(vectors[self.rows, ..., None], 2, axis=3)
+        self._plane_of = (np.cumsum(places == 0)[self.firsts] - 1).tolist()
+        self._borders = [*self.firsts.tolist(), len(places)]
+        ratings = np.broadcast_to(visits.ratings[:, None], visits.pulls.shape)
+        terms = ratings, visits.pulls, visits.decays[:, side], visits.decays[:, 1 - side]
+        self._terms = np.array(terms).T.tolist()
+
+    def step(self, number: int, hot: np.ndarray) -> np.ndarray:
+        """Move the partner of the turn with this number, and return the moved hot vector."""
+        first, end = self._borders[number : number + 2]
+        plane, mixes = self.planes[self._plane_of[number]], []
+        plane[..., :1] = hot
+        for ((hh, hp), (_, pp)), terms in zip((plane.mT @ plane).tolist(), self._terms):
+            # So far the hot vector is a * hot + b * partner, and the partner c * hot + d * partner.
+            a, b, c, d = 1.0, 0.0, 0.0, 1.0
+            for rating, pull, decay, partner_decay in terms[first:end]:
+                push = pull * (rating - a * (c * hh + d * hp) - b * (c * hp + d * pp))
+                a, c = decay * a + push * c, partner_decay * c + push * a
+                b, d = decay * b + push * d, partner_decay * d + push * b
+            mixes.append(((a, c), (b, d)))
+        plane[:] = plane @ mixes
+        return plane[..., :1]
 
 
 class _Runs:
@@ -133,36 +165,51 @@ class _Runs:
     ``(runs, variants, RUN_LENGTH, ...)``, and short runs end in visits that do nothing.
     """
 
-    def __init__(self, partners: np.ndarray, visits: Visits, side: int, places: np.ndarray):
-        self._visits = np.cumsum(places == 0) - 1, slice(None), places
-        shape = np.count_nonzero(places == 0), partners.shape[1], RUN_LENGTH
+    def __init__(self, vectors: np.ndarray, visits: Visits, side: int, places: np.ndarray):
+        self.rows = visits.pairs[:, 1 - side]
+        self._slots = (np.cumsum(places == 0) - 1) * RUN_LENGTH + places
 
         def by_run(values: np.ndarray, idle: float) -> np.ndarray:
-            table = np.full((*shape, values.shape[2]), idle)
-            table[self._visits] = values
-            return table
+            table = np.full((np.count_nonzero(places == 0) * RUN_LENGTH, *values.shape[1:]), idle)
+            table[self._slots] = values
+            return table.reshape(-1, RUN_LENGTH, *values.shape[1:])
+
+        def by_variant(values: np.ndarray, idle: float) -> np.ndarray:
+            return by_run(values, idle).mT[..., None]
 
-        decays = by_run(visits.decays[:, side, :, None], 1.0)
+        decays = by_variant(visits.decays[:, side], 1.0)
         self._after = np.cumprod(decays, axis=2)
         self._before = self._after / decays
-        self._partners = by_run(partners, 0.0)
-        self._decayed_partners = visits.decays[:, 1 - side, :, None] * partners
-
-        pulls = by_run(visits.pulls[..., None], 0.0) / self._after
-        slopes = -pulls * self._before * self._partners
-        coupling = slopes @ self._partners.mT
-        offsets = pulls * by_run(visits.ratings[:, None, None], 0.0)
-        self._pushes = pushes = np.concatenate([slopes, offsets], axis=3)
-        for j in range(1, RUN_LENGTH):
-            pushes[:, :, j : j + 1] += coupling[:, :, j : j + 1, :j] @ pushes[:, :, :j]
-        self.maps = (self._after[:, :, -1:] * self._partners).mT @ pushes
-        axes = np.arange(partners.shape[2])
-        self.maps[:, :, axes, axes] += self._after[:, :, -1]
+        self._partners = by_run(vectors.take(self.rows, axis=0), 0.0).swapaxes(1, 2)
+        self._partner_decays = by_variant(visits.decays[:, 1 - side], 1.0)
+
+        pulls = by_variant(visits.pulls, 0.0) / self._after
+        slopes = -pulls * self._before
+        coupling = slopes * (self._partners @ self._partners.mT.copy())
+        offsets = pulls * by_variant(visits.ratings[:, None], 0.0)
+        solution = _substitution(coupling)
+        self._pushes = np.concatenate(
+            [(solution * slopes.mT) @ self._partners, solution @ offsets], axis=3
+        )
+        self.maps = self._partners.mT @ self._pushes
+        np.einsum("...ii->...i", self.maps[..., :-1])[:] += 1
+        self.maps *= self._after[:, :, -1:]
 
     def moved_partners(self, starts: np.ndarray) -> np.ndarray:
         """Every partner after its visit, given the hot vector at the start of each run."""
         pushes = self._pushes @ starts
-        moves = np.tri(RUN_LENGTH, k=-1) @ (pushes * self._partners)
-        moves += starts[:, :, :-1].mT
-        moves *= pushes * self._after * self._before
-        return self._decayed_partners + moves[self._visits]
+        gains = pushes * self._after * self._before
+        mixes = gains * pushes.mT * np.tri(RUN_LENGTH, k=-1)
+        np.einsum("...ii->...i", mixes)[:] = self._partner_decays[..., 0]
+        moved = (mixes @ self._partners + gains * starts[:, :, :-1].mT).swapaxes(1, 2)
+        return moved.reshape(-1, *moved.shape[2:]).take(self._slots, axis=0)
+
+
+def _substitution(coupling: np.ndarray) -> np.ndarray:
+    """The matrices that solve ``x = b + tril(coupling, -1) @ x``, for all runs row by row."""
+    rows = np.ascontiguousarray(np.moveaxis(coupling, (2, 3), (0, 1)))
+    solution = np.zeros_like(rows)
+    for j in range(RUN_LENGTH):
+        solution[j, j] = 1
+        np.einsum("i...,ic...->c...", rows[j, :j], solution[:j, :j], out=solution[j, :j])
+    return np.ascontiguousarray(np.moveaxis(solution, (0, 1), (2, 3)))
