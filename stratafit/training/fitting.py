@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.model import Model
+from stratafit.operators.blocks import select_stratum
 from stratafit.operators.factors import init_factors, warm_start
 from stratafit.operators.ratings import rating_counts, usable_ratings
 from stratafit.plans.summaries import local_table
 from stratafit.storage.quarantine import Quarantine
-from stratafit.training.grid import lay_out
+from stratafit.training.grid import lay_out, unstored_grid
 from stratafit.training.settings import Settings
 from stratafit.training.tracking import state_errors
-from stratafit.training.trainer import Trainer, settle
+from stratafit.training.trainer import Report, Trainer, settle
 from stratafit.validation import require_int, require_non_negative
 
 
@@ -41,27 +42,32 @@ def fit(
 
 
 def fit_tracked(
-    ratings: DataFrame, settings: Settings, saved: Model | None = None
+    ratings: DataFrame, settings: Settings, saved: Model | None = None, report: Report | None = None
 ) -> tuple[Model, DataFrame]:
-    """:func:`fit`, with ``(iteration, n_ratings, mse)`` over all ratings after each iteration."""
+    """:func:`fit`, with ``(iteration, n_ratings, mse)`` over all ratings after each iteration.
+
+    ``report`` hears of each error while training goes on, which takes a pass per iteration.
+    """
     with lay_out(ratings, settings.num_blocks) as grid:
-        start = starting_point(grid.ratings, settings, saved)
-        model, errors = Trainer(grid, settings).train_tracked(start, range(settings.iterations))
+        trainer, start = Trainer(grid, settings), starting_point(grid.ratings, settings, saved)
+        model, errors = trainer.train_tracked(start, range(settings.iterations), report)
     rows = [(done, grid.total, mse) for done, mse in enumerate(errors[:, 0].tolist(), start=1)]
     schema = "iteration bigint, n_ratings bigint, mse double"
     return model, local_table(ratings.sparkSession, rows, schema)
 
 
 def train_stratum(ratings: DataFrame, settings: Settings, saved: Model, iteration: int) -> Model:
-    """Run the one iteration with the given number from 0; ``n_updates`` counts each id's visits."""
+    """Run the one iteration with the given number from 0; ``n_updates`` counts each id's visits.
+
+    Only the ratings of that stratum are shuffled. The others are merely counted, where they lie.
+    """
     require_int("iteration", iteration, low=0)
-    with lay_out(ratings, settings.num_blocks) as grid:
-        only = range(iteration, iteration + 1)
-        start = starting_point(grid.ratings, settings, saved)
-        trained = Trainer(grid, settings).plan(start, only)
-        visits = rating_counts(grid.visited_in(only)).withColumnRenamed("n", "n_updates")
-        vectors = trained.vectors.join(visits, ["side", "id"], "left").fillna(0, "n_updates")
-        return settle(Model(vectors, trained.rank))
+    ratings, blocks = usable_ratings(ratings), settings.num_blocks
+    grid, start = unstored_grid(ratings, blocks), starting_point(ratings, settings, saved)
+    trained = Trainer(grid, settings).plan(start, range(iteration, iteration + 1))
+    visits = rating_counts(select_stratum(ratings, blocks, iteration % blocks))
+    vectors = trained.vectors.join(visits.toDF("side", "id", "n_updates"), ["side", "id"], "left")
+    return settle(Model(vectors.fillna(0, "n_updates"), trained.rank))
 
 
 def loss_history(
@@ -104,11 +110,11 @@ def fit_until_converged(
     with lay_out(ratings, blocks) as grid:
         trainer = Trainer(grid, settings)
         model = settle(starting_point(grid.ratings, settings, saved))
-        (mse,) = state_errors(grid, [model], model.rank)
+        (mse,) = state_errors(grid, model, model.rank)
         rows = [(0, mse, None, False)]
         for epoch in range(max_epochs):
             model = trainer.train(model, range(epoch * blocks, (epoch + 1) * blocks))
-            previous, (mse,) = mse, state_errors(grid, [model], model.rank)
+            previous, (mse,) = mse, state_errors(grid, model, model.rank)
             gain = 1 - mse / previous if previous else 0.0
             rows.append((epoch + 1, mse, gain, gain < min_gain))
             if gain < min_gain:

@@ -1,4 +1,9 @@
-"""Ratings stored by stratum, so that an iteration reads only its own share of them."""
+"""Ratings stored where they are trained, so that an iteration moves nothing but vectors.
+
+The user blocks are dealt out to *lanes*, one per task. Each lane is one bucket of a table, sorted
+by stratum and then in visiting order. An iteration finds its stratum by Parquet's page statistics,
+so the grid needs a file per lane and not one per block, of which there may be millions.
+"""
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -7,18 +12,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stratafit.errors import EmptyInput
-from stratafit.functions.grid import stratum_of
-from stratafit.operators.ratings import CELL, usable_ratings
+from stratafit.functions.grid import block_of, stratum_of
+from stratafit.operators.ratings import CELL, TRIPLE, usable_ratings
+from stratafit.plans.buckets import Lanes
+from stratafit.plans.sizing import parallelism
 from stratafit.storage.filesystem import temporary_folder
 from stratafit.storage.versions import NO_DICTIONARY
 
+# A lane reads less than two pages of other strata along with its own.
+PAGE_ROWS = 2048
+
 
 @dataclass(frozen=True)
 class RatingGrid:
-    """A table of ratings partitioned by ``stratum``, and the number of rows in each."""
+    """Ratings with their ``lane`` and ``stratum``, and the number of rows in each stratum."""
 
     table: DataFrame
     sizes: tuple[int, ...]
+    lanes: Lanes
 
     @property
     def num_blocks(self) -> int:
@@ -30,12 +41,12 @@ class RatingGrid:
 
     @property
     def ratings(self) -> DataFrame:
-        return self.table.drop("stratum")
+        return self.table.select(*TRIPLE)
 
     def visited_in(self, iterations: Iterable[int]) -> DataFrame:
-        """The ratings that the given iterations, counted from 0, train on."""
+        """The ratings that the given iterations, counted from 0, train on, with their lane."""
         strata = ", ".join(str(iteration % self.num_blocks) for iteration in iterations)
-        return self.table.where(f"stratum IN ({strata})").drop("stratum")
+        return self.table.where(f"stratum IN ({strata})")
 
     def visits_before(self, iteration: int) -> int:
         """How many ratings all earlier iterations have visited."""
@@ -45,19 +56,36 @@ class RatingGrid:
 
 @contextmanager
 def lay_out(ratings: DataFrame, num_blocks: int) -> Iterator[RatingGrid]:
-    """Store the usable ratings in shared storage for the duration of the block."""
+    """Shuffle the usable ratings once, into shared storage for the duration of the block."""
+    rows, lanes = _placed(ratings, num_blocks)
+    options = NO_DICTIONARY | {"parquet.page.row.count.limit": PAGE_ROWS}
+    with (
+        temporary_folder(ratings.sparkSession, "grid") as folder,
+        lanes.store(rows, ["stratum", *TRIPLE], f"{folder}/ratings", options) as table,
+    ):
+        yield RatingGrid(table, _stratum_sizes(table, num_blocks), lanes)
+
+
+def unstored_grid(ratings: DataFrame, num_blocks: int) -> RatingGrid:
+    """A grid for a single iteration, which filters its stratum from the input and shuffles that."""
+    rows, lanes = _placed(ratings, num_blocks)
+    return RatingGrid(lanes.deal(rows), _stratum_sizes(rows, num_blocks), lanes)
+
+
+def _placed(ratings: DataFrame, num_blocks: int) -> tuple[DataFrame, Lanes]:
     spark = ratings.sparkSession
+    lanes = Lanes.of(spark, min(num_blocks, parallelism(spark)))
     rows = usable_ratings(ratings).selectExpr(
+        f"{lanes.holding(block_of('user_id', num_blocks))} AS lane",
+        f"int({stratum_of(num_blocks)}) AS stratum",
         *(f"bigint({name}) AS {name}" for name in CELL),
         "double(rating) AS rating",
-        f"int({stratum_of(num_blocks)}) AS stratum",
     )
-    with temporary_folder(spark, "grid") as folder:
-        # Rebalancing gives each stratum few files, and splits one that is too large for a task.
-        writer = rows.hint("rebalance", "stratum").write.options(**NO_DICTIONARY)
-        writer.partitionBy("stratum").parquet(f"{folder}/ratings")
-        table = spark.read.schema(rows.schema).parquet(f"{folder}/ratings")
-        sizes = dict(table.groupBy("stratum").count().collect())
-        if not sizes:
-            raise EmptyInput
-        yield RatingGrid(table, tuple(sizes.get(stratum, 0) for stratum in range(num_blocks)))
+    return rows, lanes
+
+
+def _stratum_sizes(rows: DataFrame, num_blocks: int) -> tuple[int, ...]:
+    sizes = dict(rows.groupBy("stratum").count().collect())
+    if not sizes:
+        raise EmptyInput
+    return tuple(sizes.get(stratum, 0) for stratum in range(num_blocks))

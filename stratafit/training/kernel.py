@@ -1,22 +1,11 @@
 """The part of an iteration that runs inside a task.
 
 Each update depends on the one before it for the same user and for the same item, which no join or
-aggregate expresses. Spark delivers a task's blocks as one sorted stream::
-
-    block  user_id  item_id  rating  n     features
-    3      null     17       null    90    [...]      all item vectors first,
-    3      43       null     null    2     [...]      then user vectors,
-    3      43       17       4.0     null  []         each ahead of that user's ratings
-
-Only the item vectors stay in memory, so a block may hold any number of users and ratings.
-
-Users return to the same task in the next iteration. For that trip, runs of consecutive users are
-packed into the ``bundle`` of a single row, so that Spark moves bytes instead of sorting them again.
+aggregate expresses. So a task works through its lane, as :mod:`stratafit.training.stream` has it.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +13,7 @@ import pyarrow as pa
 
 from stratafit.functions.arrays import to_lists, to_matrix, with_column
 from stratafit.training.descent import Visits, descend
-
-STREAM_SCHEMA = (
-    "block int, user_id bigint, item_id bigint, rating double, n bigint, features array<double>,"
-    " bundle binary"
-)
-VALUES_PER_BUNDLE = 1 << 15
+from stratafit.training.stream import arrived_users, bundled, leading_items
 
 
 class Rule(NamedTuple):
@@ -41,6 +25,8 @@ class Rule(NamedTuple):
 
     rank: int
     num_blocks: int
+    lanes: np.ndarray
+    stratum: int
     visits_before: int
     bundle_users: bool
     beta: np.ndarray
@@ -54,7 +40,7 @@ class Rule(NamedTuple):
 
 
 def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Consume one task's stream and yield its updated vectors, addressed for the next iteration.
+    """Consume one lane's stream and yield its updated vectors, addressed for the next iteration.
 
     Users stay in their block, and items move on to the next one.
     """
@@ -67,7 +53,7 @@ def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     user_rows, users = item_batches[0][:0], items[:0]
     visits = Counter()
     for batch in rest:
-        arrived, rated = _arrived_users(batch), batch.filter(batch["rating"].is_valid())
+        arrived, rated = arrived_users(batch), batch.filter(batch["rating"].is_valid())
         user_rows = pa.concat_batches([user_rows, arrived])
         user_ids = user_rows["user_id"].to_numpy()
         user_at = np.searchsorted(user_ids, rated["user_id"].to_numpy())
@@ -77,7 +63,7 @@ def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         vectors = np.concatenate([users, _current(arrived, rule), items[touched]])
         counts = np.concatenate([user_rows["n"].to_numpy(), item_counts[touched]])
         pairs = np.column_stack([user_at, len(user_rows) + item_at])
-        pulls = 2 * _steps(rule, rated["block"].to_numpy(), visits)
+        pulls = 2 * _steps(rule, rated["user_id"].to_numpy() % rule.num_blocks, visits)
         decays = 1 - pulls[:, None] * rule.reg / counts[pairs, None]
         with np.errstate(over="ignore", invalid="ignore"):
             descend(vectors, Visits(pairs, rated["rating"].to_numpy(), pulls, decays))
@@ -85,44 +71,18 @@ def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
         # Users from the batch's last one on may have ratings in the next batch.
         done = np.searchsorted(user_ids, batch["user_id"][-1].as_py())
-        yield from _departing_users(_updated(user_rows[:done], users[:done]), rule)
+        yield _departing_users(_updated(user_rows[:done], users[:done]), rule)
         user_rows, users = user_rows[done:], users[done:]
-    yield from _departing_users(_updated(user_rows, users), rule)
+    yield _departing_users(_updated(user_rows, users), rule)
     for batch in item_batches:
-        next_blocks = (batch["block"].to_numpy() + 1) % rule.num_blocks
-        yield _updated(with_column(batch, "block", next_blocks), items[: len(batch)])
+        own_blocks = batch["item_id"].to_numpy() % rule.num_blocks
+        lanes = rule.lanes[(own_blocks + rule.stratum + 1) % rule.num_blocks % len(rule.lanes)]
+        yield _updated(with_column(batch, "lane", lanes), items[: len(batch)])
         items = items[len(batch) :]
 
 
-def leading_items(
-    batches: Iterator[pa.RecordBatch],
-) -> tuple[list[pa.RecordBatch], Iterator[pa.RecordBatch]]:
-    """Split a sorted stream into the batches of its item rows and all that follows."""
-    leading = []
-    for batch in batches:
-        count = batch["user_id"].null_count
-        leading.append(batch[:count])
-        if count < len(batch):
-            return leading, chain([batch[count:]], batches)
-    return leading, iter(())
-
-
-def _arrived_users(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch's user rows, whether they came singly or in bundles."""
-    bundles = batch["bundle"].drop_null().to_pylist()
-    unpacked = [pa.ipc.read_record_batch(bundle, batch.schema) for bundle in bundles]
-    return pa.concat_batches([batch.filter(batch["n"].is_valid()), *unpacked])
-
-
-def _departing_users(rows: pa.RecordBatch, rule: Rule) -> Iterator[pa.RecordBatch]:
-    """The rows as they are, or as bundles that sort where their first user does."""
-    if rule.bundle_users and len(rows):
-        size = max(1, VALUES_PER_BUNDLE // len(rows["features"][0]))
-        firsts = np.arange(0, len(rows), size)
-        bundles = [rows[first : first + size].serialize().to_pybytes() for first in firsts]
-        rows = with_column(rows.take(firsts), "bundle", bundles)
-        rows = with_column(rows, "n", [None] * len(firsts))
-    yield rows
+def _departing_users(rows: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
+    return bundled(rows) if rule.bundle_users else rows
 
 
 def _steps(rule: Rule, blocks: np.ndarray, visits: Counter) -> np.ndarray:

@@ -5,18 +5,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stratafit.functions.arrays import to_matrix
 from stratafit.functions.grid import block_of
-from stratafit.functions.vectors import NO_VECTOR, dot
+from stratafit.functions.vectors import dot
 from stratafit.model import SIDES, Model
 from stratafit.operators.ratings import TRIPLE
 from stratafit.operators.scoring import vector_table, with_vectors
 from stratafit.plans.sizing import ceil_div, parallelism
 from stratafit.plans.summaries import aggregate, union_all
 from stratafit.training.grid import RatingGrid
-from stratafit.training.kernel import leading_items
+from stratafit.training.stream import (
+    arrived_users,
+    leading_items,
+    rating_stream,
+    unbundled,
+    vector_stream,
+)
+
+SUMS = "member bigint, squares double"
 
 
 def errors_by(ratings: DataFrame, keys: Sequence[str], stack: Model, rank: int) -> DataFrame:
@@ -29,69 +38,82 @@ def errors_by(ratings: DataFrame, keys: Sequence[str], stack: Model, rank: int)
     return aggregate(with_vectors(ratings, stack), keys, known, f"array({errors}) AS errors")
 
 
-def fits_broadcast(states: Sequence[Model], at_once: int) -> bool:
-    """Whether ``at_once`` such groups of settled stacks may be broadcast at the same time."""
-    copies = len(states) * at_once
-    return all(vector_table(states[0], side).fits_broadcast(copies) for side in SIDES)
-
-
 def state_errors(
-    grid: RatingGrid, states: Sequence[Model], rank: int, at_once: int = 1
+    grid: RatingGrid, stack: Model, rank: int, earlier: Sequence[DataFrame] = ()
 ) -> list[float]:
-    """The mean squared error of each member of each settled stack, which covers all rated ids.
+    """The mean squared error of each member of a settled stack, which covers all rated ids.
 
-    Stacks that are small enough all together are broadcast to the ratings. Otherwise the ratings
-    are shuffled once, bare, and a vector travels once to each block in which it has any. Up to
-    ``at_once`` calls may run side by side, and share the limit on broadcasts.
+    ``earlier`` are past states of the same stack, as streams. Their errors come first.
     """
-    if fits_broadcast(states, at_once):
-        tables = (errors_by(grid.ratings, [], state, rank) for state in states)
-        numbered = union_all(t.selectExpr(f"{n} AS state", "errors") for n, t in enumerate(tables))
-        return [error for _, errors in sorted(numbered.collect()) for error in errors]
+    sums = squared_errors(grid, stack, rank, earlier)
+    totals = aggregate(sums, ["member"], "sum(squares)").collect()
+    return [squares / grid.total for _, squares in sorted(totals)]
+
+
+def squared_errors(
+    grid: RatingGrid, stack: Model, rank: int, earlier: Sequence[DataFrame]
+) -> DataFrame:
+    """Each task's ``(member, squares)``, from one pass over the ratings for all the states.
 
-    slices = ceil_div(parallelism(grid.table.sparkSession), grid.num_blocks)
+    As in training, a task keeps item vectors in memory while users and their ratings stream past.
+    If all states of all items together are within the limit on broadcasts, every lane gets a copy
+    and the ratings stay where they are stored, however many users there are. Otherwise the ratings
+    are dealt out by item block, and a vector travels once to each block in which it has any.
+    """
+    states = [*earlier, vector_stream(stack.vectors, grid, iteration=0)]
+    vectors = union_all(rows.selectExpr("*", f"{n} AS state") for n, rows in enumerate(states))
+    ratings = rating_stream(grid.table).selectExpr("*", "int(NULL) AS state")
+    kernel = partial(_sum_squares, len(states), stack.rank // rank, rank)
+    tasks = parallelism(vectors.sparkSession)
+    if vector_table(stack, "item").fits_broadcast(len(states)):
+        lanes = f"explode(IF(user_id IS NULL, {grid.lanes.every}, array(lane))) AS lane"
+        arriving = vectors.coalesce(tasks).selectExpr(lanes, "* EXCEPT (lane)")
+        return grid.lanes.meet(ratings, arriving, TRIPLE, kernel, SUMS)
+
+    slices, vectors = ceil_div(tasks, grid.num_blocks), unbundled(vectors).hint("merge")
     block = f"{block_of('item_id', grid.num_blocks)} * {slices} + pmod(hash(user_id), {slices})"
-    ratings = grid.ratings.selectExpr(f"int({block}) AS block", *TRIPLE, f"{NO_VECTOR} AS features")
-    members = len(states) * states[0].rank // rank
-    sums = (
-        union_all([ratings, *(_needed_vectors(ratings, states, side) for side in SIDES)])
+    ratings = ratings.selectExpr("*", f"int({block}) AS block")
+    needed = (
+        ratings.select("block", f"{side}_id").distinct().join(vectors, f"{side}_id")
+        for side in SIDES
+    )
+    return (
+        union_all([ratings, *needed])
         .repartitionById(grid.num_blocks * slices, "block")
         .sortWithinPartitions(*TRIPLE)
-        .mapInArrow(partial(_sum_squares, members, rank), "member bigint, squares double")
-    )
-    totals = aggregate(sums, ["member"], f"sum(squares) / {grid.total}").collect()
-    return [error for _, error in sorted(totals)]
-
-
-def _needed_vectors(ratings: DataFrame, states: Sequence[Model], side: str) -> DataFrame:
-    """For each block, the states of its ids of one side, back to back."""
-    numbered = union_all(
-        state.side(side).selectExpr(f"id AS {side}_id", f"{number} AS state", "features")
-        for number, state in enumerate(states)
+        .drop("block")
+        .mapInArrow(kernel, SUMS)
     )
-    features = "flatten(sort_array(collect_list(struct(state, features))).features) AS features"
-    stacked = aggregate(numbered, [f"{side}_id"], features).hint("merge")
-    return ratings.select("block", f"{side}_id").distinct().join(stacked, f"{side}_id")
 
 
 def _sum_squares(
-    members: int, rank: int, batches: Iterator[pa.RecordBatch]
+    states: int, variants: int, rank: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """As in training, a block's items stay in memory while users and their ratings stream past."""
+    def by_state(rows: pa.RecordBatch | pa.Table) -> list:
+        stream = rows.drop_columns("state")
+        return [stream.filter(pc.equal(rows["state"], state)) for state in range(states)]
 
     def vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return to_matrix(rows["features"], members * rank).reshape(-1, members, rank)
+        return to_matrix(rows["features"], variants * rank).reshape(-1, variants, rank)
 
     item_batches, rest = leading_items(batches)
     if not item_batches:
         return
-    item_rows, user_rows = pa.Table.from_batches(item_batches), item_batches[0][:0]
-    item_ids, items, squares = item_rows["item_id"].to_numpy(), vectors(item_rows), 0
+    item_rows = by_state(pa.Table.from_batches(item_batches))
+    item_ids, items = item_rows[0]["item_id"].to_numpy(), list(map(vectors, item_rows))
+    users, squares = by_state(item_batches[0][:0]), np.zeros((states, variants))
     for batch in rest:
-        arrived, rated = batch.filter(batch["rating"].is_null()), batch.drop_null()
-        user_rows = pa.concat_batches([user_rows[-1:], arrived])
-        w = vectors(user_rows)[np.searchsorted(user_rows["user_id"], rated["user_id"])]
-        h = items[np.searchsorted(item_ids, rated["item_id"])]
+        rated = batch.select(TRIPLE).drop_null()
+        arrived = map(arrived_users, by_state(batch.filter(batch["rating"].is_null())))
+        # Every state has the same ids, so they also have the same places in each.
+        users = [pa.concat_batches(pair) for pair in zip(users, arrived)]
+        user_ids = users[0]["user_id"].to_numpy()
+        user_at = np.searchsorted(user_ids, rated["user_id"])
+        item_at, ratings = np.searchsorted(item_ids, rated["item_id"]), rated["rating"].to_numpy()
         with np.errstate(over="ignore", invalid="ignore"):
-            squares += ((rated["rating"].to_numpy()[:, None] - np.vecdot(w, h)) ** 2).sum(axis=0)
-    yield pa.record_batch({"member": np.arange(members), "squares": squares})
+            for total, w, h in zip(squares, map(vectors, users), items):
+                guesses = np.einsum("rvk,rvk->vr", w.take(user_at, axis=0), h.take(item_at, axis=0))
+                total += np.square(ratings - guesses).sum(axis=1)
+        done = np.searchsorted(user_ids, batch["user_id"][-1].as_py())
+        users = [rows[done:] for rows in users]
+    yield pa.record_batch({"member": np.arange(squares.size), "squares": squares.ravel()})

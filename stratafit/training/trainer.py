@@ -6,11 +6,11 @@ order of user, item and rating, and with ``e = rating - w·h`` moves both vector
     w += 2 * step * (e * h - reg * w / n_user)
     h += 2 * step * (e * w - reg * h / n_item)
 
-An iteration is a single shuffle that brings a block's ratings and vectors together. The result
-does not depend on row order, on the number of tasks, or on tasks being run again.
+An iteration is a single shuffle, which brings the vectors to the stored ratings of their block. The
+result does not depend on row order, on the number of tasks, or on tasks being run again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,18 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratafit.errors import Diverged, InvalidArgument
-from stratafit.functions.grid import block_of
-from stratafit.functions.vectors import NO_VECTOR, all_finite
+from stratafit.functions.vectors import all_finite
 from stratafit.model import SIDES, Model
 from stratafit.operators.ratings import TRIPLE, distinct_ids
-from stratafit.plans.concurrency import overlapped
 from stratafit.plans.lineage import counting, materialize
-from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import union_all
 from stratafit.training.grid import RatingGrid
-from stratafit.training.kernel import STREAM_SCHEMA, Rule, train_blocks
+from stratafit.training.kernel import Rule, train_blocks
 from stratafit.training.settings import Settings
-from stratafit.training.tracking import fits_broadcast, state_errors
+from stratafit.training.stream import STREAM_SCHEMA, rating_stream, stream_vectors, vector_stream
+from stratafit.training.tracking import state_errors
 
 # Iterations between two checkpoints, and so the most that a lost executor can cost.
 SPAN = 10
@@ -38,8 +36,8 @@ SPAN = 10
 # From this many blocks on, a span visits so few of the ratings that most vectors rest through it.
 SPARSE_GRID_BLOCKS = 10 * SPAN
 
-# Measurements of the error that may run beside the training, on the cores that it leaves idle.
-MEASURED_AT_ONCE = 2
+# Is told the number of iterations done, and each variant's error on all ratings after them.
+Report = Callable[[int, list[float]], None]
 
 
 class Trainer:
@@ -54,6 +52,7 @@ class Trainer:
         self.grid = grid
         self.variants = variants
         self.rank = max(variant.rank for variant in variants)
+        self._schema = StructType.fromDDL(STREAM_SCHEMA)
 
     def train(self, stack: Model, iterations: range) -> Model:
         """Run the given iterations on vectors that carry their rating counts ``n``."""
@@ -61,74 +60,52 @@ class Trainer:
             stack = settle(self.plan(stack, span))
         return stack
 
-    def train_tracked(self, stack: Model, iterations: range) -> tuple[Model, np.ndarray]:
+    def train_tracked(
+        self, stack: Model, iterations: range, report: Report | None = None
+    ) -> tuple[Model, np.ndarray]:
         """:meth:`train`, with the error on all ratings for every iteration and variant.
 
-        Each state is stored on its own, so past states take no part in later iterations, and is
-        measured while training goes on. States that are too large to broadcast wait for the rest
-        of their span, with which they share one shuffle of the ratings.
+        Each state is stored on its own, so past states take no part in later iterations. The states
+        of a span share one pass over the ratings. With a ``report``, each state has a pass of its
+        own instead, and is reported before the next iteration begins.
         """
-
-        def groups_of_states() -> Iterator[list[Model]]:
-            nonlocal stack
-            for span in filter(None, spans(iterations)):
-                waiting = []
-                for only in spans(span, 1):
-                    stack = settle(self.plan(stack, only))
-                    waiting.append(stack)
-                    if fits_broadcast(waiting, MEASURED_AT_ONCE) or only.stop == span.stop:
-                        yield waiting
-                        waiting = []
-
-        spark = stack.vectors.sparkSession
-        measure = partial(state_errors, self.grid, rank=self.rank, at_once=MEASURED_AT_ONCE)
-        measured = overlapped(spark, measure, groups_of_states(), MEASURED_AT_ONCE)
-        errors = [error for group in measured for error in group]
+        errors = []
+        for span in filter(None, spans(iterations, 1 if report else SPAN)):
+            rows, earlier = vector_stream(self._vectors(stack), self.grid, span.start), []
+            for iteration in span[:-1]:
+                earlier.append(rows := materialize(self._step(rows, iteration, span)))
+            stack = settle(Model(stream_vectors(self._step(rows, span[-1], span)), stack.rank))
+            errors += state_errors(self.grid, stack, self.rank, earlier)
+            if report:
+                report(span.stop, errors[-len(self.variants) :])
         return stack if errors else settle(stack), np.reshape(errors, (-1, len(self.variants)))
 
     def plan(self, stack: Model, span: range) -> Model:
         """The lazy result of a few iterations."""
-        if stack.rank != self.rank * len(self.variants):
-            raise InvalidArgument(f"vectors of length {stack.rank} do not fit rank {self.rank}")
+        vectors, resting = self._vectors(stack), []
         if not span:
             return stack
-        vectors, resting = stack.vectors.select("side", "id", "n", "features"), []
         if self.grid.num_blocks >= SPARSE_GRID_BLOCKS and len(span) > 1:
             visited = distinct_ids(self.grid.visited_in(span))
             resting = [vectors.join(visited, ["side", "id"], "left_anti")]
             vectors = vectors.join(visited, ["side", "id"], "left_semi")
         return Model(union_all([self._iterate(vectors, span), *resting]), stack.rank)
 
+    def _vectors(self, stack: Model) -> DataFrame:
+        if stack.rank != self.rank * len(self.variants):
+            raise InvalidArgument(f"vectors of length {stack.rank} do not fit rank {self.rank}")
+        return stack.vectors.select("side", "id", "n", "features")
+
     def _iterate(self, vectors: DataFrame, span: range) -> DataFrame:
-        blocks = self.grid.num_blocks
-        first_block = f"{block_of('id', blocks)} + IF(side = 'item', {span.start}, 0)"
-        rows = vectors.selectExpr(
-            f"int({block_of(first_block, blocks)}) AS block",
-            "IF(side = 'user', id, NULL) AS user_id",
-            "IF(side = 'item', id, NULL) AS item_id",
-            "double(NULL) AS rating",
-            "n",
-            "features",
-            "binary(NULL) AS bundle",
-        )
-        as_stream = (f"int({block_of('user_id', blocks)})", *TRIPLE, "NULL", NO_VECTOR, "NULL")
-        tasks = min(blocks, parallelism(rows.sparkSession))
-        block, order = F.col("block"), [F.col(name) for name in TRIPLE]
-        schema = StructType.fromDDL(STREAM_SCHEMA)
+        rows = vector_stream(vectors, self.grid, span.start)
         for iteration in span:
-            rule = self._rule(iteration, span)
-            rows = (
-                rows.union(self.grid.visited_in([iteration]).selectExpr(*as_stream))
-                .repartitionById(tasks, block)
-                .sortWithinPartitions(*order)
-                .mapInArrow(partial(train_blocks, rule), schema)
-            )
-        return rows.selectExpr(
-            "IF(user_id IS NULL, 'item', 'user') AS side",
-            "coalesce(user_id, item_id) AS id",
-            "n",
-            "features",
-        )
+            rows = self._step(rows, iteration, span)
+        return stream_vectors(rows)
+
+    def _step(self, rows: DataFrame, iteration: int, span: range) -> DataFrame:
+        ratings = rating_stream(self.grid.visited_in([iteration]))
+        kernel = partial(train_blocks, self._rule(iteration, span))
+        return self.grid.lanes.meet(ratings, rows, TRIPLE, kernel, self._schema)
 
     def _rule(self, iteration: int, span: range) -> Rule:
         per_variant = {
@@ -138,6 +115,8 @@ class Trainer:
         return Rule(
             rank=self.rank,
             num_blocks=self.grid.num_blocks,
+            lanes=np.array(self.grid.lanes.keys),
+            stratum=iteration % self.grid.num_blocks,
             visits_before=self.grid.visits_before(iteration),
             bundle_users=iteration != span[-1],
             **per_variant,

@@ -89,3 +89,18 @@ def physical_plan(table: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         table.explain()
     return printed.getvalue()
+
+
+def executed_nodes(table: DataFrame) -> list:
+    """Run the table, and list the nodes of the plan that was carried out in the end."""
+    table.collect()
+    nodes = [table._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return nodes
+
+
+def metric(nodes: list, kind: str, name: str) -> list[int]:
+    chosen = (node for node in nodes if node.nodeName().startswith(kind))
+    return [node.metrics().apply(name).value() for node in chosen]

@@ -1,8 +1,10 @@
+"""Many states of a model are measured in one pass over the ratings."""
+
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
+from stratafit.errors import Diverged
 from stratafit.model import SIDES, Model
 from stratafit.plans.joins import IN_MEMORY_FACTOR, VECTOR_ROW_OVERHEAD
 from stratafit.plans.summaries import local_table
@@ -10,44 +12,68 @@ from stratafit.training import trainer
 from stratafit.training.fitting import fit_tracked
 from stratafit.training.grid import lay_out
 from stratafit.training.settings import Settings
-from stratafit.training.tracking import state_errors
-from stratafit.training.trainer import settle
+from stratafit.training.stream import vector_stream
+from stratafit.training.tracking import squared_errors, state_errors
+from stratafit.training.trainer import Trainer, settle
+from tests.support import executed_nodes, metric, physical_plan, ratings_table
 
 IDS = range(1, 7)
+RATINGS = [(user, item, float(user * item % 5)) for user in IDS for item in IDS]
 
 
 def constant_model(spark, value: float) -> Model:
-    rows = [(side, id_, [value]) for side in SIDES for id_ in IDS]
-    schema = "side string, id bigint, features array<double>"
+    rows = [(side, id_, 1, [value]) for side in SIDES for id_ in IDS]
+    schema = "side string, id bigint, n bigint, features array<double>"
     return settle(Model(local_table(spark, rows, schema), rank=1))
 
 
-@pytest.mark.parametrize("states_that_fit, is_broadcast", [(3, True), (2, False)])
-def test_states_are_broadcast_only_if_they_fit_together(
-    spark, configure, monkeypatch, states_that_fit, is_broadcast
+@pytest.mark.parametrize("states_that_fit, goes_to_all", [(3, True), (2, False)])
+def test_items_go_to_all_lanes_only_if_their_states_fit_together(
+    spark, configure, states_that_fit, goes_to_all
 ):
-    rows = [(id_, id_, 4.0) for id_ in IDS]
-    ratings = local_table(spark, rows, "user_id bigint, item_id bigint, rating double")
-    states = [constant_model(spark, value) for value in (1.0, 2.0, 3.0)]
+    *past, last = (constant_model(spark, value) for value in (1.0, 2.0, 3.0))
     room = states_that_fit * len(IDS) * (8 + VECTOR_ROW_OVERHEAD)
     configure("spark.sql.autoBroadcastJoinThreshold", room // IN_MEMORY_FACTOR)
-    with lay_out(ratings, 2) as grid:
-        monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
-        assert state_errors(grid, states, rank=1) == pytest.approx([9, 0, 25])
-    assert F.broadcast.called == is_broadcast
+    with lay_out(ratings_table(spark, [(id_, id_, 4.0) for id_ in IDS]), 2) as grid:
+        earlier = [vector_stream(state.vectors, grid, 0) for state in past]
+        assert state_errors(grid, last, 1, earlier) == pytest.approx([9, 0, 25])
+        plan = physical_plan(squared_errors(grid, last, 1, earlier))
+    assert ("explode" in plan) == goes_to_all and "Broadcast" not in plan
+
 
+def test_ten_states_take_one_scan_and_no_shuffle_of_the_ratings(spark):
+    model = constant_model(spark, 1.0)
+    with lay_out(ratings_table(spark, RATINGS * 100), 2) as grid:
+        earlier = [vector_stream(model.vectors, grid, 0)] * 9
+        nodes = executed_nodes(squared_errors(grid, model, 1, earlier))
+    assert metric(nodes, "Scan parquet", "numOutputRows") == [grid.total]
+    assert metric(nodes, "Exchange", "shuffleRecordsWritten") == [10 * len(IDS) * (1 + 2)]
 
-def test_large_states_are_measured_together_and_give_the_same_errors(spark, configure, monkeypatch):
-    rows = [(user, item, float(user * item % 5)) for user in IDS for item in IDS]
-    ratings = local_table(spark, rows, "user_id bigint, item_id bigint, rating double")
 
-    def track() -> tuple[list[int], list[float]]:
+def test_a_span_is_measured_together_and_gives_the_same_errors(spark, configure, monkeypatch):
+    def track(report=None) -> tuple[list[int], list[float]]:
         monkeypatch.setattr(trainer, "state_errors", measure := Mock(wraps=state_errors))
-        _, history = fit_tracked(ratings, Settings(rank=2, num_blocks=2, iterations=3))
-        groups = [len(call.args[1]) for call in measure.call_args_list]
+        settings = Settings(rank=2, num_blocks=2, iterations=trainer.SPAN + 1)
+        _, history = fit_tracked(ratings_table(spark, RATINGS), settings, report=report)
+        groups = [len(call.args[3]) + 1 for call in measure.call_args_list]
         return groups, [row.mse for row in sorted(history.collect())]
 
-    groups, errors = track()
-    assert groups == [1, 1, 1] and len(set(errors)) == 3
+    monkeypatch.setattr(trainer, "SPAN", 3)
+    groups, errors = track(report=Mock())
+    assert groups == [1, 1, 1, 1] and len(set(errors)) == 4
+    assert track() == ([3, 1], pytest.approx(errors))
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert track() == ([3], pytest.approx(errors))
+    assert track() == ([3, 1], pytest.approx(errors))
+
+
+def test_an_error_is_reported_before_the_next_iteration_is_even_planned(spark, monkeypatch):
+    events, step = [], Trainer._step
+    monkeypatch.setattr(Trainer, "_step", lambda *args: events.append("step") or step(*args))
+    settings = Settings(rank=2, num_blocks=2, iterations=2)
+    fit_tracked(ratings_table(spark, RATINGS), settings, report=lambda done, _: events.append(done))
+    assert events == ["step", 1, "step", 2]
+
+
+def test_a_tracked_run_that_diverges_fails_clearly(spark):
+    with pytest.raises(Diverged):
+        fit_tracked(ratings_table(spark, RATINGS), Settings(20, num_blocks=1, iterations=2, beta=0))
