@@ -4,64 +4,89 @@ An export is a folder whose part files hold whole lines and, in name order, are
 follows the largest id rather than the number of ids, hence the limit on cells; ids that are too
 sparse can be renumbered with :func:`stratafit.operators.ratings.compact_ids`.
 
-With ``publish=False`` a writer only prepares a draft, so that several can be released at once.
+With ``publish=False`` a writer only prepares a draft, so that several can be released at once. With
+``one_file`` the parts are joined into one ordinary file, which replaces any file at the path.
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.errors import InvalidArgument
+from stratafit.functions.arrays import to_matrix
 from stratafit.functions.numbers import FIVE_DECIMALS, SCIENTIFIC, format_lines, format_vector
 from stratafit.model import SIDES
 from stratafit.operators.factors import MAX_DENSE_CELLS, DenseFactors, densify
 from stratafit.plans.concurrency import in_parallel
 from stratafit.plans.sizing import ceil_div
-from stratafit.sinks.text import write_in_order
-from stratafit.storage.filesystem import Location, TaskFolder
+from stratafit.sinks.text import in_id_ranges, write_in_order, write_pieces
+from stratafit.storage.filesystem import Location
 from stratafit.storage.releases import Draft, draft, release
 from stratafit.validation import require_choice
 
 VALUES_PER_PART = 1 << 20
 
+# About 25 GB of text, which the one writer of a single file copies within minutes.
+MAX_ONE_FILE_CELLS = 10**9
 
-def write_rows(dense: DenseFactors, path: str, publish: bool = True) -> Draft:
+
+def write_rows(
+    dense: DenseFactors, path: str, publish: bool = True, one_file: bool = False
+) -> Draft:
     """One line per id, in scientific notation that reads back exactly. This is the form of W."""
-    return _write_lines(dense, format_vector("features", dense.rank, SCIENTIFIC), path, publish)
+    text = format_vector("features", dense.rank, SCIENTIFIC)
+    return _store(dense, path, publish, one_file, _line_writer(dense, text), dense.rank)
 
 
-def write_fixed(dense: DenseFactors, path: str, publish: bool = True) -> Draft:
+def write_fixed(
+    dense: DenseFactors, path: str, publish: bool = True, one_file: bool = False
+) -> Draft:
     """One line per id with five decimals. A gap is ``0,...,0``, unlike a vector of zeros."""
     values = format_vector("features", dense.rank, FIVE_DECIMALS)
     text = F.when(F.col("is_gap"), ",".join("0" * dense.rank)).otherwise(values)
-    return _write_lines(dense, text, path, publish)
+    return _store(dense, path, publish, one_file, _line_writer(dense, text), dense.rank)
 
 
-def write_columns(dense: DenseFactors, path: str, publish: bool = True) -> Draft:
+def write_columns(
+    dense: DenseFactors, path: str, publish: bool = True, one_file: bool = False
+) -> Draft:
     """One line per factor and one column per id, in scientific notation. This is the form of H.
 
-    A line is as long as the catalogue, which is too long for one of Spark's rows. So each factor's
-    task streams its values, batch by batch, into a part file of its own.
+    A line is as long as the catalogue, which is too long for one of Spark's rows. So it is made of
+    the pieces of :func:`column_pieces`, and has a part file of its own.
     """
-    elements = dense.rows.selectExpr("id", "posexplode(features) AS (factor, value)")
-    elements = elements.repartitionById(dense.rank, "factor").sortWithinPartitions("id")
-
-    def stream_line(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> None:
-        if (first := next(batches, None)) is None:
-            return
-        with folder.create(f"part-{first['factor'][0].as_py():09d}.txt") as file:
-            for batch in chain([first], batches):
-                piece = format_lines(batch["value"].to_numpy()[None], SCIENTIFIC)
-                file.write((piece if batch is first else f",{piece}").encode())
-            file.write(b"\n")
 
     def write(folder: str) -> None:
-        TaskFolder.fill(folder, elements.drop("id"), stream_line)
+        write_pieces(column_pieces(dense), dense.rank, folder)
+
+    return _store(dense, path, publish, one_file, write, dense.last_id)
+
+
+def column_pieces(dense: DenseFactors) -> DataFrame:
+    """``(part, place, bytes)``: the text of line ``part`` from the id ``place`` on.
 
-    return _store(dense, path, publish, write, width=dense.last_id, line_per_file=True)
+    Each task formats all factors of one range of ids, so the tasks grow with the matrix and not
+    with the rank. A piece ends in the comma or line feed that follows it.
+    """
+    rank, last_id = dense.rank, dense.last_id
+
+    def format_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = format_lines(to_matrix(batch["features"], rank).T, SCIENTIFIC).encode()
+            end = b"\n" if batch["id"][-1].as_py() == last_id else b","
+            yield pa.record_batch(
+                {
+                    "part": np.arange(rank, dtype=np.int32),
+                    "place": pa.repeat(batch["id"][0], rank),
+                    "bytes": [line + end for line in lines.split(b"\n")],
+                }
+            )
+
+    ranges = in_id_ranges(dense.rows.drop("is_gap"), last_id, ceil_div(VALUES_PER_PART, rank))
+    return ranges.mapInArrow(format_range, "part int, place bigint, bytes binary")
 
 
 OUTPUT_FORMATS = {
@@ -70,13 +95,19 @@ OUTPUT_FORMATS = {
 }
 
 
+def cell_limit(one_file: bool) -> int:
+    """The size beyond which a matrix is refused, unless the caller sets another."""
+    return MAX_ONE_FILE_CELLS if one_file else MAX_DENSE_CELLS
+
+
 def write_matrices(
     factors: DataFrame,
     ranks: Mapping[str, int],
     w_path: str,
     h_path: str,
     output_format: str = "matrices",
-    max_cells: int = MAX_DENSE_CELLS,
+    max_cells: int | None = None,
+    one_file: bool = False,
 ) -> None:
     """Release both sides of ``(side, id, features)``, neither before the other is complete."""
     require_choice("output_format", output_format, OUTPUT_FORMATS)
@@ -85,24 +116,27 @@ def write_matrices(
         raise InvalidArgument("each matrix needs a path of its own")
 
     def export(side: str) -> Draft:
-        dense = densify(factors, side, ranks[side], max_cells=max_cells)
-        return OUTPUT_FORMATS[output_format][side](dense, paths[side], publish=False)
+        dense = densify(factors, side, ranks[side], max_cells=max_cells or cell_limit(one_file))
+        write = OUTPUT_FORMATS[output_format][side]
+        return write(dense, paths[side], publish=False, one_file=one_file)
 
     release(*in_parallel(spark, export, SIDES))
 
 
-def _write_lines(dense: DenseFactors, text: Column, path: str, publish: bool) -> Draft:
-    def write(folder: str) -> None:
-        lines_per_part = ceil_div(VALUES_PER_PART, dense.rank)
-        write_in_order(dense.rows, dense.last_id, text, folder, lines_per_part)
-
-    return _store(dense, path, publish, write, width=dense.rank, line_per_file=False)
+def _line_writer(dense: DenseFactors, text: Column) -> Callable[[str], None]:
+    lines_per_part = ceil_div(VALUES_PER_PART, dense.rank)
+    return lambda folder: write_in_order(dense.rows, dense.last_id, text, folder, lines_per_part)
 
 
 def _store(
-    dense: DenseFactors, path: str, publish: bool, write: Callable[[str], None], **notes
+    dense: DenseFactors,
+    path: str,
+    publish: bool,
+    one_file: bool,
+    write: Callable[[str], None],
+    width: int,
 ) -> Draft:
-    written = draft(dense.rows.sparkSession, path, write, **notes)
+    written = draft(dense.rows.sparkSession, path, write, one_file, width=width)
     if publish:
         release(written)
     return written

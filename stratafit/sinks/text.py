@@ -1,25 +1,48 @@
 """Writing text whose line order matters, as part files that form the text in name order."""
 
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.plans.sizing import ceil_div, cores
+from stratafit.storage.filesystem import TaskFolder
 
 # Part numbers have five digits; with more parts, name order would no longer be line order.
 MAX_PARTS = 100_000
 
 
+def in_id_ranges(rows: DataFrame, count: int, ids_per_range: int) -> DataFrame:
+    """Rows whose ids run from 1 to ``count``, in sorted partitions that follow each other.
+
+    The ranges are fixed, so no sampling pass is needed. There is at least one for every core.
+    """
+    wanted = max(cores(rows.sparkSession), ceil_div(count, ids_per_range))
+    parts = max(1, min(wanted, count, MAX_PARTS))
+    part = F.expr(f"int((id - 1) DIV {max(1, ceil_div(count, parts))})")
+    return rows.repartitionById(parts, part).sortWithinPartitions("id")
+
+
 def write_in_order(
     rows: DataFrame, count: int, text: Column, folder: str, lines_per_part: int
 ) -> None:
-    """Write ``text`` as line ``id`` for rows whose ids run from 1 to ``count``.
+    """Write ``text``, which is computed after the shuffle, as line ``id`` of ``count`` lines."""
+    in_id_ranges(rows, count, lines_per_part).select(text).write.text(folder, lineSep="\n")
 
-    Each part file takes a fixed range of ids, so no sampling pass is needed, and the text is
-    computed after the shuffle.
+
+def write_pieces(pieces: DataFrame, parts: int, folder: str) -> None:
+    """Join ``(part, place, bytes)`` rows into part files, numbered from 0, in the order of place.
+
+    This is for lines too long for a row. A part's task only copies finished bytes, batch by batch.
     """
-    wanted = max(cores(rows.sparkSession), ceil_div(count, lines_per_part))
-    parts = max(1, min(wanted, count, MAX_PARTS))
-    part = F.expr(f"int((id - 1) DIV {max(1, ceil_div(count, parts))})")
-    rows.repartitionById(parts, part).sortWithinPartitions("id").select(text).write.text(
-        folder, lineSep="\n"
-    )
+
+    def join(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> None:
+        if (first := next(batches, None)) is not None:
+            with folder.create(f"part-{first['part'][0].as_py():09d}.txt") as file:
+                for batch in chain([first], batches):
+                    file.writelines(piece.as_buffer() for piece in batch["bytes"])
+
+    ordered = pieces.repartitionById(parts, "part").sortWithinPartitions("place")
+    TaskFolder.fill(folder, ordered, join)

@@ -1,9 +1,12 @@
 """Small operations on paths, with the schemes and credentials that Spark itself uses."""
 
+import io
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -19,6 +22,22 @@ def is_bookkeeping(name: str) -> bool:
     return name.startswith(BOOKKEEPING) or (name.startswith(".") and name.endswith(".crc"))
 
 
+class _JavaStream(io.BufferedIOBase):
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        return bytes(self._stream.readAllBytes() if size < 0 else self._stream.readNBytes(size))
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
 class Location:
     """A file or folder on any Hadoop-compatible file system."""
 
@@ -26,7 +45,8 @@ class Location:
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._configuration = spark._jsc.hadoopConfiguration()
+        self._fs = self._path.getFileSystem(self._configuration)
 
     def uri(self) -> str:
         """The absolute path with its scheme."""
@@ -37,7 +57,7 @@ class Location:
 
     def matches_anything(self) -> bool:
         """Whether the path exists, if it is taken as a glob pattern."""
-        return bool(self._fs.globStatus(self._path))
+        return self.exists() or bool(self._fs.globStatus(self._path))
 
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
@@ -47,19 +67,32 @@ class Location:
         return self._fs.getContentSummary(self._path).getLength()
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the children that match a glob pattern."""
-        found = self._fs.globStatus(self._path_class(self._path, pattern)) or []
+        """The sorted names that match a glob pattern, in this folder or in all that it matches."""
+        if self.exists():
+            folders = [self._path] if self.is_folder() else []
+        else:
+            matches = self._fs.globStatus(self._path) or []
+            folders = [status.getPath() for status in matches if status.isDirectory()]
+        # Hadoop's own search by pattern fails in a folder where any name has a colon.
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        found = (status for folder in folders for status in self._fs.listStatus(folder, wanted))
         return sorted(status.getPath().getName() for status in found)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def read_text(self) -> str:
+    def open(self, unpack: bool = False) -> io.BufferedIOBase:
+        """The bytes of the file; with ``unpack``, through the codec that its name calls for."""
         stream = self._fs.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        if unpack:
+            codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+            if (codec := codecs(self._configuration).getCodec(self._path)) is not None:
+                stream = codec.createInputStream(stream)
+        return _JavaStream(stream)
+
+    def read_text(self) -> str:
+        with self.open() as file:
+            return file.read().decode()
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears complete or not at all."""
@@ -96,6 +129,13 @@ class TaskFolder:
     def __init__(self, uri: str):
         self._uri = uri.replace("s3a://", "s3://", 1).removeprefix("file:")
 
+    @classmethod
+    def make(cls, spark: SparkSession, path: str) -> "TaskFolder":
+        """Make the folder, so that a task can tell whether it sees the same storage."""
+        location = Location(spark, path)
+        location.make_folder()
+        return cls(location.uri())
+
     @classmethod
     def fill(
         cls,
@@ -104,9 +144,7 @@ class TaskFolder:
         write: Callable[["TaskFolder", Iterator[pa.RecordBatch]], None],
     ) -> None:
         """Make the folder, and have ``write`` turn each partition of the rows into files in it."""
-        location = Location(rows.sparkSession, path)
-        location.make_folder()
-        folder = cls(location.uri())
+        folder = cls.make(rows.sparkSession, path)
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             write(folder, batches)
@@ -114,6 +152,10 @@ class TaskFolder:
 
         rows.mapInArrow(task, "unused int").write.format("noop").mode("append").save()
 
+    def open(self, name: str) -> pa.NativeFile:
+        file_system, base = self._root
+        return file_system.open_input_stream(f"{base}/{name}", compression=None)
+
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears only when complete; ``name`` may start with a subfolder."""
@@ -136,6 +178,34 @@ class TaskFolder:
         return file_system, base
 
 
+def open_in_task() -> Callable[[str], pa.NativeFile]:
+    """A function that opens files by their URI in Spark's listing, connecting once per folder."""
+    folders = cache(TaskFolder)
+
+    def open_file(uri: str) -> pa.NativeFile:
+        parent, _, name = unquote(uri).rpartition("/")
+        return folders(parent).open(name)
+
+    return open_file
+
+
+def join_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Copy the visible files of a folder, in name order, into one new file.
+
+    A file has one writer, so this is one task. It streams finished bytes and holds none of them.
+    """
+    parts, names = TaskFolder.make(spark, folder), Location(spark, folder).names("[!_.]*")
+    parent, _, joined = path.rpartition("/")
+
+    def copy(target: TaskFolder, _: Iterator[pa.RecordBatch]) -> None:
+        with target.create(joined) as file:
+            for name in names:
+                with parts.open(name) as part:
+                    shutil.copyfileobj(part, file)
+
+    TaskFolder.fill(parent, spark.range(1, numPartitions=1), copy)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file in a scan's index, also of those without a byte, and so a row.
 
@@ -144,7 +214,9 @@ def listed_files(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+    # The index writes out an empty host, which the column ``_metadata.file_path`` leaves out.
+    return listed.selectExpr("replace(value, ':///', ':/') AS uri")
 
 
 @contextmanager

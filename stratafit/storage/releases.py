@@ -4,72 +4,159 @@ A release is written in full beside its path and then renamed into place, so the
 partial or mixed output. The release before it is kept in the hidden folder ``.<name>.releases``
 next to the path, from where it can be restored or expired; nothing is deleted. Renaming a folder is
 one step on HDFS and POSIX file systems, but not on object stores.
+
+A release of several outputs takes several renames, so a *journal* that lists them all is first put
+beside each path. The last copy to appear commits the release: from then on, whichever job next
+writes to any of its paths finishes it. Each step is known to be due from the files alone, so it
+does not matter where a job has stopped, or how often. One job may write to a path at a time.
 """
 
 import json
+import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from stratafit.errors import InvalidArgument
-from stratafit.storage.filesystem import Location, is_bookkeeping
+from stratafit.storage.filesystem import Location, is_bookkeeping, join_files, temporary_folder
 from stratafit.storage.versions import MARKER
 
+log = logging.getLogger(__name__)
+
+PENDING, CLOSED = ".pending", ".closed"
+
 
 @dataclass(frozen=True)
 class Draft:
-    """A complete output in ``folder`` that has yet to be released at ``path``."""
+    """A complete file or folder at ``source`` that has yet to be released at ``path``."""
 
     spark: SparkSession
     path: str
-    folder: str
+    source: str
     notes: dict
 
-    @property
-    def replaced(self) -> str:
-        """Where the output that this one replaces is kept."""
-        return f"{self.folder}-replaced"
 
+class Move(NamedTuple):
+    """One entry of a journal."""
+
+    source: str
+    path: str
+
+
+def require_replaceable(spark: SparkSession, path: str, one_file: bool = False) -> None:
+    """Finish any stopped release at the path, then refuse it if a new one would displace too much.
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path at which a reader would find anything but an earlier release."""
+    A folder may replace only an earlier release. A single file may replace any file as well.
+    """
+    finish_release(spark, path)
     location = Location(spark, path)
-    if location.exists() and not location.is_folder():
-        raise InvalidArgument(f"output path {path} is a file, but outputs are folders")
+    if location.exists() and not location.is_folder() and not one_file:
+        raise InvalidArgument(f"output path {path} is a file; only one-file output replaces that")
     is_release = Location(spark, f"{path}/{MARKER}").exists()
-    for name in location.names("[!_.]*"):
-        if not (is_release and name.startswith("part-")):
+    for name in location.names("*" if one_file else "[!_.]*"):
+        if not (is_release and name.startswith("part-") or is_bookkeeping(name)):
             raise InvalidArgument(f"output path {path} holds {name}, which is no earlier output")
 
 
-def draft(spark: SparkSession, path: str, write: Callable[[str], object], **notes) -> Draft:
-    """Let ``write`` fill a new folder that can later take the place of ``path``."""
-    require_replaceable(spark, path)
-    parent, _, name = Location(spark, path).uri().rpartition("/")
-    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    folder = f"{parent}/.{name}.releases/{stamp}"
-    write(folder)
-    return Draft(spark, str(path), folder, notes)
+def draft(
+    spark: SparkSession, path: str, write: Callable[[str], object], one_file: bool = False, **notes
+) -> Draft:
+    """Let ``write`` fill a new folder that can later take the place of ``path``.
+
+    With ``one_file`` its part files are joined, and the release is an ordinary file without notes.
+    """
+    require_replaceable(spark, path, one_file)
+    path = Location(spark, path).uri()
+    source = f"{_shelf(path)}/{_stamp()}"
+    if one_file:
+        with temporary_folder(spark, "parts") as folder:
+            write(f"{folder}/parts")
+            join_files(spark, f"{folder}/parts", source)
+    else:
+        write(source)
+    return Draft(spark, path, source, notes)
 
 
 def release(*drafts: Draft) -> None:
     """Put the drafts in place. All earlier outputs make way first, so old and new never pair up.
 
-    Several drafts get the same note ``run``, by which readers can tell that they belong together.
+    Several folders get the same note ``run``, by which readers can tell that they belong together.
     Hidden files that someone keeps at a path stay at that path.
     """
-    run = uuid.uuid4().hex if len(drafts) > 1 else None
-    for each in drafts:
-        notes = json.dumps(each.notes | {"run": run})
-        Location(each.spark, f"{each.folder}/{MARKER}").write_text(notes)
+    spark, run = drafts[0].spark, _stamp()
     for each in drafts:
-        if (current := Location(each.spark, each.path)).exists():
-            current.move_to(each.replaced)
-    for each in drafts:
-        Location(each.spark, each.folder).move_to(each.path)
-        for name in Location(each.spark, each.replaced).names("[_.]*"):
-            if not is_bookkeeping(name):
-                Location(each.spark, f"{each.replaced}/{name}").move_to(f"{each.path}/{name}")
+        finish_release(spark, each.path)
+        if Location(spark, each.source).is_folder():
+            notes = each.notes | {"run": run if len(drafts) > 1 else None}
+            Location(spark, f"{each.source}/{MARKER}").write_text(json.dumps(notes))
+    moves = [Move(each.source, each.path) for each in drafts]
+    for journal in _journals(spark, run, moves):
+        journal.write_text(json.dumps([move._asdict() for move in moves]))
+    _carry_out(spark, moves)
+    _close(_journals(spark, run, moves))
+
+
+def finish_release(spark: SparkSession, path: str) -> bool:
+    """Complete a stopped release of which ``path`` is a part; return whether there was one.
+
+    If a copy of its journal is missing, it had either moved nothing yet or everything already.
+    """
+    shelf, finished = _shelf(Location(spark, path).uri()), False
+    for name in Location(spark, shelf).names(f"*{PENDING}"):
+        entries = json.loads(Location(spark, f"{shelf}/{name}").read_text())
+        moves = [Move(**entry) for entry in entries]
+        journals = _journals(spark, name.removesuffix(PENDING), moves)
+        if all(journal.exists() for journal in journals):
+            log.warning("finishing a stopped release of %s", ", ".join(move.path for move in moves))
+            _carry_out(spark, moves)
+            finished = True
+        _close(journals)
+    return finished
+
+
+def _carry_out(spark: SparkSession, moves: Sequence[Move]) -> None:
+    due = [move for move in moves if Location(spark, move.source).exists()]
+    for source, path in due:
+        if (current := Location(spark, path)).exists():
+            current.move_to(f"{source}-replaced-{_stamp()}")
+    for source, path in due:
+        Location(spark, source).move_to(path)
+    for move in moves:
+        if Location(spark, move.path).is_folder():
+            _bring_back_hidden_files(spark, move)
+
+
+def _bring_back_hidden_files(spark: SparkSession, move: Move) -> None:
+    """There are several replaced folders if someone has made the path anew after a stop."""
+    shelf, _, stamp = move.source.rpartition("/")
+    for replaced in reversed(Location(spark, shelf).names(f"{stamp}-replaced-*")):
+        names = Location(spark, f"{shelf}/{replaced}").names("[_.]*")
+        for name in (name for name in names if not is_bookkeeping(name)):
+            if Location(spark, f"{move.path}/{name}").exists():
+                log.warning("an older %s stays in %s/%s", name, shelf, replaced)
+            else:
+                Location(spark, f"{shelf}/{replaced}/{name}").move_to(f"{move.path}/{name}")
+
+
+def _journals(spark: SparkSession, run: str, moves: Sequence[Move]) -> list[Location]:
+    return [Location(spark, f"{_shelf(move.path)}/{run}{PENDING}") for move in moves]
+
+
+def _close(journals: Sequence[Location]) -> None:
+    """A closed journal stays as the record of its release."""
+    for journal in journals:
+        if journal.exists():
+            journal.move_to(journal.uri().removesuffix(PENDING) + CLOSED)
+
+
+def _shelf(uri: str) -> str:
+    parent, _, name = uri.rpartition("/")
+    return f"{parent}/.{name}.releases"
+
+
+def _stamp() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
