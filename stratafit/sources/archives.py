@@ -1,4 +1,7 @@
-"""Restoring text deliveries that were archived in tables, so that file-based jobs can rerun."""
+"""Restoring text deliveries that were archived in tables, so that file-based jobs can rerun.
+
+A name that Spark or the storage would trip over is replaced by a safe one, which readers map back.
+"""
 
 from collections.abc import Iterator
 
@@ -10,6 +13,7 @@ from stratafit.plans.numbering import fill_gaps
 from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate
 from stratafit.sinks.text import write_in_order
+from stratafit.sources.names import safe_name
 from stratafit.storage.filesystem import Location, TaskFolder
 
 LINES_PER_PART = 1 << 16
@@ -53,5 +57,5 @@ def _write_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> None:
         for (subfolder, name), text in zip(names, batch["file_text"]):
             if "/" in name:
                 raise ValueError(f"{name!r} is not a plain file name")
-            with folder.create(subfolder + name) as file:
+            with folder.create(subfolder + safe_name(name)) as file:
                 file.write(text.as_buffer())

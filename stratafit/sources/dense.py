@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.functions.numbers import is_blank, parse_decimal
+from stratafit.functions.numbers import SCIENTIFIC, is_blank, parse_decimal
 from stratafit.functions.vectors import all_finite, max_abs
 from stratafit.plans.joins import lookup
-from stratafit.plans.lineage import materialize
+from stratafit.plans.lineage import materialize, measured
 from stratafit.plans.summaries import aggregate, union_all
 from stratafit.sources.text import read_numbered_lines
+from stratafit.sources.wide_lines import has_wide_lines, read_line_pieces
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import resolve_input
 
+WHOLE_LINE_BYTES = 1 << 20
+
+LINE = ("file_name", "line_no", "line")
+COMMAS = "octet_length(line) - octet_length(replace(line, ',', ''))"
 LINE_VALUES = f"transform(split(line, ','), field -> {parse_decimal('field')})"
 
 
@@ -21,39 +26,55 @@ def regular_lines(lines: DataFrame, quarantine: Quarantine | None = None) -> Dat
     Blank lines are skipped but keep their number. Ragged lines go to the quarantine. The result
     has a further column ``first_col``, which is 0 because these are whole lines.
     """
-    filled = lines.where(f"NOT {is_blank('line')}").selectExpr(
-        "*", "octet_length(line) - octet_length(replace(line, ',', '')) AS commas"
-    )
+    filled = lines.where(f"NOT {is_blank('line')}").selectExpr("*", f"{COMMAS} AS commas")
     firsts = aggregate(filled, ["file_name"], "min_by(commas, line_no) AS first_commas")
     compared = lookup(filled, firsts)
-    columns = ("file_name", "line_no", "line")
     if quarantine:
         ragged = compared.where("commas != first_commas")
-        quarantine.take("matrix_lines", ragged.selectExpr(*columns, "'ragged' AS reason"))
-    return compared.where("commas = first_commas").selectExpr(*columns, "0L AS first_col")
+        quarantine.take("matrix_lines", ragged.selectExpr(*LINE, "'ragged' AS reason"))
+    return compared.where("commas = first_commas").selectExpr(*LINE, "0L AS first_col")
+
+
+def regular_pieces(pieces: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
+    """:func:`regular_lines` for one matrix in pieces. The first piece stands for a ragged line."""
+    is_filled = f"sum(n_fields) > 1 OR NOT every({is_blank('line')})"
+    widths = aggregate(pieces, ["line_no"], f"IF({is_filled}, sum(n_fields), NULL) AS width")
+    widths, observation = measured(widths.dropna(), first="coalesce(min_by(width, line_no), 0)")
+    compared, width = lookup(pieces, materialize(widths)), observation.get["first"]
+    if quarantine:
+        ragged = compared.where(f"width != {width} AND first_col = 0")
+        quarantine.take("matrix_lines", ragged.selectExpr(*LINE, "'ragged' AS reason"))
+    return compared.where(f"width = {width}").select(*LINE, "first_col")
 
 
 def read_matrix_lines(
-    spark: SparkSession, path: str, quarantine: Quarantine | None = None
+    spark: SparkSession,
+    path: str,
+    quarantine: Quarantine | None = None,
+    whole_line_bytes: int = WHOLE_LINE_BYTES,
 ) -> DataFrame:
     """:func:`regular_lines` of a matrix file, a folder of its parts, or a published export.
 
-    Exports are regular by construction. The very long lines of a transposed export are read in
-    parallel and returned value by value, each with its column as ``first_col``.
+    If the matrix is wider than ``whole_line_bytes``, many tasks share each line, and it is returned
+    in pieces that say their ``first_col``. The cells are the same either way. Exports are regular
+    by construction, and are not checked again.
     """
     version = resolve_input(spark, path)
-    separator = "," if version.notes.get("line_per_file") else "\n"
-    lines = read_numbered_lines(spark, version.folder, separator)
-    lines = lines.withColumn("file_name", F.lit(str(path)))
-    if "width" not in version.notes:
-        return regular_lines(lines, quarantine)
-    pieces = max(version.notes["width"], 1) if separator == "," else 1
-    return lines.selectExpr(
-        "file_name",
-        f"(line_no - 1) DIV {pieces} + 1 AS line_no",
-        r"trim(TRAILING '\n' FROM line) AS line",
-        f"(line_no - 1) % {pieces} AS first_col",
-    )
+    width, name = version.notes.get("width"), F.lit(str(path)).alias("file_name")
+    if width is None:
+        if has_wide_lines(spark, version.folder, whole_line_bytes):
+            pieces = read_line_pieces(spark, version.folder)
+            return regular_pieces(pieces.select(name, "*"), quarantine)
+        lines = read_numbered_lines(spark, version.folder)
+        return regular_lines(lines.select(name, "*"), quarantine)
+    if width * len(SCIENTIFIC % 0) > whole_line_bytes:
+        return read_line_pieces(spark, version.folder).select(name, "line_no", "line", "first_col")
+    return read_numbered_lines(spark, version.folder).select(name, "*", F.expr("0L AS first_col"))
+
+
+def matrix_shape(regular: DataFrame) -> tuple[int | None, int | None]:
+    """The last regular line of one matrix and its number of fields; None if it has no such line."""
+    return tuple(regular.selectExpr("max(line_no)", f"max(first_col + {COMMAS} + 1)").first())
 
 
 def cells(regular: DataFrame) -> DataFrame:
@@ -67,10 +88,13 @@ def cells(regular: DataFrame) -> DataFrame:
 
 
 def read_dense_matrix(
-    spark: SparkSession, path: str, quarantine: Quarantine | None = None
+    spark: SparkSession,
+    path: str,
+    quarantine: Quarantine | None = None,
+    whole_line_bytes: int = WHOLE_LINE_BYTES,
 ) -> DataFrame:
     """Read a tall or wide matrix as ``(row_idx, col_idx, value)``."""
-    return cells(read_matrix_lines(spark, path, quarantine)).drop("file_name")
+    return cells(read_matrix_lines(spark, path, quarantine, whole_line_bytes)).drop("file_name")
 
 
 def row_vectors(regular: DataFrame) -> DataFrame:

@@ -11,17 +11,15 @@ from stratafit.plans.joins import Vectors, lookup
 from stratafit.plans.lineage import materialize, materialize_counting
 from stratafit.plans.sizing import ceil_div, cores, estimated_bytes
 from stratafit.plans.summaries import aggregate, union_all
+from stratafit.sources.deliveries import read_delivery
+from stratafit.sources.names import FILE_NAME, IS_COMPRESSED
 from stratafit.sources.text import (
     BYTE_ORDER_MARK,
-    FILE_NAME,
-    IS_COMPRESSED,
-    PLAIN_SIZE,
     accepted_ratings,
     file_names,
-    lost_its_mark,
     scan_files,
-    scan_lines,
     with_hidden_files,
+    with_unread_files,
 )
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import resolve_input
@@ -92,27 +90,18 @@ def classify_item_files(files: DataFrame) -> DataFrame:
     return _classify(facts.selectExpr("* EXCEPT (file_text)", lines))
 
 
-def with_origin(scan: DataFrame) -> DataFrame:
-    """``(file_name, size, split, line)`` from a batch or streaming scan of lines."""
-    return scan.selectExpr(
-        f"{FILE_NAME} AS file_name",
-        f"{PLAIN_SIZE} AS size",
-        "_metadata.file_block_start AS split",
-        "line",
-    )
-
-
 def classify_item_lines(lines: DataFrame) -> DataFrame:
-    """:func:`classify_item_files` for the rows of :func:`with_origin`, still in scan order.
+    """:func:`classify_item_files` for the lines of a delivery or a stream, still in scan order.
 
     One pass finds each file's header and another attaches it, so a file may be of any length.
     """
     position = "struct(split, monotonically_increasing_id()) AS position"
     lines = materialize(lines.selectExpr("*", position))
-    mark = f"IF({lost_its_mark('size', 'octet_length(line)')}, '{BYTE_ORDER_MARK}', '')"
+    # A stream drops a byte order mark, which then shows only in bytes that no line explains.
+    mark = f"IF(max(size) - sum(octet_length(line) + 1) IN (2, 3), '{BYTE_ORDER_MARK}', '')"
     facts = aggregate(
         lines,
-        ["file_name"],
+        ["file"],
         f"{_item_text(f'concat({mark}, min_by(line, position))')} AS item_text",
         f"count_if({matches('line', HEADER)}) > 1 AS has_second_header",
         f"every({is_blank('line')}) AS is_empty",
@@ -122,7 +111,8 @@ def classify_item_lines(lines: DataFrame) -> DataFrame:
     facts = Vectors(*materialize_counting(facts), FACTS_WIDTH)
     kept = lookup(lines, facts).where("NOT is_empty OR position = first")
     line = "IF(is_empty, '', IF(position = first, concat(mark, line), line)) AS line"
-    return _classify(kept.selectExpr("* EXCEPT (line, size, split, position, first, mark)", line))
+    others = "* EXCEPT (line, file, size, split, position, first, mark)"
+    return _classify(kept.selectExpr(others, line))
 
 
 def classify_empty_files(names: DataFrame) -> DataFrame:
@@ -159,10 +149,13 @@ def classify_item_scan(scan: DataFrame, folder: str, whole_file_bytes: int) -> D
         f"{FILE_NAME} AS file_name", "string(content) AS file_text"
     )
     tasks = max(cores(spark), ceil_div(estimated_bytes(scan), WHOLE_FILE_BYTES))
-    parts = [classify_item_files(files.coalesce(tasks))]
-    if not scan.where(by_lines).select("length").isEmpty():
-        parts.append(classify_item_lines(with_origin(scan_lines(spark, folder).where(by_lines))))
-    return union_all(parts)
+    classified = classify_item_files(files.coalesce(tasks))
+    others = scan.where(by_lines).selectExpr("_metadata.file_path AS uri")
+    if others.isEmpty():
+        return classified
+    delivery = read_delivery(spark, folder, others, by_lines)
+    classified = union_all([classified, classify_item_lines(delivery.lines)])
+    return with_unread_files(classified, delivery.unreadable, "unreadable_file")
 
 
 def read_item_folder(

@@ -6,6 +6,7 @@ rejecting it. The three numbers mean something only in accepted lines, whose tex
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -14,6 +15,7 @@ from stratafit.operators.ratings import HAS_LOW_ID, TRIPLE
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
 from stratafit.plans.summaries import aggregate, local_table
+from stratafit.sources.names import own_name
 from stratafit.storage.filesystem import Location, is_bookkeeping, listed_files
 from stratafit.storage.quarantine import Quarantine
 
@@ -25,25 +27,12 @@ CLASSIFIED = ("file_name", "line", *TRIPLE, "verdict")
 IS_ACCEPTED = "verdict = 'accepted'"
 IS_REJECTED = "verdict NOT IN ('accepted', 'skipped')"
 
-
-def decode_path(path: str) -> str:
-    """SQL that undoes the percent escapes of Spark's file metadata, where ``+`` is no space."""
-    return f"IF(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path})"
-
-
-FILE_NAME = decode_path("_metadata.file_name")
-
-# The endings by which Spark's text source knows a compressed file.
-IS_COMPRESSED = r"(_metadata.file_name RLIKE r'(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$')"
-
-# The text source drops a byte order mark, which then shows only in bytes that no line explains.
-# So it cannot be noticed in a compressed file.
-PLAIN_SIZE = f"IF({IS_COMPRESSED}, NULL, _metadata.file_size)"
-
-
-def lost_its_mark(size: str, line_bytes: str) -> str:
-    """An aggregate over a file's lines: whether its first had a byte order mark before it."""
-    return f"(max({size}) - sum({line_bytes} + 1) IN (2, 3))"
+# Hadoop's default for local paths looks for a checksum beside each file, by a name that it cannot
+# form if the file's own has a colon.
+ANY_NAME = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def is_directly_in(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
@@ -55,7 +44,7 @@ def is_directly_in(spark: SparkSession, folder: str, uri: str = "_metadata.file_
 def scan_files(spark: SparkSession, reader: Reader, path: str) -> DataFrame:
     """Load a file, or the files of a folder without those in its subfolders."""
     # Without this option, one subfolder named like a partition makes Spark ignore all the rest.
-    scan = reader.option("recursiveFileLookup", True).load(str(path))
+    scan = reader.options(recursiveFileLookup=True, **ANY_NAME).load(str(path))
     return scan.where(is_directly_in(spark, path))
 
 
@@ -67,10 +56,24 @@ def scan_lines(
     return scan_files(spark, reader.option("lineSep", separator), path)
 
 
+def covered_files(scan: DataFrame, path: str) -> DataFrame:
+    """The ``uri`` of every file that a scan of ``path`` covers, empty ones included."""
+    return listed_files(scan).where(is_directly_in(scan.sparkSession, path, "uri"))
+
+
 def file_names(scan: DataFrame, path: str) -> DataFrame:
-    """The ``file_name`` of every file that a scan of ``path`` covers, empty ones included."""
-    files = listed_files(scan).where(is_directly_in(scan.sparkSession, path, "uri"))
-    return files.selectExpr(decode_path("substring_index(uri, '/', -1)") + " AS file_name")
+    """The ``file_name`` of each of the :func:`covered_files`."""
+    name = own_name("substring_index(uri, '/', -1)")
+    return covered_files(scan, path).selectExpr(f"{name} AS file_name")
+
+
+def with_unread_files(classified: DataFrame, names: Sequence[str], reason: str) -> DataFrame:
+    """Add one rejection for each of the named files, none of whose lines has been read."""
+    if not names:
+        return classified
+    rows, schema = [(name, "", reason) for name in names], "file_name string, line string"
+    rejections = local_table(classified.sparkSession, rows, f"{schema}, verdict string")
+    return classified.unionByName(rejections, allowMissingColumns=True)
 
 
 def with_hidden_files(classified: DataFrame, path: str) -> DataFrame:
@@ -81,20 +84,16 @@ def with_hidden_files(classified: DataFrame, path: str) -> DataFrame:
     names = [location.uri().rpartition("/")[2]] if is_file else location.names("[_.]*")
     hidden = [name for name in names if name.startswith(("_", ".")) and not is_bookkeeping(name)]
     files = [name for name in hidden if not Location(spark, f"{path}/{name}").is_folder()]
-    if not files:
-        return classified
-    rows = [(name, "", "hidden_file") for name in files]
-    rejections = local_table(spark, rows, "file_name string, line string, verdict string")
-    return classified.unionByName(rejections, allowMissingColumns=True)
+    return with_unread_files(classified, files, "hidden_file")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` of a file, or of a folder's part files in name order, from 1.
 
     Splits number their own lines in parallel; one row per split is collected to add the offsets.
     """
     lines = materialize(
-        scan_lines(spark, path, separator=separator).selectExpr(
+        scan_lines(spark, path).selectExpr(
             "struct(_metadata.file_name AS file, _metadata.file_block_start AS start) AS split",
             "monotonically_increasing_id() AS serial",
             "line",

@@ -1,22 +1,18 @@
 """Headerless ``user,item,rating`` text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratafit.functions.numbers import ID, RATING, is_blank, matches, padded
 from stratafit.operators.ratings import HAS_LOW_ID
-from stratafit.plans.joins import Vectors, lookup
-from stratafit.plans.lineage import materialize, materialize_counting
-from stratafit.plans.summaries import aggregate
+from stratafit.plans.lineage import materialize
+from stratafit.sources.deliveries import read_delivery
 from stratafit.sources.text import (
-    BYTE_ORDER_MARK,
     CLASSIFIED,
-    FILE_NAME,
     IS_ACCEPTED,
-    PLAIN_SIZE,
     accepted_ratings,
-    lost_its_mark,
-    scan_lines,
     with_hidden_files,
+    with_unread_files,
 )
 from stratafit.storage.quarantine import Quarantine
 from stratafit.storage.versions import resolve_input
@@ -48,34 +44,15 @@ def classify_triples(lines: DataFrame) -> DataFrame:
 def scan_triples(spark: SparkSession, path: str) -> DataFrame:
     """The classified lines of a file of triples, or of the files in a folder or glob pattern.
 
-    They are materialized, so the text is parsed once however often the result is read.
+    They are materialized, so the text is parsed once however often the result is read. A line
+    behind a byte order mark is no triple, whether or not its file is compressed.
     """
     folder = resolve_input(spark, path).folder
-    lines = scan_lines(spark, folder).selectExpr(
-        f"{FILE_NAME} AS file_name",
-        "line",
-        "xxhash64(_metadata.file_path) AS file",
-        f"{PLAIN_SIZE} AS size",
-        "octet_length(line) AS bytes",
-        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS serial",
-    )
-    text = f"IF({IS_ACCEPTED} AND NOT {HAS_LOW_ID} AND serial IS NULL, NULL, line) AS line"
-    lines = materialize(classify_triples(lines).selectExpr("* EXCEPT (line)", text))
-    return with_hidden_files(_with_marks_restored(lines).select(*CLASSIFIED), folder)
-
-
-def _with_marks_restored(lines: DataFrame) -> DataFrame:
-    """Give first lines their byte order mark back, behind which they are no triples."""
-    is_marked = f"{lost_its_mark('size', 'bytes')} AS is_marked"
-    files = aggregate(lines, ["file"], "min(serial) AS serial", is_marked)
-    firsts, count = materialize_counting(files.where("is_marked").drop("file"))
-    if not count:
-        return lines
-    return lookup(lines, Vectors(firsts, count, width=1)).selectExpr(
-        "* EXCEPT (line, verdict)",
-        f"IF(is_marked, concat('{BYTE_ORDER_MARK}', line), line) AS line",
-        f"IF(is_marked, {FAULT}, verdict) AS verdict",
-    )
+    delivery = read_delivery(spark, folder)
+    text = F.expr(f"IF({IS_ACCEPTED} AND NOT {HAS_LOW_ID}, NULL, line)")
+    lines = classify_triples(delivery.lines).withColumn("line", text).select(*CLASSIFIED)
+    lines = with_unread_files(materialize(lines), delivery.unreadable, "unreadable_file")
+    return with_hidden_files(lines, folder)
 
 
 def read_triples(spark: SparkSession, path: str, quarantine: Quarantine | None = None) -> DataFrame:

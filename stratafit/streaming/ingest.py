@@ -9,9 +9,10 @@ from stratafit.functions.grid import stratum_of
 from stratafit.operators.ratings import TRIPLE
 from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import local_table, union_all
-from stratafit.sources.item_files import classify_empty_files, classify_item_lines, with_origin
+from stratafit.sources.deliveries import with_origin
+from stratafit.sources.item_files import classify_empty_files, classify_item_lines
+from stratafit.sources.names import FILE_NAME
 from stratafit.sources.text import (
-    FILE_NAME,
     IS_ACCEPTED,
     file_names,
     rejected_lines,
