@@ -2,11 +2,11 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 
 from stratafit.errors import InvalidArgument, StratafitError
 from stratafit.jobs.factorize import INPUT_FORMATS, FactorizeJob, factorize
-from stratafit.operators.factors import MAX_DENSE_CELLS
 from stratafit.session import session_builder
 from stratafit.sinks.dense import OUTPUT_FORMATS
 from stratafit.storage.quarantine import Quarantine
@@ -27,8 +27,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("beta", type=float, help="decay of the step (TAU0 + n) ** -BETA")
     add("reg", type=float, metavar="lambda", help="weight of the L2 penalty")
     add("input_path", help="a file of user,item,rating lines, or a folder of per-item files")
-    add("w_path", help="folder in which the user matrix is published")
-    add("h_path", help="folder in which the item matrix is published")
+    add("w_path", help="where the user matrix is published")
+    add("h_path", help="where the item matrix is published")
+    add("--one-file", action="store_true", help="write each matrix as one file, not as a folder")
+    add("--start", nargs=2, metavar=("W", "H"), help="train on from these matrices")
+    add("--start-format", choices=tuple(OUTPUT_FORMATS), help="how to read a start with square H")
+    add("--progress-path", help="add the error to this file after every iteration")
     add("--loss", choices=("l2", "nzsl"), default="l2", help="nzsl trains without the penalty")
     add("--track-error", action="store_true", help="print the error after every iteration")
     add("--split-hot-ids", action="store_true", help="train very popular ids in several blocks")
@@ -40,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--seed", type=int, default=Settings.seed, help="chooses the random start")
     add("--tau0", type=float, default=Settings.tau0, help="offset of the visit count n")
     add("--step-scale", type=float, default=Settings.step_scale, help="factor on every step")
-    add("--max-cells", type=int, default=MAX_DENSE_CELLS, help="refuse a larger matrix")
+    add("--max-cells", type=int, help="refuse a larger matrix")
     return parser
 
 
@@ -68,6 +72,10 @@ def job_from(args: argparse.Namespace) -> FactorizeJob:
         split_hot_ids=args.split_hot_ids,
         triples_path=args.triples_path,
         max_cells=args.max_cells,
+        one_file=args.one_file,
+        start_paths=args.start and tuple(args.start),
+        start_format=args.start_format,
+        progress_path=args.progress_path,
     )
 
 
@@ -83,12 +91,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = session_builder().getOrCreate()
     try:
-        result = factorize(spark, job, Quarantine(args.quarantine_path, args.strict))
+        factorize(spark, job, Quarantine(args.quarantine_path, args.strict), sys.stdout)
     except StratafitError as error:
         log.error("%s", error)
         return 1
-    if result.history is not None:
-        for row in result.history.collect():
-            print(f"iteration {row.iteration}: mse {row.mse:.6f}")
     print(f"W: {job.w_path}\nH: {job.h_path}")
     return 0

@@ -1,14 +1,17 @@
 """The whole job: rating files in, the factor matrices W and H out."""
 
 from dataclasses import dataclass, field
+from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.errors import InvalidArgument
+from stratafit.jobs.files import read_start
+from stratafit.jobs.progress import Progress
 from stratafit.model import SIDES, Model
-from stratafit.operators.factors import MAX_DENSE_CELLS, require_dense_size
+from stratafit.operators.factors import require_dense_size
 from stratafit.operators.ratings import TRIPLE
-from stratafit.sinks.dense import OUTPUT_FORMATS, write_matrices
+from stratafit.sinks.dense import OUTPUT_FORMATS, cell_limit, write_matrices
 from stratafit.sinks.triples import write_item_lines
 from stratafit.sources.item_files import scan_item_folder
 from stratafit.sources.text import accepted_lines, reject_low_ids
@@ -40,7 +43,13 @@ class FactorizeJob:
         track_error: Whether to measure the error on all ratings after every iteration.
         split_hot_ids: Whether to train very popular ids as replicas in several blocks.
         triples_path: Where to publish per-item input as triples, for later runs.
-        max_cells: The size beyond which a matrix is refused.
+        max_cells: The size beyond which a matrix is refused; the default depends on ``one_file``.
+        one_file: Whether each matrix is one ordinary file instead of a folder of parts.
+        start_paths: The W and H to train on from, instead of a random start. They may be the
+            output paths, and H may lie either way.
+        start_format: The format of that start, if it differs from ``output_format``. It matters
+            only if H is square, since its shape tells otherwise.
+        progress_path: A file that gets each iteration's error as a line, as soon as it is known.
     """
 
     input_path: str
@@ -52,17 +61,29 @@ class FactorizeJob:
     track_error: bool = False
     split_hot_ids: bool = False
     triples_path: str | None = None
-    max_cells: int = MAX_DENSE_CELLS
+    max_cells: int | None = None
+    one_file: bool = False
+    start_paths: tuple[str, str] | None = None
+    start_format: str | None = None
+    progress_path: str | None = None
 
     def __post_init__(self) -> None:
         require_choice("input_format", self.input_format, INPUT_FORMATS)
         require_choice("output_format", self.output_format, OUTPUT_FORMATS)
-        require_int("max_cells", self.max_cells, low=1)
-        if self.track_error and self.split_hot_ids:
+        require_choice("start_format", self.start_format or self.output_format, OUTPUT_FORMATS)
+        if self.max_cells is not None:
+            require_int("max_cells", self.max_cells, low=1)
+        if self.start_paths is not None and len(self.start_paths) != len(SIDES):
+            raise InvalidArgument("start_paths must be the path of W and the path of H")
+        if self.is_tracked and self.split_hot_ids:
             raise InvalidArgument("replicas agree only after whole epochs and cannot be tracked")
         if not (self.input_path and self.w_path and self.h_path):
             raise InvalidArgument("the input path and both output paths must be given")
 
+    @property
+    def is_tracked(self) -> bool:
+        return self.track_error or bool(self.progress_path)
+
     def output_path(self, side: str) -> str:
         return self.w_path if side == "user" else self.h_path
 
@@ -76,28 +97,54 @@ class Factorization:
 
 
 def factorize(
-    spark: SparkSession, job: FactorizeJob, quarantine: Quarantine | None = None
+    spark: SparkSession,
+    job: FactorizeJob,
+    quarantine: Quarantine | None = None,
+    screen: TextIO | None = None,
 ) -> Factorization:
-    """Run the job. Lines that cannot be read, or have an id below 1, go to the quarantine."""
+    """Run the job. Lines that cannot be read, or have an id below 1, go to the quarantine.
+
+    If the error is tracked, the ``screen`` shows it after each iteration.
+    """
+    quarantine, progress = quarantine or Quarantine(), Progress(spark, job.progress_path, screen)
     _check_paths(spark, job)
-    ratings = _read(spark, job, quarantine or Quarantine())
-    if job.track_error:
-        model, history = fit_tracked(ratings, job.settings)
+    ratings, start = _read(spark, job, quarantine), _start(spark, job, quarantine)
+    if job.is_tracked:
+        progress.begin()
+        report = progress if job.progress_path or screen else None
+        model, history = fit_tracked(ratings, job.settings, start, report)
     else:
         train = fit_with_replicas if job.split_hot_ids else fit
-        model, history = train(ratings, job.settings), None
-    ranks = dict.fromkeys(SIDES, model.rank)
-    write_matrices(model.vectors, ranks, job.w_path, job.h_path, job.output_format, job.max_cells)
+        model, history = train(ratings, job.settings, start), None
+    ranks, paths = dict.fromkeys(SIDES, model.rank), (job.w_path, job.h_path)
+    write_matrices(model.vectors, ranks, *paths, job.output_format, job.max_cells, job.one_file)
     return Factorization(model, history)
 
 
 def _check_paths(spark: SparkSession, job: FactorizeJob) -> None:
+    def uris(*paths: str | None) -> list[str]:
+        return [Location(spark, path).uri() for path in paths if path]
+
     resolve_input(spark, job.input_path)
-    outputs = [path for path in (job.w_path, job.h_path, job.triples_path) if path]
-    if len({Location(spark, path).uri() for path in (job.input_path, *outputs)}) <= len(outputs):
-        raise InvalidArgument("the input and each output need a path of their own")
-    for path in outputs:
-        require_replaceable(spark, path)
+    starts = job.start_paths or ()
+    others = uris(job.input_path, job.triples_path, job.progress_path)
+    for paths in (others + uris(job.w_path, job.h_path), others + uris(*starts)):
+        if len(set(paths)) < len(paths):
+            raise InvalidArgument("each input and each output needs a path of its own")
+    # This finishes a stopped release, which the start may be a part of.
+    for side in SIDES:
+        require_replaceable(spark, job.output_path(side), job.one_file)
+    if job.triples_path:
+        require_replaceable(spark, job.triples_path)
+    for path in starts:
+        resolve_input(spark, path)
+
+
+def _start(spark: SparkSession, job: FactorizeJob, quarantine: Quarantine) -> Model | None:
+    if not job.start_paths:
+        return None
+    is_transposed = (job.start_format or job.output_format) == "matrices"
+    return read_start(spark, *job.start_paths, job.settings.rank, is_transposed, quarantine)
 
 
 def _read(spark: SparkSession, job: FactorizeJob, quarantine: Quarantine) -> DataFrame:
@@ -112,6 +159,7 @@ def _read(spark: SparkSession, job: FactorizeJob, quarantine: Quarantine) -> Dat
     if job.triples_path:
         write_item_lines(accepted, job.triples_path)
     last_ids = accepted.selectExpr(*(f"coalesce(max({side}_id), 0)" for side in SIDES)).first()
+    limit = job.max_cells or cell_limit(job.one_file)
     for side, last_id in zip(SIDES, last_ids):
-        require_dense_size(side, last_id, job.settings.rank, job.max_cells)
+        require_dense_size(side, last_id, job.settings.rank, limit)
     return accepted.select(*TRIPLE)

@@ -11,7 +11,13 @@ from stratafit.plans.concurrency import in_parallel
 from stratafit.plans.lineage import materialize, measured
 from stratafit.plans.summaries import aggregate, union_all
 from stratafit.sinks.triples import write_item_lines
-from stratafit.sources.dense import column_vectors, read_matrix_lines, row_vectors
+from stratafit.sources.dense import (
+    column_vectors,
+    matrix_shape,
+    read_matrix_lines,
+    real_vectors,
+    row_vectors,
+)
 from stratafit.sources.item_files import scan_item_folder
 from stratafit.sources.text import (
     CLASSIFIED,
@@ -66,9 +72,7 @@ def read_saved_model(
     quarantine: Quarantine | None = None,
 ) -> Model:
     """The model in two dense matrices. Its rank is W's width; other vectors count as absent."""
-    runs = {resolve_input(spark, path).notes.get("run") for path in (w_path, h_path)}
-    if len(runs - {None}) > 1:
-        raise StateMismatch(f"{w_path} and {h_path} were written by different runs")
+    _require_one_run(spark, w_path, h_path)
 
     def read(side: str) -> DataFrame:
         path = w_path if side == "user" else h_path
@@ -82,6 +86,36 @@ def read_saved_model(
     return sound_model(materialize(factors), observation.get["rank"])
 
 
+def read_start(
+    spark: SparkSession,
+    w_path: str,
+    h_path: str,
+    rank: int,
+    square_h_is_transposed: bool = True,
+    quarantine: Quarantine | None = None,
+) -> Model:
+    """The vectors of ``rank`` values in two dense matrices, to go on training from.
+
+    Gaps and vectors with an unreadable value are left out. H is taken as transposed if it has
+    ``rank`` lines and another width. Only a square H leaves that open, for the caller to say.
+    """
+    _require_one_run(spark, w_path, h_path)
+
+    def read(side: str) -> DataFrame:
+        section = quarantine and quarantine.section(side)
+        lines = materialize(read_matrix_lines(spark, w_path if side == "user" else h_path, section))
+        height, width = matrix_shape(lines)
+        has_factor_lines = height == rank and (width != rank or square_h_is_transposed)
+        parse = column_vectors if side == "item" and has_factor_lines else row_vectors
+        vectors = real_vectors(parse(lines), section)
+        if section:
+            misfits = vectors.where(f"size(features) != {rank}")
+            section.take("misfit_vectors", misfits.selectExpr("id", "'bad_length' AS reason"))
+        return vectors.selectExpr(f"'{side}' AS side", "id", "features")
+
+    return sound_model(union_all(in_parallel(spark, read, SIDES)), rank)
+
+
 def evaluate_saved_matrices(
     spark: SparkSession,
     ratings_path: str,
@@ -94,3 +128,9 @@ def evaluate_saved_matrices(
     classified = reject_low_ids(scan_triples(spark, ratings_path))
     model = read_saved_model(spark, w_path, h_path, h_is_transposed, quarantine)
     return reconstruction_error(accepted_ratings(classified, quarantine), model)
+
+
+def _require_one_run(spark: SparkSession, w_path: str, h_path: str) -> None:
+    runs = {resolve_input(spark, path).notes.get("run") for path in (w_path, h_path)}
+    if len(runs - {None}) > 1:
+        raise StateMismatch(f"{w_path} and {h_path} were written by different runs")

@@ -40,7 +40,18 @@ def refresh_model(
     if absorbed and not count:
         return saved
 
-    changed = _train(messages, history, saved, settings) if count else saved.vectors.limit(0)
+    model = refreshed(messages, rating_counts(usable_ratings(history)), saved, settings)
+    listed = ledger.publish(messages.select("feed_id").write.parquet)
+    return save_model(model, path, absorbed=[*absorbed, listed.number])
+
+
+def refreshed(messages: DataFrame, past: DataFrame, saved: Model, settings: Settings) -> Model:
+    """The saved model after training on usable messages, with each vector's ``action``.
+
+    ``past`` has ``(side, id, n)`` rows that add up to each id's earlier ratings.
+    """
+    is_idle = messages.isEmpty()
+    changed = saved.vectors.limit(0) if is_idle else _train(messages, past, saved, settings)
     old = saved.vectors.selectExpr(*KEY, "features AS old")
     upserted = old.join(changed.selectExpr(*KEY, "features AS new"), KEY, "full").selectExpr(
         *KEY,
@@ -51,19 +62,13 @@ def refresh_model(
             ELSE 'updated'
         END AS action""",
     )
-    listed = ledger.publish(messages.select("feed_id").write.parquet)
-    return save_model(Model(upserted, saved.rank), path, absorbed=[*absorbed, listed.number])
+    return Model(upserted, saved.rank)
 
 
-def _train(messages: DataFrame, history: DataFrame, saved: Model, settings: Settings) -> DataFrame:
+def _train(messages: DataFrame, past: DataFrame, saved: Model, settings: Settings) -> DataFrame:
     """The trained vectors of the ids in the messages; no other vector enters the iterations."""
     with lay_out(messages, settings.num_blocks) as grid:
-        both = union_all(
-            [
-                rating_counts(grid.ratings).selectExpr("*", "true AS is_new"),
-                rating_counts(usable_ratings(history)),
-            ]
-        )
+        both = union_all([rating_counts(grid.ratings).selectExpr("*", "true AS is_new"), past])
         counts = aggregate(both, KEY, "sum(n) AS n", "any(is_new) AS is_new").where("is_new")
         neutral = constant_vector(NEUTRAL_VALUE, saved.rank)
         start = counts.join(saved.vectors.select(*KEY, "features"), KEY, "left").selectExpr(

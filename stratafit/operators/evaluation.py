@@ -46,22 +46,21 @@ def reconstruction_error(ratings: DataFrame, model: Model) -> DataFrame:
     ).select("duplicates", "n", "n_cells", "mse")
 
 
-def sampled_error(ratings: DataFrame, model: Model, fraction: float, seed: int) -> DataFrame:
+def sampled_error(
+    ratings: DataFrame, model: Model, fraction: float, seed: int, row_key: str | None = None
+) -> DataFrame:
     """The mean squared error of a Bernoulli sample, with its standard error.
 
-    Only the sample meets the model, and exact copies are drawn independently of each other. A draw
-    is a hash of the seed, the rating and its copy number, so no layout of the rows changes it.
+    Only the sample meets the model, and exact copies are drawn independently of each other: a draw
+    is a hash of the seed, the rating and what tells it from its copies. If the SQL ``row_key`` does
+    that, the sample is drawn in the scan. Otherwise copies are numbered, which takes a shuffle but
+    makes the sample the same however the rows are stored.
     """
     require_positive("fraction", fraction, high=1)
     require_int("seed", seed)
-    copies = (
-        aggregate(ratings, TRIPLE, "count(*) AS n")
-        .selectExpr("*", f"explode(sequence(1L, n, {COPIES_AT_ONCE}L)) AS first")
-        .selectExpr("*", f"least(n, first + {COPIES_AT_ONCE - 1}) AS last")
-        .selectExpr("*", "explode(sequence(first, last)) AS copy")
-    )
-    draw = seeded_value("rating", "xxhash64(user_id, item_id)", "copy", seed)
-    sample = copies.where(f"{draw} < {literal(fraction)}").select(*TRIPLE)
+    rows, copy = (ratings, f"xxhash64({row_key})") if row_key else (_numbered(ratings), "copy")
+    draw = seeded_value("rating", "xxhash64(user_id, item_id)", copy, seed)
+    sample = rows.where(f"{draw} < {literal(fraction)}").select(*TRIPLE)
     errors = predict(materialize(sample), model)
     return side_by_side(
         ratings.selectExpr("count(*) AS n_ratings"),
@@ -73,6 +72,16 @@ def sampled_error(ratings: DataFrame, model: Model, fraction: float, seed: int)
     )
 
 
+def _numbered(ratings: DataFrame) -> DataFrame:
+    """The ratings with each one's ``copy`` number among its equals."""
+    return (
+        aggregate(ratings, TRIPLE, "count(*) AS n")
+        .selectExpr("*", f"explode(sequence(1L, n, {COPIES_AT_ONCE}L)) AS first")
+        .selectExpr("*", f"least(n, first + {COPIES_AT_ONCE - 1}) AS last")
+        .selectExpr("*", "explode(sequence(first, last)) AS copy")
+    )
+
+
 def regularized_loss(ratings: DataFrame, model: Model, reg: float) -> DataFrame:
     """The objective of training, split into squared error and the penalty of each side."""
     require_non_negative("reg", reg)

@@ -59,7 +59,8 @@ FROM (SELECT *, sum(rating) OVER (PARTITION BY user_id, item_id) AS total FROM s
 def approx_reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean squared error as estimated from a twentieth of the ratings."""
     ratings, model = history(spark, data_dir), saved_model(spark, data_dir)
-    return evaluation.sampled_error(ratings, model, fraction=0.05, seed=SEED)
+    place_in_table = "_metadata.file_name, _metadata.row_index"
+    return evaluation.sampled_error(ratings, model, 0.05, SEED, row_key=place_in_table)
 
 
 def regularized_loss(spark: SparkSession, data_dir: str) -> DataFrame:

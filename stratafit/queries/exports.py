@@ -10,17 +10,11 @@ from stratafit.plans.concurrency import in_parallel
 from stratafit.plans.lineage import new_folder
 from stratafit.plans.summaries import union_all
 from stratafit.queries.imports import IMPORT_SAVED_MATRICES_SQL
-from stratafit.queries.inputs import INPUTS_SQL, SAVED_RANK, history, saved_model
+from stratafit.queries.inputs import INPUTS_SQL, SAVED_RANK, history, previous_factors, saved_model
 from stratafit.sinks.dense import write_columns, write_fixed, write_matrices, write_rows
 from stratafit.sinks.triples import write_triples
-from stratafit.sources.dense import (
-    cells,
-    read_dense_matrix,
-    real_vectors,
-    regular_lines,
-    row_vectors,
-)
-from stratafit.sources.tables import load_factors, load_table
+from stratafit.sources.dense import cells, read_dense_matrix
+from stratafit.sources.tables import load_factors
 from stratafit.sources.text import read_numbered_lines
 from stratafit.storage.models import save_model
 from stratafit.storage.quarantine import Quarantine
@@ -119,10 +113,7 @@ def publish_matrices(
     """Release the previous model, then the saved one, at the same paths; read them after each."""
     output_dir = output_dir or new_folder(spark, "matrices")
     paths = {"W": f"{output_dir}/w", "H": f"{output_dir}/h"}
-    lines = load_table(spark, data_dir, "matrix_lines").where("file_name IN ('w.csv', 'h.csv')")
-    previous = real_vectors(row_vectors(regular_lines(lines))).selectExpr(
-        "IF(file_name = 'w.csv', 'user', 'item') AS side", "id", "features"
-    )
+    previous = previous_factors(spark, data_dir)
     widths = dict(previous.selectExpr("side", "size(features)").distinct().collect())
     releases = [
         (previous, {side: widths.get(side, 1) for side in SIDES}),

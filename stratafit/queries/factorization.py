@@ -1,5 +1,7 @@
 """Queries that run the whole job, from delivered files or purchases to a fitted model."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.functions.vectors import seeded_value
@@ -8,7 +10,8 @@ from stratafit.model import SIDES, Model
 from stratafit.plans.concurrency import in_parallel
 from stratafit.plans.lineage import new_folder
 from stratafit.plans.summaries import union_all
-from stratafit.queries.imports import restore_item_files, restore_triples
+from stratafit.queries.imports import restore_item_files, restore_previous_matrices, restore_triples
+from stratafit.queries.inputs import PREVIOUS_RANK
 from stratafit.sources.dense import read_dense_matrix
 from stratafit.sources.purchases import purchase_ratings
 from stratafit.sources.tables import load_table
@@ -90,6 +93,36 @@ def factorize_with_error_tracking(
     return factorize(spark, job, Quarantine(f"{output_dir}/quarantine")).history
 
 
+def retrain_matrix_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The fields of three plain files: the previous W and H after an epoch, and its errors.
+
+    The epoch trains on the files of triples, and shows its progress on the standard error stream.
+    """
+    output_dir = output_dir or new_folder(spark, "retrained")
+    paths = {name: f"{output_dir}/{name}" for name in ("W", "H", "progress")}
+    job = FactorizeJob(
+        restore_triples(spark, data_dir),
+        paths["W"],
+        paths["H"],
+        Settings(rank=PREVIOUS_RANK, num_blocks=10, iterations=10, beta=0.8, reg=1.0),
+        input_format="triples",
+        one_file=True,
+        start_paths=restore_previous_matrices(spark, data_dir),
+        start_format="fixed",
+        progress_path=paths["progress"],
+    )
+    factorize(spark, job, Quarantine(f"{output_dir}/quarantine"), screen=sys.stderr)
+
+    def read(name: str) -> DataFrame:
+        return read_dense_matrix(spark, paths[name]).selectExpr(
+            f"'{name}' AS file", "row_idx + 1 AS line_no", "col_idx + 1 AS col_no", "value"
+        )
+
+    return union_all(in_parallel(spark, read, list(paths)))
+
+
 def factorize_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a rank-4 model fits what customers bought, after each of four iterations."""
     orders, lineitem = (load_table(spark, data_dir, name) for name in ("orders", "lineitem"))

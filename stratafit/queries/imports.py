@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stratafit.jobs import files
 from stratafit.plans.lineage import new_folder
 from stratafit.plans.sizing import spread
+from stratafit.queries.inputs import PREVIOUS_MATRICES
 from stratafit.sources import dense
 from stratafit.sources.archives import restore_files, restore_ordered_lines, restore_unordered_lines
 from stratafit.sources.item_files import classify_item_files, read_item_folder
@@ -26,6 +27,15 @@ def restore_item_files(spark: SparkSession, data_dir: str) -> str:
     return restore_files(load_table(spark, data_dir, "item_files"), new_folder(spark, "items"))
 
 
+def restore_previous_matrices(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folders into which the archived W and H of the previous model were restored."""
+    lines = load_table(spark, data_dir, "matrix_lines")
+    return tuple(
+        restore_ordered_lines(lines.where(F.col("file_name") == name), new_folder(spark, name))
+        for name in PREVIOUS_MATRICES
+    )
+
+
 TRIPLE_LINES_SQL = r"""
 triple_fields AS (
     SELECT *, [trim(x, E' \t\r') FOR x IN string_split(line, ',')] AS f FROM rating_lines),
@@ -189,11 +199,7 @@ QUALIFY bool_and(value IS NOT NULL) OVER (PARTITION BY file_name, id)
 
 def evaluate_saved_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the matrices in ``w.csv`` and ``h.csv`` on the files of triples."""
-    lines = load_table(spark, data_dir, "matrix_lines")
-    w_path, h_path = (
-        restore_ordered_lines(lines.where(F.col("file_name") == name), new_folder(spark, name))
-        for name in ("w.csv", "h.csv")
-    )
+    w_path, h_path = restore_previous_matrices(spark, data_dir)
     triples = restore_triples(spark, data_dir)
     return files.evaluate_saved_matrices(spark, triples, w_path, h_path, quarantine=Quarantine())
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafit.model import SIDES, Model
 from stratafit.operators.factors import sound_model
 from stratafit.operators.ratings import TRIPLE, feed_messages, usable_ratings
+from stratafit.sources.dense import real_vectors, regular_lines, row_vectors
 from stratafit.sources.tables import load_factors, load_table
 from stratafit.storage.quarantine import Quarantine
 
@@ -14,6 +15,10 @@ SAVED_RANK = 8
 NUM_BLOCKS = 10
 SEED = 42
 
+# The model before the saved one is archived as two matrices, each with one line per id.
+PREVIOUS_MATRICES = ("w.csv", "h.csv")
+PREVIOUS_RANK = 4
+
 
 def history(spark: SparkSession, data_dir: str, quarantine: Quarantine | None = None) -> DataFrame:
     """The usable ``(user_id, item_id, rating)`` rows of the rating history."""
@@ -30,6 +35,14 @@ def saved_model(spark: SparkSession, data_dir: str, sides: Sequence[str] = SIDES
     return sound_model(load_factors(spark, data_dir, sides), SAVED_RANK)
 
 
+def previous_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(side, id, features)`` of the previous model, without its gaps and damaged vectors."""
+    lines = load_table(spark, data_dir, "matrix_lines").where(f"file_name IN {PREVIOUS_MATRICES}")
+    return real_vectors(row_vectors(regular_lines(lines))).selectExpr(
+        f"IF(file_name = '{PREVIOUS_MATRICES[0]}', 'user', 'item') AS side", "id", "features"
+    )
+
+
 INPUTS_SQL = f"""
 WITH used AS (
     SELECT * FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating)),

@@ -2,10 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.operators import recommend, scoring, segments
+from stratafit.operators import impact, recommend, scoring, segments
+from stratafit.operators.factors import sound_model
 from stratafit.operators.ratings import usable_ratings
 from stratafit.plans.lineage import new_folder
-from stratafit.queries.inputs import INPUTS_SQL, SEED, history, saved_model
+from stratafit.queries.imports import IMPORT_SAVED_MATRICES_SQL
+from stratafit.queries.inputs import (
+    INPUTS_SQL,
+    PREVIOUS_RANK,
+    SEED,
+    history,
+    previous_factors,
+    saved_model,
+)
 from stratafit.sources.tables import load_table
 from stratafit.storage.versions import publish_table
 
@@ -93,6 +102,42 @@ FROM totals
 """
 
 
+def release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every id, how the saved model changes the previous one's predictions and top tens."""
+    previous = sound_model(previous_factors(spark, data_dir), PREVIOUS_RANK)
+    return impact.release_impact(previous, saved_model(spark, data_dir), history(spark, data_dir))
+
+
+RELEASE_IMPACT_SQL = f"""{INPUTS_SQL},
+previous AS (
+    SELECT IF(file_name = 'w.csv', 'user', 'item') AS side, id, list(value ORDER BY factor) AS was
+    FROM ({IMPORT_SAVED_MATRICES_SQL}) WHERE file_name IN ('w.csv', 'h.csv')
+    GROUP BY ALL HAVING count(*) = {PREVIOUS_RANK}),
+ids AS MATERIALIZED (FROM vectors FULL JOIN previous USING (side, id)),
+pairs AS MATERIALIZED (
+    SELECT u.id AS user_id, i.id AS item_id, list_dot_product(u.was, i.was) AS earlier,
+        list_dot_product(u.features, i.features) AS later
+    FROM ids u JOIN ids i ON u.side = 'user' AND i.side = 'item'),
+made AS (
+    SELECT unnest(['user', 'item']) AS side, unnest([user_id, item_id]) AS id, was_made, is_made
+    FROM (SELECT *,
+        row_number() OVER (PARTITION BY user_id ORDER BY earlier DESC NULLS LAST, item_id) <= 10
+            AND earlier IS NOT NULL AS was_made,
+        row_number() OVER (PARTITION BY user_id ORDER BY later DESC NULLS LAST, item_id) <= 10
+            AND later IS NOT NULL AS is_made
+        FROM pairs ANTI JOIN used USING (user_id, item_id))),
+changes AS (
+    SELECT side, id, sqrt(avg(square)) AS rms_change
+    FROM (SELECT unnest(['user', 'item']) AS side, unnest([user_id, item_id]) AS id,
+        (later - earlier) ^ 2 AS square FROM pairs)
+    GROUP BY ALL)
+SELECT side, id, IF(was IS NULL, 'added', IF(features IS NULL, 'dropped', 'kept')) AS status,
+    count(*) FILTER (was_made) AS n_previous, count(*) FILTER (is_made) AS n_current,
+    count(*) FILTER (was_made AND is_made) AS n_both, rms_change
+FROM ids LEFT JOIN changes USING (side, id) LEFT JOIN made USING (side, id) GROUP BY ALL
+"""
+
+
 def rank_request_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate items of every request and user, scored and ordered."""
     requests = load_table(spark, data_dir, "score_requests")

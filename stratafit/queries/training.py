@@ -46,15 +46,16 @@ def fit_nzsl(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def fit_with_hot_id_replicas(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_blocks: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    num_blocks: int = FIRST_EPOCH.num_blocks,
 ) -> DataFrame:
     """The run of :func:`fit_l2` with very popular ids split over blocks, so that none is a drag.
 
-    Without ``num_blocks`` the grid, and with it the number of tasks, grows with the ratings.
+    More blocks spread the same epoch over more tasks; see :func:`blocks_for`.
     """
-    ratings = history(spark, data_dir)
-    settings = FIRST_EPOCH.on_grid(num_blocks or blocks_for(ratings.count()))
-    model = fit_with_replicas(ratings, settings)
+    model = fit_with_replicas(history(spark, data_dir), FIRST_EPOCH.on_grid(num_blocks))
     return _publish(model, output_dir).elements("n AS n_ratings", "n_replicas")
 
 

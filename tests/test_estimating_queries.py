@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -15,7 +16,14 @@ from stratafit.queries import evaluation, exports, layout, recommendations
 from stratafit.queries.inputs import history, saved_model
 from stratafit.search import matching
 from tests import brute_force as slow
-from tests.support import assert_same_rows, gather, model_from, ratings_table, rows_of
+from tests.support import (
+    assert_same_rows,
+    gather,
+    model_from,
+    physical_plan,
+    ratings_table,
+    rows_of,
+)
 
 
 def test_block_id_estimates(spark, any_dir):
@@ -143,6 +151,15 @@ def test_copies_of_a_rating_are_sampled_separately(spark):
     assert abs(row.n_sampled - 5000) < 300 and row.mse == 9
 
 
+def test_rows_with_a_key_are_sampled_without_a_shuffle(spark, monkeypatch):
+    samples = Mock(wraps=lambda rows: rows)
+    monkeypatch.setattr("stratafit.operators.evaluation.materialize", samples)
+    ratings = spark.range(100_000).selectExpr("id", "1L user_id", "1L item_id", "3D rating")
+    row = sampled_error(ratings, model_from(spark, {("user", 1): [1]}), 0.05, 1, "id").first()
+    assert abs(row.n_sampled - 5000) < 300 and row.mse == 9
+    assert "Exchange" not in physical_plan(*samples.call_args.args)
+
+
 def test_an_iteration_that_has_not_settled_gives_no_result(spark, data_dir):
     with pytest.raises(NotConverged):
         singular_values(history(spark, data_dir), 10, seed=1, max_passes=2)

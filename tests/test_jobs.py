@@ -15,7 +15,7 @@ from stratafit.errors import (
 )
 from stratafit.jobs.factorize import FactorizeJob, factorize
 from stratafit.jobs.files import evaluate_saved_matrices, read_saved_model
-from stratafit.jobs.history import as_ratings, merge_feed, store_history
+from stratafit.jobs.history import as_ratings, merge_all, merge_feed, store_history
 from stratafit.jobs.refresh import refresh_model
 from stratafit.plans.summaries import local_table
 from stratafit.queries import updates
@@ -133,16 +133,30 @@ def test_merging_a_feed_twice_changes_nothing(spark, tmp_path):
 def test_a_stopped_rerun_of_the_merge_keeps_the_earlier_merge(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    def stop(*args):
+    def stop(*args, **notes):
         raise InterruptedError
 
     merged = set(rows_of(updates.merge_rating_feed(spark, awkward_dir, tmp_path)))
-    monkeypatch.setattr(updates, "merge_feed", stop)
+    monkeypatch.setattr("stratafit.jobs.history.publish_table", stop)
     with pytest.raises(InterruptedError):
         updates.merge_rating_feed(spark, awkward_dir, tmp_path)
     assert set(rows_of(as_ratings(read_table(spark, tmp_path / "cells")))) == merged
 
 
+def test_a_rerun_takes_in_a_grown_history_and_keeps_earlier_feeds(spark, tmp_path):
+    def merge(history, feed):
+        history = local_table(spark, history, SCHEMAS["ratings"])
+        feed = local_table(spark, feed, SCHEMAS["rating_feed"])
+        return sorted(row[:3] for row in rows_of(merge_all(history, feed, tmp_path)))
+
+    day = date(2024, 5, 1)
+    merge([(1, 1, 5.0, day)], [(1, 2, 2, 4.0, None)])
+    grown = [(1, 1, 5.0, day), (1, 1, 1.0, date(2024, 6, 1)), (3, 3, 3.0, day)]
+    merged = merge(grown, [(2, 4, 4, 2.0, None)])
+    assert merged == [(1, 1, 1.0), (2, 2, 4.0), (3, 3, 3.0), (4, 4, 2.0)]
+    assert resolve_input(spark, tmp_path).number == 3
+
+
 def test_refreshing_never_applies_a_message_twice(spark, tmp_path):
     settings, history = Settings(8, num_blocks=1, iterations=1), ratings_table(spark, [])
     state = {("user", 1): np.ones(8), ("item", 9): np.ones(8)}
