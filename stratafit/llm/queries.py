@@ -16,7 +16,9 @@ from stratafit.llm.minhash import MinHash
 from stratafit.llm.mixing import Recipe, Source, plan_mix
 from stratafit.llm.near_duplicates import near_duplicates
 from stratafit.llm.packing import cut_pieces, place_pieces
+from stratafit.llm.piece_models import load_piece_model
 from stratafit.llm.secret_scan import SHAPES, find_secrets
+from stratafit.llm.sentence_pieces import decode_pieces, encode_pieces
 from stratafit.llm.token_counts import length_histogram
 from stratafit.llm.token_files import read_token_files, write_token_files
 from stratafit.llm.toxicity import THRESHOLD, fit_from_labels, score_toxicity
@@ -92,6 +94,15 @@ def token_file_index(spark: SparkSession, data_dir: str, path: str | None = None
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, digests of its SentencePiece ids and of the text that they decode to."""
+    model = load_piece_model()
+    encoded = encode_pieces(load(spark, data_dir, "documents"), model)
+    return decode_pieces(encoded, model).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every text, by a model that has not seen the ``held_out`` documents."""
     docs = load(spark, data_dir, "documents")

@@ -38,14 +38,18 @@ VISIBLE = (
 )
 
 
-def read_vocabulary(path: str | None, default_name: str) -> str:
-    """The text of the file at ``path``, or else of ``default_name`` in ``$TOKENIZER_DIR``."""
+def vocabulary_file(path: str | None, default_name: str) -> Path:
+    """The file at ``path``, or else ``default_name`` in ``$TOKENIZER_DIR``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise InvalidArgument("pass the path of a vocabulary file or set TOKENIZER_DIR")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
     if not file.is_file():
         raise MissingInput(f"vocabulary file {file} does not exist")
-    return file.read_text(encoding="utf-8")
+    return file
+
+
+def read_vocabulary(path: str | None, default_name: str) -> str:
+    return vocabulary_file(path, default_name).read_text(encoding="utf-8")
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str | None) -> Callable[[], "Encoder"]:
