@@ -6,7 +6,7 @@ positives negative. A true risk is never below zero. If this estimate is, the cl
 to memorise its positives, and the step pushes the estimate back up instead.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,10 @@ Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 LEARNING_RATE = 0.3
 MOMENTUM, SQUARES_MOMENTUM = 0.9, 0.99
+# The chance that a confidence limit on the prior does not hold.
+DOUBT = 0.1
+# With the convex loss alone, a wrong prior shifts the scores but hardly changes their order.
+RANKING = {"prior": 0.1, "steps": 150, "decay": 1e-4}
 
 
 class Examples(NamedTuple):
@@ -25,6 +29,12 @@ class Examples(NamedTuple):
     values: np.ndarray
     shape: tuple[int, int]
 
+    def select(self, is_kept: np.ndarray) -> "Examples":
+        """Some of the examples, numbered anew."""
+        cells, shape = is_kept[self.rows], (int(is_kept.sum()), self.shape[1])
+        rows = (np.cumsum(is_kept) - 1)[self.rows[cells]]
+        return Examples(rows, self.columns[cells], self.values[cells], shape)
+
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each example; the last weight is the intercept."""
         terms = self.values * weights[self.columns]
@@ -65,14 +75,19 @@ def non_negative_risk(
 
 
 def fit_weights(
-    examples: Examples, is_positive: np.ndarray, prior: float, steps: int = 300, decay: float = 1e-6
+    examples: Examples,
+    is_positive: np.ndarray,
+    prior: float,
+    steps: int = 300,
+    decay: float = 1e-6,
+    losses: Sequence[Loss] = (logistic_loss, sigmoid_loss),
 ) -> np.ndarray:
     """Minimise the risk by Adam: ``steps`` with the convex loss, then as many with the bounded.
 
     Features can only speak for the positive class, so their weights are kept from going negative.
     """
     weights = np.append(np.zeros(examples.shape[1]), np.log(prior / (1 - prior)))
-    for loss in (logistic_loss, sigmoid_loss):
+    for loss in losses:
         mean, mean_square = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, steps + 1):
             _, slopes = non_negative_risk(examples.margins(weights), is_positive, prior, loss)
@@ -84,3 +99,28 @@ def fit_weights(
             weights -= rate * mean / scale
             weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
+
+
+def estimate_prior(examples: Examples, is_positive: np.ndarray) -> float:
+    """The share of positives among the unlabelled, by the best bin (Garg et al., NeurIPS 2021).
+
+    Above any score lie at least ``prior`` times as great a share of the unlabelled examples as of
+    the positives, and just that where no negative reaches. So the estimate is the ratio of the two
+    shares at the cut-off where its upper confidence limit is lowest. Only the order of the scores
+    matters: each half of the examples is scored by a classifier fitted to the other.
+    """
+    is_odd = np.where(is_positive, np.cumsum(is_positive), np.cumsum(~is_positive)) % 2 == 1
+    scores, sizes = np.zeros(len(is_positive)), np.array([is_positive.sum(), (~is_positive).sum()])
+    if sizes.min() < 2:
+        return 1.0
+    for half in (is_odd, ~is_odd):
+        own, marks = examples.select(half), is_positive[half]
+        weights = fit_weights(own, marks, losses=[logistic_loss], **RANKING)
+        scores[~half] = examples.margins(weights)[~half]
+    cutoffs = np.unique(scores[is_positive])
+    positives, unlabelled = (
+        1 - np.searchsorted(np.sort(own), cutoffs) / len(own)
+        for own in (scores[is_positive], scores[~is_positive])
+    )
+    best = np.argmin((unlabelled + np.sqrt(np.log(4 / DOUBT) / (2 * sizes)).sum()) / positives)
+    return float(max(unlabelled[best], 0.5 / sizes[1]) / positives[best])

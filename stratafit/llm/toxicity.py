@@ -1,11 +1,13 @@
 """Toxicity scores learned from confirmed toxic documents and unlabelled text alone.
 
 No document has to be confirmed as clean, and no word list is built in. The *terms* of a document
-are its words and their beginnings, which covers inflected forms. Spark finds the terms that are
-over-represented among the toxic examples, and their weights are then fitted with the non-negative
-risk of :mod:`stratafit.llm.positive_unlabelled`.
+are its words and their beginnings, which covers inflected forms. Where words are written without
+spaces, one may begin at every letter, so the terms are all character n-grams. Spark finds the terms
+that are over-represented among the toxic examples, and their weights are then fitted with the
+non-negative risk of :mod:`stratafit.llm.positive_unlabelled`.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.errors import InvalidArgument
-from stratafit.llm.positive_unlabelled import Examples, fit_weights, sigmoid
+from stratafit.llm.positive_unlabelled import Examples, estimate_prior, fit_weights, sigmoid
 from stratafit.llm.ragged import Ragged, distinct, offsets_of
 from stratafit.llm.sampling import sample_per_class
 from stratafit.llm.texts import WordMemo, ids_and_texts, letter_words, map_texts, per_worker, slices
@@ -27,13 +29,21 @@ from stratafit.plans.sizing import cores
 from stratafit.plans.summaries import aggregate
 from stratafit.validation import require_int, require_positive
 
-THRESHOLD = 0.7
+log = logging.getLogger(__name__)
 
-PREFIX_LENGTHS = range(3, 9)
+THRESHOLD = 0.7
+# Unless the caller says so, most texts are not toxic, and none may go without any evidence.
+HIGHEST_DERIVED_PRIOR = 0.5
+
+# Two letters are a term only in the scripts that take three bytes for each.
+PREFIX_LENGTHS, LEAST_PREFIX_BYTES = range(2, 9), {2: 6}
+# A longer run of letters is taken as words without spaces, and so is any run in those scripts.
+LONGEST_WORD_BYTES = 32
+NON_ASCII_SEPARATOR = r"[^\x00-\x7f\pL\pM]"
 WORD_END = "$"
 # The log-likelihood ratio by which a term must be more common in toxic documents than in all.
-LEAST_EVIDENCE = 2.0
-RANKED_PER_TERM = 10
+# Below it many terms qualify by chance, which makes texts like the toxic examples look too rare.
+LEAST_EVIDENCE = 4.0
 # Long texts meet more terms by chance, so evidence is discounted from about this many words on.
 TYPICAL_WORDS = 300
 
@@ -60,31 +70,37 @@ class ToxicityModel:
 def fit_toxicity(
     toxic: DataFrame,
     unlabelled: DataFrame,
-    prior: float,
+    prior: float | None = None,
     max_examples: int = 8000,
-    max_terms: int = 1000,
+    audited_share: float = 1.0,
 ) -> ToxicityModel:
     """Learn from two tables of ``doc_id`` and ``text``; ``prior`` of the second is toxic too.
 
-    At most ``max_examples`` whole documents of each table are used, and at most ``max_terms``
-    numbers for each are collected. A null text is an example without terms. If either table is
-    empty there is nothing to learn, and every text scores the prior.
+    Without a ``prior`` it is estimated from how often unlabelled texts look like the toxic ones.
+    The toxic share of a random audit is more exact, and is used unless it is over twice as high.
+
+    At most ``max_examples`` whole documents of each table are used, and every term that qualifies
+    in them gets a weight. A null text is an example without terms. If either table is empty, or
+    the toxic examples do not stand out, nothing is learned: there is a warning, and every text
+    scores the prior, which is then one half at most unless it was given.
     """
-    require_positive("prior", prior)
-    if prior >= 1:
-        raise InvalidArgument(f"prior must be below 1, not {prior}")
+    if prior is not None:
+        require_positive("prior", prior)
+        if prior >= 1:
+            raise InvalidArgument(f"prior must be below 1, not {prior}")
     require_int("max_examples", max_examples, low=1)
-    require_int("max_terms", max_terms, low=1)
+    require_positive("audited_share", audited_share, high=1)
     spark = unlabelled.sparkSession
     both = ids_and_texts(toxic).withColumn("is_toxic", F.lit(True))
     both = both.union(ids_and_texts(unlabelled).withColumn("is_toxic", F.lit(False)))
     sample = sample_per_class(both, "is_toxic", max_examples).repartition(cores(spark))
     sample, sizes = counting(sample, toxic="is_toxic", unlabelled="NOT is_toxic")
     sample = materialize(sample)
-    if not all(sizes.get.values()):
-        return ToxicityModel([], np.log([prior / (1 - prior)]))
+    n_toxic, n_all = sizes.get["toxic"], sum(sizes.get.values())
+    terms = _telling_terms(sample, n_toxic / n_all) if 0 < n_toxic < n_all else []
+    if not terms:
+        return _undecided(prior or min(audited_share, HIGHEST_DERIVED_PRIOR))
 
-    terms = _telling_terms(sample, sizes.get["toxic"] / sum(sizes.get.values()), max_terms)
     featurizer = per_worker(spark, partial(_Featurizer, terms))
     features = map_texts("text", lambda texts: featurizer().as_rows(texts), FEATURES)
     table = sample.select("is_toxic", F.xxhash64("text").alias("order"), features.alias("features"))
@@ -92,20 +108,30 @@ def fit_toxicity(
     table = table.toArrow().sort_by([("is_toxic", "ascending"), ("order", "ascending")])
     columns, values = map(Ragged.from_lists, table["features"].combine_chunks().flatten())
     examples = Examples(columns.owners(), columns.values, values.values, (len(table), len(terms)))
-    return ToxicityModel(terms, fit_weights(examples, table["is_toxic"].to_numpy(), prior))
+    is_toxic = table["is_toxic"].to_numpy()
+    if prior is None:
+        estimate = estimate_prior(examples, is_toxic)
+        prior = audited_share if audited_share < min(2 * estimate, 1) else estimate
+        if prior > HIGHEST_DERIVED_PRIOR:
+            return _undecided(HIGHEST_DERIVED_PRIOR)
+    return ToxicityModel(terms, fit_weights(examples, is_toxic, prior))
 
 
-def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from ``labels(doc_id, toxic)``, the result of a random audit of the documents.
+def fit_from_labels(
+    docs: DataFrame, labels: DataFrame, prior: float | None = None, max_examples: int = 8000
+) -> ToxicityModel:
+    """:func:`fit_toxicity` with the documents that ``labels(doc_id, toxic)`` marks with 1.
 
-    Those marked 1 are the toxic examples, and their share of the marks is the prior. All documents
-    serve as unlabelled text. Null marks are ignored, and an id marked twice takes its higher mark.
+    All documents serve as unlabelled text. Marks of 0 are not needed; if there are any, they only
+    give the audited share. Null marks are ignored, and an id marked twice takes its higher mark.
     """
     marks = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     marks = aggregate(marks, ["bigint(doc_id) AS doc_id"], "bool_or(int(toxic) = 1) AS is_toxic")
     marks, counts = counting(marks, toxic="is_toxic", all="true")
     toxic = KeyFilter(materialize(marks).where("is_toxic").select("doc_id")).matching(docs)
-    return fit_toxicity(toxic, docs, (counts.get["toxic"] + 0.5) / (counts.get["all"] + 1))
+    n_toxic, n_marks = counts.get["toxic"], counts.get["all"]
+    share = (n_toxic + 0.5) / (n_marks + 1) if n_toxic < n_marks else 1.0
+    return fit_toxicity(toxic, docs, prior, max_examples, share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -122,6 +148,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(docs.sparkSession, "text") < threshold)
 
 
+def _undecided(score: float) -> ToxicityModel:
+    log.warning("the toxic examples do not stand out from other texts; all will score %.3g", score)
+    return ToxicityModel([], np.log([score / (1 - score)]))
+
+
 class _Featurizer:
     """A feature grows with the logarithm of the number of different words that show its term."""
 
@@ -130,7 +161,7 @@ class _Featurizer:
         self._memo = WordMemo(self._columns_of)
 
     def examples(self, texts: pa.Array) -> Examples:
-        words = letter_words(texts)
+        words = _words(texts)
         table, codes = self._memo.look_up(words.values)
         owners, codes = _distinct_pairs(pc.list_parent_indices(words).to_numpy(), codes)
         columns = Ragged.from_lists(table.take(codes))
@@ -151,15 +182,36 @@ class _Featurizer:
         return _by_word(pc.index_in(_terms(words), self._terms))
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The lower-case runs of letters; an unspaced run gives a window at each of its letters."""
+    runs = letter_words(pc.replace_substring_regex(texts, NON_ASCII_SEPARATOR, " "))
+    letters = Ragged.from_strings(runs.values)
+    is_unspaced, wide = letters.lengths > LONGEST_WORD_BYTES, np.flatnonzero(letters.values >= 0xE0)
+    is_unspaced[np.searchsorted(letters.offsets, wide, "right") - 1] = True
+    is_start = np.append(np.repeat(is_unspaced, letters.lengths) & (letters.values >> 6 != 2), True)
+    is_start[letters.offsets] = True
+    starts = np.flatnonzero(is_start)
+    units = Ragged(letters.values, starts).to_binary()
+    firsts = np.searchsorted(starts, letters.offsets)
+
+    is_letter = np.repeat(is_unspaced, np.diff(firsts))
+    places, ends = np.flatnonzero(is_letter), np.repeat(firsts[1:], np.diff(firsts))[is_letter]
+    onward = (places + step for step in range(PREFIX_LENGTHS[-1]))
+    columns = [units.take(pa.array(each, mask=each >= ends)) for each in onward]
+    windows = pc.binary_join_element_wise(*columns, b"", null_handling="replace")
+    words = pc.replace_with_mask(units, pa.array(is_letter), windows)
+    return pa.ListArray.from_arrays(pa.array(firsts[runs.offsets.to_numpy()], pa.int32()), words)
+
+
 def _terms(words: pa.Array) -> pa.Array:
     """The first term of all words, then their second, and so on; null where a word has no more."""
     words = words.cast(pa.string())
-    lengths = pc.utf8_length(words)
-    prefixes = [
-        pc.if_else(pc.greater_equal(lengths, size), pc.utf8_slice_codeunits(words, 0, size), None)
-        for size in PREFIX_LENGTHS
-    ]
-    return pa.concat_arrays([pc.binary_join_element_wise(words, WORD_END, ""), *prefixes])
+    lengths, terms = pc.utf8_length(words), [pc.binary_join_element_wise(words, WORD_END, "")]
+    for size in PREFIX_LENGTHS:
+        prefixes = pc.utf8_slice_codeunits(words, 0, size)
+        has_bytes = pc.greater_equal(pc.binary_length(prefixes), LEAST_PREFIX_BYTES.get(size, 0))
+        terms.append(pc.if_else(pc.and_(pc.less_equal(size, lengths), has_bytes), prefixes, None))
+    return pa.concat_arrays(terms)
 
 
 def _by_word(codes: pa.Array) -> pa.ListArray:
@@ -177,7 +229,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice of the sample, how many of its toxic and of all its texts have each term."""
     for batch in batches:
         for rows in slices(batch["text"]):
-            words = letter_words(batch["text"][rows])
+            words = _words(batch["text"][rows])
             coded = words.values.dictionary_encode()
             terms = _terms(coded.dictionary).dictionary_encode()
             owners = pc.list_parent_indices(words).to_numpy()
@@ -190,8 +242,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The terms whose documents are most clearly more often toxic than ``toxic_share``.
+def _telling_terms(sample: DataFrame, toxic_share: float) -> list[str]:
+    """All terms of the sample whose documents are clearly more often toxic than ``toxic_share``.
 
     A term is passed over if its own beginning is the better sign, as it would only add noise.
     """
@@ -203,7 +255,8 @@ def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> list[str
     )
     counts = counts.where(f"toxic > greatest(1, n * {toxic_share}D)")
     telling = counts.withColumn("evidence", F.expr(evidence)).where(f"evidence > {LEAST_EVIDENCE}")
-    ranked = telling.orderBy(F.desc("evidence"), "term").take(RANKED_PER_TERM * most)
-    rank = {row.term: place for place, row in enumerate(ranked)}
+    ranked = telling.select("term", "evidence").toArrow()
+    ranked = ranked.sort_by([("evidence", "descending"), ("term", "ascending")])
+    rank = {term: place for place, term in enumerate(ranked["term"].to_pylist())}
     best_stem = {term: min(rank.get(term[:n], rank[term]) for n in PREFIX_LENGTHS) for term in rank}
-    return [term for term in rank if rank[term] <= best_stem[term]][:most]
+    return [term for term in rank if rank[term] <= best_stem[term]]

@@ -1,9 +1,15 @@
+import math
+import re
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
 
 from stratafit.errors import InvalidArgument
 from stratafit.llm.positive_unlabelled import (
     Examples,
+    estimate_prior,
     fit_weights,
     logistic_loss,
     non_negative_risk,
@@ -55,6 +61,7 @@ def test_positives_hidden_among_the_unlabelled_are_recovered():
     examples = Examples(rows, np.zeros_like(rows), np.ones(len(rows)), (1100, 1))
     margins = examples.margins(fit_weights(examples, is_positive, prior=0.2))
     assert np.array_equal(np.flatnonzero(margins > 2), rows) and np.median(margins) < -2
+    assert estimate_prior(examples, is_positive) == pytest.approx(0.2, abs=0.01)
 
 
 def test_unseen_toxic_documents_go_and_all_others_stay(spark, model):
@@ -66,6 +73,55 @@ def test_unseen_toxic_documents_go_and_all_others_stay(spark, model):
     assert [row[:2] for row in rows_of(kept)] == ODD_ROWS + [row for row in unseen if row[0] % 5]
 
 
+@pytest.mark.parametrize("separator", ["\N{NO-BREAK SPACE}", "”“", "\N{EM DASH}", "😀"])
+def test_any_separator_gives_the_score_of_a_blank(spark, model, separator):
+    texts = [text_of(n).replace(" ", each) for n in range(1000, 1020) for each in (" ", separator)]
+    scores = rows_of(score_toxicity(documents(spark, enumerate(texts)), model).select("toxicity"))
+    assert scores[::2] == scores[1::2]
+
+
+def test_scores_equal_those_of_plainly_counted_terms(spark, model):
+    def plain_score(text: str) -> float:
+        words = set()
+        for run in re.findall(r"[^\W\d_]+", text.lower()):
+            is_unspaced = len(run.encode()) > 32 or max(run) >= "\u0800"
+            words |= {run[n : n + 8] for n in range(len(run))} if is_unspaced else {run}
+        shown = Counter(term for w in words for term in {f"{w}$", *(w[:n] for n in range(2, 9))})
+        total = sum(weight * math.log1p(shown[t]) for t, weight in zip(model.terms, model.weights))
+        return 1 / (1 + math.exp(-total / math.sqrt(1 + len(words) / 300) - model.weights[-1]))
+
+    texts = ["", *map(text_of, range(10)), text_of(5).replace(" ", ""), "語grumbler語", "Größe grum"]
+    scores = rows_of(score_toxicity(documents(spark, enumerate(texts)), model).select("toxicity"))
+    assert [score for (score,) in scores] == pytest.approx(list(map(plain_score, texts)), rel=1e-9)
+
+
+def test_an_insult_is_found_anywhere_in_a_script_without_spaces(spark):
+    def unspaced(number: int) -> str:
+        text = prose(number, 60, [chr(0x4E00 + n) for n in range(200)]).replace(" ", "")
+        # An insult made up for the test.
+        return text[: number % 97] + "鱼伞" * (number % 5 == 0) + text[number % 97 :]
+
+    docs = documents(spark, [(n, unspaced(n)) for n in range(400)])
+    model = fit_toxicity(docs.where("doc_id % 5 = 0 AND doc_id < 200"), docs.where("doc_id < 300"))
+    kept = rows_of(drop_toxic(docs.where("doc_id >= 300"), model).select("doc_id"))
+    assert kept == [(n,) for n in range(300, 400) if n % 5]
+
+
+@pytest.mark.parametrize(("toxic", "clean"), [(40, 0), (40, 1), (1, 0)])
+def test_toxic_marks_alone_cost_no_clean_document(spark, toxic, clean):
+    docs = documents(spark, [(n, text_of(n)) for n in range(500)])
+    marks = [(5 * n, 1) for n in range(toxic)] + [(1, 0)] * clean
+    model = fit_from_labels(docs, local_table(spark, marks, "doc_id bigint, toxic int"))
+    kept = rows_of(drop_toxic(docs, model).select("doc_id"))
+    assert kept == [(n,) for n in range(500) if n % 5 or toxic == 1]
+
+
+def test_there_is_no_cap_on_the_number_of_terms(spark):
+    rude = " ".join(map("".join, product("bcgjqwxyzäö", repeat=3)))
+    docs = documents(spark, [(n, rude if n < 6 else prose(n, 30)) for n in range(60)])
+    assert len(fit_toxicity(docs.where("doc_id < 6"), docs, prior=0.1).terms) == 11**3
+
+
 def test_odd_rows_get_scores_and_null_counts_as_empty(odd_docs, no_docs, model):
     scores = [score for (score,) in rows_of(score_toxicity(odd_docs, model).select("toxicity"))]
     assert len(scores) == len(ODD_ROWS) and 0 < scores[0] == scores[1] == min(scores)
