@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.arrays import to_lists, to_matrix
-from stratafit.llm.lattice import MAX_WORD_BYTES, Lattice, Vocabulary
-from stratafit.llm.ragged import Ragged, count_from, offsets_of, portions
+from stratafit.llm.lattice import Lattice, Vocabulary
+from stratafit.llm.ragged import Ragged, portions
 from stratafit.llm.sampling import sample_per_class
 from stratafit.llm.texts import (
     MEMO_WORDS,
@@ -34,7 +34,7 @@ from stratafit.llm.texts import (
 )
 from stratafit.llm.tokens import read_vocabulary
 from stratafit.plans.lineage import materialize
-from stratafit.plans.sizing import ceil_div, parallelism
+from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import aggregate
 from stratafit.validation import require_int
 
@@ -107,8 +107,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     lines = read_vocabulary(path, DEFAULT_VOCABULARY).splitlines()
     pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
     pieces |= {bytes([byte]) for byte in range(256)}
-    usable = (piece for piece in pieces if 0 < len(piece) <= MAX_WORD_BYTES)
-    return Vocabulary(sorted(filter(WORD_PIECE.fullmatch, usable)))
+    return Vocabulary(sorted(filter(WORD_PIECE.fullmatch, pieces - {b""})))
 
 
 class _Classifier:
@@ -132,7 +131,7 @@ class _Classifier:
         return pa.StructArray.from_arrays([names, score], ["lang", "score"])
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        words = _words(texts)
+        words = letter_words(texts)
         table, rows = self._memo.look_up(words.values)
         owners = pc.list_parent_indices(words).to_numpy()
         by_language = to_matrix(table, self._width).T
@@ -149,19 +148,6 @@ def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL")
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
-    """The words of each text. A run that is too long for a lattice is read as several words."""
-    runs, longest = letter_words(texts), MAX_WORD_BYTES - 1
-    letters = Ragged.from_strings(runs.values)
-    if letters.lengths.max(initial=0) <= longest:
-        return runs
-    parts = ceil_div(letters.lengths, longest)
-    starts = np.repeat(letters.offsets[:-1], parts) + longest * count_from(0, parts)
-    words = Ragged(letters.values, np.append(starts, len(letters.values))).to_binary()
-    firsts = offsets_of(parts)[runs.offsets.to_numpy()]
-    return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), words)
-
-
 def _lattices(
     words: pa.Array, vocabulary: Vocabulary, models: int
 ) -> Iterator[tuple[slice, Lattice]]:
@@ -175,7 +161,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         batch = batch.filter(_has_letter(batch["text"]))
         for rows in slices(batch["text"]):
-            words = _words(batch["text"][rows])
+            words = letter_words(batch["text"][rows])
             langs = batch["lang"][rows].take(pc.list_parent_indices(words))
             uses = pa.table({"lang": langs, "word": words.values})
             groups = uses.group_by(["lang", "word"], use_threads=False)

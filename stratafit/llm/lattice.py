@@ -1,15 +1,14 @@
-"""All ways to spell words from the pieces of a vocabulary, summed by the forward algorithm."""
+"""All ways to spell words from the pieces of a vocabulary, summed by the forward algorithm.
+
+Sums are kept as logarithms, so a word may be of any length, such as a whole text without spaces.
+"""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
-from stratafit.llm.ragged import Ragged
-
-# Weights are multiplied by this for every byte that they cover. Then the sums stay inside the range
-# of a double for words of up to MAX_WORD_BYTES, while no byte is less likely than 1e-8.
-LOG_GAIN = 9.0
-MAX_WORD_BYTES = 72
+from stratafit.llm.ragged import Ragged, count_from, run_offsets
 
 
 class Vocabulary:
@@ -35,52 +34,54 @@ class Vocabulary:
 
     def weights(self, probabilities: np.ndarray) -> np.ndarray:
         """What a lattice needs for a matrix with a row per piece and a column per model."""
-        return probabilities * np.exp(LOG_GAIN * self.lengths)[:, None]
+        return np.log(probabilities)
 
 
 class Lattice:
     """A state for every place in every word, and an arc wherever a piece leads from one to another.
 
-    Arcs come in groups with the same places in different words, ordered by where they start. So
-    each group is one array operation, and a state is complete before an arc leaves it.
+    Every single byte of the words must be a piece, so that each state can be reached.
     """
 
     def __init__(self, words: Ragged, vocabulary: Vocabulary):
         self._lengths = words.lengths
-        self._firsts = words.offsets[:-1] + np.arange(len(words))
-        self._lasts = self._firsts + self._lengths
-        self._states = len(words.values) + len(words)
-        self._arcs: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for start in range(self._lengths.max(initial=0)):
-            rows = np.flatnonzero(self._lengths > start)
-            nodes, end = np.zeros(len(rows), np.int64), start
-            while len(rows):
-                nodes = vocabulary.follow(nodes, words.values[words.offsets[rows] + end])
-                pieces, end = vocabulary.piece_at[nodes], end + 1
-                firsts = self._firsts[rows[pieces >= 0]]
-                self._arcs.append((firsts + start, firsts + end, pieces[pieces >= 0]))
-                goes_on = (nodes > 0) & (self._lengths[rows] > end)
-                rows, nodes = rows[goes_on], nodes[goes_on]
+        self._lasts = words.offsets[1:] + np.arange(len(words))
+        self._places = count_from(0, self._lengths + 1)
+        # All places of all words walk down the trie together, one byte at a time.
+        owners, starts = words.owners(), np.arange(len(words.values))
+        nodes, length, arcs = np.zeros_like(starts), 0, [np.zeros((3, 0), np.int32)]
+        while len(starts):
+            nodes, length = vocabulary.follow(nodes, words.values[starts + length]), length + 1
+            pieces = vocabulary.piece_at[nodes]
+            sources = (starts + owners)[pieces >= 0]
+            arcs.append(np.array([sources, sources + length, pieces[pieces >= 0]], np.int32))
+            goes_on = (nodes > 0) & (starts + length < words.offsets[owners + 1])
+            owners, starts, nodes = owners[goes_on], starts[goes_on], nodes[goes_on]
+        self._starts, self._ends, self._pieces = np.hstack(arcs)
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """For each word and model, the logarithm of the sum over all segmentations."""
-        return np.log(self._forward(weights)[self._lasts]) - LOG_GAIN * self._lengths[:, None]
+        return self._sums(self._starts, self._ends, self._places, weights)[:, self._lasts].T
 
     def expected_counts(self, weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used under one model, averaged over all segmentations."""
-        forward, backward = self._forward(weights), np.zeros(self._states)
-        backward[self._lasts] = 1
-        shares = np.repeat(word_counts / forward[self._lasts], self._lengths + 1)
-        counts = np.zeros(len(weights))
-        for starts, ends, pieces in reversed(self._arcs):
-            onward = weights[pieces] * backward[ends]
-            backward[starts] += onward
-            np.add.at(counts, pieces, forward[starts] * onward * shares[starts])
-        return counts
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.zeros((self._states, *weights.shape[1:]))
-        sums[self._firsts] = 1
-        for starts, ends, pieces in self._arcs:
-            sums[ends] += sums[starts] * weights[pieces]
+        (forward,) = self._sums(self._starts, self._ends, self._places, weights[:, None])
+        (backward,) = self._sums(self._ends, self._starts, -self._places, weights[:, None])
+        shares = np.repeat(np.log(word_counts) - forward[self._lasts], self._lengths + 1)
+        uses = (forward + shares)[self._starts] + weights[self._pieces] + backward[self._ends]
+        return np.bincount(self._pieces, np.exp(uses), len(weights))
+
+    def _sums(
+        self, sources: np.ndarray, targets: np.ndarray, turns: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """Per model and state, the sum over all ways to it; a turn does one place of all words."""
+        order = np.argsort(turns[targets] << 32 | targets)
+        sources, targets, pieces = sources[order], targets[order], self._pieces[order]
+        firsts, sums = run_offsets(targets), np.zeros((weights.shape[1], len(turns)))
+        states = targets[firsts[:-1]]
+        for first, end in pairwise(run_offsets(turns[states]).tolist()):
+            arcs = slice(firsts[first], firsts[end])
+            ways = sums.take(sources[arcs], axis=1) + weights.take(pieces[arcs], axis=0).T
+            totals = np.logaddexp.reduceat(ways, firsts[first:end] - arcs.start, axis=1)
+            sums[:, states[first:end]] = totals
         return sums

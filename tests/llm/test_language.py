@@ -1,12 +1,13 @@
 import math
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stratafit.llm.language import fit_languages, identify_languages
-from stratafit.llm.lattice import MAX_WORD_BYTES, Lattice, Vocabulary
+from stratafit.llm.language import LanguageModel, fit_languages, identify_languages
+from stratafit.llm.lattice import Lattice, Vocabulary
 from stratafit.llm.queries import load, predicted_languages
 from stratafit.llm.ragged import Ragged
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -46,11 +47,32 @@ def test_the_lattice_sums_every_segmentation():
 
 
 @pytest.mark.parametrize("probability", [1e-8, 1.0])
-def test_the_longest_word_neither_vanishes_nor_overflows(probability):
+def test_a_very_long_word_neither_vanishes_nor_overflows(probability):
     vocabulary = Vocabulary([b"a"])
-    lattice = Lattice(Ragged.from_strings(pa.array([b"a" * MAX_WORD_BYTES])), vocabulary)
+    lattice = Lattice(Ragged.from_strings(pa.array([b"a" * 5000])), vocabulary)
     total = lattice.log_likelihoods(vocabulary.weights(np.array([[probability]]))).item()
-    assert total == pytest.approx(MAX_WORD_BYTES * math.log(probability), abs=1e-9)
+    assert total == pytest.approx(5000 * math.log(probability), rel=1e-12, abs=1e-9)
+
+
+def test_whole_texts_score_as_one_plain_forward_pass_does(spark):
+    pieces = [*PIECES, b" ", b" a", b" ab", *map(str.encode, ("日", "本", "日本", "語の"))]
+    pieces += [bytes([byte]) for byte in range(128, 256)]
+    # Nearly equal languages keep the posterior away from 1, so that it shows every term.
+    models = np.random.default_rng(0).uniform(0.00699, 0.00701, (len(pieces), 2))
+    texts = ["Abba, ab 12 ba!", "日本語の" * 420, prose(0, 1500, ["a", "b", "ab"]).replace(" ", "")]
+
+    def plain_guess(text: str) -> tuple[str, float]:
+        spelled = "".join(f" {word}" for word in re.findall(r"[^\W\d]+", text.lower())).encode()
+        sums = [np.zeros(2)]
+        for end in range(1, len(spelled) + 1):
+            lasts = [(n, len(p)) for n, p in enumerate(pieces) if spelled.endswith(p, 0, end)]
+            sums.append(np.logaddexp.reduce([sums[-size] + np.log(models[n]) for n, size in lasts]))
+        return "xy"[sums[-1].argmax()], np.exp(sums[-1].max() - np.logaddexp.reduce(sums[-1]))
+
+    model = LanguageModel(Vocabulary(pieces), ["x", "y"], models)
+    guesses = identify_languages(documents(spark, enumerate(texts)), model)
+    expected = [(lang, pytest.approx(score, abs=1e-8)) for lang, score in map(plain_guess, texts)]
+    assert rows_of(guesses.select("lang_pred", "lang_score")) == expected
 
 
 def test_whole_texts_are_identified_and_odd_ones_are_undetermined(spark):
