@@ -8,11 +8,12 @@ allow-list suppresses candidates that only look random. It never suppresses a kn
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -70,14 +71,18 @@ CLASSES = (
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=24, least_bits=4.0),
 )
 
-# Each pattern describes a whole candidate that is harmless.
+PRECISION = 1 << 40
+
+# Each pattern describes a whole candidate that is harmless, or one segment between separators. A
+# random-looking span is passed over only if every segment that it touches is harmless.
+SEPARATOR = "[/_+-]"
 ALLOW_LIST = (
     r"[0-9/_+-]+",  # numbers and dates
     r"[A-Z/_+-]+",  # constants
     r"(?:[a-z/_+-]|[A-Z](?=[a-z]{2}))+",  # words, names in camel case and paths
     r"(?:[/_+-]*(?:[A-Za-z][a-z]*[0-9]{0,2}|[A-Z]{2,}|[0-9]+)(?![^/_+-]))+[/_+-]*",  # slugs
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",  # UUIDs
-    r"(?i:.*(?:example|placeholder|abcdefgh|0123456789).*)",  # samples and alphabets
+    r"(?i:(?=.*(?:example|placeholder|abcdefgh|0123456789))[^/_+-]*)",  # samples and alphabets
 )
 
 
@@ -108,12 +113,21 @@ class Scanner:
         return {row: spans for row, spans in by_start.items() if spans}
 
     def _entropy_spans(self, text: str, rule: CharacterClass) -> Iterator[Span]:
-        for candidate in re.finditer(rule.pattern, text):
-            if not any(re.fullmatch(allowed, candidate[0]) for allowed in self.allow_list):
-                windows = enumerate(window_entropies(candidate[0], rule.window), candidate.start())
-                starts = (start for start, bits in windows if bits >= rule.least_bits - 1e-9)
-                for start, end in _merged((start, start + rule.window) for start in starts):
-                    yield Span(rule.kind, start, end)
+        # Many spans may touch the same long segment.
+        is_allowed = cache(self._is_allowed)
+        for match in re.finditer(rule.pattern, text):
+            if is_allowed(candidate := match[0]):
+                continue
+            is_random = window_entropies(candidate, rule.window) >= rule.least_bits - 1e-9
+            segments = re.split(SEPARATOR, candidate)
+            cuts = np.cumsum([len(segment) + 1 for segment in segments]) - 1
+            for start, end in _covered_by_windows(is_random, rule.window):
+                first, last = np.searchsorted(cuts, [start, end])
+                if not all(map(is_allowed, filter(None, segments[first : last + 1]))):
+                    yield Span(rule.kind, match.start() + start, match.start() + end)
+
+    def _is_allowed(self, string: str) -> bool:
+        return any(re.fullmatch(allowed, string) for allowed in self.allow_list)
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
@@ -154,23 +168,28 @@ def mask_secrets(
     return docs.withColumns(changes)
 
 
-def window_entropies(candidate: str, window: int) -> Iterator[float]:
-    """The bits per character of every full window, in constant time per step.
+def window_entropies(candidate: str, window: int) -> np.ndarray:
+    """The bits per character of every full window, from the two counts that each step changes.
 
-    The entropy is ``log2(window) - sum(c * log2(c)) / window`` over the counts ``c``.
+    The entropy is ``log2(window) - sum(c * log2(c)) / window`` over the counts ``c``. A character
+    that enters finds its equals behind it in the window, and one that leaves has them ahead. The
+    changes of the sum are added up as whole numbers, so that no rounding builds up along the way.
     """
-    term = [count * math.log2(count or 1) for count in range(window + 1)]
-    counts, total = Counter(), 0.0
-
-    def change(character: str, by: int) -> float:
-        counts[character] += by
-        return term[counts[character]] - term[counts[character] - by]
-
-    for end, character in enumerate(candidate, 1):
-        total += change(character, 1)
-        if end >= window:
-            yield (term[window] - total) / window
-            total += change(candidate[end - window], -1)
+    characters = np.frombuffer(candidate.encode("utf-32-le"), np.uint32)
+    behind, ahead = np.zeros((2, len(characters)), np.min_scalar_type(window))
+    for distance in range(1, window):
+        is_equal = characters[distance:] == characters[:-distance]
+        behind[distance:] += is_equal
+        ahead[:-distance] += is_equal
+    terms = [round(count * math.log2(count or 1) * PRECISION) for count in range(window + 1)]
+    changes = np.diff(terms)[behind]
+    changes[window:] -= np.diff(terms)[ahead[:-window]]
+    return (terms[window] - np.cumsum(changes)[window - 1 :]) / (window * PRECISION)
+
+
+def _covered_by_windows(is_chosen: np.ndarray, window: int) -> list[list[int]]:
+    runs = np.flatnonzero(np.diff(is_chosen, prepend=False, append=False)).reshape(-1, 2)
+    return _merged((runs + [0, window - 1]).tolist())
 
 
 def _shape_spans(text: str, shape: Shape) -> Iterator[Span]:

@@ -79,6 +79,20 @@ def test_harmless_strings_are_left_alone(text):
     assert scan(text) == []
 
 
+@pytest.mark.parametrize("around", ["/hooks/{}", "/example/hooks/{}", "{}/example", "example_{}"])
+def test_a_harmless_segment_hides_no_key_beside_it(around):
+    text = f"see {around.format(RANDOM_KEY)} now"
+    ((_, start, end),) = scan(text)
+    assert RANDOM_KEY in text[start:end]
+    assert scan(text.replace(RANDOM_KEY, f"{RANDOM_KEY}EXAMPLE")) == []
+
+
+def test_entropies_do_not_drift_along_a_megabyte():
+    noise = "".join(random.Random(0).choices(string.ascii_letters + "0123456789+/", k=10**6))
+    entropies = window_entropies(RANDOM_KEY + noise + RANDOM_KEY, len(RANDOM_KEY))
+    assert entropies[0] == entropies[-1] == pytest.approx(math.log2(len(RANDOM_KEY)))
+
+
 def test_the_allow_list_can_be_extended():
     assert scan(RANDOM_KEY) and not scan(RANDOM_KEY, Scanner(allow_list=("q7Zx.*",)))
 
