@@ -73,12 +73,13 @@ class MinHash:
         return self._corrected(sum(tail <= self.miss_rate for tail in accumulate(chances)))
 
     @cached_property
-    def _ratio(self) -> tuple[int, int]:
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
     def is_linked(self, shared: np.ndarray | int, union: np.ndarray | int) -> np.ndarray | bool:
         """Whether ``shared / union`` reaches the threshold, in whole numbers."""
-        return self._ratio[1] * shared >= self._ratio[0] * union
+        return self.ratio[1] * shared >= self.ratio[0] * union
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The similarity of pairs of signatures, from a count of the minima whose bits differ."""
@@ -91,7 +92,7 @@ class MinHash:
 
         The signature is packed by planes: bit 0 of all minima, then bit 1, and so on.
         """
-        sets = self._sets(texts, hash_words, lambda keys, words: scramble(keys) + words)
+        sets = self._hashed(texts)
         minima = self._minima(sets)
         bands, rows = self.banding
         keys = minima[:, : bands * rows].reshape(-1, bands, rows).sum(axis=2)
@@ -104,6 +105,10 @@ class MinHash:
         }
         return pa.record_batch(columns).to_struct_array()
 
+    def hashed_sets(self, texts: pa.Array) -> pa.ListArray:
+        """The sets as 64-bit hashes, which mean the same in every task."""
+        return pa.array([each.view(np.int64) for each in self._hashed(texts)], pa.list_(pa.int64()))
+
     def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sets without hashing: equal shingles of these texts get the same small number."""
 
@@ -117,6 +122,9 @@ class MinHash:
         chance = 2.0**-self.bits
         return (agreeing / self.hashes - chance) / (1 - chance)
 
+    def _hashed(self, texts: pa.Array) -> list[np.ndarray]:
+        return self._sets(texts, hash_words, lambda keys, words: scramble(keys) + words)
+
     def _sets(
         self,
         texts: pa.Array,

@@ -4,7 +4,9 @@
 2. Nodes that share the key of a band share a bucket. Only their texts are read again.
 3. Each node is checked against one *hub*, the node that leads most of its buckets. That joins a
    group of near copies with one check per member, however large the group is.
-4. Buckets that still hold several components are cut into tiles, in which every remaining pair
+4. Where many unlinked nodes still crowd a bucket, :mod:`stratafit.llm.prefix_filter` finds those
+   that can be linked only through a rare shingle, and lets them meet by that instead.
+5. Buckets that still hold several components are cut into tiles, in which every remaining pair
    meets. So no bucket is capped, and pairs inside a bucket's main component cost nothing.
 
 In both checks the packed signatures rule out most pairs before any set is compared.
@@ -17,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.llm.minhash import SKETCH, MinHash
+from stratafit.llm.prefix_filter import find_prefixes
 from stratafit.llm.texts import ids_and_texts, map_texts
 from stratafit.llm.tiles import BOTH, LEFT, RIGHT, confirm, screen
 from stratafit.plans.filters import KeyFilter
 from stratafit.plans.graphs import component_roots
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize, rewrite
+from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate, union_all
 from stratafit.storage.filesystem import temporary_folder
 from stratafit.validation import require_int
@@ -33,7 +37,7 @@ SHINGLES_PER_DOC = 1000
 # A further tile at a hub costs only one copy of the hub, so a chunk is spread over this many.
 HUB_TILES_PER_CHUNK = 16
 
-MEMBER = ["bucket", "band", "node", "load"]
+MEMBER = ["bucket", "band", "node", "load", "is_distinctive"]
 
 
 def near_duplicates(
@@ -115,13 +119,16 @@ class _Linker:
             links.append(confirmed(self._seats_at_hubs(seekers)))
             components = self._label(union_all(links))
             members = self._open_buckets(members, components, turn)
-            size, seats = members.selectExpr("count(*)", "coalesce(sum(tiles), 0)").first()
+            totals = "count(*)", "coalesce(sum(tiles), 0)", "any(is_crowded)"
+            size, seats, is_crowded = members.selectExpr(*totals).first()
             # Other hubs are tried while tiles would be costly and hubs still make them cheaper.
             if seats <= 2 * size or 2 * seats > earlier_seats:
                 break
             seekers, earlier_seats = members.where("NOT in_main"), seats
         if not size:
             return components
+        if is_crowded:
+            members = self._open_buckets(self._with_prefixes(members, suspects), components, turn)
         links.append(confirmed(screen(self._seats_in_tiles(members), suspects, self._method)))
         return self._label(union_all(links))
 
@@ -131,6 +138,7 @@ class _Linker:
             "posexplode(bands) AS (band, bucket)",
             "node",
             f"least(ceil(n_shingles / {SHINGLES_PER_DOC}), {self._chunk_docs}) AS load",
+            "false AS is_distinctive",
         )
         buckets = aggregate(members, ["bucket"], "min(node) AS hub", "max(node) AS last")
         buckets = rewrite(buckets.where("hub < last").drop("last"), self._folder)
@@ -145,6 +153,16 @@ class _Linker:
         texts = wanted.possible(texts.withColumnRenamed("doc_id", "node"))
         return rewrite(sketches.join(texts, "node").distinct(), self._folder)
 
+    def _with_prefixes(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
+        """Mark the distinctive nodes of crowded buckets, and add them to those of rare shingles."""
+        crowd = aggregate(members.where("is_crowded"), ["node"], "max(load) AS load")
+        crowd = rewrite(crowd, self._folder)
+        texts = spread(suspects.join(crowd, "node", "left_semi"), "node")
+        distinctive, rare = find_prefixes(texts, self._method, self._chunk_docs, self._folder)
+        marked = members.drop("is_distinctive").join(distinctive, "node", "left")
+        added = lookup(rare, crowd).selectExpr("*", "0 AS band")
+        return union_all([marked, added]).fillna(False, "is_distinctive")
+
     def _seats_at_hubs(self, members: DataFrame) -> DataFrame:
         """Seat each node opposite its most frequent hub; a busy hub is copied to many tiles."""
         choices = aggregate(
@@ -174,29 +192,33 @@ class _Linker:
     def _open_buckets(self, members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
         """The members of the buckets that hold several components, dealt into chunks.
 
-        The chunks of a bucket's main component come last, and need not meet each other. ``tiles``
-        is the number of chunks, from the first on, that a member has to meet.
+        A bucket's *main* part is its largest component, or its distinctive members if they are
+        more. The chunks of that part come last, and need not meet each other. ``tiles`` is the
+        number of chunks, from the first on, that a member has to meet.
         """
         members = lookup(members.select(MEMBER), components)
         members = members.withColumn("component", F.coalesce("component", "node"))
         members = rewrite(members, self._folder)
         hub = f"min_by(node, xxhash64({turn}, node))"
-        parts = aggregate(members, ["bucket", "component"], "sum(load) AS load", f"{hub} AS node")
+        loads = "sum(load) AS load", "sum(if(is_distinctive, load, 0)) AS distinctive"
+        parts = aggregate(members, ["bucket", "component"], *loads, f"{hub} AS node")
+        main_load = "greatest(max(load), sum(distinctive))"
         buckets = aggregate(
             parts,
             ["bucket"],
             f"{hub} AS hub",
-            "max(struct(load, component)).component AS main",
-            f"ceil(max(load) / {self._chunk_docs}) AS main_chunks",
-            f"ceil((sum(load) - max(load)) / {self._chunk_docs}) AS other_chunks",
+            f"if(max(load) = {main_load}, max(struct(load, component)).component, NULL) AS main",
+            f"ceil({main_load} / {self._chunk_docs}) AS main_chunks",
+            f"ceil((sum(load) - {main_load}) / {self._chunk_docs}) AS other_chunks",
         )
         members = (
             lookup(members, buckets.where("other_chunks > 0"))
             .where("hub IS NOT NULL")
-            .selectExpr("*", "component = main AS in_main", "xxhash64(node) AS draw")
+            .selectExpr("*", "coalesce(component = main, is_distinctive) AS in_main")
+            .selectExpr("*", "xxhash64(node) AS draw")
             .selectExpr(
                 *MEMBER,
-                *("component", "hub", "in_main"),
+                *("component", "hub", "in_main", "other_chunks > 1 AS is_crowded"),
                 "if(in_main, other_chunks + pmod(draw, main_chunks), pmod(draw, other_chunks))"
                 " AS chunk",
                 "other_chunks + if(in_main, 0, main_chunks) AS tiles",

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stratafit.llm import near_duplicates as linking
 from stratafit.llm.minhash import MinHash
 from stratafit.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from stratafit.llm.queries import load, near_duplicate_groups
@@ -81,6 +82,22 @@ def test_groups_around_the_threshold_equal_all_pairs_in_tiny_tiles(spark, nothin
     assert sorted(rows_of(found)) == by_all_pairs(rows, 3, "0.85")
 
 
+@pytest.mark.parametrize("vocabulary", [3, 8, 10**6])
+def test_pages_of_a_template_are_linked_as_by_all_pairs(spark, monkeypatch, vocabulary):
+    template, draw = prose(1, 100), random.Random(vocabulary)
+    own = [[f"w{draw.randrange(vocabulary)}" for _ in range(11)] for _ in range(200)]
+    # Twins are linked only through a few rare shingles, and a shorter page by common ones alone.
+    own += [[*words[:4], *(f"twin{n}-{k}" for k in range(7))] for n, words in enumerate(own[:30])]
+    own += [["short", "page", str(n), "of", "seven", "more", "words"] for n in range(3)]
+    rows = [(n, " ".join([template, *words])) for n, words in enumerate(own)]
+    seats, screen = [], linking.screen
+    monkeypatch.setattr(linking, "screen", lambda *a: seats.append(a[0].count()) or screen(*a))
+    found = near_duplicates(documents(spark, rows), MinHash(3, 0.85), chunk_docs=7)
+    assert sorted(rows_of(found)) == by_all_pairs(rows, 3, "0.85")
+    # All pairs would seat a page some 270 times: in 15 tiles for each of half its 36 bands.
+    assert vocabulary < 10**6 or sum(seats) < 30 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     copies = [(30, ODD_TEXTS[-1] + " more"), (31, "THE other one"), (32, None), (None, "one")]
     docs = documents(spark, [*ODD_ROWS, *copies])
