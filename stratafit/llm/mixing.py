@@ -50,8 +50,8 @@ class Recipe:
     ``weights`` maps sources to their weights, or makes that map from the sources as sorted by code
     point, null last. A source without a weight is not taken. Together the sources give ``volume``
     times the corpus, but none gives more than ``max_epochs`` times its size; what it cannot give
-    is shared out again by weight. Blocks grow beyond ``block_words`` only to stay below
-    ``MAX_BLOCKS``, which does not change what is taken.
+    is shared out again by weight. A mix of more than ``MAX_BLOCKS`` blocks is refused, with the
+    ``block_words`` that it needs; those change the shards but not what is taken.
     """
 
     weights: Weights
@@ -117,7 +117,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     sources = F.broadcast(local_table(spark, rows, SOURCES))
     documents = sized.withColumnRenamed("source", "own").join(sources, F.expr("own <=> source"))
 
-    block_words = max(recipe.block_words, math.ceil(sum(targets) / MAX_BLOCKS))
+    block_words, needed = recipe.block_words, math.ceil(sum(targets) / MAX_BLOCKS)
+    if block_words < needed:
+        raise InvalidArgument(f"a mix of this size needs block_words of at least {needed}")
     quotas = np.array([math.ceil(target / block_words) for target in targets], np.int64)
     usable = documents.drop("own", "source").where("size > 0 AND target > 0")
     taken = (

@@ -54,7 +54,9 @@ class LengthHistogram:
         """One row for every ``context_limit`` from 0 to the longest document's length.
 
         ``n_docs`` have exactly that length, ``docs_cut`` are longer, ``share_fitting`` is the
-        quantile of the limit, and ``tokens_kept`` is the total after truncation to it.
+        quantile of the limit, and ``tokens_kept`` is the total after truncation to it. The limits
+        between two lengths are made in one task, at eight bytes each: a few times the memory that
+        the ids of the longest document took.
         """
         ranked = number_rows(self.table, ["length"], "rank")
         shorter = ranked.selectExpr("rank + 1 AS rank", "length + 1 AS first_limit")

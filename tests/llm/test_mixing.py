@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stratafit.errors import InvalidArgument
 from stratafit.llm.mixing import Recipe, mix_documents, permute, plan_mix, shard_share
 from stratafit.llm.queries import STANDARD_MIX, load, source_mix
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
@@ -82,6 +83,24 @@ def test_an_empty_table_gives_an_empty_mix(no_docs):
     assert rows_of(mix_documents(no_docs, STANDARD_MIX)) == []
 
 
+def test_too_many_blocks_are_refused_with_the_size_that_would_do(odd_docs, monkeypatch):
+    monkeypatch.setattr("stratafit.llm.mixing.MAX_BLOCKS", 10)
+    with pytest.raises(InvalidArgument, match="block_words of at least 300"):
+        plan_mix(odd_docs, Recipe({None: 1}))
+
+
+def reshared_until_none_is_above(sizes: dict) -> dict:
+    ordered = sorted(sizes, key=lambda source: (source is None, source))
+    weights, full = {source: (5, 2, 1)[n % 3] for n, source in enumerate(ordered)}, {}
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(full.values())
+        shares = {source: left * own / sum(weights.values()) for source, own in weights.items()}
+        if not (above := [source for source in shares if shares[source] > 2 * sizes[source]]):
+            return full | shares
+        full |= {source: 2 * sizes[source] for source in above}
+        weights = {source: weights[source] for source in weights if source not in above}
+
+
 def test_the_mix_of_the_corpus(spark, data_dir):
     docs = load(spark, data_dir, "documents").select("doc_id", "text", "source")
     docs = {doc_id: (len(words_of(text)), source) for doc_id, text, source in rows_of(docs)}
@@ -90,7 +109,9 @@ def test_the_mix_of_the_corpus(spark, data_dir):
         assert size == docs[doc_id][0] and taken in (0, size, 2 * size)
         by_source[docs.pop(doc_id)[1], source_size, target].append((size, taken))
     assert not docs
-    _, source_sizes, targets = zip(*by_source)
+    sources, source_sizes, targets = zip(*by_source)
+    expected = reshared_until_none_is_above(dict(zip(sources, source_sizes)))
+    assert dict(zip(sources, targets)) == pytest.approx(expected)
     assert sum(targets) == pytest.approx(1.5 * sum(source_sizes))
     for (_, source_size, target), own in by_source.items():
         sizes, taken = np.array(own).T

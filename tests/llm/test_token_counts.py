@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from stratafit.llm.queries import load, tokens_by_context_limit
 from stratafit.llm.token_counts import count_tokens, length_histogram
 from tests.llm.corpus import ODD_ROWS, plain_ids
 from tests.support import rows_of
@@ -53,3 +54,13 @@ def test_an_empty_table_has_no_tokens(no_docs):
     assert (empty.total_docs, empty.total_tokens) == (0, 0)
     assert (empty.quantiles([0.5]), empty.truncated_totals([9])) == ([None], [0])
     assert rows_of(empty.by_context_limit()) == []
+
+
+def test_the_report_on_the_corpus(spark, data_dir):
+    texts = rows_of(load(spark, data_dir, "documents").select("text"))
+    lengths = [len(plain_ids(text)) for (text,) in texts]
+    report = tokens_by_context_limit(spark, data_dir)
+    assert sorted(rows_of(report.select("context_limit", "docs_cut", "tokens_kept"))) == [
+        (limit, sum(n > limit for n in lengths), sum(min(n, limit) for n in lengths))
+        for limit in range(max(lengths) + 1)
+    ]
