@@ -23,10 +23,11 @@ from stratafit.errors import InvalidArgument
 from stratafit.llm.ragged import Ragged, count_from, offsets_of
 from stratafit.llm.texts import ids_and_texts, slices
 from stratafit.llm.tokens import END_ID, MAX_ID, shared_encoder
-from stratafit.plans.lineage import counting, materialize
-from stratafit.plans.numbering import number_rows
+from stratafit.plans.lineage import counting, materialize, new_folder
+from stratafit.plans.numbering import number_rows, number_within
 from stratafit.plans.sizing import ceil_div
 from stratafit.plans.summaries import aggregate, local_table
+from stratafit.storage.versions import NO_DICTIONARY
 from stratafit.validation import require_int
 
 CAPACITY = 2048
@@ -75,13 +76,15 @@ def cut_pieces(
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Set ``sequence_id`` and ``offset`` on rows with a ``doc_id``, ``piece`` and ``length``.
+    """Set ``copy``, ``sequence_id`` and ``offset`` on rows of ``doc_id``, ``piece``, ``length``.
 
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length are
-    placed in the order of their ids. Other columns are carried along, so they should be narrow.
+    Sequences are numbered from 0 and filled from offset 0 without gaps. ``copy`` numbers the rows
+    of one id and piece from 1. Pieces of equal length are placed by a hash of all three, so copies
+    are neighbours no more often than any two such pieces. Other columns are carried along, so they
+    should be narrow.
     """
     require_int("capacity", capacity, low=1)
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = pieces.drop("copy", "sequence_id", "offset")
     rows = pieces.selectExpr("length", "doc_id", "piece", "struct(*) AS row")
     rows, observation = counting(rows, unfit=f"(length BETWEEN 1 AND {capacity}) IS NOT TRUE")
     rows = materialize(rows)
@@ -91,32 +94,57 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = plan_packing(dict(rows.groupBy("length").count().collect()), capacity)
     # The plan has a few rows per length, so the capacity bounds this broadcast.
     plan = F.broadcast(local_table(pieces.sparkSession, plan, PLAN))
+    rows = number_within(rows, ["doc_id", "piece"], ["length"], "copy")
+    name = ["doc_id", "piece", "copy"]
     return (
-        number_rows(rows, ["length", "doc_id", "piece"], "rank")
+        number_rows(rows, ["length", F.xxhash64(*name), *name], "rank")
         .join(plan, "length")
         .withColumn("turn", F.expr("rank - first_rank"))
         .where("turn >= 0 AND turn < sequences * per_sequence")
         .selectExpr(
             "row.*",
+            "copy",
             "first_sequence + turn DIV per_sequence AS sequence_id",
             "first_offset + turn % per_sequence * length AS offset",
         )
     )
 
 
+def pack_pieces(
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    tokenizer_path: str | None = None,
+    end_id: int = END_ID,
+) -> DataFrame:
+    """The pieces of :func:`cut_pieces`, ids and all, with their places from :func:`place_pieces`.
+
+    The ids wait in a compressed table while the places are worked out, and are shuffled once.
+    """
+    pieces = cut_pieces(docs, capacity, tokenizer_path, end_id)
+    pieces = pieces.withColumn("key", F.monotonically_increasing_id())
+    path = new_folder(docs.sparkSession, "pieces")
+    pieces.write.options(**NO_DICTIONARY).parquet(path, compression="zstd")
+    pieces = docs.sparkSession.read.schema(pieces.schema).parquet(path)
+    # The places grow with the corpus, so they are not left to be broadcast.
+    places = place_pieces(pieces.drop("ids"), capacity).hint("merge")
+    return places.join(pieces.select("key", "ids"), "key").drop("key")
+
+
 def pack_sequences(
     docs: DataFrame,
     capacity: int = CAPACITY,
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
 ) -> DataFrame:
-    """``(sequence_id, ids, pieces)``: the sequences themselves, and where their pieces came from.
+    """:func:`assemble` the packed pieces of the documents.
 
     Odd rows are treated as in :func:`cut_pieces`, and an empty table gives no sequence.
     """
-    pieces = cut_pieces(docs, capacity, tokenizer_path, end_id)
-    pieces = materialize(pieces.withColumn("key", F.monotonically_increasing_id()))
-    placed = place_pieces(pieces.drop("ids"), capacity).join(pieces.select("key", "ids"), "key")
+    return assemble(pack_pieces(docs, capacity, tokenizer_path, end_id))
+
+
+def assemble(placed: DataFrame) -> DataFrame:
+    """``(sequence_id, ids, pieces)``: whole sequences, and where their pieces came from."""
     return aggregate(
         placed,
         ["sequence_id"],

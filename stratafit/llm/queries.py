@@ -78,13 +78,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens."""
-    return packing_layout(load(spark, data_dir, "documents"))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The placed pieces of the documents, each with the CRC-32 of its ids in their stead."""
-    pieces = cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return place_pieces(pieces)
+    pieces = cut_pieces(load(spark, data_dir, "documents"))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).drop("copy")
 
 
 def token_file_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -1,10 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from stratafit.llm.packing import assemble
 from stratafit.llm.queries import load
 from stratafit.plans.lineage import rewrite
 from tests.llm.corpus import CLASHING, ODD_ROWS, plain_ids, prose, words_of
@@ -40,7 +42,7 @@ def results(spark, tmp_path_factory):
         assert docs.columns == list(DOCUMENTS)
         docs = rewrite(stage(spark, docs, folder), folder)
         results[name] = rows_of(docs)
-    return results
+    return results | {"sequences": rows_of(assemble(docs))}
 
 
 def test_the_filters_drop_what_they_should_and_nothing_else(results):
@@ -67,5 +69,14 @@ def test_the_mix_repeats_rows_and_all_of_them_are_packed(results):
     assert packed == expected
 
 
+def test_the_sequences_can_be_rebuilt_from_the_stored_result_alone(results):
+    texts, tokens = {row[0]: row[1] for row in results["mixing"]}, 0
+    for _, ids, pieces in results["sequences"]:
+        parts = ([*plain_ids(texts[p["doc_id"]]), 0][p["start"] :][: p["length"]] for p in pieces)
+        assert np.frombuffer(ids, "<u4").tolist() == sum(parts, []) and len(ids) <= 4 * 2048
+        tokens += len(ids) // 4
+    assert tokens == sum(len(plain_ids(row[1])) + 1 for row in results["mixing"])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_folder(tmp_path, [], []))) == []

@@ -69,6 +69,14 @@ def test_sequences_hold_every_piece_of_odd_rows_once(odd_docs):
     assert found == Counter(expected)
 
 
+def test_copies_share_a_sequence_no_more_often_than_by_chance(spark):
+    twice = spark.range(4000).selectExpr("id DIV 2 AS doc_id", "0 AS piece", "10L AS length")
+    placed = rows_of(place_pieces(twice, capacity=100).select("doc_id", "copy", "sequence_id"))
+    sequence = {(doc_id, copy): number for doc_id, copy, number in placed}
+    # By chance, a copy is among the 9 neighbours of its twin in 4.5 of these 2,000 cases.
+    assert sum(sequence[doc_id, 1] == sequence[doc_id, 2] for doc_id in range(2000)) <= 12
+
+
 def test_an_empty_table_gives_no_sequence(no_docs):
     assert rows_of(pack_sequences(no_docs)) == []
 
