@@ -1,43 +1,60 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
-works on everything that the stage before it kept. All but the last return the columns of ``docs``.
+works on everything that the stage before it kept. All but the last return the columns of ``docs``,
+whatever their names. Texts are read whole, and an empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratafit.llm.minhash import MinHash
 from stratafit.llm.mixing import mix_documents
 from stratafit.llm.near_duplicates import drop_near_duplicates
-from stratafit.llm.queries import STANDARD_MIX, load, packing_layout
+from stratafit.llm.packing import pack_pieces
+from stratafit.llm.queries import STANDARD_MIX, load
 from stratafit.llm.secret_scan import mask_secrets
 from stratafit.llm.toxicity import drop_toxic, fit_from_labels
 from stratafit.plans.lineage import new_folder, rewrite
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that ``labels`` confirms as toxic, and drop all that score so."""
+    """Learn from the documents that ``labels`` confirms as toxic, and drop all that score so.
+
+    Rows are judged one by one, by their text alone. Null and empty texts stay, and so does
+    everything if there is nothing to learn from.
+    """
     return drop_toxic(docs, fit_from_labels(docs, load(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% shared five-word shingles."""
+    """Keep one document of each group that is linked by 80% shared five-word shingles.
+
+    The smallest id stays, once even if its row is repeated. Rows without words or id all stay.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked."""
+    """Keep every document, with its credentials masked; null texts and repeats stay as they are."""
     return mask_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources reach their target weights."""
+    """Take each document up to twice, so that the sources reach their target weights.
+
+    Null is a source of its own, repeated rows are one document, and one without words is not taken.
+    """
     return mix_documents(docs, STANDARD_MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of at most 2,048."""
-    return packing_layout(docs)
+    """Place the tokens of every row, repeats included, in sequences of at most 2,048.
+
+    Each piece keeps its ``ids``, so :func:`stratafit.llm.packing.assemble` makes the sequences from
+    the result alone. A null or empty text is a piece of just the end id. Other columns are dropped.
+    """
+    return pack_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
