@@ -13,7 +13,9 @@ a part of the listing that it holds anyway.
 
 import hashlib
 import shutil
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO
@@ -25,12 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.functions.arrays import with_column
-from stratafit.plans.lineage import new_folder
 from stratafit.plans.summaries import union_all
-from stratafit.sources.names import FILE_NAME, PLAIN_SIZE, packing_of, safe_name
+from stratafit.sources.names import FILE_NAME, packing_of, safe_name
 from stratafit.sources.text import BYTE_ORDER_MARK, covered_files, scan_lines
-from stratafit.storage.filesystem import Location, TaskFolder, open_in_task
+from stratafit.storage.filesystem import Location, TaskFolder, open_in_task, temporary_folder
 
+FILE, SPLIT = "xxhash64(_metadata.file_path)", "_metadata.file_block_start"
+FINDINGS = "file bigint, uri string, finding string"
 MARK_BYTES = BYTE_ORDER_MARK.encode()
 FIRST_BYTES = 4
 CHUNK_BYTES = 1 << 20
@@ -38,49 +41,47 @@ CHUNK_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Delivery:
-    """The ``lines`` of all readable files, as :func:`with_origin` has them, and the other names."""
+    """The ``(file_name, file, split, line)`` rows of all readable files, and the other names.
+
+    ``file`` is a hash of the whole path, and the lines of a ``split`` are still in their order.
+    """
 
     lines: DataFrame
     unreadable: list[str]
 
 
-def with_origin(scan: DataFrame) -> DataFrame:
-    """``(file_name, file, size, split, line)`` from a batch or streaming scan of lines."""
-    return scan.selectExpr(
-        f"{FILE_NAME} AS file_name",
-        "xxhash64(_metadata.file_path) AS file",
-        f"{PLAIN_SIZE} AS size",
-        "_metadata.file_block_start AS split",
-        "line",
-    )
+def is_one_of(files: Iterable[int]) -> str:
+    """A condition by which a scan opens only the files whose paths have these hashes."""
+    hashes = ", ".join(map(str, files))
+    return f"({FILE} IN ({hashes}))" if hashes else "false"
 
 
-def read_delivery(
+@contextmanager
+def open_delivery(
     spark: SparkSession, path: str, files: DataFrame | None = None, only: str = "true"
-) -> Delivery:
-    """Inspect and read a file, or the files in a folder or glob pattern.
+) -> Iterator[Delivery]:
+    """Inspect a file, or the files in a folder or glob pattern, for reading inside the block.
 
     To read a part of them, give the ``uri`` of those ``files`` and the condition on ``_metadata``
     that selects them.
     """
     scan = scan_lines(spark, path).where(only)
-    files = covered_files(scan, path) if files is None else files
-    staging = new_folder(spark, "staged")
-    found = _findings(files, TaskFolder.make(spark, staging))
 
-    def among(*findings: str) -> str:
-        hashes = ", ".join(str(file) for file, _, finding in found if finding in findings)
-        return f"(xxhash64(_metadata.file_path) IN ({hashes}))" if hashes else "false"
+    def lines(condition: str) -> DataFrame:
+        origin = f"{FILE_NAME} AS file_name", f"{FILE} AS file", f"{SPLIT} AS split"
+        return scan.where(condition).selectExpr(*origin, "line")
 
-    kinds = {finding for _, _, finding in found}
-    lost_mark = f"({among('marked')} AND _metadata.file_block_start = 0)"
-    parts = [with_origin(scan.where(f"NOT {among('misnamed', 'damaged')} AND NOT {lost_mark}"))]
-    if "marked" in kinds:
-        parts.append(with_origin(scan.where(lost_mark)).mapInArrow(_with_marks, parts[0].schema))
-    if "misnamed" in kinds:
-        parts.append(read_delivery(spark, f"{staging}/[!_.]*").lines)
-    damaged = [_name_in(uri) for _, uri, finding in found if finding == "damaged"]
-    return Delivery(union_all(parts), damaged)
+    with temporary_folder(spark, "staged") as staging, ExitStack() as copies:
+        files = covered_files(scan, path) if files is None else files
+        found = _findings(files, TaskFolder.make(spark, staging))
+        lost_mark = f"({is_one_of(found['marked'])} AND {SPLIT} = 0)"
+        set_aside = is_one_of(found["misnamed"] | found["damaged"])
+        parts = [lines(f"NOT {set_aside} AND NOT {lost_mark}")]
+        if found["marked"]:
+            parts.append(lines(lost_mark).mapInArrow(_with_marks, parts[0].schema))
+        if found["misnamed"]:
+            parts.append(copies.enter_context(open_delivery(spark, f"{staging}/[!_.]*")).lines)
+        yield Delivery(union_all(parts), list(map(_name_in, found["damaged"].values())))
 
 
 def inspect_file(uri: str, open_file: Callable[[], BinaryIO], staging: TaskFolder) -> str | None:
@@ -106,8 +107,8 @@ def inspect_file(uri: str, open_file: Callable[[], BinaryIO], staging: TaskFolde
     return "marked" if first.startswith(MARK_BYTES) else None
 
 
-def _findings(files: DataFrame, staging: TaskFolder) -> list[tuple[int, str, str | None]]:
-    """``(file, uri, finding)``. The driver itself opens what Hadoop can reach but Arrow cannot."""
+def _findings(files: DataFrame, staging: TaskFolder) -> dict[str | None, dict[int, str]]:
+    """Each finding's files and URIs. The driver opens what Hadoop can reach but Arrow cannot."""
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,14 +120,12 @@ def _findings(files: DataFrame, staging: TaskFolder) -> list[tuple[int, str, str
                     findings.append("out_of_reach")
             yield batch.append_column("finding", pa.array(findings, pa.string())).drop_null()
 
-    def settled(uri: str, finding: str) -> str | None:
-        if finding != "out_of_reach":
-            return finding
-        return inspect_file(uri, Location(files.sparkSession, unquote(uri)).open, staging)
-
-    keyed = files.selectExpr("xxhash64(uri) AS file", "uri")
-    found = keyed.mapInArrow(inspect, "file bigint, uri string, finding string").collect()
-    return [(file, uri, settled(uri, finding)) for file, uri, finding in found]
+    keyed, found = files.selectExpr("xxhash64(uri) AS file", "uri"), defaultdict(dict)
+    for file, uri, finding in keyed.mapInArrow(inspect, FINDINGS).collect():
+        if finding == "out_of_reach":
+            finding = inspect_file(uri, Location(files.sparkSession, unquote(uri)).open, staging)
+        found[finding][file] = uri
+    return found
 
 
 def _with_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,10 +11,9 @@ from stratafit.plans.joins import Vectors, lookup
 from stratafit.plans.lineage import materialize, materialize_counting
 from stratafit.plans.sizing import ceil_div, cores, estimated_bytes
 from stratafit.plans.summaries import aggregate, union_all
-from stratafit.sources.deliveries import read_delivery
+from stratafit.sources.deliveries import open_delivery
 from stratafit.sources.names import FILE_NAME, IS_COMPRESSED
 from stratafit.sources.text import (
-    BYTE_ORDER_MARK,
     accepted_ratings,
     file_names,
     scan_files,
@@ -91,73 +90,84 @@ def classify_item_files(files: DataFrame) -> DataFrame:
 
 
 def classify_item_lines(lines: DataFrame) -> DataFrame:
-    """:func:`classify_item_files` for the lines of a delivery or a stream, still in scan order.
+    """:func:`classify_item_files` for the lines of a delivery, which are read only once.
 
     One pass finds each file's header and another attaches it, so a file may be of any length.
     """
     position = "struct(split, monotonically_increasing_id()) AS position"
     lines = materialize(lines.selectExpr("*", position))
-    # A stream drops a byte order mark, which then shows only in bytes that no line explains.
-    mark = f"IF(max(size) - sum(octet_length(line) + 1) IN (2, 3), '{BYTE_ORDER_MARK}', '')"
     facts = aggregate(
         lines,
         ["file"],
-        f"{_item_text(f'concat({mark}, min_by(line, position))')} AS item_text",
+        f"{_item_text('min_by(line, position)')} AS item_text",
         f"count_if({matches('line', HEADER)}) > 1 AS has_second_header",
         f"every({is_blank('line')}) AS is_empty",
         "min(position) AS first",
-        f"{mark} AS mark",
     )
     facts = Vectors(*materialize_counting(facts), FACTS_WIDTH)
     kept = lookup(lines, facts).where("NOT is_empty OR position = first")
-    line = "IF(is_empty, '', IF(position = first, concat(mark, line), line)) AS line"
-    others = "* EXCEPT (line, file, size, split, position, first, mark)"
-    return _classify(kept.selectExpr(others, line))
+    others = "* EXCEPT (line, file, split, position, first)"
+    return _classify(kept.selectExpr(others, "IF(is_empty, '', line) AS line"))
 
 
 def classify_empty_files(names: DataFrame) -> DataFrame:
-    """The rejection of each ``file_name`` as a file without content."""
-    return classify_item_files(names.selectExpr("file_name", "'' AS file_text"))
+    """The rejection of each ``file_name`` as a file without content.
+
+    Its verdict is a constant, so Spark does not even look for such files when it reads ratings.
+    """
+    rejection = "'' AS line", "'bad_header' AS file_fault", "'empty_file' AS verdict"
+    return names.selectExpr("file_name", *rejection)
+
+
+def with_silent_files(classified: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the rejection of each ``file_name`` that has yielded no line."""
+    both = union_all([names, classified.selectExpr("file_name", "true AS has_lines")])
+    silent = aggregate(both, ["file_name"], "count(has_lines) AS n").where("n = 0")
+    return union_all([classified, classify_empty_files(silent)])
 
 
 def scan_item_folder(
     spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The classified lines of all files in a folder, materialized so that each is opened once.
-
-    A file that yields no line is found by its name alone, and rejected as empty.
-    """
+    """The classified lines of all files in a folder, materialized so that each is parsed once."""
     folder = resolve_input(spark, path).folder
     scan = scan_files(spark, spark.read.format("binaryFile"), folder)
     lines = materialize(classify_item_scan(scan, folder, whole_file_bytes))
-    names = union_all(
-        [file_names(scan, folder), lines.selectExpr("file_name", "true AS has_lines")]
-    )
-    silent = aggregate(names, ["file_name"], "count(has_lines) AS n").where("n = 0")
-    return with_hidden_files(union_all([lines, materialize(classify_empty_files(silent))]), folder)
+    return with_hidden_files(with_silent_files(lines, file_names(scan, folder)), folder)
 
 
-def classify_item_scan(scan: DataFrame, folder: str, whole_file_bytes: int) -> DataFrame:
-    """Classify the files of a binary scan of the folder where they are read, without a shuffle.
+def by_way_of_fetching(scan: DataFrame, whole_file_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Part a binary scan, batch or streaming: ``(file_name, file_text)`` and ``(file_name, uri)``.
 
-    A plain file of up to ``whole_file_bytes`` is fetched in one piece. A longer one, and any
-    compressed one, is fetched line by line and never held in one task. Size changes no verdict.
+    A plain file of up to ``whole_file_bytes`` is fetched in one piece. A longer one, and any that
+    is named as compressed, is left to :func:`classify_by_lines`. Size changes no verdict.
     """
-    spark = scan.sparkSession
-    by_lines = f"(_metadata.file_size > {whole_file_bytes} OR {IS_COMPRESSED})"
-    files = scan.where(f"NOT {by_lines}").selectExpr(
-        f"{FILE_NAME} AS file_name", "string(content) AS file_text"
-    )
-    tasks = max(cores(spark), ceil_div(estimated_bytes(scan), WHOLE_FILE_BYTES))
-    classified = classify_item_files(files.coalesce(tasks))
-    others = scan.where(by_lines).selectExpr("_metadata.file_path AS uri")
-    if others.isEmpty():
-        return classified
-    delivery = read_delivery(spark, folder, others, by_lines)
-    classified = union_all([classified, classify_item_lines(delivery.lines)])
+    name, by_lines = f"{FILE_NAME} AS file_name", _is_read_by_lines(whole_file_bytes)
+    whole = scan.where(f"NOT {by_lines}").selectExpr(name, "string(content) AS file_text")
+    return whole, scan.where(by_lines).selectExpr(name, "_metadata.file_path AS uri")
+
+
+def classify_item_scan(scan: DataFrame, folder: str, whole_file_bytes: int) -> DataFrame:
+    """Classify the files of a binary scan of the folder, the small ones without a shuffle."""
+    whole, others = by_way_of_fetching(scan, whole_file_bytes)
+    tasks = max(cores(scan.sparkSession), ceil_div(estimated_bytes(scan), WHOLE_FILE_BYTES))
+    parts = [classify_item_files(whole.coalesce(tasks))]
+    if not others.isEmpty():
+        parts.append(classify_by_lines(others, folder, _is_read_by_lines(whole_file_bytes)))
+    return union_all(parts)
+
+
+def classify_by_lines(files: DataFrame, folder: str, only: str) -> DataFrame:
+    """Classify some files of a folder, as :func:`open_delivery` takes them, holding none whole."""
+    with open_delivery(files.sparkSession, folder, files, only) as delivery:
+        classified = classify_item_lines(delivery.lines)
     return with_unread_files(classified, delivery.unreadable, "unreadable_file")
 
 
+def _is_read_by_lines(whole_file_bytes: int) -> str:
+    return f"(_metadata.file_size > {whole_file_bytes} OR {IS_COMPRESSED})"
+
+
 def read_item_folder(
     spark: SparkSession, path: str, quarantine: Quarantine | None = None
 ) -> DataFrame:

@@ -52,4 +52,3 @@ def own_name(listed: str) -> str:
 
 FILE_NAME = own_name("_metadata.file_name")
 IS_COMPRESSED = rf"(_metadata.file_name RLIKE r'(?i)\.({'|'.join(PACKINGS)})$')"
-PLAIN_SIZE = f"IF({IS_COMPRESSED}, NULL, _metadata.file_size)"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stratafit.functions.numbers import ID, RATING, is_blank, matches, padded
 from stratafit.operators.ratings import HAS_LOW_ID
 from stratafit.plans.lineage import materialize
-from stratafit.sources.deliveries import read_delivery
+from stratafit.sources.deliveries import open_delivery
 from stratafit.sources.text import (
     CLASSIFIED,
     IS_ACCEPTED,
@@ -48,10 +48,10 @@ def scan_triples(spark: SparkSession, path: str) -> DataFrame:
     behind a byte order mark is no triple, whether or not its file is compressed.
     """
     folder = resolve_input(spark, path).folder
-    delivery = read_delivery(spark, folder)
     text = F.expr(f"IF({IS_ACCEPTED} AND NOT {HAS_LOW_ID}, NULL, line)")
-    lines = classify_triples(delivery.lines).withColumn("line", text).select(*CLASSIFIED)
-    lines = with_unread_files(materialize(lines), delivery.unreadable, "unreadable_file")
+    with open_delivery(spark, folder) as delivery:
+        lines = classify_triples(delivery.lines).withColumn("line", text).select(*CLASSIFIED)
+        lines = with_unread_files(materialize(lines), delivery.unreadable, "unreadable_file")
     return with_hidden_files(lines, folder)
 
 

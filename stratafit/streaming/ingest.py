@@ -7,17 +7,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratafit.functions.grid import stratum_of
 from stratafit.operators.ratings import TRIPLE
+from stratafit.plans.lineage import materialize
 from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import local_table, union_all
-from stratafit.sources.deliveries import with_origin
-from stratafit.sources.item_files import classify_empty_files, classify_item_lines
+from stratafit.sources.deliveries import is_one_of
+from stratafit.sources.item_files import (
+    WHOLE_FILE_BYTES,
+    by_way_of_fetching,
+    classify_by_lines,
+    classify_empty_files,
+    classify_item_files,
+    with_silent_files,
+)
 from stratafit.sources.names import FILE_NAME
 from stratafit.sources.text import (
     IS_ACCEPTED,
     file_names,
     rejected_lines,
     scan_files,
-    scan_lines,
     with_hidden_files,
 )
 from stratafit.streaming.tables import LiveTable, keep_current
@@ -27,20 +34,22 @@ SCHEMA = (
     "file_name string, user_id bigint, item_id bigint, rating double, stratum bigint,"
     " line string, verdict string"
 )
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class ItemFileIngest:
     """Appends the ratings of every arriving file once, and quarantines the rest without stopping.
 
     Ratings and rejects share one table, so they are committed together. A file must be complete
-    when it appears in the folder.
+    when it appears in the folder, and is judged exactly as the batch reader would.
     """
 
     def __init__(self, spark: SparkSession, path: str, num_blocks: int):
         require_int("num_blocks", num_blocks, low=1)
         self.num_blocks = num_blocks
         self.table = LiveTable(spark, path, fold=lambda rows: rows)
-        self.table.start_with(local_table(spark, [], SCHEMA))
+        self._recorded = local_table(spark, [], SCHEMA)
+        self.table.start_with(self._recorded)
 
     def start(
         self, folder: str, interval: str | None = None, files_per_batch: int = 100_000
@@ -49,8 +58,11 @@ class ItemFileIngest:
         spark = self.table.spark
         # Files keep their own modification time when moved in, so none may count as too old.
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        lines = with_origin(scan_lines(spark, folder, reader)).coalesce(parallelism(spark))
-        return keep_current(self.table, lines, partial(self._changes, folder), interval)
+        scan = scan_files(spark, reader.format("binaryFile").schema(BINARY_FILES), folder)
+        parts = by_way_of_fetching(scan, WHOLE_FILE_BYTES)
+        files = union_all(part.coalesce(parallelism(spark)) for part in parts)
+        self._recorded = self.table.read().where("verdict IN ('empty_file', 'hidden_file')")
+        return keep_current(self.table, files, partial(self._changes, folder), interval)
 
     def read(self) -> DataFrame:
         """All accepted ratings so far, with their file and their stratum."""
@@ -61,18 +73,27 @@ class ItemFileIngest:
         return rejected_lines(self.table.read())
 
     def _unread_files(self, folder: str) -> DataFrame:
-        """Rejections of the empty and hidden files, which give the stream no line; each once."""
+        """Rejections of the empty and hidden files, which give the stream no row; each once.
+
+        Only the first batch after a start has to search the table for those that are recorded.
+        """
         spark = self.table.spark
         scan = scan_files(spark, spark.read.format("binaryFile"), folder)
         filled = scan.selectExpr(f"{FILE_NAME} AS file_name").coalesce(parallelism(spark))
         empty = file_names(scan, folder).join(filled, "file_name", "left_anti")
-        unread = with_hidden_files(classify_empty_files(empty), folder)
-        recorded = self.table.read().where("verdict IN ('empty_file', 'hidden_file')")
+        unread = materialize(with_hidden_files(classify_empty_files(empty), folder))
+        recorded, self._recorded = self._recorded, unread
         return unread.join(recorded, "file_name", "left_anti")
 
-    def _changes(self, folder: str, lines: DataFrame) -> DataFrame:
-        classified = classify_item_lines(lines).where("verdict != 'skipped'")
-        classified = union_all([classified, self._unread_files(folder)])
+    def _changes(self, folder: str, files: DataFrame) -> DataFrame:
+        files = materialize(files)
+        parts = [classify_item_files(files.where("uri IS NULL")), self._unread_files(folder)]
+        others = files.where("uri IS NOT NULL")
+        # The files of one batch bound this list.
+        if hashes := [file for (file,) in others.selectExpr("xxhash64(uri)").collect()]:
+            by_lines = classify_by_lines(others, folder, is_one_of(hashes))
+            parts.append(with_silent_files(by_lines, others.select("file_name")))
+        classified = union_all(parts).where("verdict != 'skipped'")
         return classified.selectExpr(
             "* EXCEPT (line)",
             f"{stratum_of(self.num_blocks)} AS stratum",

@@ -14,6 +14,7 @@ from stratafit.sources.names import STAGED, own_name, safe_name
 from stratafit.sources.text import accepted_lines, accepted_ratings, rejected_lines
 from stratafit.sources.triples import scan_triples
 from stratafit.storage.quarantine import Quarantine
+from stratafit.streaming.ingest import ItemFileIngest
 from tests import awkward
 from tests.support import rows_of
 
@@ -95,6 +96,22 @@ def test_storage_that_only_hadoop_can_open_is_inspected_too(spark, tmp_path):
     assert sorted(rows_of(rejected_lines(lines))) == rejected
 
 
+def test_a_stream_judges_files_as_the_batch_reader_does_and_goes_on(spark, tmp_path):
+    text, inbox = ITEM_FILE.encode(), tmp_path / "inbox"
+    files = dict.fromkeys(NAMES, text) | {"nothing": b"", "nothing.gz": gzip.compress(b"")}
+    files |= {"good.gz": gzip.compress(text), "cut.gz": gzip.compress(text)[:-3], "_hidden": text}
+    files["marked.gz"] = gzip.compress(f"\ufeff{ITEM_FILE}".encode())
+    inbox.mkdir()
+    for name, content in files.items():
+        (inbox / name).write_bytes(content)
+    ingest = ItemFileIngest(spark, tmp_path / "table", num_blocks=2)
+    ingest.start(inbox, files_per_batch=7).awaitTermination()
+    lines = scan_item_folder(spark, inbox)
+    streamed = Counter(row[0] for row in rows_of(ingest.read()))
+    assert streamed == accepted_files(lines) == dict.fromkeys([*NAMES, "good.gz"], 1)
+    assert sorted(rows_of(ingest.quarantined())) == sorted(rows_of(rejected_lines(lines)))
+
+
 def test_safe_names_are_distinct_and_map_back(spark):
     names = [*NAMES, *map(safe_name, NAMES[:3]), "a+b%25.txt", f"é{STAGED}"]
     stored = [safe_name(name) for name in names]
