@@ -10,7 +10,7 @@ is left of that interval without it. The containment join is an equi-join on the
 that a parent covers, so no key has more than ``fanout`` rows however large a source is.
 
 Proofs are handed down from the root. They are many times the size of a digest, but only the nodes
-above the leaves carry one through a shuffle, and none is stored.
+above the leaves carry one through a shuffle, and the manifest stores none.
 """
 
 from collections.abc import Sequence

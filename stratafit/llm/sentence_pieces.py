@@ -133,4 +133,4 @@ class PieceDecoder:
 
 def _valid_utf8(data: bytes) -> bytes:
     """The bytes with U+FFFD for every single one that is no part of a character."""
-    return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape")).encode()
+    return re.sub("[\udc80-\udcff]", "\ufffd", data.decode(errors="surrogateescape")).encode()
