@@ -13,7 +13,9 @@ import pyarrow as pa
 
 from stratafit.functions.arrays import to_lists, to_matrix, with_column
 from stratafit.training.descent import Visits, descend
-from stratafit.training.stream import arrived_users, bundled, leading_items
+from stratafit.training.stream import arrived_items, arrived_vectors, bundled, leading_items
+
+ITEMS_PER_BATCH = 10_000
 
 
 class Rule(NamedTuple):
@@ -28,7 +30,7 @@ class Rule(NamedTuple):
     lanes: np.ndarray
     stratum: int
     visits_before: int
-    bundle_users: bool
+    in_bundles: bool
     beta: np.ndarray
     reg: np.ndarray
     tau0: np.ndarray
@@ -47,13 +49,13 @@ def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     item_batches, rest = leading_items(batches)
     if not item_batches:
         return
-    item_rows = pa.Table.from_batches(item_batches)
+    item_rows = arrived_items(item_batches)
     item_ids, item_counts = item_rows["item_id"].to_numpy(), item_rows["n"].to_numpy()
     items = _current(item_rows, rule)
     user_rows, users = item_batches[0][:0], items[:0]
     visits = Counter()
     for batch in rest:
-        arrived, rated = arrived_users(batch), batch.filter(batch["rating"].is_valid())
+        arrived, rated = arrived_vectors(batch), batch.filter(batch["rating"].is_valid())
         user_rows = pa.concat_batches([user_rows, arrived])
         user_ids = user_rows["user_id"].to_numpy()
         user_at = np.searchsorted(user_ids, rated["user_id"].to_numpy())
@@ -71,18 +73,21 @@ def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
         # Users from the batch's last one on may have ratings in the next batch.
         done = np.searchsorted(user_ids, batch["user_id"][-1].as_py())
-        yield _departing_users(_updated(user_rows[:done], users[:done]), rule)
+        yield _departing(_updated(user_rows[:done], users[:done]), rule)
         user_rows, users = user_rows[done:], users[done:]
-    yield _departing_users(_updated(user_rows, users), rule)
-    for batch in item_batches:
-        own_blocks = batch["item_id"].to_numpy() % rule.num_blocks
-        lanes = rule.lanes[(own_blocks + rule.stratum + 1) % rule.num_blocks % len(rule.lanes)]
-        yield _updated(with_column(batch, "lane", lanes), items[: len(batch)])
-        items = items[len(batch) :]
+    yield _departing(_updated(user_rows, users), rule)
+
+    next_blocks = (item_ids % rule.num_blocks + rule.stratum + 1) % rule.num_blocks
+    lanes = rule.lanes[next_blocks % len(rule.lanes)]
+    item_rows = _updated(with_column(item_rows, "lane", lanes), items)
+    for lane in np.unique(lanes):
+        leaving = item_rows.filter(lanes == lane)
+        for first in range(0, len(leaving), ITEMS_PER_BATCH):
+            yield _departing(leaving[first : first + ITEMS_PER_BATCH], rule)
 
 
-def _departing_users(rows: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
-    return bundled(rows) if rule.bundle_users else rows
+def _departing(rows: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
+    return bundled(rows) if rule.in_bundles else rows
 
 
 def _steps(rule: Rule, blocks: np.ndarray, visits: Counter) -> np.ndarray:
@@ -94,7 +99,7 @@ def _steps(rule: Rule, blocks: np.ndarray, visits: Counter) -> np.ndarray:
     return rule.step_scale * (rule.tau0 + n[:, None]) ** -rule.beta
 
 
-def _current(rows: pa.RecordBatch | pa.Table, rule: Rule) -> np.ndarray:
+def _current(rows: pa.RecordBatch, rule: Rule) -> np.ndarray:
     """A writable copy of the rows' vectors."""
     return to_matrix(rows["features"], rule.width).reshape(-1, len(rule.beta), rule.rank).copy()
 

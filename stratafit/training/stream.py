@@ -7,11 +7,13 @@
 
 Only the item vectors have to stay in memory, so a lane may hold any number of users and ratings.
 
-Users never leave their lane. Between two iterations, runs of consecutive users are packed into the
-``bundle`` of a single row, so that Spark moves and stores bytes instead of sorting them again.
+Users never leave their lane, and the items of a block all move on together. So between two
+iterations, runs of vectors are packed into the ``bundle`` of a single row, and Spark moves and
+stores their bytes instead of sorting them again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, nullcontext
 from itertools import chain
 
 import numpy as np
@@ -21,14 +23,35 @@ from pyspark.sql import DataFrame
 from stratafit.functions.arrays import with_column
 from stratafit.functions.grid import block_of
 from stratafit.functions.vectors import NO_VECTOR
+from stratafit.model import Model
 from stratafit.operators.ratings import TRIPLE
+from stratafit.session import setting
 from stratafit.training.grid import RatingGrid
 
 STREAM_SCHEMA = (
     "lane int, user_id bigint, item_id bigint, rating double, n bigint, features array<double>,"
     " bundle binary"
 )
-VALUES_PER_BUNDLE = 1 << 15
+BUNDLE_BYTES = 1 << 14
+# What a row takes in a bundle besides its vector.
+ROW_BYTES = 48
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+MAX_UNWEIGHED_BYTES = 160 << 20
+
+
+def unweighed_batches(stack: Model) -> AbstractContextManager:
+    """Within the block, Spark does not add up the bytes of an Arrow batch after every row.
+
+    That takes longer than the gradient step for the row, and is needless while no row is larger
+    than a bundle: the limit on rows then bounds a batch. A limit that the session has set stays.
+    """
+    spark = stack.vectors.sparkSession
+    most_bytes = int(spark.conf.get(BATCH_ROWS)) * max(BUNDLE_BYTES, 8 * stack.rank)
+    if spark.conf.get(BATCH_BYTES, None) is None and 0 < most_bytes <= MAX_UNWEIGHED_BYTES:
+        return setting(spark, BATCH_BYTES, 2**31 - 1)
+    return nullcontext()
 
 
 def rating_stream(ratings: DataFrame) -> DataFrame:
@@ -58,15 +81,15 @@ def stream_vectors(rows: DataFrame) -> DataFrame:
 
 
 def unbundled(rows: DataFrame) -> DataFrame:
-    """Vectors of the stream that have a further column ``state``, with a row for every user."""
+    """Vectors of the stream that have a further column ``state``, with a row for every id."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch["bundle"].is_null())
             bundles = batch.filter(batch["bundle"].is_valid())
             for place, state in enumerate(bundles["state"]):
-                users = arrived_users(bundles.drop_columns("state")[place : place + 1])
-                yield users.append_column(batch.field("state"), pa.repeat(state, len(users)))
+                own = arrived_vectors(bundles.drop_columns("state")[place : place + 1])
+                yield own.append_column(batch.field("state"), pa.repeat(state, len(own)))
 
     return rows.mapInArrow(unpack, rows.schema)
 
@@ -84,19 +107,24 @@ def leading_items(
     return leading, iter(())
 
 
-def arrived_users(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch's user rows, whether they came singly or in bundles."""
+def arrived_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch's vector rows, whether they came singly or in bundles."""
     bundles = batch["bundle"].drop_null().to_pylist()
     unpacked = [pa.ipc.read_record_batch(bundle, batch.schema) for bundle in bundles]
     return pa.concat_batches([batch.filter(batch["n"].is_valid()), *unpacked])
 
 
-def bundled(users: pa.RecordBatch) -> pa.RecordBatch:
-    """Rows of consecutive users as bundles that sort where their first user does."""
-    if not len(users):
-        return users
-    size = max(1, VALUES_PER_BUNDLE // len(users["features"][0]))
-    firsts = np.arange(0, len(users), size)
-    bundles = [users[first : first + size].serialize().to_pybytes() for first in firsts]
-    rows = with_column(users.take(firsts), "bundle", bundles)
+def arrived_items(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """The vector rows of a stream's items in id order, also if several lanes have sent bundles."""
+    return pa.concat_batches(list(map(arrived_vectors, batches))).sort_by("item_id")
+
+
+def bundled(vectors: pa.RecordBatch) -> pa.RecordBatch:
+    """Ascending rows of one side and lane as bundles that sort where their first row does."""
+    if not len(vectors):
+        return vectors
+    size = max(1, BUNDLE_BYTES // (ROW_BYTES + 8 * len(vectors["features"][0])))
+    firsts = np.arange(0, len(vectors), size)
+    bundles = [vectors[first : first + size].serialize().to_pybytes() for first in firsts]
+    rows = with_column(vectors.take(firsts), "bundle", bundles)
     return with_column(rows, "n", [None] * len(firsts))

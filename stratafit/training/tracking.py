@@ -18,10 +18,12 @@ from stratafit.plans.sizing import ceil_div, parallelism
 from stratafit.plans.summaries import aggregate, union_all
 from stratafit.training.grid import RatingGrid
 from stratafit.training.stream import (
-    arrived_users,
+    arrived_items,
+    arrived_vectors,
     leading_items,
     rating_stream,
     unbundled,
+    unweighed_batches,
     vector_stream,
 )
 
@@ -46,7 +48,8 @@ def state_errors(
     ``earlier`` are past states of the same stack, as streams. Their errors come first.
     """
     sums = squared_errors(grid, stack, rank, earlier)
-    totals = aggregate(sums, ["member"], "sum(squares)").collect()
+    with unweighed_batches(stack):
+        totals = aggregate(sums, ["member"], "sum(squares)").collect()
     return [squares / grid.total for _, squares in sorted(totals)]
 
 
@@ -89,22 +92,22 @@ def squared_errors(
 def _sum_squares(
     states: int, variants: int, rank: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def by_state(rows: pa.RecordBatch | pa.Table) -> list:
+    def by_state(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
         stream = rows.drop_columns("state")
         return [stream.filter(pc.equal(rows["state"], state)) for state in range(states)]
 
-    def vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    def vectors(rows: pa.RecordBatch) -> np.ndarray:
         return to_matrix(rows["features"], variants * rank).reshape(-1, variants, rank)
 
     item_batches, rest = leading_items(batches)
     if not item_batches:
         return
-    item_rows = by_state(pa.Table.from_batches(item_batches))
+    item_rows = list(map(arrived_items, zip(*map(by_state, item_batches))))
     item_ids, items = item_rows[0]["item_id"].to_numpy(), list(map(vectors, item_rows))
     users, squares = by_state(item_batches[0][:0]), np.zeros((states, variants))
     for batch in rest:
         rated = batch.select(TRIPLE).drop_null()
-        arrived = map(arrived_users, by_state(batch.filter(batch["rating"].is_null())))
+        arrived = map(arrived_vectors, by_state(batch.filter(batch["rating"].is_null())))
         # Every state has the same ids, so they also have the same places in each.
         users = [pa.concat_batches(pair) for pair in zip(users, arrived)]
         user_ids = users[0]["user_id"].to_numpy()

@@ -27,7 +27,13 @@ from stratafit.plans.summaries import union_all
 from stratafit.training.grid import RatingGrid
 from stratafit.training.kernel import Rule, train_blocks
 from stratafit.training.settings import Settings
-from stratafit.training.stream import STREAM_SCHEMA, rating_stream, stream_vectors, vector_stream
+from stratafit.training.stream import (
+    STREAM_SCHEMA,
+    rating_stream,
+    stream_vectors,
+    unweighed_batches,
+    vector_stream,
+)
 from stratafit.training.tracking import state_errors
 
 # Iterations between two checkpoints, and so the most that a lost executor can cost.
@@ -56,8 +62,9 @@ class Trainer:
 
     def train(self, stack: Model, iterations: range) -> Model:
         """Run the given iterations on vectors that carry their rating counts ``n``."""
-        for span in spans(iterations):
-            stack = settle(self.plan(stack, span))
+        with unweighed_batches(stack):
+            for span in spans(iterations):
+                stack = settle(self.plan(stack, span))
         return stack
 
     def train_tracked(
@@ -72,9 +79,10 @@ class Trainer:
         errors = []
         for span in filter(None, spans(iterations, 1 if report else SPAN)):
             rows, earlier = vector_stream(self._vectors(stack), self.grid, span.start), []
-            for iteration in span[:-1]:
-                earlier.append(rows := materialize(self._step(rows, iteration, span)))
-            stack = settle(Model(stream_vectors(self._step(rows, span[-1], span)), stack.rank))
+            with unweighed_batches(stack):
+                for iteration in span[:-1]:
+                    earlier.append(rows := materialize(self._step(rows, iteration, span)))
+                stack = settle(Model(stream_vectors(self._step(rows, span[-1], span)), stack.rank))
             errors += state_errors(self.grid, stack, self.rank, earlier)
             if report:
                 report(span.stop, errors[-len(self.variants) :])
@@ -118,7 +126,7 @@ class Trainer:
             lanes=np.array(self.grid.lanes.keys),
             stratum=iteration % self.grid.num_blocks,
             visits_before=self.grid.visits_before(iteration),
-            bundle_users=iteration != span[-1],
+            in_bundles=iteration != span[-1],
             **per_variant,
         )
 

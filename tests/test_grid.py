@@ -2,14 +2,18 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
+from stratafit.model import Model
 from stratafit.operators.factors import init_factors
 from stratafit.plans.buckets import Lanes
 from stratafit.plans.summaries import local_table
+from stratafit.session import setting
 from stratafit.training import fitting
 from stratafit.training.grid import PAGE_ROWS, lay_out
 from stratafit.training.settings import Settings
+from stratafit.training.stream import BATCH_BYTES, BATCH_ROWS, unweighed_batches
 from stratafit.training.trainer import Trainer, settle
 from tests import brute_force as slow
 from tests.support import (
@@ -43,6 +47,17 @@ def test_every_lane_has_a_task_to_itself(spark, count):
     assert rows_of(dealt.selectExpr("spark_partition_id()", "lane")) == list(enumerate(lanes.keys))
 
 
+def test_a_lane_arrives_in_order_and_in_batches_of_bounded_size(spark, configure):
+    def firsts(batches):
+        return (pa.record_batch({"id": batch["id"][:1]}) for batch in batches)
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    lanes = Lanes.of(spark, 2)
+    even, odd = (spark.range(n, 1000, 2).selectExpr(f"{lanes.keys[0]} lane", "id") for n in (0, 1))
+    met = lanes.meet(lanes.deal(even), odd, ["id"], firsts, "id bigint")
+    assert rows_of(met) == list(zip(range(0, 1000, 100)))
+
+
 def test_an_iteration_shuffles_only_vectors_and_reads_only_its_stratum(full_matrix, start):
     with lay_out(full_matrix, SETTINGS.num_blocks) as grid:
         assert len(grid.table.inputFiles()) == len(grid.lanes) == 4
@@ -55,6 +70,33 @@ def test_an_iteration_shuffles_only_vectors_and_reads_only_its_stratum(full_matr
     assert max(read) <= max(grid.sizes) + 2 * PAGE_ROWS * len(grid.lanes) < grid.total / 2
 
 
+def test_bundles_may_end_anywhere_in_a_batch(full_matrix, configure, monkeypatch):
+    monkeypatch.setattr("stratafit.training.stream.BUNDLE_BYTES", 200)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    ratings = full_matrix.where("user_id < 50 AND item_id < 30 AND rating != 1")
+    rows, first = rows_of(ratings), settle(init_factors(ratings, SETTINGS.rank, SETTINGS.seed))
+    with lay_out(ratings, SETTINGS.num_blocks) as grid:
+        model, errors = Trainer(grid, SETTINGS).train_tracked(first, range(SETTINGS.iterations))
+    states = list(slow.states(rows, vectors_of(first), SETTINGS))
+    assert_same_vectors(vectors_of(model), states[-1])
+    assert errors[:, 0] == pytest.approx([slow.mse(rows, state) for state in states])
+
+
+@pytest.mark.parametrize(
+    ("own", "rank", "is_lifted"),
+    [({}, 8, True), ({}, 10**5, False), ({BATCH_ROWS: 0}, 8, False), ({BATCH_BYTES: 99}, 8, False)],
+)
+def test_batches_go_unweighed_only_for_a_while_and_if_rows_bound_them(spark, own, rank, is_lifted):
+    with setting(spark, BATCH_ROWS, 10_000), setting(spark, BATCH_BYTES, 1):
+        spark.conf.unset(BATCH_BYTES)
+        for key, value in own.items():
+            spark.conf.set(key, value)
+        before = spark.conf.get(BATCH_BYTES, None)
+        with unweighed_batches(Model(spark.range(0), rank)):
+            assert (spark.conf.get(BATCH_BYTES, None) != before) == is_lifted
+        assert spark.conf.get(BATCH_BYTES, None) == before
+
+
 def test_a_grid_leaves_no_table_behind(spark, full_matrix):
     with pytest.raises(InterruptedError), lay_out(full_matrix.limit(9), 2):
         assert len(spark.catalog.listTables(pattern="stratafit*")) == 1
