@@ -5,8 +5,7 @@ those two chains gives the same vectors, and two such orders are fast in NumPy:
 that share no vector, and the *chain* of one id that takes part in a large share of the visits.
 """
 
-from collections.abc import Iterator
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +13,12 @@ import numpy as np
 from stratafit.functions.arrays import places_in_runs
 
 # An id is taken as a chain from this many visits and this share of all visits on.
-MIN_CHAIN_VISITS = 64
+MIN_CHAIN_VISITS = 256
 MIN_CHAIN_SHARE = 0.1
 # The most visits of a chain that are solved as one affine map.
 RUN_LENGTH = 12
+# Whatever its length, a run costs about as much as this many visits more.
+RUN_OVERHEAD = 6
 # Solving a run divides by its decays, so a chain with a smaller one is left to the waves.
 MIN_CHAIN_DECAY = 0.5
 # A chain is taken in stretches of this many vector elements, which fit a core's cache.
@@ -61,34 +62,28 @@ def descend(vectors: np.ndarray, visits: Visits) -> None:
 
 
 def _in_waves(vectors: np.ndarray, visits: Visits) -> None:
-    waves = [np.arange(0), *_waves(visits.pairs)]
-    pairs, ratings, pulls, decays = visits.take(np.concatenate(waves))
-    for start, stop in pairwise(accumulate(map(len, waves))):
+    waves = _wave_numbers(visits.pairs, len(vectors))
+    pairs, ratings, pulls, decays = visits.take(np.argsort(waves))
+    ratings, pulls = ratings[:, None, None, None], pulls[:, None, :, None]
+    for start, stop in pairwise(accumulate(np.bincount(waves).tolist())):
         rows = pairs[start:stop]
-        old = vectors.take(rows, axis=0)
-        push = pulls[start:stop] * (ratings[start:stop, None] - np.vecdot(old[:, 0], old[:, 1]))
-        vectors[rows] = decays[start:stop, ..., None] * old + push[:, None, :, None] * old[:, ::-1]
+        moved = vectors.take(rows, axis=0)
+        push = ratings[start:stop] - np.vecdot(moved[:, :1], moved[:, 1:], keepdims=True)
+        push *= pulls[start:stop]
+        gains = push * moved[:, ::-1]
+        moved *= decays[start:stop, ..., None]
+        moved += gains
+        vectors[rows] = moved
 
 
-def _waves(pairs: np.ndarray) -> Iterator[np.ndarray]:
-    """Each wave holds the visits whose user and item have no earlier visit left."""
-    rows, end = pairs.ravel(), len(pairs)
-    order = np.argsort(rows, kind="stable")
-    follows = rows[order[1:]] == rows[order[:-1]]
-    successors = np.full(len(rows), end)
-    successors[order[:-1][follows]] = order[1:][follows] // 2
-    waiting = np.bincount(successors, minlength=end + 1)
-    waiting[end] = -1
-
-    def released(visits: np.ndarray) -> np.ndarray:
-        waiting[visits] = left = waiting[visits] - 1
-        return visits[left == 0]
-
-    of_user, of_item = successors[::2], successors[1::2]
-    wave = np.flatnonzero(waiting == 0)
-    while len(wave):
-        yield wave
-        wave = np.concatenate([released(of_user[wave]), released(of_item[wave])])
+def _wave_numbers(pairs: np.ndarray, ids: int) -> np.ndarray:
+    """Each visit's wave, from 1: the first after the previous visits of its user and its item."""
+    latest, waves = [0] * ids, []
+    for user, item in zip(*pairs.T.tolist()):
+        of_user, of_item = latest[user], latest[item]
+        latest[user] = latest[item] = wave = (of_user if of_user > of_item else of_item) + 1
+        waves.append(wave)
+    return np.array(waves, np.int32)
 
 
 def _along_chain(vectors: np.ndarray, visits: Visits, side: int) -> None:
@@ -96,65 +91,84 @@ def _along_chain(vectors: np.ndarray, visits: Visits, side: int) -> None:
 
     A turn is either a run of different partners or the visits of one cell that is rated again.
     With its partners fixed, a run changes the hot vector by an affine map, and the maps of all runs
-    are worked out side by side beforehand. Either kind of turn is then one matrix product.
+    are worked out side by side beforehand. Only the hot vector is taken from turn to turn; the
+    partners are moved afterwards, all at once.
     """
     hot, partners = visits.pairs[0, side], visits.pairs[:, 1 - side]
     is_again = partners[1:] == partners[:-1]
     is_repeated = np.append(is_again, False) | np.append(False, is_again)
     plain, repeats = np.flatnonzero(~is_repeated), np.flatnonzero(is_repeated)
-    places = places_in_runs(np.cumsum(is_repeated)[plain]) % RUN_LENGTH
+    places = _places_in_short_runs(places_in_runs(np.cumsum(is_repeated)[plain]))
     runs = _Runs(vectors, visits.take(plain), side, places)
-    cells = _Cells(vectors, visits.take(repeats), side)
-
-    # The hot vector before each turn. A last element of 1 makes an affine map one product.
+    cells = _Cells(visits.take(repeats), side)
     firsts = np.concatenate([plain[places == 0], repeats[cells.firsts]])
     is_run = np.argsort(firsts) < len(runs.maps)
-    states = np.ones((len(is_run) + 1, vectors.shape[1], vectors.shape[2] + 1, 1))
-    own, maps, cell_numbers = states[:, :, :-1], iter(runs.maps), count()
-    own[0, :, :, 0] = vectors[hot]
-    for takes_run, before, after in zip(is_run.tolist(), states, own[1:]):
+
+    # Before each turn: a cell's partner, the hot vector, and a 1 to make an affine map one product.
+    variants, rank = vectors.shape[1:]
+    states = np.ones((len(is_run) + 1, variants, 2 * rank + 1))
+    planes, extended = states[..., :-1].reshape(-1, variants, 2, rank), states[..., rank:, None]
+    planes[0, :, 1], planes[:-1][~is_run, :, 0] = vectors[hot], vectors[cells.rows]
+    maps = iter(runs.maps)
+    for turn, (takes_run, after) in enumerate(zip(is_run.tolist(), extended[1:, :, :-1])):
         if takes_run:
-            np.matmul(next(maps), before, out=after)
+            np.matmul(next(maps), extended[turn], out=after)
         else:
-            after[:] = cells.step(next(cell_numbers), before[:, :-1])
-    vectors[hot], vectors[cells.rows] = own[-1, :, :, 0], cells.planes[..., 1]
-    vectors[runs.rows] = runs.moved_partners(states[:-1][is_run])
+            cells.step(planes, turn, after)
+    vectors[hot] = planes[-1, :, 1]
+    vectors[cells.rows[cells.is_last]] = cells.moved_partners(planes[:-1][~is_run])
+    vectors[runs.rows] = runs.moved_partners(extended[:-1][is_run])
+
+
+def _places_in_short_runs(places: np.ndarray) -> np.ndarray:
+    """Cut runs to the length that costs least, given that shorter ones are padded to it."""
+    reaching = np.bincount(places)
+    lengths = range(1, RUN_LENGTH + 1)
+    return places % min(lengths, key=lambda n: reaching[::n].sum() * (n + RUN_OVERHEAD))
 
 
 class _Cells:
     """Cells with several visits, each of which moves the partner of the next.
 
-    The two vectors never leave the plane that they span. So up to ``RUN_LENGTH`` visits amount to
-    one 2 × 2 matrix, which follows from three dot products whatever the rank. ``planes`` has the
-    shape ``(cells, variants, rank, 2)``: the hot vector next to the partner in ``rows``.
+    The two vectors never leave the plane that they span. So a turn of up to ``RUN_LENGTH`` visits
+    amounts to one 2 × 2 matrix, which follows from three dot products whatever the rank. ``rows``
+    has the partner of each turn, and ``is_last`` tells whether the turn ends its cell.
     """
 
-    def __init__(self, vectors: np.ndarray, visits: Visits, side: int):
-        places = places_in_runs(visits.pairs[:, 1 - side])
-        self.rows = visits.pairs[places == 0, 1 - side]
-        self.firsts = np.flatnonzero(places % RUN_LENGTH == 0)
-        self.planes = np.repeat(vectors[self.rows, ..., None], 2, axis=3)
-        self._plane_of = (np.cumsum(places == 0)[self.firsts] - 1).tolist()
-        self._borders = [*self.firsts.tolist(), len(places)]
+    def __init__(self, visits: Visits, side: int):
+        partners = visits.pairs[:, 1 - side]
+        self.firsts = np.flatnonzero(places_in_runs(partners) % RUN_LENGTH == 0)
+        self.rows = partners[self.firsts]
+        self.is_last = np.diff(self.rows, append=-1) != 0
+        self._turns = zip(pairwise([*self.firsts.tolist(), len(partners)]), self.is_last.tolist())
         ratings = np.broadcast_to(visits.ratings[:, None], visits.pulls.shape)
         terms = ratings, visits.pulls, visits.decays[:, side], visits.decays[:, 1 - side]
         self._terms = np.array(terms).T.tolist()
-
-    def step(self, number: int, hot: np.ndarray) -> np.ndarray:
-        """Move the partner of the turn with this number, and return the moved hot vector."""
-        first, end = self._borders[number : number + 2]
-        plane, mixes = self.planes[self._plane_of[number]], []
-        plane[..., :1] = hot
-        for ((hh, hp), (_, pp)), terms in zip((plane.mT @ plane).tolist(), self._terms):
+        self._hot_mix, self._partner_mixes = np.empty((len(self._terms), 2, 1)), []
+
+    def step(self, planes: np.ndarray, turn: int, moved_hot: np.ndarray) -> None:
+        """Take the next turn. ``planes[turn]`` has, per variant, its partner and the hot vector."""
+        (first, end), is_last = next(self._turns)
+        plane, mix, partner_mixes = planes[turn], self._hot_mix, self._partner_mixes
+        columns = plane.mT
+        for variant, ((pp, hp), (_, hh)) in enumerate((plane @ columns).tolist()):
             # So far the hot vector is a * hot + b * partner, and the partner c * hot + d * partner.
             a, b, c, d = 1.0, 0.0, 0.0, 1.0
-            for rating, pull, decay, partner_decay in terms[first:end]:
+            for rating, pull, decay, partner_decay in self._terms[variant][first:end]:
                 push = pull * (rating - a * (c * hh + d * hp) - b * (c * hp + d * pp))
                 a, c = decay * a + push * c, partner_decay * c + push * a
                 b, d = decay * b + push * d, partner_decay * d + push * b
-            mixes.append(((a, c), (b, d)))
-        plane[:] = plane @ mixes
-        return plane[..., :1]
+            mix[variant, 0, 0], mix[variant, 1, 0] = b, a
+            partner_mixes += d, c
+        np.matmul(columns, mix, out=moved_hot)
+        if not is_last:
+            latest = np.reshape(partner_mixes[-mix.size :], mix.shape)
+            planes[turn + 1, :, 0] = (columns @ latest)[..., 0]
+
+    def moved_partners(self, planes: np.ndarray) -> np.ndarray:
+        """Every cell's partner after its last visit, given the planes of all turns."""
+        mixes = np.reshape(self._partner_mixes, (*planes.shape[:2], 1, 2))
+        return (mixes @ planes)[self.is_last, :, 0]
 
 
 class _Runs:
@@ -162,17 +176,18 @@ class _Runs:
 
     Divided by its decay so far, the hot vector is its start plus a multiple, the *push*, of each
     earlier partner. So the pushes of a run solve a triangular system. Arrays have the shape
-    ``(runs, variants, RUN_LENGTH, ...)``, and short runs end in visits that do nothing.
+    ``(runs, variants, longest run, ...)``, and short runs end in visits that do nothing.
     """
 
     def __init__(self, vectors: np.ndarray, visits: Visits, side: int, places: np.ndarray):
         self.rows = visits.pairs[:, 1 - side]
-        self._slots = (np.cumsum(places == 0) - 1) * RUN_LENGTH + places
+        length = places.max(initial=0) + 1
+        self._slots = (np.cumsum(places == 0) - 1) * length + places
 
         def by_run(values: np.ndarray, idle: float) -> np.ndarray:
-            table = np.full((np.count_nonzero(places == 0) * RUN_LENGTH, *values.shape[1:]), idle)
+            table = np.full((np.count_nonzero(places == 0) * length, *values.shape[1:]), idle)
             table[self._slots] = values
-            return table.reshape(-1, RUN_LENGTH, *values.shape[1:])
+            return table.reshape(-1, length, *values.shape[1:])
 
         def by_variant(values: np.ndarray, idle: float) -> np.ndarray:
             return by_run(values, idle).mT[..., None]
@@ -199,7 +214,7 @@ class _Runs:
         """Every partner after its visit, given the hot vector at the start of each run."""
         pushes = self._pushes @ starts
         gains = pushes * self._after * self._before
-        mixes = gains * pushes.mT * np.tri(RUN_LENGTH, k=-1)
+        mixes = gains * pushes.mT * np.tri(pushes.shape[2], k=-1)
         np.einsum("...ii->...i", mixes)[:] = self._partner_decays[..., 0]
         moved = (mixes @ self._partners + gains * starts[:, :, :-1].mT).swapaxes(1, 2)
         return moved.reshape(-1, *moved.shape[2:]).take(self._slots, axis=0)
@@ -209,7 +224,7 @@ def _substitution(coupling: np.ndarray) -> np.ndarray:
     """The matrices that solve ``x = b + tril(coupling, -1) @ x``, for all runs row by row."""
     rows = np.ascontiguousarray(np.moveaxis(coupling, (2, 3), (0, 1)))
     solution = np.zeros_like(rows)
-    for j in range(RUN_LENGTH):
+    for j in range(len(rows)):
         solution[j, j] = 1
         np.einsum("i...,ic...->c...", rows[j, :j], solution[:j, :j], out=solution[j, :j])
     return np.ascontiguousarray(np.moveaxis(solution, (0, 1), (2, 3)))
