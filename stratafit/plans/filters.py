@@ -1,25 +1,44 @@
 """Selecting wide rows by a table of keys, without shuffling the rows that cannot match."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 1 << 19
+from stratafit.plans.joins import broadcast_rows
+from stratafit.plans.sizing import ceil_div
+
+# A key sets one bit in each word of its block.
+WORDS = tuple(f"_filter_word_{place}" for place in range(8))
+# At this load fewer than one absent key in ten thousand passes.
+KEYS_PER_BLOCK = 16
+# A filter may take this many blocks, 16 MiB of bits, however low the limit on broadcasts is.
+ALWAYS_ALLOWED_BLOCKS = 1 << 18
+
+
+def filter_blocks(spark: SparkSession, keys: int) -> int:
+    """The size of a filter for so many keys, as far as the session's limit on broadcasts allows."""
+    limit = max(ALWAYS_ALLOWED_BLOCKS, broadcast_rows(spark, len(WORDS)))
+    return min(limit, max(1, ceil_div(keys, KEYS_PER_BLOCK)))
 
 
 class KeyFilter:
     """Semi and anti joins against ``keys``, whose columns the rows have under the same names.
 
-    A Bloom filter of at most ``FILTER_WORDS`` words is broadcast, and only the rows that pass it
-    reach the exact join. More keys let more rows through, but never change the result. A row with
-    a null in its key matches nothing. ``keys`` is read more than once, so it should be stored.
+    A split-block Bloom filter is sized from the number of keys and broadcast, and only the rows
+    that pass it reach the exact join. A filter that has met its limit lets more rows through, but
+    never changes the result. A row with a null in its key matches nothing. ``keys`` is read more
+    than once, so it should be stored.
     """
 
     def __init__(self, keys: DataFrame):
         self._key = [F.col(field.name).cast(field.dataType) for field in keys.schema]
         self._keys = keys.toDF(*(f"_filter_key_{place}" for place in range(len(self._key))))
-        word, bits = self._slot()
-        words = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
-        self._words = F.broadcast(words)
+        self._size = filter_blocks(keys.sparkSession, keys.count())
+        (block, places), one = self._slot(), F.lit(1).cast("bigint")
+        words = (F.bit_or(F.call_function("shiftleft", one, place)) for place in places)
+        self._blocks = F.broadcast(keys.groupBy(block).agg(*words).toDF("_filter_block", *WORDS))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is listed."""
@@ -37,16 +56,16 @@ class KeyFilter:
         """The complement of :meth:`possible`."""
         return self._probe(rows, "left_anti")
 
-    def _slot(self) -> tuple[Column, Column]:
-        draw, one = F.xxhash64(*self._key), F.lit(1).cast("bigint")
-        places = (F.shiftright(draw, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
-        first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-        return F.pmod(draw, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    def _slot(self) -> tuple[Column, list[Column]]:
+        """A key's block, and the place of its bit in each word there."""
+        draw = F.xxhash64(*self._key)
+        bits = (F.shiftright(F.xxhash64(draw), 6 * place) for place in range(len(WORDS)))
+        return F.pmod(draw, F.lit(self._size)), [six.bitwiseAND(63).cast("int") for six in bits]
 
     def _probe(self, rows: DataFrame, how: str) -> DataFrame:
-        word, bits = self._slot()
-        is_set = self._words["_filter_bits"].bitwiseAND(bits) == bits
-        return rows.join(self._words, (self._words["_filter_word"] == word) & is_set, how)
+        block, places = self._slot()
+        are_set = (F.getbit(word, place) == 1 for word, place in zip(WORDS, places))
+        return rows.join(self._blocks, reduce(and_, are_set, F.col("_filter_block") == block), how)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         equal = [own == self._keys[place] for place, own in enumerate(self._key)]

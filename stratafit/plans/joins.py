@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.plans.sizing import broadcast_threshold, ceil_div, is_small, parallelism, tasks_for
@@ -25,8 +25,12 @@ class Vectors(NamedTuple):
 
     def fits_broadcast(self, copies: int = 1) -> bool:
         """Whether so many tables of this size may be broadcast at the same time."""
-        size = copies * self.count * (8 * self.width + VECTOR_ROW_OVERHEAD)
-        return size <= IN_MEMORY_FACTOR * broadcast_threshold(self.table.sparkSession)
+        return copies * self.count <= broadcast_rows(self.table.sparkSession, self.width)
+
+
+def broadcast_rows(spark: SparkSession, width: int) -> int:
+    """The most rows of ``width`` numbers to broadcast; negative if broadcasts are switched off."""
+    return IN_MEMORY_FACTOR * broadcast_threshold(spark) // (8 * width + VECTOR_ROW_OVERHEAD)
 
 
 class Lookup:

@@ -117,12 +117,26 @@ def test_running_totals_carry_on_across_ranges_and_batches(spark, configure):
     assert sorted(rows_of(totals)) == [(n, sum(range(n + 1, 200))) for n in range(200)]
 
 
-@pytest.mark.parametrize(("words", "most_possible"), [(1, 3001), (1000, 320)])
-def test_a_key_filter_is_exact_however_full_it_is(spark, monkeypatch, words, most_possible):
-    monkeypatch.setattr(filters, "FILTER_WORDS", words)
+@pytest.mark.parametrize(("blocks", "most_possible"), [(1, 3001), (125, 320)])
+def test_a_key_filter_is_exact_however_full_it_is(spark, monkeypatch, blocks, most_possible):
+    monkeypatch.setattr(filters, "filter_blocks", lambda spark, keys: blocks)
     rows = spark.range(-1, 3000).selectExpr("int(nullif(id, -1)) AS id")
     listed = filters.KeyFilter(spark.range(0, 3000, 10))
     assert sorted(rows_of(listed.matching(rows))) == [(n,) for n in range(0, 3000, 10)]
     others = Counter(n for (n,) in rows_of(listed.others(rows)))
     assert others == Counter([None, *(n for n in range(3000) if n % 10)])
     assert listed.possible(rows).count() <= most_possible
+
+
+@pytest.mark.parametrize("keys", [0, 1, 1000, 5_000_000])
+def test_a_key_filter_grows_with_its_keys(spark, keys):
+    listed = filters.KeyFilter(spark.range(keys))
+    assert listed.possible(spark.range(-100_000, 0)).count() <= 10
+    assert listed.ruled_out(spark.range(0, keys, 97)).count() == 0
+
+
+def test_a_key_filter_stays_within_the_limit_on_broadcasts(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert filters.filter_blocks(spark, 10**12) == filters.ALWAYS_ALLOWED_BLOCKS
+    configure("spark.sql.autoBroadcastJoinThreshold", 100 << 20)
+    assert 200 << 20 < 64 * filters.filter_blocks(spark, 10**12) < 600 << 20
