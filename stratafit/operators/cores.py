@@ -1,35 +1,43 @@
 """The dense core of the rating matrix, in which every vector is determined by its own cells."""
 
-from itertools import cycle
+from itertools import cycle, permutations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from stratafit.model import SIDES, join_by_id
 from stratafit.operators.ratings import CELL, rating_counts, side_counts
 from stratafit.plans.joins import Vectors, lookup
-from stratafit.plans.lineage import materialize, materialize_counting, rewrite
+from stratafit.plans.lineage import materialize, measured, rewrite
+from stratafit.plans.summaries import union_all
 from stratafit.storage.filesystem import temporary_folder
 from stratafit.validation import require_int
 
 
+class _Degrees(NamedTuple):
+    """One side's remaining ids with their numbers of cells, split by whether those are enough."""
+
+    strong: Vectors
+    weak: Vectors
+    strong_cells: int
+
+
 def matrix_core(ratings: DataFrame, least_cells: int) -> DataFrame:
     """``(side, id, n_cells, in_core, n_core_cells)`` for every rated id.
 
     The core is the largest set of users and items in which each has ``least_cells`` different
     cells with other members. Ids with too few are peeled off, users and items in turn, until
-    neither side loses one. A turn reads only the cells that are left.
+    neither side loses one. A turn subtracts the peeled ids' cells from their partners' degrees.
+    The cells are stored anew only when half of them are gone, so however many turns it takes, all
+    copies together are no larger than the first.
     """
     require_int("least_cells", least_cells, low=1)
     with temporary_folder(ratings.sparkSession, "core") as folder:
-        cells = core = rewrite(ratings.select(*CELL).distinct(), folder)
-        for turn, side in enumerate(cycle(SIDES)):
-            weak = side_counts(core, side).where(f"n_{side} < {least_cells}")
-            weak = Vectors(*materialize_counting(weak), width=1)
-            if weak.count:
-                core = rewrite(lookup(core, weak).where(f"n_{side} IS NULL").select(*CELL), folder)
-            elif turn:
-                break
-        inside = rating_counts(core).withColumnRenamed("n", "n_inside")
+        cells = rewrite(ratings.select(*CELL).distinct(), folder)
+        inside = union_all(
+            degrees.selectExpr(f"'{side}' AS side", f"{side}_id AS id", f"n_{side} AS n_inside")
+            for side, degrees in _peel(cells, least_cells, folder).items()
+        )
         return materialize(
             join_by_id(rating_counts(cells), inside, "left").selectExpr(
                 "side",
@@ -39,3 +47,47 @@ def matrix_core(ratings: DataFrame, least_cells: int) -> DataFrame:
                 "coalesce(n_inside, 0) AS n_core_cells",
             )
         )
+
+
+def _peel(cells: DataFrame, least_cells: int, folder: str) -> dict[str, DataFrame]:
+    """Per side, the members of the core with their degrees in it."""
+    stored_cells = cells.count()
+    sides = {side: _store(side_counts(cells, side), least_cells, folder) for side in SIDES}
+    for turn, (side, other) in enumerate(cycle(permutations(SIDES))):
+        own, key, n = sides[side], f"{other}_id", f"n_{other}"
+        if not own.weak.count:
+            if turn:
+                break
+            continue
+        # The partners' weak ids went in the turn before, unless this is the first.
+        strong, weak, _ = sides[other]
+        if not turn:
+            strong = Vectors(strong.table.union(weak.table), strong.count + weak.count, width=1)
+        if 2 * own.strong_cells <= stored_cells:
+            left = lookup(cells, own.strong, strong).where(f"n_{side} + {n} IS NOT NULL")
+            cells, stored_cells = rewrite(left.select(*CELL), folder), own.strong_cells
+            degrees = side_counts(cells, other)
+        else:
+            peeled = lookup(cells, own.weak).where(f"n_{side} IS NOT NULL")
+            lost = side_counts(peeled, other).withColumnRenamed(n, "lost")
+            degrees = strong.table.join(lost, key, "left")
+            degrees = degrees.selectExpr(key, f"{n} - coalesce(lost, 0) AS {n}")
+        sides[other] = _store(degrees, least_cells, folder)
+    return {side: degrees.strong.table for side, degrees in sides.items()}
+
+
+def _store(degrees: DataFrame, least_cells: int, folder: str) -> _Degrees:
+    n = degrees.columns[1]
+    is_strong = f"{n} >= {least_cells}"
+    degrees, observation = measured(
+        degrees,
+        strong=f"count_if({is_strong})",
+        weak=f"count_if(NOT {is_strong})",
+        cells=f"coalesce(sum(if({is_strong}, {n}, 0)), 0)",
+    )
+    degrees, totals = rewrite(degrees, folder), observation.get
+    return _Degrees(
+        Vectors(degrees.where(is_strong), totals["strong"], width=1),
+        Vectors(degrees.where(f"NOT {is_strong}"), totals["weak"], width=1),
+        totals["cells"],
+    )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from stratafit.errors import NotConverged
+from stratafit.operators import cores
 from stratafit.operators.cores import matrix_core
 from stratafit.operators.evaluation import sampled_error
 from stratafit.operators.segments import segment
@@ -190,6 +191,21 @@ def test_a_tail_is_peeled_off_the_core_link_by_link(spark):
     assert {id_ for _, id_, _, in_core, _ in found if in_core} == {0, 1}
 
 
+@pytest.mark.parametrize(("loners", "copies"), [(0, 1), (200, 2)])
+def test_cells_are_stored_anew_only_when_half_are_peeled(
+    spark, monkeypatch, nothing_is_small, loners, copies
+):
+    stored, rewrite = [], cores.rewrite
+    monkeypatch.setattr(
+        cores, "rewrite", lambda rows, folder: stored.append(rows.columns) or rewrite(rows, folder)
+    )
+    square = [(user, item) for user in range(6) for item in range(6)]
+    tail = [(user, item) for user in (6, 7) for item in (user - 1, user)]
+    rows = [(*cell, 1.0) for cell in square + tail + [(-n - 1, n % 9) for n in range(loners)]]
+    assert_same_rows(rows_of(matrix_core(ratings_table(spark, rows), 2)), peeled(rows, 2))
+    assert stored.count(["user_id", "item_id"]) == copies
+
+
 def test_principal_factors_are_the_scaled_singular_vectors(spark, any_dir):
     saved, result = slow.saved(any_dir), exports.principal_factors(spark, any_dir)
     values, keys = gather(result), [sorted(k for k in saved if k[0] == s) for s in ("user", "item")]
