@@ -29,6 +29,8 @@ PAGE = pa.schema(
 
 # Distances carry rounding errors, so bounds are loosened by this share of the vectors' lengths.
 SLACK = 1e-6
+# A product on its own costs about as much as this many within a matrix product.
+SINGLE_PRODUCT_COST = 8
 
 
 @dataclass(frozen=True)
@@ -72,17 +74,20 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def bulk_load(ids: np.ndarray, points: np.ndarray, pivot: np.ndarray, page_size: int) -> pa.Table:
-    """The pages of a balanced tree over the points; its root hangs below ``pivot``."""
+    """The pages of a balanced tree over the points, hanging below ``pivot``.
+
+    The root has a single entry, the ball around all points, by which a query is routed to the tree.
+    """
     pages, waiting = [], [(np.arange(len(ids)), pivot)]
     for number, (rows, parent) in enumerate(waiting):
-        is_leaf = len(rows) <= page_size
+        is_leaf = number > 0 and len(rows) <= page_size
         if is_leaf:
             targets, entries, radii = ids[rows], points[rows], np.zeros(len(rows))
         else:
             subtree = page_size
             while subtree * page_size < len(rows):
                 subtree *= page_size
-            groups = _partition(points, rows, ceil_div(len(rows), subtree))
+            groups = _partition(points, rows, ceil_div(len(rows), subtree) if number else 1)
             entries, radii = map(np.array, zip(*(_ball(points[group]) for group in groups)))
             targets = len(waiting) + np.arange(len(groups))
             waiting += zip(groups, entries)
@@ -157,16 +162,21 @@ class MTree:
     def _products(
         self, queries: np.ndarray, pages: np.ndarray, wanted: np.ndarray
     ) -> tuple[np.ndarray, int]:
-        """One matrix product per page, of its visitors and the entries that any of them wants."""
+        """The wanted products: one by one, or as a matrix if a page's visitors want the same."""
         products, work = np.zeros(wanted.shape), 0
         visitors = np.flatnonzero(wanted.any(axis=1))
         visitors = visitors[np.argsort(pages[visitors])]
         for start, end in pairwise(run_offsets(pages[visitors]).tolist()):
             rows = visitors[start:end]
             entries = np.flatnonzero(wanted[rows].any(axis=0))
-            points = self._points[pages[rows[0]], entries]
-            products[rows[:, None], entries] = queries[rows] @ points.T
-            work += len(rows) * len(entries)
+            points = self._points[pages[rows[0]]]
+            if SINGLE_PRODUCT_COST * np.count_nonzero(wanted[rows]) < len(rows) * len(entries):
+                at, entry = np.nonzero(wanted[rows])
+                products[rows[at], entry] = np.vecdot(queries[rows[at]], points[entry])
+                work += len(at)
+            else:
+                products[rows[:, None], entries] = queries[rows] @ points[entries].T
+                work += len(rows) * len(entries)
         return products, work
 
 

@@ -11,6 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratafit.errors import InvalidArgument
 from stratafit.llm.language import fit_languages, identify_languages
 from stratafit.llm.minhash import MinHash
 from stratafit.llm.mixing import Recipe, Source, plan_mix
@@ -47,12 +48,17 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product.
 
     Components are rounded down to 64ths and taken as whole numbers, so scores and ties are exact.
+    A vector too long for that, of length 1.48 million or more, is an error.
     """
     whole = "if(abs(x) < double('inf'), floor(64 * double(x)), NULL)"
     vectors = load(spark, data_dir, "embeddings").selectExpr(
         "vec_id AS id", f"transform(embedding, x -> {whole}) AS vector"
     )
-    matches = build_index(vectors).search(vectors.where("id % 20 = 0"), k=20, skip_own_id=True)
+    index = build_index(vectors)
+    # No product of two indexed vectors, nor any part of its sum, exceeds the peak.
+    if index.top.space.peak >= 2**53:
+        raise InvalidArgument("an embedding is so long that its inner products would be rounded")
+    matches = index.search(vectors.where("id % 20 = 0"), k=20, skip_own_id=True)
     score = F.col("score").try_cast("bigint")
     return matches.withColumnRenamed("id", "vec_id").withColumn("score", score)
 

@@ -1,43 +1,54 @@
 """Exact top-k search in an M-tree whose pages are spread over the cluster.
 
 The top page has one routing point and covering radius per *region*, and is small enough for every
-task to hold. Below a region hang as many subtrees as its size calls for, so a dense spot or a
-vector with a great many copies is split like anything else.
-
-A query first searches its nearest region. Its k-th score there sets a reach, and it travels on only
-to the regions whose ball comes within that. Tasks get one subtree and one block of queries at a
-time. Pruning is strong on clustered or low-dimensional data. On evenly spread vectors of many
-dimensions no bound helps, and the cost approaches that of a blocked scan.
+task to hold. Below a region hang as many subtrees of near points as its size calls for (see
+:mod:`stratafit.llm.subtrees`). Their own routing points and radii form a table, the *roots*.
+
+A query first searches the nearest subtree of its nearest region. Its k-th score there sets a reach,
+and it travels on only to the regions, and within them the subtrees, whose ball comes within that.
+Tasks get one subtree and one block of queries at a time. Pruning is strong on clustered or
+low-dimensional data. On evenly spread vectors of many dimensions no bound helps, and the cost
+approaches that of a blocked scan.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from stratafit.functions.arrays import to_lists, to_matrix, to_ragged_lists
-from stratafit.llm.mtree import PAGE, MTree, Space, bulk_load, distances, squares
+from stratafit.llm.mtree import MTree, Space, distances, squares
 from stratafit.llm.ragged import Ragged, count_from
+from stratafit.llm.subtrees import ROWS_AT_ONCE, divide, load_subtrees, meet, shares
+from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
 from stratafit.plans.numbering import first_within
-from stratafit.plans.sizing import ceil_div, parallelism
+from stratafit.plans.sizing import ceil_div
 from stratafit.plans.summaries import aggregate, local_table
 from stratafit.validation import require_choice, require_int
 
 SCORES = ("inner_product", "negative_squared_distance")
+VISITOR = ("query_id", "vector", "floor", "home")
+ROUTES = (
+    "query_id bigint, vector array<double>, floor double, home bigint,"
+    " trees array<bigint>, distance double"
+)
 MATCHES = "query_id bigint, id bigint, score double"
 SQUARED_LENGTH = "aggregate(vector, 0D, (sum, x) -> sum + x * x)"
 
-ROWS_AT_ONCE = 1024
+# A region's roots are dealt into shelves, one for the rows of this many full subtrees.
+SHELF_TREES = 256
+
+# From some roots, each query's distance to them and its reach: which of them each query visits.
+Choice = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class TopPage:
-    """Per region its routing point, its covering radius and its number of subtrees."""
+    """Per region its routing point, its covering radius and how many subtrees its rows fill."""
 
     space: Space
     pivots: np.ndarray
@@ -62,9 +73,10 @@ class TopPage:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The top page, and a table of all other ``pages`` by ``region`` and ``tree``."""
+    """The top page, the ball of every subtree in ``roots``, and all ``pages`` by ``tree``."""
 
     top: TopPage
+    roots: DataFrame
     pages: DataFrame
 
     def search(
@@ -91,41 +103,77 @@ class VectorIndex:
         def within_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             return top.regions_to_visit(vectors, floors.to_numpy())
 
+        def nearest_tree(roots: pa.Table, away: np.ndarray, reach: np.ndarray) -> np.ndarray:
+            # A subtree with too few rows would set no reach.
+            nearest = np.where(roots["size"].to_numpy() > k, away, np.inf).argmin(axis=1)
+            return np.arange(len(roots)) == nearest[:, None]
+
+        def trees_within_reach(roots: pa.Table, away: np.ndarray, reach: np.ndarray) -> np.ndarray:
+            return away - roots["radius"].to_numpy() <= reach[:, None]
+
         no_floor = F.lit(-np.inf)
         queries = aggregate(_usable(queries), ["id AS query_id"], "min(vector) AS vector")
-        queries = materialize(queries.withColumn("regions", nearest("vector")))
-        at_home = self._visit(queries.withColumn("floor", no_floor), k, skip_own_id, block_queries)
-        at_home = materialize(best(at_home))
+        queries = queries.withColumns({"floor": no_floor, "home": F.lit(None).cast("bigint")})
+        offers = self._route(queries, nearest("vector"), nearest_tree, block_queries)
+        homes = "first(vector) AS vector", "min_by(trees[0], distance) AS home"
+        queries = materialize(aggregate(offers.where("size(trees) > 0"), ["query_id"], *homes))
+        staying = queries.withColumns({"floor": no_floor, "tree": F.col("home")})
+        at_home = materialize(best(self._visit(staying, k, skip_own_id, block_queries)))
 
         floors = at_home.where(f"place = {k}").select("query_id", "score")
-        travelling = (
-            queries.join(floors, "query_id", "left")
-            .withColumn("floor", F.coalesce("score", no_floor))
-            .withColumn("regions", F.array_except(within_reach("vector", "floor"), "regions"))
-        )
-        abroad = self._visit(materialize(travelling), k, skip_own_id, block_queries)
+        queries = queries.join(floors, "query_id", "left")
+        queries = queries.withColumn("floor", F.coalesce("score", no_floor))
+        regions = within_reach("vector", "floor")
+        routes = materialize(self._route(queries, regions, trees_within_reach, block_queries))
+        travelling = routes.selectExpr(*VISITOR, "explode(trees) AS tree").where("tree != home")
+        abroad = self._visit(travelling, k, skip_own_id, block_queries)
         matches = best(at_home.drop("place").union(abroad))
         return matches.selectExpr("query_id", "place AS rank", "id", "score")
 
-    def _visit(self, queries: DataFrame, k: int, skip_own_id: bool, block: int) -> DataFrame:
-        """The best matches of each query in every subtree of its ``regions``."""
+    def _route(self, queries: DataFrame, regions: Column, choose: Choice, block: int) -> DataFrame:
+        """Per query and shelf of its ``regions``: the chosen ``trees`` and their least distance."""
         spark, top = queries.sparkSession, self.top
-        visits = queries.selectExpr("query_id", "vector", "floor", "explode(regions) AS region")
+        queries = materialize(queries.select(*VISITOR, regions.alias("regions")))
+        visits = queries.selectExpr(*VISITOR, "explode(regions) AS region")
         shapes = [
-            (region, int(top.trees[region]), ceil_div(visitors, block))
+            (region, ceil_div(int(top.trees[region]), SHELF_TREES), ceil_div(visitors, block))
             for region, visitors in visits.groupBy("region").count().collect()
             if top.trees[region]
         ]
         # The regions of the top page bound this broadcast.
-        shapes = F.broadcast(local_table(spark, shapes, "region long, trees long, blocks long"))
+        shapes = F.broadcast(local_table(spark, shapes, "region long, shelves long, blocks long"))
         visits = visits.join(shapes, "region").selectExpr(
             *visits.columns,
-            "explode(sequence(0, trees - 1)) AS tree",
+            "explode(sequence(0, shelves - 1)) AS shelf",
             "pmod(xxhash64(query_id), blocks) AS block",
         )
-        pages = self.pages.join(shapes, "region").selectExpr(
-            *self.pages.columns, "explode(sequence(0, blocks - 1)) AS block"
+        roots = self.roots.join(shapes, "region").selectExpr(
+            *self.roots.columns,
+            "pmod(xxhash64(tree), shelves) AS shelf",
+            "explode(sequence(0, blocks - 1)) AS block",
+        )
+
+        def route(roots: pa.Table, visitors: pa.Table) -> pa.Table:
+            visitors = visitors.select(VISITOR)
+            points = _points(visitors["vector"].combine_chunks(), top.space, are_queries=True)
+            away = distances(points, to_matrix(roots["centre"], points.shape[1]))
+            reach = top.space.reach(squares(points), visitors["floor"].to_numpy())
+            chosen = choose(roots, away, reach) if away.size else np.zeros(away.shape, bool)
+            trees = roots["tree"].to_numpy()[np.nonzero(chosen)[1]]
+            routes = visitors.append_column("trees", to_ragged_lists(trees, chosen.sum(axis=1)))
+            least = away.min(axis=1, where=chosen, initial=np.inf)
+            return routes.append_column("distance", pa.array(least))
+
+        return meet(roots, visits, ["region", "shelf", "block"], route, ROUTES)
+
+    def _visit(self, visits: DataFrame, k: int, skip_own_id: bool, block: int) -> DataFrame:
+        """The best matches of each query in the ``tree`` beside it; no other tree is moved."""
+        top, blocks = self.top, shares(visits, "tree", block)
+        visits = lookup(visits, blocks).selectExpr(
+            *VISITOR, "tree", "pmod(xxhash64(query_id), shares) AS block"
         )
+        pages = lookup(self.pages, blocks).where("shares IS NOT NULL")
+        pages = pages.selectExpr(*self.pages.columns, "explode(sequence(0, shares - 1)) AS block")
 
         def search_tree(pages: pa.Table, visitors: pa.Table) -> pa.Table:
             query_ids = visitors["query_id"].to_numpy()
@@ -139,9 +187,7 @@ class VectorIndex:
             columns = {"query_id": query_ids[found[0]], "id": ids[found], "score": scores[found]}
             return pa.table(columns)
 
-        keys, tasks = ["region", "tree", "block"], parallelism(spark)
-        pages, visits = (rows.repartition(tasks, *keys).groupBy(keys) for rows in (pages, visits))
-        return pages.cogroup(visits).applyInArrow(search_tree, MATCHES)
+        return meet(pages, visits, ["tree", "block"], search_tree, MATCHES)
 
 
 def build_index(
@@ -164,7 +210,7 @@ def build_index(
     require_int("page_size", page_size, low=2)
     require_int("tree_size", tree_size, low=2)
     require_int("max_regions", max_regions, low=1)
-    spark, vectors = vectors.sparkSession, _usable(vectors)
+    vectors = _usable(vectors)
     size, width, peak = vectors.selectExpr(
         "count(*)", "max(size(vector))", f"max({SQUARED_LENGTH})"
     ).first()
@@ -174,26 +220,17 @@ def build_index(
     pivots = _points(pa.array(sample or [[]], pa.list_(pa.float64())), space)
 
     placed = materialize(_place(vectors, space, pivots))
-    radii, trees = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
+    radii, sizes = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
     for region, radius, n in aggregate(placed, ["region"], "max(distance)", "count(*)").collect():
-        radii[region], trees[region] = radius, ceil_div(n, tree_size)
-
-    def load_tree(rows: pa.Table) -> pa.Table:
-        region, tree = rows["region"][0], rows["tree"][0]
-        points = to_matrix(rows["point"], pivots.shape[1])
-        pages = bulk_load(rows["id"].to_numpy(), points, pivots[region.as_py()], page_size)
-        pages = pages.append_column("region", pa.repeat(region, len(pages)))
-        return pages.append_column("tree", pa.repeat(tree, len(pages)))
-
-    counts = F.broadcast(local_table(spark, enumerate(trees.tolist()), "region long, trees long"))
-    pages = (
-        placed.join(counts, "region")
-        .selectExpr("region", "pmod(draw, trees) AS tree", "id", "point")
-        .repartition(parallelism(spark), "region", "tree")
-        .groupBy("region", "tree")
-        .applyInArrow(load_tree, from_arrow_schema(PAGE).add("region", "long").add("tree", "long"))
+        radii[region], sizes[region] = radius, n
+
+    divided = divide(placed, pivots, sizes.tolist(), tree_size)
+    pages = materialize(load_subtrees(divided, pivots, page_size))
+    roots = pages.where("page = 0").selectExpr(
+        "region", "tree", "size", "points AS centre", "radii[0] AS radius"
     )
-    return VectorIndex(TopPage(space, pivots, radii, trees), materialize(pages))
+    top = TopPage(space, pivots, radii, ceil_div(sizes, tree_size))
+    return VectorIndex(top, materialize(roots), pages)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -211,7 +248,7 @@ def _points(vectors: pa.ListArray, space: Space, are_queries: bool = False) -> n
 
 
 def _place(vectors: DataFrame, space: Space, pivots: np.ndarray) -> DataFrame:
-    """Each vector as a point, with its nearest region and a draw that picks a subtree there."""
+    """Each vector as a point, with its nearest region and a ``serial`` that no other row has."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,4 +260,4 @@ def _place(vectors: DataFrame, space: Space, pivots: np.ndarray) -> DataFrame:
                 yield pa.record_batch(columns, ["id", "point", "region", "distance"])
 
     placed = vectors.mapInArrow(place, "id long, point array<double>, region long, distance double")
-    return placed.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    return placed.withColumn("serial", F.monotonically_increasing_id())

@@ -2,9 +2,11 @@ import duckdb
 import numpy as np
 import pytest
 
+from stratafit.errors import InvalidArgument
+from stratafit.llm import mtree, vector_search
 from stratafit.llm.mtree import MTree, Space, bulk_load, squares
 from stratafit.llm.queries import TOP_INNER_PRODUCTS_SQL, top_inner_products
-from stratafit.llm.vector_search import SCORES, build_index
+from stratafit.llm.vector_search import SCORES, VectorIndex, build_index
 from stratafit.plans.summaries import local_table
 from tests.support import rows_of
 
@@ -26,7 +28,9 @@ def scan(query: np.ndarray, vectors: np.ndarray, inner_product: bool) -> list[tu
 
 
 @pytest.mark.parametrize("inner_product", [True, False])
-def test_a_tree_is_exact_and_skips_most_distances(inner_product):
+@pytest.mark.parametrize("cost", [0, mtree.SINGLE_PRODUCT_COST])
+def test_a_tree_is_exact_and_skips_most_distances(monkeypatch, inner_product, cost):
+    monkeypatch.setattr(mtree, "SINGLE_PRODUCT_COST", cost)
     vectors = clustered(3000, spread=30)
     space = Space(inner_product, 4, squares(vectors).max())
     points, queries = space.points(vectors), vectors[:40] + 1
@@ -71,6 +75,33 @@ def test_many_regions_trees_and_blocks_give_what_a_scan_gives(spark, score, noth
     assert sorted(rows_of(found)) == expected
 
 
+def test_a_query_skips_most_subtrees_of_an_overfull_region(spark, monkeypatch):
+    visits, visit = [], VectorIndex._visit
+
+    def counted(index, rows, *settings):
+        visits.append(rows.count())
+        return visit(index, rows, *settings)
+
+    monkeypatch.setattr(VectorIndex, "_visit", counted)
+    monkeypatch.setattr(vector_search, "SHELF_TREES", 1)
+    vectors = clustered(2000, spread=30)
+    rows = table(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, "negative_squared_distance", page_size=8, tree_size=50, max_regions=1)
+    assert sorted(rows_of(index.search(rows.where("id % 50 = 0"), 5))) == [
+        (query, rank, *match)
+        for query in range(0, 2000, 50)
+        for rank, match in enumerate(scan(vectors[query], vectors, False)[:5], 1)
+    ]
+    assert sum(visits) < 0.15 * 40 * index.roots.count()
+
+
+def test_products_that_would_be_rounded_are_refused(spark, tmp_path):
+    rows = local_table(spark, [(0, [4e6]), (1, [1.0])], "vec_id bigint, embedding array<float>")
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    with pytest.raises(InvalidArgument, match="rounded"):
+        top_inner_products(spark, str(tmp_path))
+
+
 def test_unusable_short_and_repeated_vectors(spark):
     unusable = [(1, None), (2, [1.0, None]), (3, [np.nan]), (4, [np.inf, 1.0]), (None, [9.0])]
     rows = table(spark, [*unusable, (5, []), (6, [2.0]), (7, [1.0, 3.0]), (7, [1.0, 3.0])])
