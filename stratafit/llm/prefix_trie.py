@@ -8,7 +8,7 @@ Training or serving on the trie computes each node once instead of once per memb
 2. At first all paths lie in one container. A container with too many is *burst*: it turns into a
    *head* node, and the rests of its paths go to one container per next turn id.
 3. The remaining containers are dealt out to shards, sorted, and swept into nodes with a stack.
-4. Each shard reports its totals for the heads above it, and the same sweep completes the heads.
+4. Each shard reports its totals for the heads above it, and aggregates add them up to the root.
 
 So an opening that a third of the corpus shares is a head, and never one task's group. The largest
 row is the path of one conversation, at 20 bytes a turn.
@@ -17,7 +17,6 @@ row is the path of one conversation, at 20 bytes a turn.
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,16 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.llm.texts import readable
+from stratafit.llm.trie_heads import complete_heads, path_prefix, prefix_digest
 from stratafit.llm.trie_sweep import (
     ID_BYTES,
     NODE,
     SWEPT,
-    TOTALS,
     TURN_BYTES,
     as_batches,
     as_rows,
     sweep_containers,
-    sweep_heads,
 )
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import new_folder, rewrite
@@ -111,21 +109,13 @@ def build_trie(
     placed = placed.selectExpr(
         f"coalesce(head, {root}L) AS head", "coalesce(level, 0) AS level", *paths.columns
     )
-    container = F.expr(_prefix("level + 1"))
+    container = F.expr(path_prefix("level + 1"))
     shards = placed.repartition(tasks_for(paths), container)
     shards = shards.sortWithinPartitions("head", "level", "path")
     swept = rewrite(shards.mapInArrow(sweep_containers, SWEPT), folder)
 
-    # A head stands for more than ``container_paths`` turns, and they are swept as a stream.
-    totals = (f"sum({name}) AS {name}" for name in TOTALS)
-    heads = aggregate(
-        swept.where("path IS NOT NULL"),
-        ["path"],
-        *("min(conv_id) AS conv_id", *totals, "unhex(max(hex(ending))) AS ending"),
-    )
-    heads = heads.repartition(1).sortWithinPartitions("path")
-    heads = heads.mapInArrow(partial(sweep_heads, root), SWEPT)
-    nodes = swept.where("path IS NULL").union(rewrite(heads, folder)).select(*NODE)
+    heads = complete_heads(swept.where("path IS NOT NULL"), folder)
+    nodes = swept.where("path IS NULL").select(*NODE).union(rewrite(heads, folder))
     endings = conversations.selectExpr("unhex(sha2(path, 256)) AS ending", "conv_id")
     return PrefixTrie(nodes, endings)
 
@@ -145,7 +135,7 @@ def deepest_heads(paths: DataFrame, container_paths: int, folder: str) -> DataFr
         steps = (
             waiting.where(f"{deepest} >= {first}")
             .selectExpr("conv_id", "path", f"explode(sequence({first}, {deepest})) AS level")
-            .selectExpr("conv_id", "level", f"unhex(sha2({_prefix('level')}, 256)) AS container")
+            .selectExpr("conv_id", "level", f"{prefix_digest('level')} AS container")
         )
         sizes = aggregate(steps, ["container"], "min(conv_id) AS head", "count(*) AS n_paths")
         burst = rewrite(sizes.where(f"n_paths > {container_paths}").drop("n_paths"), folder)
@@ -160,10 +150,6 @@ def _deepest(heads: DataFrame) -> DataFrame:
     return aggregate(heads, ["conv_id"], "max_by(head, level) AS head", "max(level) AS level")
 
 
-def _prefix(turns: str) -> str:
-    return f"substr(path, 1, ({turns}) * {TURN_BYTES})"
-
-
 def _ids_and_turns(turns: DataFrame) -> DataFrame:
     content = (readable(name).alias(name) for name in ("role", "text"))
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", *content)

@@ -63,7 +63,7 @@ class Node:
 def sweep(top: Node, entries: Iterable[tuple]) -> Iterator[Node]:
     """Yield all nodes below ``top``, whose smallest member is known, and add up its totals.
 
-    An entry is ``(path, conv_id, *TOTALS, ending)``: what ends at, or hangs beneath, its path.
+    An entry is ``(path, conv_id, n_convs)``: the least and the number of those that end there.
     """
     stack, previous = [top], b""
 
@@ -75,15 +75,15 @@ def sweep(top: Node, entries: Iterable[tuple]) -> Iterator[Node]:
             stack[-1].children.append(node)
         yield from top.release_children()
 
-    for path, *totals, ending in entries:
+    for path, conv_id, n_convs in entries:
         for start in range(top.depth * TURN_BYTES, len(path), TURN_BYTES):
             turn, depth = path[start : start + TURN_BYTES], start // TURN_BYTES
             if turn != previous[start : start + TURN_BYTES]:
                 yield from leave_for(depth)
-                stack.append(Node(totals[0], depth + 1, int.from_bytes(turn[ID_BYTES:], "big")))
+                stack.append(Node(conv_id, depth + 1, int.from_bytes(turn[ID_BYTES:], "big")))
                 previous = b""
-        stack[-1].add(*totals)
-        stack[-1].ending, previous = ending, path
+        stack[-1].add(conv_id, n_convs, 0, 0, 0)
+        stack[-1].ending, previous = hashlib.sha256(path).digest(), path
     yield from leave_for(top.depth)
 
 
@@ -99,18 +99,7 @@ def sweep_containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     def entries(top: Node, rows: Iterable[tuple]) -> Iterator[tuple]:
         for _, level, path, conv_id, n_convs in rows:
             top.path = path[: level * TURN_BYTES]
-            yield path, conv_id, n_convs, 0, 0, 0, hashlib.sha256(path).digest()
-
-    return as_batches(map(attrgetter(*COLUMNS), nodes()), COLUMNS)
-
-
-def sweep_heads(root_conv_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From the sorted entries of the heads that have containers: all heads, up to the root."""
-
-    def nodes() -> Iterator[Node]:
-        yield from sweep(root := Node(root_conv_id, 0), as_rows(batches))
-        if root.n_convs:
-            yield from (*root.complete(), root)
+            yield path, conv_id, n_convs
 
     return as_batches(map(attrgetter(*COLUMNS), nodes()), COLUMNS)
 
