@@ -10,8 +10,9 @@ if one machine had seen every piece. A piece finds its place from its rank among
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Mapping
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +32,11 @@ from stratafit.storage.versions import NO_DICTIONARY
 from stratafit.validation import require_int
 
 CAPACITY = 2048
+MAX_EPOCHS = 16
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 PLAN = (
-    "length bigint, first_rank bigint, first_sequence bigint, sequences bigint,"
+    "epoch bigint, length bigint, first_rank bigint, first_sequence bigint, sequences bigint,"
     " per_sequence bigint, first_offset bigint"
 )
 
@@ -75,15 +77,19 @@ def cut_pieces(
     return ids_and_texts(docs).mapInArrow(cut, PIECES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, epochs: int = 1) -> DataFrame:
     """Set ``copy``, ``sequence_id`` and ``offset`` on rows of ``doc_id``, ``piece``, ``length``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. ``copy`` numbers the rows
     of one id and piece from 1. Pieces of equal length are placed by a hash of all three, so copies
     are neighbours no more often than any two such pieces. Other columns are carried along, so they
     should be narrow.
+
+    Copies are dealt in turn to the ``epochs``, which are packed one after the other into sequences
+    of their own. So that many copies never share a sequence, even if nothing else has their length.
     """
     require_int("capacity", capacity, low=1)
+    require_int("epochs", epochs, 1, MAX_EPOCHS)
     pieces = pieces.drop("copy", "sequence_id", "offset")
     rows = pieces.selectExpr("length", "doc_id", "piece", "struct(*) AS row")
     rows, observation = counting(rows, unfit=f"(length BETWEEN 1 AND {capacity}) IS NOT TRUE")
@@ -91,14 +97,15 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if unfit := observation.get["unfit"]:
         raise InvalidArgument(f"{unfit} pieces do not have a length from 1 to {capacity}")
 
-    plan = plan_packing(dict(rows.groupBy("length").count().collect()), capacity)
-    # The plan has a few rows per length, so the capacity bounds this broadcast.
-    plan = F.broadcast(local_table(pieces.sparkSession, plan, PLAN))
     rows = number_within(rows, ["doc_id", "piece"], ["length"], "copy")
+    rows = rows.withColumn("epoch", F.expr(f"(copy - 1) % {epochs}" if epochs > 1 else "0L"))
+    plan = _plan_epochs(rows.groupBy("epoch", "length").count().collect(), capacity)
+    # The plan has a few rows per length and epoch, so the capacity bounds this broadcast.
+    plan = F.broadcast(local_table(pieces.sparkSession, plan, PLAN))
     name = ["doc_id", "piece", "copy"]
     return (
-        number_rows(rows, ["length", F.xxhash64(*name), *name], "rank")
-        .join(plan, "length")
+        number_rows(rows, ["epoch", "length", F.xxhash64(*name), *name], "rank")
+        .join(plan, ["epoch", "length"])
         .withColumn("turn", F.expr("rank - first_rank"))
         .where("turn >= 0 AND turn < sequences * per_sequence")
         .selectExpr(
@@ -115,6 +122,7 @@ def pack_pieces(
     capacity: int = CAPACITY,
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
+    epochs: int = 1,
 ) -> DataFrame:
     """The pieces of :func:`cut_pieces`, ids and all, with their places from :func:`place_pieces`.
 
@@ -126,7 +134,7 @@ def pack_pieces(
     pieces.write.options(**NO_DICTIONARY).parquet(path, compression="zstd")
     pieces = docs.sparkSession.read.schema(pieces.schema).parquet(path)
     # The places grow with the corpus, so they are not left to be broadcast.
-    places = place_pieces(pieces.drop("ids"), capacity).hint("merge")
+    places = place_pieces(pieces.drop("ids"), capacity, epochs).hint("merge")
     return places.join(pieces.select("key", "ids"), "key").drop("key")
 
 
@@ -135,12 +143,13 @@ def pack_sequences(
     capacity: int = CAPACITY,
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
+    epochs: int = 1,
 ) -> DataFrame:
     """:func:`assemble` the packed pieces of the documents.
 
     Odd rows are treated as in :func:`cut_pieces`, and an empty table gives no sequence.
     """
-    return assemble(pack_pieces(docs, capacity, tokenizer_path, end_id))
+    return assemble(pack_pieces(docs, capacity, tokenizer_path, end_id, epochs))
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -162,6 +171,18 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Placement]
     return packer.placements
 
 
+def _plan_epochs(counts: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tuple]:
+    """From ``(epoch, length, pieces)``: rows of ``PLAN``, with ranks and sequences running on."""
+    ranks = sequences = 0
+    for epoch, rows in groupby(sorted(counts), itemgetter(0)):
+        histogram = {length: pieces for _, length, pieces in rows}
+        plan = plan_packing(histogram, capacity)
+        for length, first_rank, first_sequence, *layout in plan:
+            yield epoch, length, ranks + first_rank, sequences + first_sequence, *layout
+        ranks += sum(histogram.values())
+        sequences += max(placed.first_sequence + placed.sequences for placed in plan)
+
+
 class _Run(NamedTuple):
     """Consecutive sequences with the same room left."""
 

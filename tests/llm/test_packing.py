@@ -77,6 +77,18 @@ def test_copies_share_a_sequence_no_more_often_than_by_chance(spark):
     assert sum(sequence[doc_id, 1] == sequence[doc_id, 2] for doc_id in range(2000)) <= 12
 
 
+def test_epochs_keep_copies_apart_where_no_other_piece_has_their_length(spark):
+    twice = spark.range(2, 181).selectExpr("id DIV 2 AS doc_id", "0 AS piece", "id DIV 2 AS length")
+    placed = place_pieces(twice, capacity=200, epochs=2)
+    rows, filled = rows_of(placed.select("offset", "sequence_id", "doc_id", "length")), Counter()
+    for offset, sequence, _, length in sorted(rows):
+        assert offset == filled[sequence] and offset + length <= 200
+        filled[sequence] += length
+    assert len({(sequence, doc_id) for _, sequence, doc_id, _ in rows}) == len(rows) == 179
+    epochs = [pack_one_by_one(list(range(1, end)), 200) for end in (91, 90)]
+    assert sorted(filled) == list(range(sum(map(len, epochs))))
+
+
 def test_an_empty_table_gives_no_sequence(no_docs):
     assert rows_of(pack_sequences(no_docs)) == []
 
