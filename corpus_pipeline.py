@@ -53,8 +53,10 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each piece keeps its ``ids``, so :func:`stratafit.llm.packing.assemble` makes the sequences from
     the result alone. A null or empty text is a piece of just the end id. Other columns are dropped.
+    The second copies that the mix took are packed after all first ones, never beside them.
     """
-    return pack_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_pieces(docs, epochs=STANDARD_MIX.max_epochs)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
