@@ -78,5 +78,11 @@ def test_the_sequences_can_be_rebuilt_from_the_stored_result_alone(results):
     assert tokens == sum(len(plain_ids(row[1])) + 1 for row in results["mixing"])
 
 
+def test_no_sequence_holds_a_piece_twice(results):
+    for *_, pieces in results["sequences"]:
+        names = [(piece["doc_id"], piece["piece"]) for piece in pieces]
+        assert len(set(names)) == len(names)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_folder(tmp_path, [], []))) == []
