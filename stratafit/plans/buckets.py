@@ -18,6 +18,37 @@ Batches = Iterator[pa.RecordBatch]
 CANDIDATE_KEYS = 32
 
 
+def write_buckets(rows: DataFrame, uri: str, buckets: int, key: Sequence[str]) -> None:
+    """Write sorted Parquet buckets to a new folder; one file each if the rows are dealt by key."""
+    with _table_name(rows.sparkSession, "buckets") as name:
+        writer = rows.write.bucketBy(buckets, *key).sortBy(*key)
+        writer.saveAsTable(name, format="parquet", path=uri)
+
+
+@contextmanager
+def reading_buckets(
+    spark: SparkSession, uri: str, schema: StructType, buckets: int, key: Sequence[str]
+) -> Iterator[DataFrame]:
+    """What :func:`write_buckets` wrote, as a table that joins on its key without a shuffle."""
+    location = uri.replace("\\", "\\\\").replace("'", "\\'")
+    with _table_name(spark, "buckets") as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        yield spark.table(name)
+
+
+@contextmanager
+def _table_name(spark: SparkSession, label: str) -> Iterator[str]:
+    """A name for an external table, which leaves the catalog after the block. Its files stay."""
+    name = f"stratafit_{label}_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @dataclass(frozen=True)
 class Lanes:
     """The values of an int column ``lane``, chosen so that each has a bucket and a task to itself.
@@ -60,13 +91,10 @@ class Lanes:
         Only the catalog can tell Spark about buckets, so the table is listed there for the
         duration of the block. Its files belong to whoever made the folder.
         """
-        spark, name = rows.sparkSession, f"stratafit_lanes_{uuid.uuid4().hex}"
-        writer = self.deal(rows).write.bucketBy(len(self), "lane").sortBy(*order)
-        writer.options(**options).saveAsTable(name, format="parquet", path=folder)
-        try:
-            yield spark.table(name)
-        finally:
-            spark.sql(f"DROP TABLE {name}")
+        with _table_name(rows.sparkSession, "lanes") as name:
+            writer = self.deal(rows).write.bucketBy(len(self), "lane").sortBy(*order)
+            writer.options(**options).saveAsTable(name, format="parquet", path=folder)
+            yield rows.sparkSession.table(name)
 
     def meet(
         self,

@@ -100,6 +100,11 @@ def first_within(rows: DataFrame, group: Columns, order: Columns, k: int) -> Dat
     return rows.withColumn("place", window_position(group, order)).where(f"place <= {k}")
 
 
+def greatest_within(rows: DataFrame, group: Columns, order: Sequence[str]) -> DataFrame:
+    """The one row of each group that is greatest in the given columns, where nulls are least."""
+    return first_within(rows, group, [F.desc_nulls_last(name) for name in order], 1).drop("place")
+
+
 def fill_gaps(rows: DataFrame, last_id: int) -> DataFrame:
     """Add a row of nulls for every ``id`` from 1 to ``last_id`` that the rows lack."""
     every_id = rows.sparkSession.range(1, last_id + 1)

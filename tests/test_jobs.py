@@ -137,7 +137,7 @@ def test_a_stopped_rerun_of_the_merge_keeps_the_earlier_merge(
         raise InterruptedError
 
     merged = set(rows_of(updates.merge_rating_feed(spark, awkward_dir, tmp_path)))
-    monkeypatch.setattr("stratafit.jobs.history.publish_table", stop)
+    monkeypatch.setattr("stratafit.storage.versions.commit", stop)
     with pytest.raises(InterruptedError):
         updates.merge_rating_feed(spark, awkward_dir, tmp_path)
     assert set(rows_of(as_ratings(read_table(spark, tmp_path / "cells")))) == merged
