@@ -1,6 +1,8 @@
 """Loading arriving per-item files into a ratings table that is ready for training."""
 
 from functools import partial
+from math import inf
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from stratafit.sources.text import (
     with_hidden_files,
 )
 from stratafit.streaming.tables import LiveTable, keep_current
-from stratafit.validation import require_int
+from stratafit.validation import require_int, require_non_negative
 
 SCHEMA = (
     "file_name string, user_id bigint, item_id bigint, rating double, stratum bigint,"
@@ -42,11 +44,20 @@ class ItemFileIngest:
 
     Ratings and rejects share one table, so they are committed together. A file must be complete
     when it appears in the folder, and is judged exactly as the batch reader would.
+
+    Empty and hidden files give the stream no row, so it takes a listing of the whole folder to
+    quarantine them. The first batch after every start makes one, and a later batch only if the
+    last listing is ``listing_seconds`` old. No rating ever waits for that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, num_blocks: int):
+    def __init__(
+        self, spark: SparkSession, path: str, num_blocks: int, listing_seconds: float = 3600
+    ):
         require_int("num_blocks", num_blocks, low=1)
+        require_non_negative("listing_seconds", listing_seconds)
         self.num_blocks = num_blocks
+        self.listing_seconds = listing_seconds
+        self._listed_at = -inf
         self.table = LiveTable(spark, path, fold=lambda rows: rows)
         self._recorded = local_table(spark, [], SCHEMA)
         self.table.start_with(self._recorded)
@@ -62,6 +73,7 @@ class ItemFileIngest:
         parts = by_way_of_fetching(scan, WHOLE_FILE_BYTES)
         files = union_all(part.coalesce(parallelism(spark)) for part in parts)
         self._recorded = self.table.read().where("verdict IN ('empty_file', 'hidden_file')")
+        self._listed_at = -inf
         return keep_current(self.table, files, partial(self._changes, folder), interval)
 
     def read(self) -> DataFrame:
@@ -73,7 +85,7 @@ class ItemFileIngest:
         return rejected_lines(self.table.read())
 
     def _unread_files(self, folder: str) -> DataFrame:
-        """Rejections of the empty and hidden files, which give the stream no row; each once.
+        """Rejections of the empty and hidden files, each once.
 
         Only the first batch after a start has to search the table for those that are recorded.
         """
@@ -87,7 +99,10 @@ class ItemFileIngest:
 
     def _changes(self, folder: str, files: DataFrame) -> DataFrame:
         files = materialize(files)
-        parts = [classify_item_files(files.where("uri IS NULL")), self._unread_files(folder)]
+        parts = [classify_item_files(files.where("uri IS NULL"))]
+        if monotonic() - self._listed_at >= self.listing_seconds:
+            parts.append(self._unread_files(folder))
+            self._listed_at = monotonic()
         others = files.where("uri IS NOT NULL")
         # The files of one batch bound this list.
         if hashes := [file for (file,) in others.selectExpr("xxhash64(uri)").collect()]:

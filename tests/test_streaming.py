@@ -1,6 +1,7 @@
 """Streaming jobs neither lose nor double input across redeliveries, restarts and crashes."""
 
 from datetime import date, datetime, timezone
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from stratafit.plans.summaries import aggregate, local_table
 from stratafit.sources.tables import SCHEMAS
+from stratafit.sources.text import file_names
 from stratafit.streaming.ingest import ItemFileIngest
 from stratafit.streaming.learning import LiveModel
 from stratafit.streaming.monitoring import DailyError, LatestRatings, LiveCounts, quarantine_feed
@@ -98,6 +100,21 @@ def test_arriving_files_are_loaded_once_and_bad_ones_set_aside(spark, tmp_path):
     assert sorted(rows_of(ingest.quarantined())) == rejected
 
 
+@pytest.mark.parametrize(("listing_seconds", "listings"), [(3600, 1), (0, 3)])
+def test_the_whole_inbox_is_listed_only_when_that_is_due(
+    spark, tmp_path, monkeypatch, listing_seconds, listings
+):
+    monkeypatch.setattr("stratafit.streaming.ingest.file_names", listed := Mock(wraps=file_names))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, text in (("a", "3:\n1,5\n"), ("b", "4:\n1,5\n"), ("z", "")):
+        (inbox / name).write_text(text)
+    ingest = ItemFileIngest(spark, tmp_path / "table", 10, listing_seconds)
+    ingest.start(inbox, files_per_batch=1).awaitTermination()
+    assert listed.call_count == listings and ingest.read().count() == 2
+    assert rows_of(ingest.quarantined()) == [("z", "", "empty_file")]
+
+
 def test_layers_are_folded_without_rewriting_a_large_base(spark, tmp_path):
     table = LiveTable(spark, tmp_path, lambda rows: aggregate(rows, ["id"], "sum(n) AS n"), 3)
     table.start_with(spark.range(20_000).selectExpr("id", "id AS n"))
