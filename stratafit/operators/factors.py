@@ -43,10 +43,15 @@ def sound_model(factors: DataFrame, rank: int) -> Model:
 
 def init_factors(ratings: DataFrame, rank: int, seed: int) -> Model:
     """A start for every rated id: its count ``n`` and seeded values uniform on [0, 1)."""
+    return cold_start(rating_counts(ratings), rank, seed)
+
+
+def cold_start(counts: DataFrame, rank: int, seed: int) -> Model:
+    """A start of seeded vectors for the ids of ``(side, id, n)``."""
     require_int("rank", rank, low=1)
     require_int("seed", seed)
     features = seeded_vector("side", "id", rank, seed)
-    return Model(rating_counts(ratings).selectExpr("*", f"{features} AS features"), rank)
+    return Model(counts.selectExpr("*", f"{features} AS features"), rank)
 
 
 def warm_start(saved: Model, counts: DataFrame) -> Model:

@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES, SMALL_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(15 << 19)
+
 SETTINGS = {
+    # Arrow batches lie outside an executor's heap, and by default those of wide rows are large.
+    BATCH_BYTES: SMALL_BATCH_BYTES,
     # Spark removes a checkpoint once no DataFrame uses it, so long runs do not fill the storage.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs build many small plans; these three take most of the cost out of that.

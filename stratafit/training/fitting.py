@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 
 from stratafit.model import Model
 from stratafit.operators.blocks import select_stratum
-from stratafit.operators.factors import init_factors, warm_start
+from stratafit.operators.factors import cold_start, warm_start
 from stratafit.operators.ratings import rating_counts, usable_ratings
 from stratafit.plans.summaries import local_table
 from stratafit.storage.quarantine import Quarantine
-from stratafit.training.grid import lay_out, unstored_grid
+from stratafit.training.grid import RatingGrid, lay_out, unstored_grid
 from stratafit.training.settings import Settings
 from stratafit.training.tracking import state_errors
 from stratafit.training.trainer import Report, Trainer, settle
 from stratafit.validation import require_int, require_non_negative
 
 
-def starting_point(ratings: DataFrame, settings: Settings, saved: Model | None) -> Model:
+def starting_point(
+    ratings: DataFrame | RatingGrid, settings: Settings, saved: Model | None
+) -> Model:
     """Seeded random vectors, or the saved ones with neutral vectors for the ids they lack."""
+    counts = ratings.counts if isinstance(ratings, RatingGrid) else rating_counts(ratings)
     if saved is None:
-        return init_factors(ratings, settings.rank, settings.seed)
-    return warm_start(saved, rating_counts(ratings))
+        return cold_start(counts, settings.rank, settings.seed)
+    return warm_start(saved, counts)
 
 
 def fit(
@@ -37,7 +40,7 @@ def fit(
     Raises ``EmptyInput`` if no rating is usable, and ``Diverged`` if a value stops being finite.
     """
     with lay_out(usable_ratings(ratings, quarantine), settings.num_blocks) as grid:
-        start = starting_point(grid.ratings, settings, saved)
+        start = starting_point(grid, settings, saved)
         return Trainer(grid, settings).train(start, range(settings.iterations))
 
 
@@ -49,7 +52,7 @@ def fit_tracked(
     ``report`` hears of each error while training goes on, which takes a pass per iteration.
     """
     with lay_out(ratings, settings.num_blocks) as grid:
-        trainer, start = Trainer(grid, settings), starting_point(grid.ratings, settings, saved)
+        trainer, start = Trainer(grid, settings), starting_point(grid, settings, saved)
         model, errors = trainer.train_tracked(start, range(settings.iterations), report)
     rows = [(done, grid.total, mse) for done, mse in enumerate(errors[:, 0].tolist(), start=1)]
     schema = "iteration bigint, n_ratings bigint, mse double"
@@ -79,7 +82,7 @@ def loss_history(
     """``(loss, iteration, n_visited, mse)`` of runs that differ only in their named penalty."""
     variants = [replace(settings, reg=reg) for reg in penalties.values()]
     with lay_out(ratings, settings.num_blocks) as grid:
-        start = starting_point(grid.ratings, settings, saved)
+        start = starting_point(grid, settings, saved)
         copies = F.expr(f"flatten(array_repeat(features, {len(variants)}))")
         stack = Model(start.vectors.withColumn("features", copies), start.rank * len(variants))
         _, errors = Trainer(grid, *variants).train_tracked(stack, range(settings.iterations))
@@ -109,7 +112,7 @@ def fit_until_converged(
     blocks = settings.num_blocks
     with lay_out(ratings, blocks) as grid:
         trainer = Trainer(grid, settings)
-        model = settle(starting_point(grid.ratings, settings, saved))
+        model = settle(starting_point(grid, settings, saved))
         (mse,) = state_errors(grid, model, model.rank)
         rows = [(0, mse, None, False)]
         for epoch in range(max_epochs):

@@ -16,6 +16,7 @@ from stratafit.functions.grid import block_of, stratum_of
 from stratafit.operators.ratings import CELL, TRIPLE, usable_ratings
 from stratafit.plans.buckets import Lanes
 from stratafit.plans.sizing import parallelism
+from stratafit.plans.summaries import aggregate
 from stratafit.storage.filesystem import temporary_folder
 from stratafit.storage.versions import NO_DICTIONARY
 
@@ -43,6 +44,15 @@ class RatingGrid:
     def ratings(self) -> DataFrame:
         return self.table.select(*TRIPLE)
 
+    @property
+    def counts(self) -> DataFrame:
+        """``(side, id, n)``. A user's ratings share a lane, so only items' counts are shuffled."""
+        users, items = (
+            aggregate(self.table, keys, "count(*) AS n").selectExpr(f"'{side}' AS side", "id", "n")
+            for side, keys in (("user", ["lane", "user_id AS id"]), ("item", ["item_id AS id"]))
+        )
+        return users.union(items)
+
     def visited_in(self, iterations: Iterable[int]) -> DataFrame:
         """The ratings that the given iterations, counted from 0, train on, with their lane."""
         strata = ", ".join(str(iteration % self.num_blocks) for iteration in iterations)

@@ -25,7 +25,7 @@ from stratafit.functions.grid import block_of
 from stratafit.functions.vectors import NO_VECTOR
 from stratafit.model import Model
 from stratafit.operators.ratings import TRIPLE
-from stratafit.session import setting
+from stratafit.session import BATCH_BYTES, SMALL_BATCH_BYTES, setting
 from stratafit.training.grid import RatingGrid
 
 STREAM_SCHEMA = (
@@ -37,7 +37,6 @@ BUNDLE_BYTES = 1 << 14
 ROW_BYTES = 48
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_UNWEIGHED_BYTES = 160 << 20
 
 
@@ -45,11 +44,12 @@ def unweighed_batches(stack: Model) -> AbstractContextManager:
     """Within the block, Spark does not add up the bytes of an Arrow batch after every row.
 
     That takes longer than the gradient step for the row, and is needless while no row is larger
-    than a bundle: the limit on rows then bounds a batch. A limit that the session has set stays.
+    than a bundle: the limit on rows then bounds a batch. A limit that the user has chosen stays.
     """
     spark = stack.vectors.sparkSession
     most_bytes = int(spark.conf.get(BATCH_ROWS)) * max(BUNDLE_BYTES, 8 * stack.rank)
-    if spark.conf.get(BATCH_BYTES, None) is None and 0 < most_bytes <= MAX_UNWEIGHED_BYTES:
+    is_default = spark.conf.get(BATCH_BYTES, None) in (None, SMALL_BATCH_BYTES)
+    if is_default and 0 < most_bytes <= MAX_UNWEIGHED_BYTES:
         return setting(spark, BATCH_BYTES, 2**31 - 1)
     return nullcontext()
 

@@ -9,11 +9,11 @@ from stratafit.model import Model
 from stratafit.operators.factors import init_factors
 from stratafit.plans.buckets import Lanes
 from stratafit.plans.summaries import local_table
-from stratafit.session import setting
+from stratafit.session import BATCH_BYTES, SMALL_BATCH_BYTES, setting
 from stratafit.training import fitting
 from stratafit.training.grid import PAGE_ROWS, lay_out
 from stratafit.training.settings import Settings
-from stratafit.training.stream import BATCH_BYTES, BATCH_ROWS, unweighed_batches
+from stratafit.training.stream import BATCH_ROWS, unweighed_batches
 from stratafit.training.trainer import Trainer, settle
 from tests import brute_force as slow
 from tests.support import (
@@ -70,6 +70,13 @@ def test_an_iteration_shuffles_only_vectors_and_reads_only_its_stratum(full_matr
     assert max(read) <= max(grid.sizes) + 2 * PAGE_ROWS * len(grid.lanes) < grid.total / 2
 
 
+def test_users_are_counted_where_their_ratings_are_stored(full_matrix, start):
+    with lay_out(full_matrix, SETTINGS.num_blocks) as grid:
+        assert sorted(rows_of(grid.counts)) == sorted(rows_of(start.vectors.drop("features")))
+        shuffled = metric(executed_nodes(grid.counts), "Exchange", "shuffleRecordsWritten")
+    assert shuffled == [ITEMS * len(grid.lanes)]
+
+
 def test_bundles_may_end_anywhere_in_a_batch(full_matrix, configure, monkeypatch):
     monkeypatch.setattr("stratafit.training.stream.BUNDLE_BYTES", 200)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
@@ -84,7 +91,13 @@ def test_bundles_may_end_anywhere_in_a_batch(full_matrix, configure, monkeypatch
 
 @pytest.mark.parametrize(
     ("own", "rank", "is_lifted"),
-    [({}, 8, True), ({}, 10**5, False), ({BATCH_ROWS: 0}, 8, False), ({BATCH_BYTES: 99}, 8, False)],
+    [
+        ({}, 8, True),
+        ({BATCH_BYTES: SMALL_BATCH_BYTES}, 8, True),
+        ({}, 10**5, False),
+        ({BATCH_ROWS: 0}, 8, False),
+        ({BATCH_BYTES: 99}, 8, False),
+    ],
 )
 def test_batches_go_unweighed_only_for_a_while_and_if_rows_bound_them(spark, own, rank, is_lifted):
     with setting(spark, BATCH_ROWS, 10_000), setting(spark, BATCH_BYTES, 1):
