@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stratafit.llm.ragged import Ragged, portions
+from stratafit.session import BATCH_BYTES, SMALL_BATCH_BYTES
 
 State = TypeVar("State")
 
 # Tasks take this much text at a time, or one document if that is longer.
 SLICE_BYTES = 2 << 20
-BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 15 * SLICE_BYTES // 4
 
 # A memo holds this many words, and one that needs more bytes than these counts as several.
 MEMO_WORDS, MEMO_WORD_BYTES = 400_000, 20
@@ -42,13 +42,13 @@ def readable(text: Column | str) -> Column:
 
 
 def keep_batches_small(spark: SparkSession) -> None:
-    """Limit the session's Arrow batches to a few slices, unless it has a limit of its own.
+    """Give a session that has no limit on Arrow batches the one of ``session.SETTINGS``.
 
     By default a batch is 10,000 rows. Of documents, that is hundreds of megabytes of buffers in an
     executor, all of them outside its heap.
     """
-    if spark.conf.get(BATCH_LIMIT, None) is None:
-        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, SMALL_BATCH_BYTES)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
