@@ -10,8 +10,9 @@ Training or serving on the trie computes each node once instead of once per memb
 3. The remaining containers are dealt out to shards, sorted, and swept into nodes with a stack.
 4. Each shard reports its totals for the heads above it, and aggregates add them up to the root.
 
-So an opening that a third of the corpus shares is a head, and never one task's group. The largest
-row is the path of one conversation, at 20 bytes a turn.
+So an opening that a third of the corpus shares is a head, and never one task's group. Nor is a
+conversation with a third of the turns: a path has a bounded length, at 20 bytes a turn, and the
+nodes beyond it come from :mod:`stratafit.llm.trie_tails`.
 """
 
 import hashlib
@@ -35,14 +36,16 @@ from stratafit.llm.trie_sweep import (
     as_rows,
     sweep_containers,
 )
+from stratafit.llm.trie_tails import Tails, tail_nodes
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import new_folder, rewrite
 from stratafit.plans.numbering import number_within
 from stratafit.plans.sizing import tasks_for
-from stratafit.plans.summaries import aggregate, union_all
+from stratafit.plans.summaries import aggregate, local_table, union_all
 from stratafit.validation import require_int
 
 CONTAINER_PATHS = 1000
+PATH_TURNS = 1024
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,10 @@ class PrefixTrie:
 
 
 def build_trie(
-    turns: DataFrame, conv_ids: DataFrame | None = None, container_paths: int = CONTAINER_PATHS
+    turns: DataFrame,
+    conv_ids: DataFrame | None = None,
+    container_paths: int = CONTAINER_PATHS,
+    path_turns: int = PATH_TURNS,
 ) -> PrefixTrie:
     """The trie of ``(conv_id, turn, role, text)`` rows; other columns are ignored.
 
@@ -92,17 +98,23 @@ def build_trie(
     long it is. Rows without a ``conv_id`` belong to no conversation. An id of ``conv_ids`` that has
     no turn ends at the root. Without any conversation there is no node, not even the root.
 
-    ``container_paths`` is the size beyond which a container bursts. It never changes the result.
+    ``container_paths`` is the size beyond which a container bursts, and ``path_turns`` the depth
+    from which all do. Neither changes the trie.
     """
     require_int("container_paths", container_paths, low=1)
+    require_int("path_turns", path_turns, low=1)
     folder = new_folder(turns.sparkSession, "trie")
-    rows = [_ids_and_turns(turns).select("conv_id", "turn", _turn_id().alias("turn_id"))]
+    ids = _ids_and_turns(turns).select("conv_id", "turn", _turn_id().alias("turn_id"))
+    rows, tails = _split_off_tails(rewrite(ids, folder), path_turns, folder)
     if conv_ids is not None:
-        rows.append(conv_ids.select(F.col("conv_id").cast("bigint")).dropna())
+        rows = union_all([rows, conv_ids.select(F.col("conv_id").cast("bigint")).dropna()])
     path = "coalesce(listagg(turn_id) WITHIN GROUP (ORDER BY turn, turn_id), X'') AS path"
-    conversations = rewrite(aggregate(union_all(rows), ["conv_id"], path), folder)
+    conversations = rewrite(aggregate(rows, ["conv_id"], path), folder)
     paths = aggregate(conversations, ["path"], "min(conv_id) AS conv_id", "count(*) AS n_convs")
-    paths = rewrite(paths, folder)
+    # Where a path is cut, the sweep itself will add the words of its last turn.
+    below = "ending, n_children, n_leaves, saved_tokens - (n_convs - 1) * n_words AS saved_tokens"
+    cuts = tails.nodes.where(f"depth = {path_turns}").selectExpr("conv_id", f"({below}) AS tail")
+    paths = rewrite(paths.join(cuts, "conv_id", "left").select(*paths.columns, "tail"), folder)
     root = paths.selectExpr("coalesce(min(conv_id), 0)").first()[0]
 
     placed = paths.join(deepest_heads(paths, container_paths, folder), "conv_id", "left")
@@ -116,8 +128,23 @@ def build_trie(
 
     heads = complete_heads(swept.where("path IS NOT NULL"), folder)
     nodes = swept.where("path IS NULL").select(*NODE).union(rewrite(heads, folder))
-    endings = conversations.selectExpr("unhex(sha2(path, 256)) AS ending", "conv_id")
-    return PrefixTrie(nodes, endings)
+    whole = conversations.where(f"length(path) < {path_turns * TURN_BYTES}")
+    endings = whole.selectExpr("unhex(sha2(path, 256)) AS ending", "conv_id").union(tails.endings)
+    return PrefixTrie(nodes.union(tails.nodes.where(f"depth > {path_turns}")), endings)
+
+
+def _split_off_tails(ids: DataFrame, path_turns: int, folder: str) -> tuple[DataFrame, Tails]:
+    """The first ``path_turns`` turns of every conversation, and the trie from that depth on."""
+    lengths = aggregate(ids, ["conv_id"], "count(*) AS length").where(f"length >= {path_turns}")
+    longest = lengths.selectExpr("max(length)").first()[0]
+    if longest is None:
+        nothing = local_table(ids.sparkSession, [], SWEPT)
+        return ids, Tails(nothing.select(*NODE), nothing.select("ending", "conv_id"))
+    measured = rewrite(lookup(ids, rewrite(lengths, folder)), folder)
+    short, long = measured.where("length IS NULL"), measured.where("length IS NOT NULL")
+    long = rewrite(number_within(long, ["conv_id"], ["turn", "turn_id"], "depth"), folder)
+    first = union_all([short, long.where(f"depth <= {path_turns}")]).select(ids.columns)
+    return first, tail_nodes(long, path_turns, longest, folder)
 
 
 def deepest_heads(paths: DataFrame, container_paths: int, folder: str) -> DataFrame:

@@ -23,6 +23,12 @@ def prefix_digest(turns: str) -> str:
     return f"unhex(sha2({path_prefix(turns)}, 256))"
 
 
+def words_of_turn(path: str, number: str) -> str:
+    """SQL for the number of words that a path records for one of its turns, counted from 1."""
+    start = f"({number} - 1) * {TURN_BYTES} + {ID_BYTES + 1}"
+    return f"bigint(conv(hex(substr({path}, {start}, {TURN_BYTES - ID_BYTES})), 16, 10))"
+
+
 def complete_heads(reports: DataFrame, folder: str) -> DataFrame:
     """All heads as nodes, from what the shards report for the heads that have containers.
 
@@ -32,7 +38,6 @@ def complete_heads(reports: DataFrame, folder: str) -> DataFrame:
     ending = "unhex(max(hex(ending))) AS ending"
     totals = [f"sum({name}) AS {name}" for name in TOTALS]
     reports = aggregate(reports, ["path"], "min(conv_id) AS conv_id", *totals, ending)
-    words = f"substr(path, (depth - 1) * {TURN_BYTES} + {ID_BYTES + 1}, {TURN_BYTES - ID_BYTES})"
     steps = (
         reports.selectExpr(
             "*", "unhex(sha2(path, 256)) AS report", f"length(path) DIV {TURN_BYTES} AS level"
@@ -41,7 +46,7 @@ def complete_heads(reports: DataFrame, folder: str) -> DataFrame:
         .selectExpr(
             "* EXCEPT (path, ending)",
             f"{prefix_digest('depth')} AS head",
-            f"if(depth = 0, 0, bigint(conv(hex({words}), 16, 10))) AS n_words",
+            f"if(depth = 0, 0, {words_of_turn('path', 'depth')}) AS n_words",
             "if(depth = level, ending, NULL) AS ending",
         )
     )

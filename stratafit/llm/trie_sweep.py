@@ -63,7 +63,9 @@ class Node:
 def sweep(top: Node, entries: Iterable[tuple]) -> Iterator[Node]:
     """Yield all nodes below ``top``, whose smallest member is known, and add up its totals.
 
-    An entry is ``(path, conv_id, n_convs)``: the least and the number of those that end there.
+    An entry is ``(path, conv_id, n_convs, tail)``: the least and the number of the conversations
+    with that path. If it is only their beginning, ``tail`` has its last node's ``ending`` and the
+    totals of all that lies below.
     """
     stack, previous = [top], b""
 
@@ -75,20 +77,21 @@ def sweep(top: Node, entries: Iterable[tuple]) -> Iterator[Node]:
             stack[-1].children.append(node)
         yield from top.release_children()
 
-    for path, conv_id, n_convs in entries:
+    for path, conv_id, n_convs, tail in entries:
         for start in range(top.depth * TURN_BYTES, len(path), TURN_BYTES):
             turn, depth = path[start : start + TURN_BYTES], start // TURN_BYTES
             if turn != previous[start : start + TURN_BYTES]:
                 yield from leave_for(depth)
                 stack.append(Node(conv_id, depth + 1, int.from_bytes(turn[ID_BYTES:], "big")))
                 previous = b""
-        stack[-1].add(conv_id, n_convs, 0, 0, 0)
-        stack[-1].ending, previous = hashlib.sha256(path).digest(), path
+        ending, *below = tail.values() if tail else (hashlib.sha256(path).digest(), 0, 0, 0)
+        stack[-1].add(conv_id, n_convs, *below)
+        stack[-1].ending, previous = ending, path
     yield from leave_for(top.depth)
 
 
 def sweep_containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From sorted ``(head, level, path, conv_id, n_convs)``: their nodes, and each head's share."""
+    """From sorted ``(head, level, *entry)``: the entries' nodes, and each head's share."""
 
     def nodes() -> Iterator[Node]:
         for (head, level), rows in groupby(as_rows(batches), itemgetter(0, 1)):
@@ -97,9 +100,9 @@ def sweep_containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield top
 
     def entries(top: Node, rows: Iterable[tuple]) -> Iterator[tuple]:
-        for _, level, path, conv_id, n_convs in rows:
+        for _, level, path, *rest in rows:
             top.path = path[: level * TURN_BYTES]
-            yield path, conv_id, n_convs
+            yield path, *rest
 
     return as_batches(map(attrgetter(*COLUMNS), nodes()), COLUMNS)
 

@@ -2,21 +2,22 @@
 
 import random
 from collections import Counter
+from itertools import product
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from stratafit.errors import InvalidArgument
-from stratafit.llm import prefix_trie
+from stratafit.llm import prefix_trie, trie_tails
 from stratafit.llm.prefix_trie import build_trie
-from stratafit.llm.trie_sweep import NODE
+from stratafit.llm.trie_sweep import NODE, TURN_BYTES
 from stratafit.plans.summaries import local_table
 from tests.llm.corpus import ODD_TEXTS
-from tests.llm.plain_trees import trie_nodes
+from tests.llm.plain_trees import sha256, trie_nodes
 from tests.support import rows_of
 
-CLASHING = (*NODE[1:], "path", "head", "level", "turn_id", "container")
+CLASHING = (*NODE[1:], "path", "head", "level", "turn_id", "container", "length", "tail", "node")
 REPLIES = [("user", "hello there"), ("assistant", "hello there"), ("user", "a b\tc"), ("use", "r")]
 
 
@@ -59,7 +60,45 @@ def test_a_long_shared_opening_bursts_in_few_passes_into_small_containers(
     assert max(map(len, sizes)) == 26 and max(sizes.values()) <= 4
 
 
-def test_odd_turns_have_their_defined_place(spark):
+@pytest.mark.parametrize(("container_paths", "path_turns"), [(1000, 1), (2, 5)])
+def test_the_trie_is_the_same_wherever_paths_end(spark, monkeypatch, container_paths, path_turns):
+    monkeypatch.setattr(trie_tails, "BLOCK_TURNS", 3)
+    draw = random.Random(2)
+    stem = draw.choices(REPLIES, k=30)
+    drawn = [stem[:length] for length in (0, 1, 4, 5, 5, 9, 27, 30, 30)]
+    drawn += [[("user", "alone")] * 5, [("user", "twice")] * 6, [("user", "twice")] * 6]
+    for _ in range(60):
+        drawn.append(draw.choice(drawn)[: draw.randrange(32)] + draw.choices(REPLIES, k=3))
+    conversations = dict(zip(draw.sample(range(-50, 2000), len(drawn)), drawn))
+    listed = local_table(spark, zip(conversations), "conv_id bigint")
+    trie = build_trie(turns_of(spark, conversations), listed, container_paths, path_turns)
+    assert nodes_of(trie) == trie_nodes(conversations)
+
+
+def test_no_row_holds_a_conversation_with_half_of_all_turns(spark, monkeypatch, nothing_is_small):
+    shared, length = 21_000, 22_000
+    turns = spark.range(2 * length).selectExpr(
+        *("id % 2 AS conv_id", "id DIV 2 AS turn", "'user' AS role"),
+        f"concat('made up ', if(id < {2 * shared}, id DIV 2 % 7, id)) AS text",
+    )
+    burst = Mock(wraps=prefix_trie.deepest_heads)
+    monkeypatch.setattr(prefix_trie, "deepest_heads", burst)
+    found = nodes_of(build_trie(turns))
+    widest = burst.call_args.args[0].selectExpr("max(length(path))").first()[0]
+    assert widest == prefix_trie.PATH_TURNS * TURN_BYTES
+
+    expected = [(0, 0, None, 2, 1, 2, 3 * shared, sha256(""))] + [
+        (0, depth, 0, 2, 1 + (depth == shared), 2, 3 * (shared - depth + 1), sha256(""))
+        for depth in range(1, shared + 1)
+    ]
+    for id_, depth in product((0, 1), range(shared + 1, length + 1)):
+        parent, goes_on = id_ if depth > shared + 1 else 0, int(depth < length)
+        expected.append((id_, depth, parent, 1, goes_on, 1, 0, sha256("" if goes_on else str(id_))))
+    assert found == sorted(expected)
+
+
+@pytest.mark.parametrize("path_turns", [2, prefix_trie.PATH_TURNS])
+def test_odd_turns_have_their_defined_place(spark, path_turns):
     rows = [(1, n, "user", text) for n, text in enumerate(ODD_TEXTS)]
     rows += [(2, 9, "user", ""), (2, None, "user", None), (2, 70, "user", ODD_TEXTS[-1])]
     rows += [(3, 0, None, ODD_TEXTS[-1]), (4, 0, "", ODD_TEXTS[-1]), (4, 0, "", ODD_TEXTS[-1])]
@@ -70,7 +109,7 @@ def test_odd_turns_have_their_defined_place(spark):
         4: [("", ODD_TEXTS[-1])] * 2,
     }
     turns = table(spark, [*rows, (None, 0, "user", "of no conversation")])
-    trie = build_trie(turns)
+    trie = build_trie(turns, path_turns=path_turns)
     assert nodes_of(trie) == trie_nodes(expected)
     shown = rows_of(trie.with_turns(turns).select("conv_id", "depth", "role", "text"))
     assert len(shown) == len(trie_nodes(expected))
