@@ -29,7 +29,16 @@ def exposure(previous: Model, current: Model, ratings: DataFrame, k: int) -> Dat
         return best.selectExpr(*CELL, f"{is_current} AS is_current")
 
     both = union_all(in_parallel(ratings.sparkSession, recommended, [False, True]))
-    pairs = aggregate(both, CELL, "any(NOT is_current) AS was_made", "any(is_current) AS is_made")
+    # A user's recommendations are made together, so they are shuffled as one row per model.
+    lists = aggregate(
+        both,
+        ["user_id"],
+        "collect_list(IF(is_current, NULL, item_id)) AS old",
+        "collect_list(IF(is_current, item_id, NULL)) AS new",
+    )
+    pairs = lists.selectExpr("*", "explode(array_union(old, new)) AS item_id").selectExpr(
+        *CELL, "array_contains(old, item_id) AS was_made", "array_contains(new, item_id) AS is_made"
+    )
     return aggregate(
         pairs.selectExpr("*", "stack(2, 'user', user_id, 'item', item_id) AS (side, id)"),
         ["side", "id"],
