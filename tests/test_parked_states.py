@@ -2,6 +2,7 @@
 
 from contextlib import ExitStack
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -57,3 +58,9 @@ def test_large_states_are_not_kept_together(spark, start, nothing_is_small, monk
     states = list(slow.states(RATINGS, vectors_of(start), settings))
     assert_same_vectors(vectors_of(model), states[-1])
     assert errors[:, 0] == pytest.approx([slow.mse(RATINGS, state) for state in states])
+
+
+def test_a_long_lane_is_measured_by_more_tasks():
+    stack = SimpleNamespace(rank=4, sizes={"user": 10**5, "item": 10**5})
+    grids = (SimpleNamespace(total=total, lanes=range(4)) for total in (10**6, 10**8))
+    assert [tracking._slices(grid, stack, states=4) for grid in grids] == [1, 10]
