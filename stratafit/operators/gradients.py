@@ -11,7 +11,9 @@ from stratafit.model import SIDES, Model
 from stratafit.operators.factors import NEUTRAL_VALUE
 from stratafit.operators.ratings import CELL, side_counts
 from stratafit.operators.scoring import vector_table, with_vectors
-from stratafit.plans.joins import lookup
+from stratafit.plans.concurrency import in_parallel
+from stratafit.plans.joins import Lookup, Vectors
+from stratafit.plans.lineage import materialize_counting
 from stratafit.plans.sizing import spread
 from stratafit.plans.summaries import aggregate
 from stratafit.validation import require_non_negative
@@ -31,12 +33,16 @@ def attach_factors(
             return constant_vector(NEUTRAL_VALUE, model.rank)
         return seeded_vector(f"'{side}'", f"{side}_id", model.rank, seed)
 
-    tables = []
-    for side in SIDES:
-        if with_counts:
-            tables.append(side_counts(ratings, side))
-        tables.append(vector_table(model, side))
-    return lookup(spread(ratings, *CELL), *tables, keys_like=ratings).selectExpr(
+    def table(side: str) -> DataFrame | Vectors:
+        if not with_counts:
+            return vector_table(model, side)
+        # Counts meet vectors once per id, so that the ratings need only one join per side.
+        vectors = model.users() if side == "user" else model.items()
+        counted = side_counts(ratings, side).join(vectors, f"{side}_id", "left")
+        return Vectors(*materialize_counting(counted), model.rank + 1)
+
+    rows = Lookup(spread(ratings, *CELL), keys_like=ratings)
+    return rows.join_wide(*in_parallel(ratings.sparkSession, table, SIDES)).selectExpr(
         "* EXCEPT (w, h)",
         f"coalesce(w, {fresh('user')}) AS w",
         f"coalesce(h, {fresh('item')}) AS h",
