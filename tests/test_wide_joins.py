@@ -31,3 +31,11 @@ def test_single_steps(inputs):
     moved = gradients.sgd_step(gradients.attach_factors(*inputs), rank=1, step=0.5, reg=3.0)
     assert_ratings_travel_light(moved)
     assert rows_of(moved.where("user_id = 3 AND item_id = 2").select("w_new")) == [([-10.0],)]
+
+
+def test_attached_vectors_with_fresh_ones_among_them(inputs):
+    ratings, model = inputs
+    attached = gradients.attach_factors(ratings.replace(0, -1, "user_id"), model, seed=1)
+    assert_ratings_travel_light(attached)
+    fresh = attached.where("w_fresh").select("user_id", "n_user", "n_item")
+    assert rows_of(fresh) == [(-1, ITEMS, USERS)] * ITEMS
