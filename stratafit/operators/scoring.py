@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stratafit.functions.vectors import dot
 from stratafit.model import OTHER_SIDE, SIDES, Model
 from stratafit.operators.ratings import CELL, cell_sums
-from stratafit.plans.joins import Vectors, lookup
+from stratafit.plans.joins import Lookup, Vectors, lookup
 from stratafit.plans.lineage import materialize
 from stratafit.plans.numbering import number_within
 from stratafit.plans.sizing import parallelism
@@ -27,7 +27,8 @@ def vector_table(model: Model, side: str) -> DataFrame | Vectors:
 
 def with_vectors(rows: DataFrame, model: Model, keys_like: DataFrame | None = None) -> DataFrame:
     """Add the vectors ``w`` and ``h`` to rows with ``user_id`` and ``item_id``; null if absent."""
-    return lookup(rows, *(vector_table(model, side) for side in SIDES), keys_like=keys_like)
+    tables = (vector_table(model, side) for side in ("item", "user"))
+    return Lookup(rows, keys_like).join_wide(*tables)
 
 
 def score(rows: DataFrame, model: Model, keys_like: DataFrame | None = None) -> DataFrame:

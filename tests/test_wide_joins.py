@@ -39,3 +39,7 @@ def test_attached_vectors_with_fresh_ones_among_them(inputs):
     assert_ratings_travel_light(attached)
     fresh = attached.where("w_fresh").select("user_id", "n_user", "n_item")
     assert rows_of(fresh) == [(-1, ITEMS, USERS)] * ITEMS
+
+
+def test_full_gradient(inputs):
+    assert_ratings_travel_light(gradients.loss_gradient(*inputs, reg=1.0))
