@@ -2,7 +2,7 @@
 
 import pytest
 
-from stratafit.operators import gradients
+from stratafit.operators import evaluation, gradients
 from tests.support import executed_nodes, model_from, ratings_table, rows_of
 
 USERS, ITEMS = 40, 3
@@ -43,3 +43,7 @@ def test_attached_vectors_with_fresh_ones_among_them(inputs):
 
 def test_full_gradient(inputs):
     assert_ratings_travel_light(gradients.loss_gradient(*inputs, reg=1.0))
+
+
+def test_errors_by_id(inputs):
+    assert_ratings_travel_light(evaluation.error_by_id(*inputs))
