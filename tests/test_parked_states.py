@@ -64,3 +64,9 @@ def test_a_long_lane_is_measured_by_more_tasks():
     stack = SimpleNamespace(rank=4, sizes={"user": 10**5, "item": 10**5})
     grids = (SimpleNamespace(total=total, lanes=range(4)) for total in (10**6, 10**8))
     assert [tracking._slices(grid, stack, states=4) for grid in grids] == [1, 10]
+
+
+def test_a_state_that_is_not_parked_moves_each_user_once(spark, start, nothing_is_small):
+    with lay_out(ratings_table(spark, RATINGS), 2) as grid:
+        nodes = executed_nodes(tracking.squared_errors(grid, start, SETTINGS.rank, []))
+    assert sum(metric(nodes, "Exchange", "shuffleRecordsWritten")) < 2 * USERS
