@@ -70,3 +70,10 @@ def test_a_state_that_is_not_parked_moves_each_user_once(spark, start, nothing_i
     with lay_out(ratings_table(spark, RATINGS), 2) as grid:
         nodes = executed_nodes(tracking.squared_errors(grid, start, SETTINGS.rank, []))
     assert sum(metric(nodes, "Exchange", "shuffleRecordsWritten")) < 2 * USERS
+
+
+def test_the_items_of_one_task_are_bounded_for_any_catalogue():
+    grid = SimpleNamespace(total=1, lanes=range(10))
+    for items in (10**5, 10**7, 10**8):
+        stack = SimpleNamespace(rank=8, sizes={"user": 10**8, "item": items})
+        assert 64 * items / tracking._slices(grid, stack, states=1) <= tracking.ITEM_BYTES_PER_TASK
