@@ -4,6 +4,8 @@ A file is rejected whole unless its first line, and no other, is a header: other
 could end up with the wrong item. Other faults reject single lines. Dates are not read.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.functions.numbers import BLANKS, ID, RATING, is_blank, matches, padded
@@ -11,10 +13,12 @@ from stratafit.plans.joins import Vectors, lookup
 from stratafit.plans.lineage import materialize, materialize_counting
 from stratafit.plans.sizing import ceil_div, cores, estimated_bytes
 from stratafit.plans.summaries import aggregate, union_all
-from stratafit.sources.deliveries import open_delivery
-from stratafit.sources.names import FILE_NAME, IS_COMPRESSED
+from stratafit.sources.deliveries import Delivery, open_delivery, open_files
+from stratafit.sources.mounted import fetch_folder, mounted_folder
+from stratafit.sources.names import FILE_NAME, IS_COMPRESSED, NAME_IN_URI
 from stratafit.sources.text import (
     accepted_ratings,
+    covered_files,
     file_names,
     scan_files,
     with_hidden_files,
@@ -131,9 +135,33 @@ def scan_item_folder(
 ) -> DataFrame:
     """The classified lines of all files in a folder, materialized so that each is parsed once."""
     folder = resolve_input(spark, path).folder
+    if directory := mounted_folder(spark, folder):
+        files = named_texts(fetch_folder(spark, directory, whole_file_bytes))
+        return with_hidden_files(materialize(classify_fetched(files)), folder)
     scan = scan_files(spark, spark.read.format("binaryFile"), folder)
     lines = materialize(classify_item_scan(scan, folder, whole_file_bytes))
-    return with_hidden_files(with_silent_files(lines, file_names(scan, folder)), folder)
+    names = file_names(covered_files(scan, folder))
+    return with_hidden_files(with_silent_files(lines, names), folder)
+
+
+def named_texts(fetched: DataFrame) -> DataFrame:
+    """``(uri, content)`` as ``(file_name, file_text, uri)``, with a URI only in place of a text."""
+    return fetched.selectExpr(
+        f"{NAME_IN_URI} AS file_name",
+        "string(content) AS file_text",
+        "IF(content IS NULL, uri, NULL) AS uri",
+    )
+
+
+def classify_fetched(files: DataFrame) -> DataFrame:
+    """Classify ``(file_name, file_text, uri)`` rows. Files that have a URI are read by lines."""
+    files = materialize(files)
+    whole, others = classify_item_files(files.where("uri IS NULL")), files.where("uri IS NOT NULL")
+    # Spark's scan of these files holds their names on the driver anyway.
+    if not (uris := [uri for (uri,) in others.select("uri").collect()]):
+        return whole.drop("uri")
+    by_lines = _classify_delivery(open_files(files.sparkSession, uris))
+    return union_all([whole.drop("uri"), with_silent_files(by_lines, others.select("file_name"))])
 
 
 def by_way_of_fetching(scan: DataFrame, whole_file_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -159,7 +187,11 @@ def classify_item_scan(scan: DataFrame, folder: str, whole_file_bytes: int) -> D
 
 def classify_by_lines(files: DataFrame, folder: str, only: str) -> DataFrame:
     """Classify some files of a folder, as :func:`open_delivery` takes them, holding none whole."""
-    with open_delivery(files.sparkSession, folder, files, only) as delivery:
+    return _classify_delivery(open_delivery(files.sparkSession, folder, files, only))
+
+
+def _classify_delivery(opening: AbstractContextManager[Delivery]) -> DataFrame:
+    with opening as delivery:
         classified = classify_item_lines(delivery.lines)
     return with_unread_files(classified, delivery.unreadable, "unreadable_file")
 

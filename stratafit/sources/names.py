@@ -51,4 +51,5 @@ def own_name(listed: str) -> str:
 
 
 FILE_NAME = own_name("_metadata.file_name")
+NAME_IN_URI = own_name("substring_index(uri, '/', -1)")
 IS_COMPRESSED = rf"(_metadata.file_name RLIKE r'(?i)\.({'|'.join(PACKINGS)})$')"

@@ -5,8 +5,10 @@ A *classified* line has ``file_name``, ``line``, ``user_id``, ``item_id``, ``rat
 rejecting it. The three numbers mean something only in accepted lines, whose text may be left out.
 """
 
+import os
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -14,8 +16,11 @@ from pyspark.sql.streaming import DataStreamReader
 from stratafit.operators.ratings import HAS_LOW_ID, TRIPLE
 from stratafit.plans.joins import lookup
 from stratafit.plans.lineage import materialize
+from stratafit.plans.sizing import cores
 from stratafit.plans.summaries import aggregate, local_table
-from stratafit.sources.names import own_name
+from stratafit.session import setting
+from stratafit.sources.mounted import mounted_folder
+from stratafit.sources.names import NAME_IN_URI
 from stratafit.storage.filesystem import Location, is_bookkeeping, listed_files
 from stratafit.storage.quarantine import Quarantine
 
@@ -34,6 +39,9 @@ ANY_NAME = {
     "fs.file.impl.disable.cache": True,
 }
 
+# By default Spark spends a whole task on looking up each file that it is given by name.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def is_directly_in(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
     """SQL that is true unless the file with the given URI lies in a subfolder."""
@@ -56,15 +64,21 @@ def scan_lines(
     return scan_files(spark, reader.option("lineSep", separator), path)
 
 
+def scan_named_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """:func:`scan_lines` of exactly these files, without a listing of the folder around them."""
+    reader = spark.read.options(__globPaths__=False, **ANY_NAME).schema("line string")
+    with setting(spark, LISTING_TASKS, cores(spark)):
+        return reader.text([unquote(uri) for uri in uris], lineSep="\n", recursiveFileLookup=True)
+
+
 def covered_files(scan: DataFrame, path: str) -> DataFrame:
     """The ``uri`` of every file that a scan of ``path`` covers, empty ones included."""
     return listed_files(scan).where(is_directly_in(scan.sparkSession, path, "uri"))
 
 
-def file_names(scan: DataFrame, path: str) -> DataFrame:
-    """The ``file_name`` of each of the :func:`covered_files`."""
-    name = own_name("substring_index(uri, '/', -1)")
-    return covered_files(scan, path).selectExpr(f"{name} AS file_name")
+def file_names(files: DataFrame) -> DataFrame:
+    """The ``file_name`` that goes with each ``uri`` of a listing."""
+    return files.selectExpr(f"{NAME_IN_URI} AS file_name")
 
 
 def with_unread_files(classified: DataFrame, names: Sequence[str], reason: str) -> DataFrame:
@@ -80,8 +94,12 @@ def with_hidden_files(classified: DataFrame, path: str) -> DataFrame:
     """Add a rejection for each name that starts with ``_`` or ``.``, since Spark reads none."""
     spark = classified.sparkSession
     location = Location(spark, path)
-    is_file = location.exists() and not location.is_folder()
-    names = [location.uri().rpartition("/")[2]] if is_file else location.names("[_.]*")
+    if directory := mounted_folder(spark, path):
+        names = (entry.name for entry in os.scandir(directory))
+    elif location.exists() and not location.is_folder():
+        names = [location.uri().rpartition("/")[2]]
+    else:
+        names = location.names("[_.]*")
     hidden = [name for name in names if name.startswith(("_", ".")) and not is_bookkeeping(name)]
     files = [name for name in hidden if not Location(spark, f"{path}/{name}").is_folder()]
     return with_unread_files(classified, files, "hidden_file")

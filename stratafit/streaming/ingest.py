@@ -12,23 +12,25 @@ from stratafit.operators.ratings import TRIPLE
 from stratafit.plans.lineage import materialize
 from stratafit.plans.sizing import parallelism
 from stratafit.plans.summaries import local_table, union_all
-from stratafit.sources.deliveries import is_one_of
 from stratafit.sources.item_files import (
     WHOLE_FILE_BYTES,
     by_way_of_fetching,
-    classify_by_lines,
     classify_empty_files,
-    classify_item_files,
-    with_silent_files,
+    classify_fetched,
+    named_texts,
 )
+from stratafit.sources.mounted import list_folder, mounted_folder, mounted_path
 from stratafit.sources.names import FILE_NAME
 from stratafit.sources.text import (
     IS_ACCEPTED,
+    covered_files,
     file_names,
     rejected_lines,
     scan_files,
     with_hidden_files,
 )
+from stratafit.storage.filesystem import Location
+from stratafit.streaming.arrivals import arriving_files, stop_when_caught_up
 from stratafit.streaming.tables import LiveTable, keep_current
 from stratafit.validation import require_int, require_non_negative
 
@@ -66,15 +68,22 @@ class ItemFileIngest:
         self, folder: str, interval: str | None = None, files_per_batch: int = 100_000
     ) -> StreamingQuery:
         """Start watching a folder at every ``interval``, or without one until caught up."""
-        spark = self.table.spark
+        require_int("files_per_batch", files_per_batch, low=1)
+        spark, changes = self.table.spark, partial(self._changes, folder)
+        self._recorded = self.table.read().where("verdict IN ('empty_file', 'hidden_file')")
+        self._listed_at = -inf
+        if (directory := mounted_folder(spark, folder)) and (log := self._arrivals_log()):
+            limits = files_per_batch, WHOLE_FILE_BYTES
+            fetched = arriving_files(spark, directory, log, *limits, keeps_looking=bool(interval))
+            files = named_texts(fetched.where("content IS NULL OR length(content) > 0"))
+            query = keep_current(self.table, files, changes, interval or "0 seconds")
+            return query if interval else stop_when_caught_up(query)
         # Files keep their own modification time when moved in, so none may count as too old.
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         scan = scan_files(spark, reader.format("binaryFile").schema(BINARY_FILES), folder)
         parts = by_way_of_fetching(scan, WHOLE_FILE_BYTES)
         files = union_all(part.coalesce(parallelism(spark)) for part in parts)
-        self._recorded = self.table.read().where("verdict IN ('empty_file', 'hidden_file')")
-        self._listed_at = -inf
-        return keep_current(self.table, files, partial(self._changes, folder), interval)
+        return keep_current(self.table, files, changes, interval)
 
     def read(self) -> DataFrame:
         """All accepted ratings so far, with their file and their stratum."""
@@ -84,30 +93,34 @@ class ItemFileIngest:
         """All rejected lines so far, with their file and the reason."""
         return rejected_lines(self.table.read())
 
+    def _arrivals_log(self) -> str | None:
+        """None if the table is not mounted, or if Spark's file source has its record of files."""
+        spark, checkpoint = self.table.spark, f"{self.table.path}/_stream"
+        if Location(spark, f"{checkpoint}/sources/0").names("[0-9]*"):
+            return None
+        return mounted_path(spark, f"{checkpoint}/arrivals")
+
     def _unread_files(self, folder: str) -> DataFrame:
         """Rejections of the empty and hidden files, each once.
 
         Only the first batch after a start has to search the table for those that are recorded.
         """
         spark = self.table.spark
-        scan = scan_files(spark, spark.read.format("binaryFile"), folder)
-        filled = scan.selectExpr(f"{FILE_NAME} AS file_name").coalesce(parallelism(spark))
-        empty = file_names(scan, folder).join(filled, "file_name", "left_anti")
+        if directory := mounted_folder(spark, folder):
+            empty = file_names(list_folder(spark, directory).where("size = 0"))
+        else:
+            scan = scan_files(spark, spark.read.format("binaryFile"), folder)
+            filled = scan.selectExpr(f"{FILE_NAME} AS file_name").coalesce(parallelism(spark))
+            empty = file_names(covered_files(scan, folder)).join(filled, "file_name", "left_anti")
         unread = materialize(with_hidden_files(classify_empty_files(empty), folder))
         recorded, self._recorded = self._recorded, unread
         return unread.join(recorded, "file_name", "left_anti")
 
     def _changes(self, folder: str, files: DataFrame) -> DataFrame:
-        files = materialize(files)
-        parts = [classify_item_files(files.where("uri IS NULL"))]
+        parts = [classify_fetched(files)]
         if monotonic() - self._listed_at >= self.listing_seconds:
             parts.append(self._unread_files(folder))
             self._listed_at = monotonic()
-        others = files.where("uri IS NOT NULL")
-        # The files of one batch bound this list.
-        if hashes := [file for (file,) in others.selectExpr("xxhash64(uri)").collect()]:
-            by_lines = classify_by_lines(others, folder, is_one_of(hashes))
-            parts.append(with_silent_files(by_lines, others.select("file_name")))
         classified = union_all(parts).where("verdict != 'skipped'")
         return classified.selectExpr(
             "* EXCEPT (line)",

@@ -10,11 +10,9 @@ from stratafit.plans.sizing import cores
 from stratafit.session import setting
 from stratafit.sources.archives import restore_files
 from stratafit.sources.tables import SCHEMAS
+from stratafit.sources.text import LISTING_TASKS
 from stratafit.validation import require_int
 
-# By default a file stream spends a whole task on looking up each arriving file.
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed messages in the Parquet files that arrive in a folder.
