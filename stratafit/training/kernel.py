@@ -5,13 +5,15 @@ aggregate expresses. So a task works through its lane, as :mod:`stratafit.traini
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stratafit.functions.arrays import to_lists, to_matrix, with_column
+from stratafit.operators.ratings import TRIPLE
 from stratafit.training.descent import Visits, descend
 from stratafit.training.stream import arrived_items, arrived_vectors, bundled, leading_items
 
@@ -41,49 +43,84 @@ class Rule(NamedTuple):
         return len(self.beta) * self.rank
 
 
-def train_blocks(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Turn:
+    """The item vectors of a lane during one iteration."""
+
+    def __init__(self, rule: Rule, rows: pa.RecordBatch):
+        self.rule, self.visits = rule, Counter()
+        self.ids, self.counts = rows["item_id"].to_numpy(), rows["n"].to_numpy()
+        self.items = _current(rows, rule)
+        self.rows = _updated(rows, self.items[:, :, :0])
+
+    def train(self, rated: pa.RecordBatch, rows: pa.RecordBatch, users: np.ndarray) -> np.ndarray:
+        """Visit the next ratings, and return the new vectors of the users in ``rows``."""
+        rule, raters = self.rule, rated["user_id"].to_numpy()
+        user_at = np.searchsorted(rows["user_id"].to_numpy(), raters)
+        rated_items, item_at = np.unique(rated["item_id"].to_numpy(), return_inverse=True)
+        touched = np.searchsorted(self.ids, rated_items)
+
+        vectors = np.concatenate([users, self.items[touched]])
+        counts = np.concatenate([rows["n"].to_numpy(), self.counts[touched]])
+        pairs = np.column_stack([user_at, len(rows) + item_at])
+        pulls = 2 * _steps(rule, raters % rule.num_blocks, self.visits)
+        decays = 1 - pulls[:, None] * rule.reg / counts[pairs, None]
+        with np.errstate(over="ignore", invalid="ignore"):
+            descend(vectors, Visits(pairs, rated["rating"].to_numpy(), pulls, decays))
+        users, self.items[touched] = np.split(vectors, [len(rows)])
+        return users
+
+    def leave(self) -> Iterator[pa.RecordBatch]:
+        """The items, addressed for the next iteration."""
+        rule = self.rule
+        next_blocks = (self.ids % rule.num_blocks + rule.stratum + 1) % rule.num_blocks
+        lanes = rule.lanes[next_blocks % len(rule.lanes)]
+        rows = _updated(with_column(self.rows, "lane", lanes), self.items)
+        for lane in np.unique(lanes):
+            places = np.flatnonzero(lanes == lane)
+            for first in range(0, len(places), ITEMS_PER_BATCH):
+                yield _departing(rows.take(places[first : first + ITEMS_PER_BATCH]), rule)
+
+
+def train_blocks(
+    rules: Sequence[Rule], batches: Iterator[pa.RecordBatch], keeps_users: bool = True
+) -> Iterator[pa.RecordBatch]:
     """Consume one lane's stream and yield its updated vectors, addressed for the next iteration.
 
-    Users stay in their block, and items move on to the next one.
+    Users stay in their block, and items move on to the next one. With the rules of several
+    iterations, a further column ``turn`` says to which of them an item or a rating belongs. Each
+    user then goes through them all, and only the items of the last one are yielded.
     """
+
+    def of_turn(turn: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+        if "turn" not in batch.column_names:
+            return batch
+        return batch.filter(pc.equal(batch["turn"], turn)).drop_columns("turn")
+
     item_batches, rest = leading_items(batches)
     if not item_batches:
         return
-    item_rows = arrived_items(item_batches)
-    item_ids, item_counts = item_rows["item_id"].to_numpy(), item_rows["n"].to_numpy()
-    items = _current(item_rows, rule)
-    user_rows, users = item_batches[0][:0], items[:0]
-    visits = Counter()
+    turns = [
+        _Turn(rule, arrived_items(of_turn(turn, batch) for batch in item_batches))
+        for turn, rule in enumerate(rules)
+    ]
+    del item_batches
+    rule, user_rows, users = rules[-1], turns[0].rows[:0], turns[0].items[:0]
     for batch in rest:
-        arrived, rated = arrived_vectors(batch), batch.filter(batch["rating"].is_valid())
+        parts = [of_turn(turn, batch) for turn in range(len(turns))]
+        arrived = arrived_vectors(parts[0])
         user_rows = pa.concat_batches([user_rows, arrived])
-        user_ids = user_rows["user_id"].to_numpy()
-        user_at = np.searchsorted(user_ids, rated["user_id"].to_numpy())
-        rated_items, item_at = np.unique(rated["item_id"].to_numpy(), return_inverse=True)
-        touched = np.searchsorted(item_ids, rated_items)
-
-        vectors = np.concatenate([users, _current(arrived, rule), items[touched]])
-        counts = np.concatenate([user_rows["n"].to_numpy(), item_counts[touched]])
-        pairs = np.column_stack([user_at, len(user_rows) + item_at])
-        pulls = 2 * _steps(rule, rated["user_id"].to_numpy() % rule.num_blocks, visits)
-        decays = 1 - pulls[:, None] * rule.reg / counts[pairs, None]
-        with np.errstate(over="ignore", invalid="ignore"):
-            descend(vectors, Visits(pairs, rated["rating"].to_numpy(), pulls, decays))
-        users, items[touched] = np.split(vectors, [len(user_rows)])
+        users = np.concatenate([users, _current(arrived, rule)])
+        for turn, part in zip(turns, parts):
+            users = turn.train(part.select(TRIPLE).drop_null(), user_rows, users)
 
         # Users from the batch's last one on may have ratings in the next batch.
-        done = np.searchsorted(user_ids, batch["user_id"][-1].as_py())
-        yield _departing(_updated(user_rows[:done], users[:done]), rule)
+        done = np.searchsorted(user_rows["user_id"].to_numpy(), batch["user_id"][-1].as_py())
+        if keeps_users:
+            yield _departing(_updated(user_rows[:done], users[:done]), rule)
         user_rows, users = user_rows[done:], users[done:]
-    yield _departing(_updated(user_rows, users), rule)
-
-    next_blocks = (item_ids % rule.num_blocks + rule.stratum + 1) % rule.num_blocks
-    lanes = rule.lanes[next_blocks % len(rule.lanes)]
-    item_rows = _updated(with_column(item_rows, "lane", lanes), items)
-    for lane in np.unique(lanes):
-        leaving = item_rows.filter(lanes == lane)
-        for first in range(0, len(leaving), ITEMS_PER_BATCH):
-            yield _departing(leaving[first : first + ITEMS_PER_BATCH], rule)
+    if keeps_users:
+        yield _departing(_updated(user_rows, users), rule)
+    yield from turns[-1].leave()
 
 
 def _departing(rows: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:

@@ -8,6 +8,10 @@ order of user, item and rating, and with ``e = rating - w·h`` moves both vector
 
 An iteration is a single shuffle, which brings the vectors to the stored ratings of their block. The
 result does not depend on row order, on the number of tasks, or on tasks being run again.
+
+Long vectors of many users are too much to move in every iteration. They are stored once per *leg*
+of a few iterations. Within a leg only the items are stored, and a task gets its users up to date by
+repeating their visits of the leg so far.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +28,7 @@ from stratafit.functions.vectors import all_finite
 from stratafit.model import SIDES, Model
 from stratafit.operators.ratings import TRIPLE, distinct_ids
 from stratafit.plans.lineage import counting, materialize
+from stratafit.plans.sizing import ceil_div
 from stratafit.plans.summaries import union_all
 from stratafit.training.grid import RatingGrid
 from stratafit.training.kernel import Rule, train_blocks
@@ -46,6 +51,11 @@ SPAN = 10
 # From this many blocks on, a span visits so few of the ratings that most vectors rest through it.
 SPARSE_GRID_BLOCKS = 10 * SPAN
 
+# The longest leg, and the rank and number of ratings from which on training goes in legs.
+LEG = 4
+MIN_LEG_RANK, MIN_LEG_RATINGS = 16, 2_000_000
+TURNS = ("user_id", "turn", "item_id", "rating")
+
 # Is told the number of iterations done, and each variant's error on all ratings after them.
 Report = Callable[[int, list[float]], None]
 
@@ -64,9 +74,17 @@ class Trainer:
         self.rank = max(variant.rank for variant in variants)
         self._schema = StructType.fromDDL(STREAM_SCHEMA)
 
+    @property
+    def goes_in_legs(self) -> bool:
+        """Whether repeating visits is worth it, to store the users less often."""
+        is_large = self.rank >= MIN_LEG_RANK and self.grid.total >= MIN_LEG_RATINGS
+        return is_large and self.grid.num_blocks < SPARSE_GRID_BLOCKS
+
     def train(self, stack: Model, iterations: range) -> Model:
         """Run the given iterations on vectors that carry their rating counts ``n``."""
         with unweighed_batches(stack):
+            if self.goes_in_legs and len(iterations) > 2:
+                return self._train_in_legs(stack, iterations)
             for span in spans(iterations):
                 stack = settle(self.plan(stack, span))
         return stack
@@ -132,6 +150,13 @@ class Trainer:
                 stack = settle(self.plan(stack, span), must_be_finite=False)
         return stack
 
+    def leap(self, state: Parked, iterations: range, held: ExitStack) -> Parked:
+        """Park the state after each leg in place of what ``held`` has, and return the last one."""
+        for leg in legs(iterations):
+            with held.pop_all() as passing:
+                state = held.enter_context(park(self._leg(state, leg, passing), self.grid, state))
+        return state
+
     def plan(self, stack: Model, span: range) -> Model:
         """The lazy result of a few iterations."""
         vectors, resting = self._vectors(stack), []
@@ -154,11 +179,44 @@ class Trainer:
             rows = self._step(rows, iteration, iteration != span[-1])
         return stream_vectors(rows)
 
-    def _step(self, rows: DataFrame | Parked, iteration: int, in_bundles: bool = True) -> DataFrame:
+    def _train_in_legs(self, stack: Model, iterations: range) -> Model:
+        first, (*_, last) = iterations.start, legs(iterations[1:])
+        rows = self._step(vector_stream(self._vectors(stack), self.grid, first), first)
+        with ExitStack() as held:
+            state = held.enter_context(park(rows, self.grid, stack))
+            state = self.leap(state, range(first + 1, last.start), held)
+            rows = self._leg(state, last, held, in_bundles=False)
+            return settle(Model(stream_vectors(rows), stack.rank))
+
+    def _leg(
+        self, state: Parked, leg: range, held: ExitStack, in_bundles: bool = True
+    ) -> DataFrame:
+        """The lazy stream after a leg. The items on the way are parked until ``held`` closes."""
+        rows = self._step(state, leg.start, in_bundles or len(leg) > 1, keeps_users=len(leg) == 1)
+        rated = (rating_stream(self.grid.visited_in([iteration])) for iteration in leg)
+        staying = state.vectors.union(next(rated)).withColumn("turn", F.lit(0))
+        for turn, ratings in enumerate(rated, start=1):
+            number, is_last = F.lit(turn), turn + 1 == len(leg)
+            # The turn is stored too: were it added on reading, Spark would shuffle the whole union.
+            items = held.enter_context(park(rows.withColumn("turn", number), self.grid, state))
+            staying = staying.union(ratings.withColumn("turn", number))
+            rules = [self._rule(t, in_bundles or not is_last) for t in leg[: turn + 1]]
+            kernel = partial(train_blocks, rules, keeps_users=is_last)
+            rows = self.grid.lanes.meet(staying, items.vectors, TURNS, kernel, self._schema)
+            staying = staying.union(items.vectors)
+        return rows
+
+    def _step(
+        self,
+        rows: DataFrame | Parked,
+        iteration: int,
+        in_bundles: bool = True,
+        keeps_users: bool = True,
+    ) -> DataFrame:
         staying = rating_stream(self.grid.visited_in([iteration]))
         if isinstance(rows, Parked):
             staying, rows = staying.union(rows.vectors.where(IS_USER)), rows.vectors.where(IS_ITEM)
-        kernel = partial(train_blocks, self._rule(iteration, in_bundles))
+        kernel = partial(train_blocks, [self._rule(iteration, in_bundles)], keeps_users=keeps_users)
         return self.grid.lanes.meet(staying, rows, TRIPLE, kernel, self._schema)
 
     def _rule(self, iteration: int, in_bundles: bool) -> Rule:
@@ -182,6 +240,12 @@ def spans(iterations: range, length: int = SPAN) -> Iterator[range]:
     return (iterations[first : first + length] for first in range(0, len(iterations) or 1, length))
 
 
+def legs(iterations: range) -> list[range]:
+    """The iterations in as few legs as possible, none longer than it has to be."""
+    count = ceil_div(len(iterations), LEG)
+    return list(spans(iterations, ceil_div(len(iterations), count))) if count else []
+
+
 def settle(model: Model, must_be_finite: bool = True) -> Model:
     """Materialize a model and count its vectors; by default, fail if a value is not finite."""
     sides = {side: f"side = '{side}'" for side in SIDES}
