@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.arrays import to_lists, to_matrix
@@ -27,18 +27,39 @@ def solve_ridge(evidence: DataFrame, keys: Sequence[str], penalties: Sequence[fl
     rank = len(penalties)
     upper = np.triu_indices(rank)
     sums = [f"sum(x{f} * y)" for f in range(rank)] + [f"sum(x{a} * x{b})" for a, b in zip(*upper)]
+    flat = evidence.selectExpr(*keys, "y", *(f"x[{f}] AS x{f}" for f in range(rank)))
+    summed = aggregate(flat, keys, "count(*) AS n", f"array({', '.join(sums)}) AS moments")
+    return summed.select(*keys, "n", solved("moments", penalties).alias("features"))
+
+
+def moment_count(rank: int) -> int:
+    """How many different sums the normal equations of ``rank`` unknowns have."""
+    return rank * (rank + 3) // 2
+
+
+def moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Each observation's share of the sums in :func:`solve_ridge`."""
+    a, b = np.triu_indices(x.shape[1])
+    return np.hstack([x * y[:, None], x[:, a] * x[:, b]])
+
+
+def solve_moments(sums: np.ndarray, penalties: Sequence[float]) -> np.ndarray:
+    """The solution for each row of summed :func:`moments`."""
+    rank = len(penalties)
+    a, b = np.triu_indices(rank)
+    normal = np.empty((len(sums), rank, rank))
+    normal[:, a, b] = normal[:, b, a] = sums[:, rank:]
+    return np.linalg.solve(normal + np.diag(penalties), sums[:, :rank, None])[:, :, 0]
+
+
+def solved(sums: Column | str, penalties: Sequence[float]) -> Column:
+    """:func:`solve_moments` for a column."""
 
     @F.arrow_udf("array<double>")
-    def solve(moments: pa.Array) -> pa.Array:
-        values = to_matrix(moments, len(sums))
-        normal = np.empty((len(values), rank, rank))
-        normal[:, upper[0], upper[1]] = normal[:, upper[1], upper[0]] = values[:, rank:]
-        solution = np.linalg.solve(normal + np.diag(penalties), values[:, :rank, None])
-        return to_lists(solution[:, :, 0])
+    def solve(rows: pa.Array) -> pa.Array:
+        return to_lists(solve_moments(to_matrix(rows, moment_count(len(penalties))), penalties))
 
-    flat = evidence.selectExpr(*keys, "y", *(f"x[{f}] AS x{f}" for f in range(rank)))
-    summed = aggregate(flat, keys, "count(*) AS n", f"array({', '.join(sums)}) AS moments")
-    return summed.select(*keys, "n", solve("moments").alias("features"))
+    return solve(sums)
 
 
 def fold_in(ratings: DataFrame, model: Model, reg: float) -> Model:

@@ -119,10 +119,19 @@ class Lanes:
         A union of equally partitioned tables keeps their partitions, so rows of a stored table are
         not shuffled. In a session that ignores buckets they are, and the result is the same.
         """
+        return self.each(self.deal(arriving).union(staying), order, work, schema)
+
+    def each(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        work: Callable[[Batches], Batches],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Stream each lane's rows through ``work``, in the given order."""
 
         def per_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return work(batches)
 
-        merged = self.deal(self.deal(arriving).union(staying))
-        merged = merged.sortWithinPartitions(*map(F.col, ("lane", *order)))
-        return merged.groupBy("lane").applyInArrow(per_lane, schema)
+        ordered = self.deal(rows).sortWithinPartitions(*map(F.col, ("lane", *order)))
+        return ordered.groupBy("lane").applyInArrow(per_lane, schema)

@@ -1,40 +1,89 @@
 """Alternating least squares: fit all users to the items exactly, then all items to the users.
 
-Nothing in a pass is sequential, so it scales with the cluster whatever the skew.
+Nothing in a pass is sequential, so it scales with the cluster whatever the skew. The ratings stay
+in place from pass to pass, as :mod:`stratafit.operators.passes` describes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratafit.errors import EmptyInput
 from stratafit.functions.vectors import build_vector, constant_vector, dot, literal, seeded_value
 from stratafit.model import OTHER_SIDE, Model
 from stratafit.operators.factors import NEUTRAL_VALUE
+from stratafit.operators.passes import Step, UserRuns, user_runs
 from stratafit.operators.ratings import TRIPLE, usable_ratings
-from stratafit.operators.ridge import solve_ridge
+from stratafit.operators.ridge import moment_count, moments, solve_moments, solve_ridge, solved
 from stratafit.plans.joins import Lookup, Vectors, lookup
 from stratafit.plans.lineage import materialize, materialize_counting
 from stratafit.plans.summaries import union_all
 from stratafit.storage.models import model_of, save_model
 from stratafit.storage.versions import Versions
-from stratafit.validation import require_int
+from stratafit.validation import require_int, require_positive
 
 
 def _alternate(
     ratings: DataFrame,
-    items: DataFrame,
-    evidence: Sequence[str],
+    start: Callable[[DataFrame], DataFrame],
     penalties: Sequence[float],
     passes: int,
+    mean: float | None = None,
 ) -> DataFrame:
-    """``(side, id, n, features)`` after the passes, starting from the items' ``(id, features)``.
+    """``(side, id, n, features)`` after the passes; ``start`` gives item ids their ``features``.
 
-    ``evidence`` derives ``x`` and ``y`` from a ``rating`` and the ``features`` of the fixed side.
+    With a ``mean``, the first element of every vector is an offset from it.
     """
     require_int("passes", passes, low=1)
-    rows = Lookup(ratings)
+    for penalty in penalties:
+        require_positive("reg", penalty)
+    with user_runs(ratings, len(penalties)) as runs:
+        rated = runs.wanted if runs else ratings
+        items = start(rated.selectExpr("item_id AS id").distinct())
+        if runs:
+            fitted = _fit_in_place(runs, items, penalties, passes, mean)
+        else:
+            fitted = _fit_by_joins(ratings, items, penalties, passes, mean)
+    return union_all(table.selectExpr(f"'{side}' AS side", "*") for side, table in fitted.items())
+
+
+def _fit_in_place(
+    runs: UserRuns, items: DataFrame, penalties: Sequence[float], passes: int, mean: float | None
+) -> dict[str, DataFrame]:
+    """Each side's vectors. An id's sums are its number of ratings, followed by their moments."""
+
+    def terms(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+        ones = np.ones((len(y), 1))
+        if mean is not None:
+            x, y = np.hstack([ones, x[:, 1:]]), y - mean - x[:, 0]
+        return np.hstack([ones, moments(x, y)])
+
+    rank, count = len(penalties), moment_count(len(penalties))
+    step = Step(rank, 1 + count, terms, lambda sums: solve_moments(sums[:, 1:], penalties))
+    features = solved(F.slice("sums", 2, count), penalties).alias("features")
+    for _ in range(passes):
+        fixed = materialize(items)
+        items = runs.item_sums(fixed, step).select("id", F.expr("bigint(sums[0]) AS n"), features)
+    return {"user": runs.user_vectors(fixed, step), "item": materialize(items)}
+
+
+def _fit_by_joins(
+    ratings: DataFrame,
+    items: DataFrame,
+    penalties: Sequence[float],
+    passes: int,
+    mean: float | None,
+) -> dict[str, DataFrame]:
+    """The same for users of any size, at the cost of shuffling the ratings in every pass."""
+    evidence = ["features AS x", "rating AS y"]
+    if mean is not None:
+        x = f"array_prepend(slice(features, 2, {len(penalties) - 1}), 1D) AS x"
+        evidence = [x, f"rating - {literal(mean)} - features[0] AS y"]
+    # Keeping a user's ratings together lets their sums shrink before they are shuffled.
+    rows = Lookup(materialize(Lookup(ratings).clustered("user_id")))
     fixed, count = materialize_counting(items)
     fitted = {}
     for side in ("user", "item") * passes:
@@ -47,24 +96,20 @@ def _alternate(
         observed = joined.selectExpr(f"{side}_id AS id", *evidence)
         fixed, count = materialize_counting(solve_ridge(observed, ["id"], penalties))
         fitted[side] = fixed
-    return union_all(table.selectExpr(f"'{side}' AS side", "*") for side, table in fitted.items())
-
-
-def _prepared(ratings: DataFrame) -> DataFrame:
-    """Keeping a user's ratings together lets their sums shrink before they are shuffled."""
-    return materialize(Lookup(usable_ratings(ratings).select(*TRIPLE)).clustered("user_id"))
+    return fitted
 
 
 def fit_alternating(ratings: DataFrame, saved: Model, reg: float, passes: int) -> Model:
     """Minimize the regularized squared loss, starting from the saved item vectors."""
-    ratings = _prepared(ratings)
-    rated = ratings.selectExpr("item_id AS id").distinct()
-    neutral = constant_vector(NEUTRAL_VALUE, saved.rank)
-    items = rated.join(saved.side("item"), "id", "left").selectExpr(
-        "id", f"coalesce(features, {neutral}) AS features"
-    )
-    evidence = ["features AS x", "rating AS y"]
-    return Model(_alternate(ratings, items, evidence, [reg] * saved.rank, passes), saved.rank)
+
+    def start(rated: DataFrame) -> DataFrame:
+        neutral = constant_vector(NEUTRAL_VALUE, saved.rank)
+        return rated.join(saved.side("item"), "id", "left").selectExpr(
+            "id", f"coalesce(features, {neutral}) AS features"
+        )
+
+    ratings = usable_ratings(ratings).select(*TRIPLE)
+    return Model(_alternate(ratings, start, [reg] * saved.rank, passes), saved.rank)
 
 
 @dataclass(frozen=True)
@@ -113,15 +158,13 @@ def fit_with_biases(
     The offset is solved for as a leading element of the vector, whose partner is the constant 1.
     """
     require_int("rank", rank, low=1)
-    ratings = _prepared(ratings)
+    ratings = usable_ratings(ratings).select(*TRIPLE)
     mean = ratings.selectExpr("avg(rating)").first()[0]
     if mean is None:
         raise EmptyInput
     draws = build_vector(rank, lambda f: seeded_value("'item'", "id", f, seed) + " - 0.5D")
-    rated = ratings.selectExpr("item_id AS id").distinct()
-    items = rated.selectExpr("id", f"array_prepend({draws}, 0D) AS features")
-    vector = f"slice(features, 2, {rank})"
-    evidence = [f"array_prepend({vector}, 1D) AS x", f"rating - {literal(mean)} - features[0] AS y"]
-    solved = _alternate(ratings, items, evidence, [bias_reg] + [reg] * rank, passes)
-    vectors = solved.selectExpr("side", "id", "n", "features[0] AS bias", f"{vector} AS features")
+    start = f"array_prepend({draws}, 0D) AS features"
+    penalties, vector = [bias_reg] + [reg] * rank, f"slice(features, 2, {rank})"
+    fitted = _alternate(ratings, lambda ids: ids.selectExpr("id", start), penalties, passes, mean)
+    vectors = fitted.selectExpr("side", "id", "n", "features[0] AS bias", f"{vector} AS features")
     return BiasedModel(Model(vectors, rank), mean)
