@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from stratafit.errors import NotConverged
 from stratafit.functions.vectors import seeded_vector
 from stratafit.operators.linalg import multiply, triangular_factor
+from stratafit.operators.passes import Step, UserRuns, user_runs
 from stratafit.operators.ratings import HAS_LOW_ID, cell_sums
 from stratafit.plans.joins import Lookup, Vectors
 from stratafit.plans.lineage import materialize, materialize_counting, measured, rewrite
@@ -37,12 +38,16 @@ def singular_values(
     """
     require_int("count", count, low=1)
     placed = ratings.where(f"NOT {HAS_LOW_ID}")
-    cells = Lookup(cell_sums(placed).drop("n_obs"), keys_like=placed).clustered("user_id")
-    cells, observation = measured(cells, energy="sum(value * value)")
+    cells, observation = measured(cell_sums(placed).drop("n_obs"), energy="sum(value * value)")
     cells = materialize(cells)
     energy = observation.get["energy"]
-    with temporary_folder(ratings.sparkSession, "spectrum") as folder:
-        values = _estimate(cells, count, seed, max_passes, folder) if energy else np.zeros(count)
+    values = np.zeros(count)
+    if energy:
+        with (
+            temporary_folder(ratings.sparkSession, "spectrum") as folder,
+            user_runs(cells.withColumnRenamed("value", "rating"), count + EXTRA_COLUMNS) as runs,
+        ):
+            values = _estimate(cells, runs or Lookup(cells), count, seed, max_passes, folder)
     shares = (np.cumsum(values**2) / energy).tolist() if energy else [None] * count
     return local_table(
         ratings.sparkSession,
@@ -57,8 +62,18 @@ def _product(cells: Lookup, block: Vectors, key: str) -> DataFrame:
     return aggregate(cells.join(block), [key], f"array({sums}) AS block")
 
 
-def _estimate(matrix: DataFrame, count: int, seed: int, max_passes: int, folder: str) -> np.ndarray:
-    cells = Lookup(matrix)
+def _image(cells: UserRuns | Lookup, block: Vectors) -> DataFrame:
+    """``M`` times ``block``, as ``(item_id, block)``. Cells that are stored as runs do not move."""
+    if isinstance(cells, Lookup):
+        by_user = materialize_counting(_product(cells, block, "user_id"))
+        return _product(cells, Vectors(*by_user, block.width), "item_id")
+    step = Step(block.width, block.width, lambda values, rows: values[:, None] * rows, np.asarray)
+    return cells.item_sums(block.table.toDF("id", "features"), step).toDF("item_id", "block")
+
+
+def _estimate(
+    matrix: DataFrame, cells: UserRuns | Lookup, count: int, seed: int, max_passes: int, folder: str
+) -> np.ndarray:
     width = count + EXTRA_COLUMNS
     # Weighting the random start by column length gets it about half a pass ahead.
     columns = aggregate(matrix, ["item_id"], "sqrt(sum(value * value)) AS length")
@@ -89,10 +104,8 @@ def _estimate(matrix: DataFrame, count: int, seed: int, max_passes: int, folder:
         )
         width = int(is_new.sum())
         size += width
-        block = Vectors(basis.select("item_id", "block"), n_items, width)
-        by_user = materialize_counting(_product(cells, block, "user_id"))
-        image = _product(cells, Vectors(*by_user, width), "item_id")
-        joined = basis.drop("block").join(image, "item_id")
+        block = Vectors(materialize(basis.select("item_id", "block")), n_items, width)
+        joined = basis.drop("block").join(_image(cells, block), "item_id")
         rows = rewrite(joined.selectExpr("item_id", "concat(basis, block) AS row"), folder)
     raise NotConverged(f"singular values were still rising after {max_passes} passes")
 
