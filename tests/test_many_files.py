@@ -6,8 +6,6 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stratafit.sources.item_files import scan_item_folder
-from stratafit.sources.text import accepted_lines, rejected_lines
 from stratafit.streaming.ingest import ItemFileIngest
 from tests.support import rows_of
 
