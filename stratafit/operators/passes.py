@@ -1,8 +1,10 @@
-"""Passes from the items to the users and back, in which no rating and no user vector moves.
+"""Passes from the items to the users and back, which leave the ratings where they are stored.
 
 Ratings are shuffled once, into one lane per task, and stored as compressed *runs* of whole users.
 A pass sends each item's vector to the lanes in which it is rated. There a user's vector is worked
 out and at once put to use on that user's items. Only one row of sums per lane and item comes back.
+Where a lane has so few ratings of an item that they are smaller than its sums, they come back
+instead, each with its user's vector.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stratafit.functions.arrays import to_lists, to_matrix
@@ -31,6 +34,9 @@ ITEM_BYTES_PER_TASK, SUM_BYTES_PER_TASK = 384 << 20, 128 << 20
 RATINGS_PER_LANE = 32_000_000
 RATINGS_PER_PIECE = 4096
 
+# Besides its values, a shuffled row takes about as much room as so many numbers.
+ROW_OVERHEAD = 2
+
 # A user with about this many ratings is too much for one run. It shows so often in a sample.
 MAX_USER_RATINGS, SAMPLED_RATINGS = 2_000_000, 200
 
@@ -50,10 +56,15 @@ class Step(NamedTuple):
     terms: Callable[[np.ndarray, np.ndarray], np.ndarray]
     finish: Callable[[np.ndarray], np.ndarray]
 
+    @property
+    def most_unsummed(self) -> int:
+        """So many ratings with their partners' vectors are still smaller than a row of sums."""
+        return self.width // (1 + self.rank + ROW_OVERHEAD)
+
 
 @dataclass(frozen=True)
 class UserRuns:
-    """The stored ``runs``, the ``(lane, item_id)`` pairs in them, and about how many items."""
+    """The stored ``runs``, their rating counts ``(lane, item_id, n)``, about how many items."""
 
     runs: DataFrame
     wanted: DataFrame
@@ -67,18 +78,30 @@ class UserRuns:
 
     def item_sums(self, items: DataFrame, step: Step) -> DataFrame:
         """``(id, sums)`` of the items' terms, with the :meth:`user_vectors` as partners."""
-        slices = max(1, ceil_div(8 * step.width * self.n_items, SUM_BYTES_PER_TASK))
+        slices = self._slices(step)
         kernels = (partial(_item_sums, step, number, slices) for number in range(slices))
         parts = union_all(self._meet(items, k, "id bigint, sums array<double>") for k in kernels)
+        if step.most_unsummed:
+            shares = max(1, ceil_div(8 * step.width * self.n_items, SUM_BYTES_PER_TASK))
+            ordered = parts.repartition(len(self.lanes) * shares, "id").sortWithinPartitions("id")
+            return _computed(ordered.mapInArrow(partial(_totals, step), parts.schema))
         totals = ", ".join(f"sum(sums[{place}])" for place in range(step.width))
         return _computed(aggregate(parts.repartition("id"), ["id"], f"array({totals}) AS sums"))
 
+    def _slices(self, step: Step) -> int:
+        """The tasks that share a lane, so that each one's sums fit. Each fits all its users."""
+        if 8 * step.width * self.n_items <= SUM_BYTES_PER_TASK:
+            return 1
+        summed = self.wanted.where(f"n > {step.most_unsummed}").groupBy("lane").count()
+        most = summed.selectExpr("coalesce(max(count), 1)").first()[0]
+        return ceil_div(8 * step.width * most, SUM_BYTES_PER_TASK)
+
     def _meet(self, items: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
         vectors = items.selectExpr("id AS item_id", "features").hint("merge")
         copies = self.wanted.join(vectors, "item_id").selectExpr(
-            "lane", "-1 AS run", "binary(NULL) AS ratings", "item_id", "features"
+            "lane", "-1 AS run", "binary(NULL) AS ratings", "item_id", "n", "features"
         )
-        runs = self.runs.selectExpr("*", "0L AS item_id", "array(0D) AS features")
+        runs = self.runs.selectExpr("*", "0L AS item_id", "0L AS n", "array(0D) AS features")
         return self.lanes.meet(runs, copies, ["run", "item_id"], work, schema)
 
 
@@ -106,7 +129,8 @@ def user_runs(ratings: DataFrame, rank: int) -> Iterator[UserRuns | None]:
         temporary_folder(spark, "runs") as folder,
         lanes.keep(lanes.each(rows, TRIPLE, _pack, RUN_SCHEMA), f"{folder}/all", RUN_FILES) as runs,
     ):
-        wanted = runs.mapInArrow(_rated_items, "lane int, item_id bigint").distinct()
+        rated = runs.mapInArrow(_rated_items, "lane int, item_id bigint, n bigint")
+        wanted = aggregate(rated, ["lane", "item_id"], "sum(n) AS n")
         yield UserRuns(runs, _computed(wanted), n_items, lanes)
 
 
@@ -116,21 +140,22 @@ def _computed(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def _whole_users(batches: Batches) -> Batches:
-    """Batches that are sorted by user, cut anew so that each ends where a user does."""
+def _whole_ids(batches: Batches, key: str) -> Batches:
+    """Batches that are sorted by an id, cut anew so that each ends where an id does."""
     held = []
     for batch in batches:
-        users = batch["user_id"].to_numpy()
-        if done := np.searchsorted(users, users[-1]):
+        ids = batch[key].to_numpy()
+        if done := np.searchsorted(ids, ids[-1]):
             yield pa.concat_batches([*held, batch[:done]])
             held = []
         held.append(batch[done:])
-    yield pa.concat_batches(held)
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _pack(batches: Batches) -> Batches:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for number, run in enumerate(_whole_users(batches)):
+    for number, run in enumerate(_whole_ids(batches, "user_id")):
         triples, sink = run.select(TRIPLE), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, triples.schema, options=options) as stream:
             stream.write_batch(triples)
@@ -147,8 +172,8 @@ def _unpack(packed: pa.BinaryScalar) -> list[np.ndarray]:
 def _rated_items(batches: Batches) -> Batches:
     for batch in batches:
         for lane, packed in zip(batch["lane"], batch["ratings"]):
-            items = pa.array(_unpack(packed)[1]).unique()
-            yield pa.record_batch({"lane": pa.repeat(lane, len(items)), "item_id": items})
+            items, n = pa.array(_unpack(packed)[1]).value_counts().flatten()
+            yield pa.record_batch({"lane": pa.repeat(lane, len(items)), "item_id": items, "n": n})
 
 
 class _Run(NamedTuple):
@@ -161,12 +186,13 @@ class _Run(NamedTuple):
     item_at: np.ndarray
 
 
-def _fitted_runs(step: Step, batches: Batches) -> tuple[np.ndarray, Iterator[_Run]]:
-    """The sorted ids of the items that lead a lane's rows, and the runs that follow them."""
-    ids, values, rest = bytearray(), bytearray(), iter(())
+def _fitted_runs(step: Step, batches: Batches) -> tuple[np.ndarray, np.ndarray, Iterator[_Run]]:
+    """The sorted ids of the items that lead a lane's rows, their counts, and the runs after."""
+    ids, counts, values, rest = bytearray(), bytearray(), bytearray(), iter(())
     for batch in batches:
         count = batch["ratings"].null_count
         ids += batch["item_id"][:count].to_numpy().tobytes()
+        counts += batch["n"][:count].to_numpy().tobytes()
         values += to_matrix(batch["features"][:count], step.rank).tobytes()
         if count < len(batch):
             rest = chain([batch[count:]], batches)
@@ -182,7 +208,8 @@ def _fitted_runs(step: Step, batches: Batches) -> tuple[np.ndarray, Iterator[_Ru
         _add_terms(step, sums, user_at, ratings, items, item_at)
         return _Run(users, step.finish(sums), ratings, user_at, item_at)
 
-    return item_ids, (fitted(packed) for batch in rest for packed in batch["ratings"])
+    runs = (fitted(packed) for batch in rest for packed in batch["ratings"])
+    return item_ids, np.frombuffer(counts, np.int64), runs
 
 
 def _add_terms(
@@ -203,20 +230,42 @@ def _add_terms(
 
 
 def _user_vectors(step: Step, batches: Batches) -> Batches:
-    for run in _fitted_runs(step, batches)[1]:
+    for run in _fitted_runs(step, batches)[-1]:
         counts = np.bincount(run.user_at)
         yield pa.record_batch({"id": run.users, "n": counts, "features": to_lists(run.vectors)})
 
 
 def _item_sums(step: Step, number: int, slices: int, batches: Batches) -> Batches:
-    """The sums of every ``slices``-th item of a lane, from the one with the given number on."""
-    item_ids, runs = _fitted_runs(step, batches)
-    own_ids = item_ids[number::slices]
+    """The sums of every ``slices``-th summed item of a lane, from the one with that number on.
+
+    The first slice also gives each rating of the other items, followed by its user's vector.
+    """
+    item_ids, counts, runs = _fitted_runs(step, batches)
+    is_summed = counts > step.most_unsummed
+    own_at = np.flatnonzero(is_summed)[number::slices]
+    own_ids, sum_at = item_ids[own_at], np.full(len(item_ids), -1)
+    sum_at[own_at] = np.arange(len(own_at))
     sums = np.zeros((len(own_ids), step.width))
     for run in runs:
-        own = np.flatnonzero(run.item_at % slices == number)
-        places = run.item_at[own] // slices
-        _add_terms(step, sums, places, run.ratings[own], run.vectors, run.user_at[own])
+        places = sum_at[run.item_at]
+        own = np.flatnonzero(places >= 0)
+        _add_terms(step, sums, places[own], run.ratings[own], run.vectors, run.user_at[own])
+        if not number and len(few := np.flatnonzero(~is_summed[run.item_at])):
+            rows = np.column_stack([run.ratings[few], run.vectors[run.user_at[few]]])
+            yield pa.record_batch({"id": item_ids[run.item_at[few]], "sums": to_lists(rows)})
     for first in range(0, len(own_ids), RATINGS_PER_PIECE):
         piece = slice(first, first + RATINGS_PER_PIECE)
         yield pa.record_batch({"id": own_ids[piece], "sums": to_lists(sums[piece])})
+
+
+def _totals(step: Step, batches: Batches) -> Batches:
+    """Add up the sums and the single ratings of :func:`_item_sums`, which are sorted by id."""
+    for batch in _whole_ids(batches, "id"):
+        rows, (ids, places) = batch["sums"], np.unique(batch["id"].to_numpy(), return_inverse=True)
+        is_summed = pc.list_value_length(rows).to_numpy() == step.width
+        sums = np.zeros((len(ids), step.width))
+        with np.errstate(over="ignore", invalid="ignore"):
+            np.add.at(sums, places[is_summed], to_matrix(rows.filter(is_summed), step.width))
+        few = to_matrix(rows.filter(~is_summed), 1 + step.rank)
+        _add_terms(step, sums, places[~is_summed], few[:, 0], few[:, 1:], np.arange(len(few)))
+        yield pa.record_batch({"id": ids, "sums": to_lists(sums)})
