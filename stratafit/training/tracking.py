@@ -34,6 +34,9 @@ SUMS = "member bigint, n bigint, squares double"
 ITEM_BYTES_PER_TASK = 128 << 20
 RATINGS_PER_TASK = 2_500_000
 
+# From so many ratings per lane and item on, finding out where each item is rated does not pay.
+DENSE_RATINGS = 6
+
 
 def states_per_pass(stack: Model | Parked) -> int:
     """How many states of a counted stack fit a task together; at least one."""
@@ -75,8 +78,9 @@ def squared_errors(
 
     As in training, a task keeps item vectors in memory while users and their ratings stream past.
     The ratings stay where they are stored, and so do parked users. If all states of all items
-    together are within the limit on broadcasts, every lane gets a copy. Otherwise an item goes only
-    to the lanes in which it is rated, and a lane has a task for each slice of the items.
+    together are within the limit on broadcasts, every lane gets a copy. Otherwise a lane has a task
+    for each slice of the items, and unless the ratings far outnumber such copies, an item goes only
+    to the lanes in which it is rated.
     """
     last = stack if isinstance(stack, Parked) else vector_stream(stack.vectors, grid, iteration=0)
     states, parked, loose = [*earlier, last], [], []
@@ -89,20 +93,26 @@ def squared_errors(
     moving = moving.coalesce(parallelism(spark))
     ratings = rating_stream(grid.table).selectExpr("*", "int(NULL) AS state")
     kernel = partial(_sum_squares, len(states), stack.rank // rank, rank)
-    if len(states) * stack.sizes["item"] <= broadcast_rows(spark, stack.rank):
+    slices = _slices(grid, stack, len(states))
+    is_dense = grid.total >= DENSE_RATINGS * len(grid.lanes) * stack.sizes["item"]
+    are_few = len(states) * stack.sizes["item"] <= broadcast_rows(spark, stack.rank)
+    if are_few or (is_dense and slices == 1):
         lanes = f"explode(IF({IS_ITEM}, {grid.lanes.every}, array(lane))) AS lane"
         arriving = moving.selectExpr(lanes, "* EXCEPT (lane)")
         return grid.lanes.meet(union_all([ratings, *users]), arriving, TRIPLE, kernel, SUMS)
 
     if loose:
         users.append(grid.lanes.deal(union_all(loose).where(IS_USER)))
-    items, slices = unbundled(moving.where(IS_ITEM)).drop("lane"), _slices(grid, stack, len(states))
+    items = unbundled(moving.where(IS_ITEM)).drop("lane")
 
     def measured(number: int) -> DataFrame:
         in_slice = f"pmod(xxhash64(item_id), {slices}) = {number}"
-        rated = ratings.where(in_slice)
-        wanted = rated.select("lane", "item_id").distinct()
-        arriving = wanted.join(items.where(in_slice).hint("merge"), "item_id").select(rated.columns)
+        rated, own = ratings.where(in_slice), items.where(in_slice)
+        if is_dense:
+            copies = own.selectExpr("*", f"explode({grid.lanes.every}) AS lane")
+        else:
+            copies = rated.select("lane", "item_id").distinct().join(own.hint("merge"), "item_id")
+        arriving = copies.select(rated.columns)
         return grid.lanes.meet(union_all([rated, *users]), arriving, TRIPLE, kernel, SUMS)
 
     return union_all(map(measured, range(slices)))
