@@ -14,7 +14,7 @@ stores their bytes instead of sorting them again.
 
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, nullcontext
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,18 +84,28 @@ def stream_vectors(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(side, "coalesce(user_id, item_id) AS id", "n", "features")
 
 
+def few_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a bounded number of bundles, cut without copying.
+
+    Unpacking takes several times the memory of what is unpacked at once.
+    """
+    for batch in batches:
+        cuts = np.flatnonzero(batch["bundle"].is_valid())[BUNDLES_PER_BATCH::BUNDLES_PER_BATCH]
+        for first, end in pairwise([0, *cuts, len(batch)]):
+            yield batch[first:end]
+
+
 def unbundled(rows: DataFrame) -> DataFrame:
     """Vectors of the stream that have a further column ``state``, with a row for every id."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_bundles(batches):
             yield batch.filter(batch["bundle"].is_null())
             bundles = batch.filter(batch["bundle"].is_valid())
             for state in bundles["state"].unique():
                 packed = bundles.filter(pc.equal(bundles["state"], state)).drop_columns("state")
-                for first in range(0, len(packed), BUNDLES_PER_BATCH):
-                    own = arrived_vectors(packed[first : first + BUNDLES_PER_BATCH])
-                    yield own.append_column(batch.field("state"), pa.repeat(state, len(own)))
+                own = arrived_vectors(packed)
+                yield own.append_column(batch.field("state"), pa.repeat(state, len(own)))
 
     return rows.mapInArrow(unpack, rows.schema)
 

@@ -22,6 +22,7 @@ from stratafit.training.stream import (
     IS_USER,
     ROW_BYTES,
     arrived_vectors,
+    few_bundles,
     rating_stream,
     unbundled,
     unweighed_batches,
@@ -137,7 +138,7 @@ def _sum_squares(
     states: int, variants: int, rank: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     shape = (-1, variants, rank)
-    item_ids, items, rest = _read_items(batches, states, variants * rank)
+    item_ids, items, rest = _read_items(few_bundles(batches), states, variants * rank)
     users, count, squares = [[]] * states, 0, np.zeros((states, variants))
     for batch in rest:
         rated = batch.select(TRIPLE).drop_null()
