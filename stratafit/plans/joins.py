@@ -56,6 +56,17 @@ def _memory_bytes(table: DataFrame | Vectors) -> int:
     return IN_MEMORY_FACTOR * estimated_bytes(table)
 
 
+def _dealt(table: DataFrame, tasks: int, keys: list[str]) -> DataFrame:
+    """The table partitioned by the keys, so that a join on them has exactly so many tasks.
+
+    Spark raises a shuffle right below a join to the session's number of partitions. Renaming the
+    columns in between prevents that. Each further task would take another copy of every vector that
+    the rows have picked up in an earlier join.
+    """
+    renamed = table.toDF(*(f"_{name}" for name in table.columns))
+    return renamed.repartition(tasks, *(f"_{key}" for key in keys)).toDF(*table.columns)
+
+
 class Lookup:
     """Left-joins ``rows`` to tables that have at most one row per key, their first column.
 
@@ -135,7 +146,7 @@ class Lookup:
             table = self._with_ways(table, key).selectExpr(*table.columns, copies)
             rows, keys = self._with_salt(rows, key), [key, "_salt"]
         if hash_tasks:
-            rows, table = (side.repartition(hash_tasks, *keys) for side in (rows, table))
+            rows, table = rows.repartition(hash_tasks, *keys), _dealt(table, hash_tasks, keys)
             return rows.join(table.hint("shuffle_hash"), keys, "left").drop("_salt")
         # A counted table is known to be large, whatever the optimizer may estimate.
         return rows.join(table.hint("merge") if is_counted else table, keys, "left").drop("_salt")
