@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stratafit.functions.arrays import to_matrix
-from stratafit.functions.vectors import is_finite
 
 # The grammar of the text formats, as Java regular expressions that never backtrack.
 BLANKS = r"[ \t\r]*+"
@@ -36,8 +35,10 @@ def is_blank(line: str) -> str:
 
 def parse_decimal(field: str) -> str:
     """SQL for the nearest double of a finite ASCII decimal, and null for any other text."""
-    number = f"try_cast({field} AS double)"
-    return f"IF({matches(field, padded(DECIMAL))} AND {is_finite(number)}, {number}, NULL)"
+    # Spark would parse the text anew for each comparison. This remainder leaves a finite number
+    # as it is, and makes NaN of one that has overflowed.
+    number = f"nanvl(try_cast({field} AS double) % double('inf'), NULL)"
+    return f"IF({matches(field, padded(DECIMAL))}, {number}, NULL)"
 
 
 def format_lines(matrix: np.ndarray, number_format: str) -> str:

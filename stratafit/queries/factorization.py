@@ -28,19 +28,19 @@ def _written_cells(spark: SparkSession, job: FactorizeJob, model: Model) -> Data
 
     def read(side: str) -> DataFrame:
         matrix, id_index, factor = ORIENTATION[side]
-        cells = read_dense_matrix(spark, job.output_path(side))
-        start = seeded_value(f"'{side}'", "id", factor, job.settings.seed)
-        return (
-            cells.selectExpr("*", f"{id_index} + 1 AS id")
-            .join(model.side(side).select("id", "n"), "id", "left")
-            .selectExpr(
-                f"'{matrix}' AS matrix",
-                "row_idx",
-                "col_idx",
-                "n IS NULL AS is_gap",
-                f"IF(n IS NULL, 0D, {start}) AS start_value",
-                "value",
-            )
+        counts = model.side(side).selectExpr(f"id - 1 AS {id_index}", "n")
+        if id_index == "row_idx":
+            cells = read_dense_matrix(spark, job.output_path(side), row_labels=counts)
+        else:
+            cells = read_dense_matrix(spark, job.output_path(side)).join(counts, id_index, "left")
+        start = seeded_value(f"'{side}'", f"{id_index} + 1", factor, job.settings.seed)
+        return cells.selectExpr(
+            f"'{matrix}' AS matrix",
+            "row_idx",
+            "col_idx",
+            "n IS NULL AS is_gap",
+            f"IF(n IS NULL, 0D, {start}) AS start_value",
+            "value",
         )
 
     return union_all(in_parallel(spark, read, SIDES))

@@ -77,13 +77,14 @@ def matrix_shape(regular: DataFrame) -> tuple[int | None, int | None]:
     return tuple(regular.selectExpr("max(line_no)", f"max(first_col + {COMMAS} + 1)").first())
 
 
-def cells(regular: DataFrame) -> DataFrame:
+def cells(regular: DataFrame, *extra: str) -> DataFrame:
     """``(file_name, row_idx, col_idx, value)`` from 0; a field that is no finite number is null."""
     return regular.selectExpr("*", "posexplode(split(line, ',')) AS (col, field)").selectExpr(
         "file_name",
         "line_no - 1 AS row_idx",
         "first_col + col AS col_idx",
         f"{parse_decimal('field')} AS value",
+        *extra,
     )
 
 
@@ -92,9 +93,19 @@ def read_dense_matrix(
     path: str,
     quarantine: Quarantine | None = None,
     whole_line_bytes: int = WHOLE_LINE_BYTES,
+    row_labels: DataFrame | None = None,
 ) -> DataFrame:
-    """Read a tall or wide matrix as ``(row_idx, col_idx, value)``."""
-    return cells(read_matrix_lines(spark, path, quarantine, whole_line_bytes)).drop("file_name")
+    """Read a tall or wide matrix as ``(row_idx, col_idx, value)``.
+
+    ``row_labels`` has at most one row per ``row_idx``. Its other columns are added to the cells of
+    that row, or are null. They are joined to the lines, which are far fewer than the cells.
+    """
+    lines, labels = read_matrix_lines(spark, path, quarantine, whole_line_bytes), []
+    if row_labels is not None:
+        labels = row_labels.drop("row_idx").columns
+        by_line = row_labels.selectExpr("row_idx + 1 AS line_no", *labels)
+        lines = lines.join(by_line, "line_no", "left")
+    return cells(lines, *labels).drop("file_name")
 
 
 def row_vectors(regular: DataFrame) -> DataFrame:
