@@ -15,7 +15,13 @@ import pyarrow.compute as pc
 from stratafit.functions.arrays import to_lists, to_matrix, with_column
 from stratafit.operators.ratings import TRIPLE
 from stratafit.training.descent import Visits, descend
-from stratafit.training.stream import arrived_items, arrived_vectors, bundled, leading_items
+from stratafit.training.stream import (
+    arrived_items,
+    arrived_vectors,
+    bundled,
+    few_bundles,
+    leading_items,
+)
 
 ITEMS_PER_BATCH = 10_000
 
@@ -96,7 +102,7 @@ def train_blocks(
             return batch
         return batch.filter(pc.equal(batch["turn"], turn)).drop_columns("turn")
 
-    item_batches, rest = leading_items(batches)
+    item_batches, rest = leading_items(few_bundles(batches))
     if not item_batches:
         return
     turns = [
