@@ -130,15 +130,27 @@ def full_matrix_error(ratings: DataFrame, model: Model) -> DataFrame:
 def error_by_id(ratings: DataFrame, model: Model) -> DataFrame:
     """For every user and item, how many of its ratings are known and how far those are off."""
     ends = predict(ratings, model).selectExpr(
-        "known", "residual", "stack(2, 'user', user_id, 'item', item_id) AS (side, id)"
+        "IF(known, residual, NULL) AS error",
+        "stack(2, true, user_id, false, item_id) AS (is_user, id)",
     )
-    return aggregate(
+    # Every task sends sums for each item that it has met, so both means share one count.
+    sums = aggregate(
         ends,
-        ["side", "id"],
-        *COUNTS,
-        "avg(residual) FILTER (WHERE known) AS mean_residual",
-        KNOWN_MSE,
-        "max(abs(residual)) FILTER (WHERE known) AS max_abs_residual",
+        ["is_user", "id"],
+        "count(*) AS n",
+        "count(error) AS n_known",
+        "sum(error) AS total",
+        "sum(error * error) AS squares",
+        "max(abs(error)) AS max_abs_residual",
+    )
+    return sums.selectExpr(
+        "IF(is_user, 'user', 'item') AS side",
+        "id",
+        "n",
+        "n_known",
+        "try_divide(total, n_known) AS mean_residual",
+        "try_divide(squares, n_known) AS mse",
+        "max_abs_residual",
     )
 
 
