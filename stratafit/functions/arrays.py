@@ -41,3 +41,11 @@ def places_in_runs(keys: np.ndarray) -> np.ndarray:
     is_first = np.ones(len(keys), dtype=bool)
     is_first[1:] = keys[1:] != keys[:-1]
     return positions - np.maximum.accumulate(positions * is_first)
+
+
+def sorted_places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted id belongs among sorted ids, and whether it is there."""
+    places = np.searchsorted(ids, wanted)
+    is_there = places < len(ids)
+    is_there[is_there] = ids[places[is_there]] == wanted[is_there]
+    return places, is_there

@@ -27,11 +27,15 @@ PAGE_ROWS = 2048
 
 @dataclass(frozen=True)
 class RatingGrid:
-    """Ratings with their ``lane`` and ``stratum``, and the number of rows in each stratum."""
+    """Ratings with their ``lane`` and ``stratum``, and the number of rows in each stratum.
+
+    If it ``is_stored``, a lane's ratings of one stratum can be read without reading the others.
+    """
 
     table: DataFrame
     sizes: tuple[int, ...]
     lanes: Lanes
+    is_stored: bool = False
 
     @property
     def num_blocks(self) -> int:
@@ -74,7 +78,7 @@ def lay_out(ratings: DataFrame, num_blocks: int) -> Iterator[RatingGrid]:
         temporary_folder(ratings.sparkSession, "grid") as folder,
         lanes.store(rows, ["stratum", *TRIPLE], f"{folder}/ratings", options) as table,
     ):
-        yield RatingGrid(table, _stratum_sizes(table, num_blocks), lanes)
+        yield RatingGrid(table, _stratum_sizes(table, num_blocks), lanes, is_stored=True)
 
 
 def unstored_grid(ratings: DataFrame, num_blocks: int) -> RatingGrid:

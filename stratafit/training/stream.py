@@ -19,7 +19,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.functions.arrays import with_column
 from stratafit.functions.grid import block_of
@@ -42,6 +42,8 @@ ROW_BYTES = 48
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 MAX_UNWEIGHED_BYTES = 160 << 20
+# So many bundles take about 16 MB.
+SHORT_BATCH_ROWS = 960
 
 
 def unweighed_batches(stack: Model) -> AbstractContextManager:
@@ -58,6 +60,13 @@ def unweighed_batches(stack: Model) -> AbstractContextManager:
     return nullcontext()
 
 
+def short_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, an Arrow batch stays small even if all its rows are bundles."""
+    if 0 < int(spark.conf.get(BATCH_ROWS)) <= SHORT_BATCH_ROWS:
+        return nullcontext()
+    return setting(spark, BATCH_ROWS, SHORT_BATCH_ROWS)
+
+
 def rating_stream(ratings: DataFrame) -> DataFrame:
     """Rows of a grid's table as rows of the stream."""
     unused = ("bigint(NULL) AS n", f"{NO_VECTOR} AS features", "binary(NULL) AS bundle")
@@ -135,11 +144,16 @@ def arrived_items(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.concat_batches(list(map(arrived_vectors, batches))).sort_by("item_id")
 
 
+def vectors_per_bundle(width: int) -> int:
+    """The most vectors of ``width`` numbers that share a bundle."""
+    return max(1, BUNDLE_BYTES // (ROW_BYTES + 8 * width))
+
+
 def bundled(vectors: pa.RecordBatch) -> pa.RecordBatch:
     """Ascending rows of one side and lane as bundles that sort where their first row does."""
     if not len(vectors):
         return vectors
-    size = max(1, BUNDLE_BYTES // (ROW_BYTES + 8 * len(vectors["features"][0])))
+    size = vectors_per_bundle(len(vectors["features"][0]))
     firsts = np.arange(0, len(vectors), size)
     bundles = [vectors[first : first + size].serialize().to_pybytes() for first in firsts]
     rows = with_column(vectors.take(firsts), "bundle", bundles)

@@ -1,6 +1,7 @@
 """The error of models in training, for several variants and several states at once."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from functools import partial
 from itertools import chain
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stratafit.functions.arrays import to_matrix
+from stratafit.functions.arrays import sorted_places, to_matrix
 from stratafit.model import Model
 from stratafit.operators.ratings import TRIPLE
 from stratafit.plans.joins import broadcast_rows
@@ -24,12 +25,12 @@ from stratafit.training.stream import (
     arrived_vectors,
     few_bundles,
     rating_stream,
+    short_batches,
     unbundled,
     unweighed_batches,
     vector_stream,
 )
-
-SUMS = "member bigint, n bigint, squares double"
+from stratafit.training.tiles import SUMS, tiling
 
 # The item vectors that a task holds while it measures, and the ratings that it should have to sort.
 ITEM_BYTES_PER_TASK = 128 << 20
@@ -63,9 +64,14 @@ def known_errors(
     rank: int,
     earlier: Sequence[DataFrame | Parked] = (),
 ) -> tuple[int, list[float | None]]:
-    """How many ratings have both vectors, and :func:`state_errors` over those; None without any."""
-    sums = squared_errors(grid, stack, rank, earlier)
-    with unweighed_batches(stack):
+    """How many ratings have both vectors, and :func:`state_errors` over those; None without any.
+
+    Parked states are read where they lie if :mod:`stratafit.training.tiles` suits them. The users
+    and items of a tile then share the memory that a task otherwise has for its items.
+    """
+    tiles = tiling(grid, [*earlier, stack], ITEM_BYTES_PER_TASK, RATINGS_PER_TASK)
+    sums = tiles.squared_errors(rank) if tiles else squared_errors(grid, stack, rank, earlier)
+    with unweighed_batches(stack), short_batches(sums.sparkSession) if tiles else nullcontext():
         totals = sorted(aggregate(sums, ["member"], "sum(n) AS n", "sum(squares)").collect())
     if not totals:
         return 0, [None] * ((len(earlier) + 1) * stack.rank // rank)
@@ -146,8 +152,8 @@ def _sum_squares(
         # Every state has the same ids, so they also have the same places in each.
         present = [pa.concat_batches([*old, new]) for old, new in zip(users, arrived)]
         user_ids = present[0]["user_id"].to_numpy()
-        user_at, has_user = _places(user_ids, rated["user_id"].to_numpy())
-        item_at, has_item = _places(item_ids, rated["item_id"].to_numpy())
+        user_at, has_user = sorted_places(user_ids, rated["user_id"].to_numpy())
+        item_at, has_item = sorted_places(item_ids, rated["item_id"].to_numpy())
         known = has_user & has_item
         user_at, item_at = user_at[known], item_at[known]
         ratings = rated["rating"].to_numpy()[known]
@@ -196,11 +202,3 @@ def _read_items(
             order = np.argsort(ids[state])
             ids[state], values[state] = ids[state][order], values[state][order]
     return ids[0], values, rest
-
-
-def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted id belongs among sorted ids, and whether it is there."""
-    places = np.searchsorted(ids, wanted)
-    is_there = places < len(ids)
-    is_there[is_there] = ids[places[is_there]] == wanted[is_there]
-    return places, is_there
